@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Results compare exactly: ``success`` and ``REJECT `` are neither of these.
@@ -22,6 +22,16 @@ def transaction_day() -> Column:
     return F.col("trans_date").cast("date")
 
 
+def at_night() -> Column:
+    """Whether the transaction was made before six in the morning."""
+    return F.hour("trans_date") < 6
+
+
+def distinct_transactions(transactions: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``trans_id`` with the given columns. Rows with the same id are copies, from files loaded twice."""
+    return transactions.select("trans_id", *columns).distinct()
+
+
 def holds(condition: Column) -> Column:
     """The condition as a flag that is never null: a comparison with null fails."""
     return F.coalesce(condition, F.lit(False))

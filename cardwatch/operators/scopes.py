@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import SECONDS_PER_DAY, day_of_period, period_of
+from cardwatch.sources.tables import days_of
 
 SAME_AND_NEXT = (0, 1)
 SAME_AND_PREVIOUS = (-1, 0)
@@ -41,9 +42,8 @@ class Scope:
 
     @cached_property
     def days(self) -> list[str]:
-        """The dates that the scope touches, for pruning day folders. The calendar bounds their number."""
-        days = self.periods.select(day_of_period("_period", self.period_seconds).alias("day")).distinct()
-        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+        """The dates that the scope touches."""
+        return days_of(self.periods, day_of_period("_period", self.period_seconds))
 
     def inside(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
         return self._join(rows, time, "left_semi")

@@ -137,6 +137,19 @@ class Timelines:
 
         return self._apply(while_sorted, before_shuffling)
 
+    def with_copies_restored(self) -> DataFrame:
+        """Undo :meth:`without_copies`: each row comes ``copies`` times, numbered from 1 in ``copy``."""
+        rows = self.ordinary.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        if self.busy is None:
+            return rows
+        block_end = F.least(F.col("_block") + (MIN_SLICE_ROWS - 1), "copies")
+        in_blocks = (
+            self.busy.withColumn("_block", F.explode(F.sequence(F.lit(1), "copies", F.lit(MIN_SLICE_ROWS))))
+            .repartition(shuffle_partitions(rows.sparkSession), _SLICE, "_block")
+            .withColumn("copy", F.explode(F.sequence("_block", block_end)))
+        )
+        return rows.unionByName(in_blocks.drop(_SLICE, "_block"))
+
     def with_previous(self, columns: Sequence[str], names: Sequence[str] = ("prev",)) -> Timelines:
         """Add structs of ``columns``: the first name holds the row before, the second the one before that."""
         value = F.struct(*columns)

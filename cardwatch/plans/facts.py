@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.defaults import LAST_LOAD_DATE
-from cardwatch.operators.joins import lookup
 from cardwatch.rules.links import card_holders, with_city
 from cardwatch.schemas import COUNT, DATE, FACT_TRANSACTIONS, INBOX_LINES, MONEY, QUARANTINE, TEXT, TIME, Table
 from cardwatch.session import materialize, run_together

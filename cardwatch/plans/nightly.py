@@ -34,15 +34,12 @@ CORE_TABLES = (
 
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create the core tables that are missing and seed the marks. Tables and marks that exist are left alone."""
-    current = warehouse.current()
-    missing = [table for table in CORE_TABLES if not current.has(table)]
-    if not missing:
-        return
-    with warehouse.update() as draft:
-        if not draft.has(schemas.LOAD_MARKS):
-            draft.append(schemas.LOAD_MARKS, seed_marks(warehouse.spark))
-        draft.create(*missing)
-    logger.info("Created %d tables in %s", len(missing), warehouse.root)
+    if missing := warehouse.missing(*CORE_TABLES):
+        with warehouse.update() as draft:
+            draft.create(*missing)
+            if schemas.LOAD_MARKS in missing:
+                draft.append(schemas.LOAD_MARKS, seed_marks(warehouse.spark))
+        logger.info("Created %d tables in %s", len(missing), warehouse.root)
 
 
 def run_nightly(source: Tables, inbox: Inbox, warehouse: Warehouse, run_date: date) -> None:

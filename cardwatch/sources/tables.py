@@ -7,7 +7,7 @@ from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
@@ -16,6 +16,12 @@ from cardwatch.schemas import Table
 Day = date | str
 
 
+def days_of(rows: DataFrame, time: Column | str) -> list[str]:
+    """The dates on which ``rows`` fall, for choosing day folders. The calendar bounds their number."""
+    days = rows.select(time).toDF("day").select(F.col("day").cast(schemas.DATE)).dropna().distinct()
+    return sorted(day for (day,) in days.select(F.col("day").cast(schemas.TEXT)).collect())
+
+
 class Checked(NamedTuple):
     """Input split into the rows to load and the rows to quarantine, which carry a ``reason``."""
 

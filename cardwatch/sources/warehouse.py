@@ -169,11 +169,20 @@ class Warehouse:
         yield draft
         draft.publish()
 
-    def import_missing(self, origin: Tables, *tables: Table) -> Warehouse:
-        """Copy in those of the tables that the warehouse doesn't hold yet."""
+    def missing(self, *tables: Table) -> list[Table]:
+        """Those of the tables that the warehouse doesn't hold yet."""
         current = self.current()
-        missing = [table for table in tables if not current.has(table)]
-        if missing:
+        return [table for table in tables if not current.has(table)]
+
+    def create(self, *tables: Table) -> None:
+        """Publish the missing ones of the tables as empty tables."""
+        if missing := self.missing(*tables):
+            with self.update() as draft:
+                draft.create(*missing)
+
+    def import_missing(self, origin: Tables, *tables: Table) -> Warehouse:
+        """Copy the missing ones of the tables in from ``origin``."""
+        if missing := self.missing(*tables):
             with self.update() as draft:
                 run_together(self.spark, [partial(draft.replace, table, origin.read(table)) for table in missing])
         return self
