@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.transactions import distinct_transactions, holds, rejected, succeeded, transaction_day
+from cardwatch.functions.transactions import HAS_CARD_AND_TIME, REJECTED, SUCCEEDED, TRANSACTION_DAY
 from cardwatch.operators.timelines import Timelines
 from cardwatch.operators.trailing import Trailing, with_trailing_sums
 from cardwatch.rules.links import with_city
@@ -16,52 +16,61 @@ from cardwatch.sources.warehouse import open_tables
 
 def card_velocity(spark: SparkSession, path: str) -> DataFrame:
     """Give each transaction its card's attempts and money in the past hour, and rejections in twenty minutes."""
-    transactions = open_tables(spark, path).transactions.dropna(subset=["card_num", "trans_date"])
+    cards = card_timelines(open_tables(spark, path).transactions).where(HAS_CARD_AND_TIME)
     sums = {
-        "count_1h": Trailing(F.lit(1), CITY_HOP_SECONDS),
-        "amounts_1h": Trailing(F.col("amt").isNotNull().cast("int"), CITY_HOP_SECONDS),
-        "amount_1h": Trailing(F.coalesce("amt", F.lit(0)), CITY_HOP_SECONDS),
-        "rejects_20m": Trailing(holds(rejected()).cast("int"), PROBING_SECONDS),
+        "count_1h": Trailing("1", CITY_HOP_SECONDS),
+        "amounts_1h": Trailing("int(amt IS NOT NULL)", CITY_HOP_SECONDS),
+        "sum_1h": Trailing("coalesce(amt, 0)", CITY_HOP_SECONDS),
+        "rejects_20m": Trailing(f"if({REJECTED}, 1, 0)", PROBING_SECONDS),
     }
-    amount = F.when(F.col("amounts_1h") > 0, F.col("amount_1h")).cast(MONEY_TOTAL)
-    return with_trailing_sums(card_timelines(transactions, ["amt", "oper_result"]), sums).select(
-        "trans_id", "card_num", "trans_date", "count_1h", amount.alias("amount_1h"), "rejects_20m"
-    )
+    amount = f"CAST(if(amounts_1h > 0, sum_1h, NULL) AS {MONEY_TOTAL}) AS amount_1h"
+    rows = with_trailing_sums(cards.distinct("amt", "oper_result"), sums)
+    return rows.selectExpr("trans_id", "card_num", "trans_date", "count_1h", amount, "rejects_20m")
 
 
 def unusual_amounts(spark: SparkSession, path: str, factor: int = 10, min_transactions: int = 10) -> DataFrame:
     """Find transactions more than ten times their card's exact lower median amount. Only positive amounts count."""
-    transactions = open_tables(spark, path).transactions.where(F.col("card_num").isNotNull() & (F.col("amt") > 0))
-    amount, count, median = F.col("amt"), F.col("card_transactions"), F.col("median_amt")
-    shown = ["trans_id", "card_num", "trans_date", "amt"]
+    ratio = "double(amt) / double(median_amt) AS ratio"
     return (
-        Timelines.of(transactions.select(*shown), "card_num", ["amt", "trans_id"])
-        .without_copies()
-        .with_running_sums({"place": F.lit(1)})
-        .with_totals({"card_transactions": F.count("*")})
-        .with_totals({"median_amt": F.min(F.when(F.col("place") * 2 >= count, amount))})
-        .rows.where((count >= min_transactions) & (amount > median * factor))
-        .select(*shown, median, count, (amount.cast("double") / median.cast("double")).alias("ratio"))
+        Timelines.of(open_tables(spark, path).transactions, "card_num", ["amt", "trans_id"])
+        .where("card_num IS NOT NULL AND amt > 0")
+        .distinct("trans_date")
+        .with_running_sums({"place": "1"})
+        .with_totals({"card_transactions": "count(*)"})
+        .with_totals({"median_amt": "min(if(place * 2 >= card_transactions, amt, NULL))"})
+        .rows.where(f"card_transactions >= {min_transactions} AND amt > median_amt * {factor}")
+        .selectExpr("trans_id", "card_num", "trans_date", "amt", "median_amt", "card_transactions", ratio)
     )
 
 
 def turnover_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Total transactions, rejections, cards and successful turnover by day, city and type, with subtotals.
 
-    ``depth`` is the number of columns grouped by; it tells a null value from a subtotal.
+    ``depth`` is the number of columns grouped by; it tells a null value from a subtotal. A plain rollup with a
+    distinct count would shuffle every card once more per depth, so each card is totalled where its rows
+    already lie.
     """
     tables = open_tables(spark, path)
-    levels = ["day", "city", "oper_type"]
-    located = with_city(tables.transactions, tables.terminals).withColumn("day", transaction_day())
-    return (
-        distinct_transactions(located, *levels, "card_num", "amt", "oper_result")
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("transactions"),
-            F.count_if(rejected()).alias("rejects"),
-            F.count_distinct("card_num").alias("cards"),
-            F.coalesce(F.sum(F.when(succeeded(), F.col("amt"))), F.lit(0)).alias("turnover"),
+    levels = {"day": TRANSACTION_DAY, "city": "city", "oper_type": "oper_type"}
+    grouped = [f"if(depth > {index}, {sql}, NULL) AS {name}" for index, (name, sql) in enumerate(levels.items())]
+    values = {"transactions": "1", "rejects": f"if({REJECTED}, 1, 0)", "turnover": f"if({SUCCEEDED}, amt, NULL)"}
+    totals = [F.sum(name).alias(name) for name in values]
+
+    def per_card(rows: DataFrame) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
+            .selectExpr("card_num", "depth", *grouped, *[f"{sql} AS {name}" for name, sql in values.items()])
+            .groupBy("card_num", "depth", *levels)
+            .agg(*totals)
         )
-        .select("depth", *levels, "transactions", "rejects", "cards", "turnover")
+
+    turnover = f"CAST(coalesce(turnover, 0) AS {MONEY_TOTAL}) AS turnover"
+    return (
+        card_timelines(tables.transactions)
+        .transform(with_city, tables.terminals)
+        .distinct("city", "oper_type", "amt", "oper_result")
+        .transform(per_card)
+        .rows.groupBy("depth", *levels)
+        .agg(*totals, F.count("card_num").alias("cards"))
+        .selectExpr("depth", *levels, "transactions", "rejects", "cards", turnover)
     )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.transactions import holds, transaction_day
-from cardwatch.operators.joins import lookup, union_all
-from cardwatch.operators.timelines import Cuts
+from cardwatch.functions.transactions import TRANSACTION_DAY
+from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.rules.links import cards_of_clients, terminal_cities
-from cardwatch.rules.sequences import CARD_ORDER, is_city_hop
+from cardwatch.rules.sequences import card_timelines, is_city_hop
 from cardwatch.schemas import INBOX_LINES
 from cardwatch.session import materialize
 from cardwatch.sources.transaction_lines import check_transaction_lines
@@ -20,22 +19,20 @@ from cardwatch.sources.workbooks import dropped_blacklist_entries, dropped_termi
 def backdated_blacklist_hits(spark: SparkSession, path: str) -> DataFrame:
     """Find stored transactions that become suspicious only through newly dropped, backdated blacklist entries."""
     tables = open_tables(spark, path)
-
-    def first_entries(entries: DataFrame, name: str) -> DataFrame:
-        return entries.groupBy("passport_num").agg(F.min("entry_dt").alias(name)).dropna()
-
-    new, old = F.col("new_entry_dt"), F.col("old_entry_dt")
+    dropped = dropped_blacklist_entries(tables).withColumnRenamed("entry_dt", "dropped_dt")
     moved_back = (
-        first_entries(dropped_blacklist_entries(tables), "new_entry_dt")
-        .join(first_entries(tables.blacklist, "old_entry_dt"), "passport_num", "left")
-        .where(~holds(old <= new))
+        union_all([dropped, tables.blacklist])
+        .groupBy("passport_num")
+        .agg(F.min("dropped_dt").alias("new_entry_dt"), F.min("entry_dt").alias("old_entry_dt"))
+        .where("new_entry_dt IS NOT NULL AND (old_entry_dt IS NULL OR old_entry_dt > new_entry_dt)")
     )
-    clients = tables.clients.select(F.col("client_id").alias("client"), "passport_num")
-    cards = cards_of_clients(lookup(clients, moved_back, "passport_num", "inner"), tables.accounts, tables.cards)
+    clients = tables.clients.selectExpr("client_id AS client", "passport_num")
+    cards = cards_of_clients(skew_join(clients, moved_back, "passport_num", "inner"), tables.accounts, tables.cards)
+    shown = ["trans_id", "passport_num", "trans_date AS event_dt", "card_num", "amt", "new_entry_dt", "old_entry_dt"]
     return (
-        tables.transactions.join(materialize(cards, "newly-barred-cards"), "card_num")
-        .where((transaction_day() >= new) & ~holds(transaction_day() >= old))
-        .select("trans_id", "passport_num", F.col("trans_date").alias("event_dt"), "card_num", "amt", new, old)
+        skew_join(tables.transactions, materialize(cards, "newly-barred-cards"), "card_num", "inner")
+        .where(f"new_entry_dt <= {TRANSACTION_DAY} AND (old_entry_dt IS NULL OR old_entry_dt > {TRANSACTION_DAY})")
+        .selectExpr(*shown)
         .distinct()
     )
 
@@ -45,18 +42,17 @@ def terminal_change_impact(spark: SparkSession, path: str) -> DataFrame:
     tables = open_tables(spark, path)
     lists = dropped_terminal_lists(tables)
     newest_list = lists.where(F.col("update_dt") == lists.agg(F.max("update_dt")).scalar())
-    cities = terminal_cities(tables.terminals, "old_city").join(terminal_cities(newest_list, "new_city"), "terminal", "full")
+    old, new = terminal_cities(tables.terminals, "old_city"), terminal_cities(newest_list, "new_city")
 
-    located = lookup(tables.transactions, cities, "terminal").select("card_num", *CARD_ORDER, "old_city", "new_city")
     was_hop, is_hop = is_city_hop(city="old_city"), is_city_hop(city="new_city")
+    change = f"if({is_hop}, 'gained', 'lost') AS change"
     return (
-        Cuts.find(tables.transactions, "card_num", CARD_ORDER)
-        .split(located)
-        .without_copies()
+        card_timelines(tables.transactions)
+        .transform(skew_join, old.join(new, "terminal", "full"), "terminal")
+        .folded("old_city", "new_city", copies=1)
         .with_previous(["trans_date", "old_city", "new_city"])
-        .rows.where(was_hop != is_hop)
-        .withColumn("change", F.when(is_hop, "gained").otherwise("lost"))
-        .select("trans_id", "change", "card_num", F.col("trans_date").alias("event_dt"), "old_city", "new_city")
+        .rows.where(f"{was_hop} <> {is_hop}")
+        .selectExpr("trans_id", change, "card_num", "trans_date AS event_dt", "old_city", "new_city")
     )
 
 
@@ -66,18 +62,18 @@ def city_as_of_transaction(spark: SparkSession, path: str) -> DataFrame:
     The stored dimension stands in as a list without a date, valid until the terminal's first dated one.
     """
     tables = open_tables(spark, path)
-    listed = dropped_terminal_lists(tables).select("terminal_id", "terminal_city", F.col("update_dt").alias("list_dt"))
+    listed = dropped_terminal_lists(tables).withColumnRenamed("update_dt", "list_dt")
+    # A terminal has one stay per list date, so the calendar bounds the array.
     stays = (
-        union_all([listed, tables.terminals.select("terminal_id", "terminal_city")])
+        union_all([listed, tables.terminals])
         .groupBy("terminal_id", "list_dt")
         .agg(F.min("terminal_city").alias("city"))
         .groupBy(F.col("terminal_id").alias("terminal"))
-        .agg(F.sort_array(F.collect_list(F.struct("list_dt", "city")), asc=False).alias("stays"))
+        .agg(F.expr("sort_array(collect_list(struct(list_dt, city)), false) AS stays"))
     )
-    # A terminal has one stay per list date, so the calendar bounds the array.
-    begun = F.filter("stays", lambda stay: stay["list_dt"].isNull() | (stay["list_dt"] <= transaction_day()))
+    latest_begun = f"get(filter(stays, stay -> stay.list_dt IS NULL OR stay.list_dt <= {TRANSACTION_DAY}), 0)"
     return (
-        lookup(check_transaction_lines(tables.read(INBOX_LINES)).valid, stays, "terminal")
-        .withColumn("stay", F.get(begun, 0))
+        skew_join(check_transaction_lines(tables.read(INBOX_LINES)).valid, stays, "terminal")
+        .withColumn("stay", F.expr(latest_begun))
         .select("file_name", "line_no", "trans_id", "trans_date", "terminal", "stay.list_dt", "stay.city")
     )

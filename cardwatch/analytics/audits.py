@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.transactions import distinct_transactions, transaction_day
-from cardwatch.operators.joins import lookup, union_all
-from cardwatch.operators.merge import newest_per_key, with_clean_key
+from cardwatch.functions.transactions import TRANSACTION_DAY, distinct_transactions
+from cardwatch.operators.joins import skew_join, union_all
+from cardwatch.operators.merge import newest_per_key
 from cardwatch.schemas import (
     CLIENTS,
     DIM_ACCOUNTS,
@@ -22,6 +24,7 @@ from cardwatch.schemas import (
     Dimension,
     Table,
 )
+from cardwatch.session import materialize
 from cardwatch.sources.bank import check_source_rows, source_rows
 from cardwatch.sources.warehouse import open_tables
 
@@ -44,19 +47,15 @@ def client_change_log(spark: SparkSession, path: str) -> DataFrame:
 def overwritten_values(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per key, column and stored value that a merge of ``incoming`` would replace, all as text."""
     key = dimension.key
-    offers = newest_per_key(incoming, dimension).select(key, F.struct(*dimension.tracked).alias("offer"), "update_dt")
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).cast(TEXT).alias("old_value"),
-            F.col("offer")[name].cast(TEXT).alias("new_value"),
-        )
+    offer = f"struct({', '.join(dimension.tracked)}, update_dt) AS offer"
+    comparisons = ", ".join(
+        f"struct('{name}' AS column_name, string({name}) AS old_value, string(offer.{name}) AS new_value)"
         for name in dimension.tracked
-    ]
+    )
     return (
-        lookup(stored.drop("update_dt"), offers, key, "inner")
-        .select(key, F.inline(F.array(*comparisons)), "update_dt")
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        skew_join(stored, newest_per_key(incoming, dimension).selectExpr(key, offer), key, "inner")
+        .selectExpr(key, f"inline(array({comparisons}))", "offer.update_dt")
+        .where("old_value IS DISTINCT FROM new_value")
         .distinct()
     )
 
@@ -66,29 +65,29 @@ def reconcile_source_and_warehouse(spark: SparkSession, path: str) -> DataFrame:
     tables = open_tables(spark, path)
 
     def versions(rows: DataFrame, dimension: Dimension, at_source: bool) -> DataFrame:
-        return with_clean_key(rows.where(F.col(dimension.key).isNotNull()), dimension).select(
-            F.lit(dimension.entity).alias("entity"),
-            F.col(dimension.key).alias("row_key"),
-            F.array(*[F.col(name).cast(TEXT) for name in dimension.tracked]).alias("version"),
-            F.lit(at_source).alias("at_source"),
+        return rows.selectExpr(
+            f"'{dimension.entity}' AS entity",
+            f"{dimension.clean_key} AS row_key",
+            _version(dimension.tracked),
+            f"{at_source} AS at_source",
         )
 
     sides = [versions(source_rows(tables, dimension), dimension, True) for dimension in SOURCE_DIMENSIONS]
     sides += [versions(tables.read(dimension.table), dimension, False) for dimension in SOURCE_DIMENSIONS]
-    in_source, in_warehouse = F.col("source_rows"), F.col("warehouse_rows")
-    status = F.when(in_warehouse == 0, "source_only").when(in_source == 0, "warehouse_only").otherwise("different")
+    status = "if(warehouse_rows = 0, 'source_only', if(source_rows = 0, 'warehouse_only', 'different')) AS status"
     return (
         union_all(sides)
+        .where("row_key IS NOT NULL")
         .groupBy("entity", "row_key", "version")
-        .agg(F.count_if("at_source").alias("source_rows"), F.count_if(~F.col("at_source")).alias("warehouse_rows"))
+        .agg(F.expr("count_if(at_source) AS in_source"), F.expr("count_if(NOT at_source) AS in_warehouse"))
         .groupBy("entity", "row_key")
         .agg(
-            F.bool_or(F.least(in_source, in_warehouse) == 0).alias("disagree"),
-            F.sum(in_source).alias("source_rows"),
-            F.sum(in_warehouse).alias("warehouse_rows"),
+            F.expr("bool_or(in_source = 0 OR in_warehouse = 0) AS disagree"),
+            F.sum("in_source").alias("source_rows"),
+            F.sum("in_warehouse").alias("warehouse_rows"),
         )
         .where("disagree")
-        .select("entity", "row_key", status.alias("status"), "source_rows", "warehouse_rows")
+        .selectExpr("entity", "row_key", status, "source_rows", "warehouse_rows")
     )
 
 
@@ -98,79 +97,74 @@ def broken_link_audit(spark: SparkSession, path: str) -> DataFrame:
     ``padded_match`` tells whether only trailing spaces stand in the way.
     """
     tables = open_tables(spark, path)
-    used = union_all(
-        tables.read(table).select(F.lit(link).alias("link"), F.col(column).alias("missing_key"))
-        for link, (table, column, _) in LINKS.items()
-    )
-    known = union_all(
-        tables.read(target).select(F.lit(link).alias("link"), F.col(target.key).alias("missing_key")).dropna()
-        for link, (_, _, target) in LINKS.items()
-    )
+
+    def keys(link: str, table: Table, column: str, known: bool) -> DataFrame:
+        return tables.read(table).selectExpr(f"'{link}' AS link", f"{column} AS missing_key", f"{known} AS known")
+
+    used = [keys(link, table, column, False) for link, (table, column, _) in LINKS.items()]
+    stored = [keys(link, target, target.key, True).dropna() for link, (_, _, target) in LINKS.items()]
     # A key's spellings differ only in their number of trailing spaces, so these groups stay small.
-    spellings = Window.partitionBy("link", F.rtrim("missing_key"))
+    padded_match = "max(known) OVER (PARTITION BY link, rtrim(missing_key)) AS padded_match"
     return (
-        union_all([used.withColumn("known", F.lit(False)), known.withColumn("known", F.lit(True))])
+        union_all([*used, *stored])
         .groupBy("link", "missing_key")
         .agg(F.count("*").alias("broken_rows"), F.max("known").alias("known"))
-        .withColumn("padded_match", F.max("known").over(spellings))
-        .where(~F.col("known"))
+        .selectExpr("*", padded_match)
+        .where("NOT known")
         .drop("known")
     )
 
 
 def repeated_key_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Find keys stored more than once. One version means plain copies; more mean conflicting values."""
-    tables = open_tables(spark, path)
+    """Find keys stored more than once. One version means plain copies; more mean conflicting values.
 
-    def repeats(table: Table) -> DataFrame:
-        return (
-            tables.read(table)
-            .where(F.col(table.key).isNotNull())
-            .groupBy(*table.columns)
-            .count()
-            .groupBy(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key"))
-            .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
-            .where(F.col("copies") > 1)
-        )
+    Keys are counted on their own first, so whole rows are shuffled only for the few that repeat.
+    """
+    tables, key = open_tables(spark, path), ["table_name", "row_key"]
+
+    def versions(table: Table) -> DataFrame:
+        columns = [f"'{table.name}' AS table_name", f"{table.key} AS row_key", _version(table.columns[1:])]
+        return tables.read(table).selectExpr(*columns)
 
-    return union_all(map(repeats, FACTS_AND_DIMENSIONS))
+    rows = union_all(map(versions, FACTS_AND_DIMENSIONS))
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key), "repeated-keys")
+    return (
+        skew_join(rows, repeated, key, "inner")
+        .groupBy(*key)
+        .agg(F.count("*").alias("copies"), F.count_distinct("version").alias("versions"))
+    )
 
 
 def source_column_profile(spark: SparkSession, path: str) -> DataFrame:
     """Profile every source column in one scan per table: gaps, variety, range, padding and over-long values."""
     tables = open_tables(spark, path)
-    sources = [dimension.source for dimension in SOURCE_DIMENSIONS]
     column = ["table_name", "column_name", "is_text"]
 
     def cells(table: Table) -> DataFrame:
         # A row of no weight keeps the columns of an empty table in the profile.
-        blank = spark.range(0, 1, 1, 1).select(F.lit(0).alias("rows"))
-        weighted = union_all([tables.read(table).withColumn("rows", F.lit(1)), blank])
+        blank = spark.range(1, numPartitions=1).selectExpr("0 AS weight")
+        weighted = union_all([tables.read(table).selectExpr("*", "1 AS weight"), blank])
         values = [f"'{table.name}', '{name}', {kind == TEXT}, string({name})" for name, kind in table.types.items()]
-        return weighted.selectExpr(f"stack({len(values)}, {', '.join(values)})", "rows").toDF(*column, "value", "rows")
-
-    value = F.col("value")
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+        stacked = weighted.selectExpr(f"stack({len(values)}, {', '.join(values)})", "weight")
+        return stacked.toDF(*column, "value", "weight")
 
     flaws = {
-        "empty_values": value == "",
-        "padded_values": value.endswith(" "),
-        "too_long": F.length(value) > MAX_TEXT_LENGTH,
+        "empty_values": "value = ''",
+        "padded_values": "endswith(value, ' ')",
+        "too_long": f"length(value) > {MAX_TEXT_LENGTH}",
     }
     return (
-        union_all(map(cells, sources))
+        union_all(cells(dimension.source) for dimension in SOURCE_DIMENSIONS)
         .groupBy(*column, "value")
-        .agg(F.sum("rows").alias("rows"))
+        .agg(F.sum("weight").alias("weight"))
         .groupBy(*column)
         .agg(
-            F.sum("rows").alias("total_rows"),
-            rows_where(value.isNull()).alias("nulls"),
-            F.count(value).alias("distinct_values"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            *[F.when(F.col("is_text"), rows_where(flaw)).alias(name) for name, flaw in flaws.items()],
+            F.sum("weight").alias("total_rows"),
+            F.expr("sum(if(value IS NULL, weight, 0))").alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            *[F.expr(f"if(is_text, sum(if({flaw}, weight, 0)), NULL) AS {name}") for name, flaw in flaws.items()],
         )
         .drop("is_text")
     )
@@ -178,11 +172,29 @@ def source_column_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def late_arrival_audit(spark: SparkSession, path: str) -> DataFrame:
     """Measure how late each load's transactions were, to tell how far back a nightly report must look."""
-    days_late = F.datediff("update_dt", transaction_day()).alias("days_late")
-    whole_load = F.sum("transactions").over(Window.partitionBy("update_dt"))
+    days_late = f"datediff(update_dt, {TRANSACTION_DAY}) AS days_late"
     return (
-        distinct_transactions(open_tables(spark, path).transactions, "trans_date", "amt", "update_dt")
-        .groupBy("update_dt", days_late)
+        distinct_transactions(open_tables(spark, path).transactions, "update_dt", days_late, "amt")
+        .groupBy("update_dt", "days_late")
         .agg(F.count("*").alias("transactions"), F.sum("amt").alias("amount"))
-        .withColumn("share", F.col("transactions") / whole_load)
+        .selectExpr("*", "transactions / sum(transactions) OVER (PARTITION BY update_dt) AS share")
     )
+
+
+def blacklist_near_misses(spark: SparkSession, path: str) -> DataFrame:
+    """Find clients whom the blacklist misses only because their passport is written with other spacing.
+
+    One row per client, passport and listed spelling that equals it in letters and digits. Passports that are
+    also listed exactly are left out, since rule 1 sees those.
+    """
+    tables = open_tables(spark, path)
+    bare = r"nullif(upper(regexp_replace(passport_num, r'[^\p{L}\p{N}]', '')), '') AS bare"
+    listed = tables.blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("first_entry_dt"))
+    unlisted = skew_join(tables.clients.select("client_id", "passport_num").dropna(), listed, "passport_num", "anti")
+    spellings = listed.selectExpr(bare, "passport_num AS listed_as", "first_entry_dt")
+    return skew_join(unlisted.selectExpr("*", bare), spellings, "bare", "inner").drop("bare").distinct()
+
+
+def _version(columns: Sequence[str]) -> str:
+    """A row's values in a form that is the same for all tables and in which null equals null."""
+    return f"array({', '.join(f'string({name})' for name in columns)}) AS version"

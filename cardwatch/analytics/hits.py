@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import SECONDS_PER_DAY
-from cardwatch.functions.transactions import holds, transaction_day
-from cardwatch.operators.joins import lookup
-from cardwatch.operators.sessions import END, START, as_spans, merge_sessions
+from cardwatch.functions.transactions import TRANSACTION_DAY
+from cardwatch.operators.joins import skew_join
+from cardwatch.operators.sessions import END, START, merge_sessions
 from cardwatch.rules import EVENT_TYPES
-from cardwatch.rules.links import cards_of_clients, terminal_cities
-from cardwatch.rules.verdicts import FLAGS, all_hits, event_types, is_suspicious, judge
+from cardwatch.rules.links import cards_of_clients, with_city
+from cardwatch.rules.verdicts import FLAGS, IS_SUSPICIOUS, POSSIBLE_TYPES, hits_among, judge_stored
 from cardwatch.schemas import MONEY_TOTAL
 from cardwatch.session import shuffle_partitions
 from cardwatch.sources.warehouse import open_tables
@@ -19,10 +19,9 @@ from cardwatch.sources.warehouse import open_tables
 
 def daily_fraud_summary(spark: SparkSession, path: str) -> DataFrame:
     """Count hits, cards and money per day and event type, for the morning review."""
-    tables = open_tables(spark, path)
     return (
-        all_hits(tables.transactions, tables)
-        .groupBy(transaction_day().alias("day"), "event_type")
+        hits_among(judge_stored(open_tables(spark, path)))
+        .groupBy(F.expr(TRANSACTION_DAY).alias("day"), "event_type")
         .agg(F.count("*").alias("hits"), F.count_distinct("card_num").alias("cards"), F.sum("amt").alias("amount"))
     )
 
@@ -31,25 +30,24 @@ def top_flagged_clients(spark: SparkSession, path: str, places: int = 100) -> Da
     """Rank the clients with the most suspicious transactions, as a call list for investigators."""
     tables = open_tables(spark, path)
     per_card = (
-        judge(tables.transactions, tables)
-        .where(is_suspicious())
+        judge_stored(tables)
+        .where(IS_SUSPICIOUS)
         .groupBy("card_num")
         .agg(F.count("*").alias("flagged"), F.sum("amt").alias("amount"), F.max("trans_date").alias("last_event_dt"))
     )
-    clients = tables.clients.select("client_id", F.col("client_id").alias("client"))
-    ranking = [F.desc("flagged"), F.asc("client_id")]
+    clients = tables.clients.selectExpr("client_id", "client_id AS client")
+    place = "row_number() OVER (ORDER BY flagged DESC, client_id) AS place"
     return (
-        lookup(cards_of_clients(clients, tables.accounts, tables.cards), per_card, "card_num", "inner")
+        skew_join(cards_of_clients(clients, tables.accounts, tables.cards), per_card, "card_num", "inner")
         .groupBy("client_id")
         .agg(
             F.sum("flagged").alias("flagged"),
             F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
             F.max("last_event_dt").alias("last_event_dt"),
         )
-        .orderBy(*ranking)
+        .orderBy(F.desc("flagged"), "client_id")
         .limit(places)
-        .withColumn("place", F.row_number().over(Window.orderBy(*ranking)))
-        .select("client_id", "place", "flagged", "amount", "last_event_dt")
+        .selectExpr("client_id", place, "flagged", "amount", "last_event_dt")
     )
 
 
@@ -57,40 +55,38 @@ def terminal_hit_rates(spark: SparkSession, path: str) -> DataFrame:
     """Show for every terminal in use, known or not, what share of its transactions is suspicious."""
     tables = open_tables(spark, path)
     return (
-        judge(tables.transactions, tables, keep=["terminal"])
-        .where(F.col("terminal").isNotNull())
+        judge_stored(tables, keep=["terminal"])
+        .where("terminal IS NOT NULL")
         .groupBy("terminal")
-        .agg(F.count("*").alias("transactions"), F.count_if(is_suspicious()).alias("flagged"))
-        .join(terminal_cities(tables.terminals), "terminal", "left")
-        .withColumn("hit_rate", F.col("flagged") / F.col("transactions"))
-        .select("terminal", "city", "transactions", "flagged", "hit_rate")
+        .agg(F.count("*").alias("transactions"), F.expr(f"count_if({IS_SUSPICIOUS}) AS flagged"))
+        .transform(with_city, tables.terminals)
+        .selectExpr("terminal", "city", "transactions", "flagged", "flagged / transactions AS hit_rate")
     )
 
 
 def rule_overlap(spark: SparkSession, path: str) -> DataFrame:
     """Count transactions by the combination of conditions they meet, which the report's precedence hides."""
-    tables = open_tables(spark, path)
     totals = [F.count("*").alias("transactions"), F.sum("amt").alias("amount")]
-    return judge(tables.transactions, tables).groupBy(*FLAGS).agg(*totals)
+    return judge_stored(open_tables(spark, path)).groupBy(*FLAGS).agg(*totals)
 
 
 def fraud_cases(spark: SparkSession, path: str, quiet_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Bundle each card's suspicious transactions into cases. A longer silence than a day starts a new one."""
-    tables = open_tables(spark, path)
-    has_type = {f"has_{kind}": holds(F.lit(kind).isin(*event_types())) for kind in EVENT_TYPES}
+    has_types = [f"('{kind}' IN ({', '.join(POSSIBLE_TYPES)})) IS TRUE AS has_{kind}" for kind in EVENT_TYPES]
     alerts = (
-        judge(tables.transactions.where(F.col("card_num").isNotNull()), tables)
-        .where(is_suspicious())
-        .withColumns({"transactions": F.lit(1), **has_type})
+        judge_stored(open_tables(spark, path))
+        .where(f"card_num IS NOT NULL AND {IS_SUSPICIOUS}")
+        .selectExpr("*", f"trans_date AS {START}", f"trans_date AS {END}", "1 AS transactions", *has_types)
     )
-    totals = {"transactions": F.sum, "amt": F.sum, **dict.fromkeys(has_type, F.max)}
-    return merge_sessions(as_spans(alerts, "trans_date"), "card_num", quiet_seconds, totals).select(
+    totals = {"transactions": "sum", "amt": "sum", **{f"has_{kind}": "max" for kind in EVENT_TYPES}}
+    found_types = ", ".join(f"if(has_{kind}, '{kind}', NULL)" for kind in EVENT_TYPES)
+    return merge_sessions(alerts, "card_num", quiet_seconds, totals).selectExpr(
         "card_num",
-        F.col(START).alias("opened"),
-        F.col(END).alias("closed"),
+        f"{START} AS opened",
+        f"{END} AS closed",
         "transactions",
-        F.concat_ws(",", *[F.when(F.col(f"has_{kind}"), kind) for kind in EVENT_TYPES]).alias("event_types"),
-        F.col("amt").cast(MONEY_TOTAL).alias("amount"),
+        f"concat_ws(',', {found_types}) AS event_types",
+        f"CAST(amt AS {MONEY_TOTAL}) AS amount",
     )
 
 
@@ -100,23 +96,19 @@ def review_sample(spark: SparkSession, path: str, per_group: int = 20) -> DataFr
     The sample is the hits with the least SHA-256 of their id. One day and type may hold most hits, so it is
     drawn in two steps: from each of many parts of the group, then from the parts' winners.
     """
-    tables = open_tables(spark, path)
 
-    def draw(rows: DataFrame, *group: str) -> DataFrame:
-        by_digest = Window.partitionBy(*group).orderBy("digest")
-        whole_group = by_digest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        columns = {"place": F.row_number().over(by_digest), "population": F.sum("stands_for").over(whole_group)}
-        return rows.withColumns(columns).where(F.col("place") <= per_group)
-
-    hits = all_hits(tables.transactions, tables).select(
-        "trans_id",
-        "event_type",
-        transaction_day().alias("day"),
-        F.unhex(F.sha2("trans_id", 256)).alias("digest"),
-        F.pmod(F.xxhash64("trans_id"), shuffle_partitions(spark)).alias("part"),
-        F.lit(1).alias("stands_for"),
-    )
-    winners = draw(hits, "day", "event_type", "part")
-    sample = draw(winners.withColumn("stands_for", F.when(F.col("place") == 1, F.col("population"))), "day", "event_type")
-    weight = F.col("population") / F.least("population", F.lit(per_group))
-    return sample.select("trans_id", "event_type", "day", "population", weight.alias("weight"))
+    def draw(rows: DataFrame, group: str, weight: str) -> DataFrame:
+        return rows.selectExpr(
+            "trans_id",
+            "event_type",
+            "day",
+            f"row_number() OVER (PARTITION BY {group} ORDER BY unhex(sha2(trans_id, 256))) AS place",
+            f"sum({weight}) OVER (PARTITION BY {group}) AS population",
+        ).where(f"place <= {per_group}")
+
+    part = f"pmod(xxhash64(trans_id), {shuffle_partitions(spark)}) AS part"
+    hits = hits_among(judge_stored(open_tables(spark, path))).selectExpr("*", f"{TRANSACTION_DAY} AS day", part)
+    winners = draw(hits, "day, event_type, part", weight="1")
+    sample = draw(winners, "day, event_type", weight="if(place = 1, population, 0)")
+    weight = f"population / least(population, {per_group}) AS weight"
+    return sample.selectExpr("trans_id", "event_type", "day", "population", weight)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.defaults import RUN_DATE
-from cardwatch.operators.joins import union_all
+from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.operators.similar_texts import similar_pairs
 from cardwatch.rules.links import card_holders, cards_of_accounts, cards_of_clients
 from cardwatch.session import materialize
@@ -26,17 +26,16 @@ def expiring_documents(spark: SparkSession, path: str, run_date: date = RUN_DATE
     tables = open_tables(spark, path)
 
     def expiring(rows: DataFrame, key: str, document: str, last_day: str) -> DataFrame:
-        days_left = F.datediff(last_day, F.lit(run_date))
-        return rows.where(days_left.between(0, days_ahead)).select(
-            key, F.lit(document).alias("document"), F.col(last_day).alias("expires_dt"), days_left.alias("days_left")
-        )
+        days_left = f"datediff({last_day}, DATE '{run_date}') AS days_left"
+        documents = rows.selectExpr(key, f"'{document}' AS document", f"{last_day} AS expires_dt", days_left)
+        return documents.where(f"days_left BETWEEN 0 AND {days_ahead}")
 
-    passports = expiring(tables.clients.withColumnRenamed("client_id", "client"), "client", "passport", "passport_valid_to")
+    passports = expiring(tables.clients, "client_id AS client", "passport", "passport_valid_to")
     agreements = expiring(tables.accounts, "account_num", "account", "valid_to")
     due = [cards_of_clients(passports, tables.accounts, tables.cards), cards_of_accounts(agreements, tables.cards)]
     cards = materialize(union_all(due), "expiring-cards")
     usage = (
-        tables.transactions.join(cards, "card_num", "left_semi")
+        skew_join(tables.transactions, cards, "card_num", "left_semi")
         .groupBy("card_num")
         .agg(F.count_distinct("trans_id").alias("transactions"), F.max("trans_date").alias("last_used"))
     )
@@ -45,24 +44,23 @@ def expiring_documents(spark: SparkSession, path: str, run_date: date = RUN_DATE
 
 def duplicate_client_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Find people probably registered twice: the same birth date, and names at most two edits apart."""
-    name = F.lower(F.concat("last_name", F.lit(" "), "first_name")).alias("name")
-    people = open_tables(spark, path).clients.select("date_of_birth", name, "client_id", "passport_num")
-    people = materialize(people.dropna(subset=["date_of_birth", "name", "client_id"]).distinct(), "people")
+    name = "lower(concat(last_name, ' ', first_name)) AS name"
+    people = open_tables(spark, path).clients.selectExpr("date_of_birth", name, "client_id", "passport_num")
+    people = people.dropna(subset=["date_of_birth", "name", "client_id"])
 
-    equal = people.selectExpr("date_of_birth", "name AS text_a", "name AS text_b", "0 AS edits").distinct()
+    shared_names = people.groupBy("date_of_birth", "name").agg(F.expr("min(client_id) < max(client_id) AS shared"))
+    equal = shared_names.where("shared").selectExpr("date_of_birth", "name AS text_a", "name AS text_b", "0 AS edits")
     name_pairs = materialize(similar_pairs(people, "date_of_birth", "name").unionByName(equal), "name-pairs")
 
     def matches(shared: list[str]) -> DataFrame:
         """The pairs of ids whose rows have matching names and are also equal in the ``shared`` columns."""
         bearers = people.select("name", "client_id", *shared).distinct()
-        return (
-            name_pairs.join(bearers.toDF("text_a", "one", *shared), ["date_of_birth", "text_a"])
-            .join(bearers.toDF("text_b", "other", *shared), [*shared, "text_b"])
-            .where(F.col("one") != F.col("other"))
-        )
+        with_one = skew_join(bearers.toDF("text_a", "one", *shared), name_pairs, ["date_of_birth", "text_a"], "inner")
+        return skew_join(bearers.toDF("text_b", "other", *shared), with_one, [*shared, "text_b"], "inner")
 
     return (
         union_all([matches(["date_of_birth"]), matches(["date_of_birth", "passport_num"])])
+        .where("one <> other")
         .groupBy(F.least("one", "other").alias("client_a"), F.greatest("one", "other").alias("client_b"))
-        .agg(F.min("edits").alias("edits"), (F.count("passport_num") > 0).alias("same_passport"))
+        .agg(F.min("edits").alias("edits"), F.expr("count(passport_num) > 0 AS same_passport"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.components import component_roots
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skew_join
 from cardwatch.rules.links import cards_of_clients
 from cardwatch.session import materialize
 from cardwatch.sources.tables import Tables
@@ -19,7 +19,7 @@ PASSES_PER_CHECKPOINT = 2
 def _blacklisted_clients(tables: Tables) -> DataFrame:
     """The ``client_id`` of everyone with a passport on the blacklist, whatever the entry's date."""
     barred = tables.blacklist.select("passport_num").distinct()
-    return lookup(tables.clients, barred, "passport_num", "left_semi").select("client_id").distinct()
+    return skew_join(tables.clients, barred, "passport_num", "left_semi").select("client_id").distinct()
 
 
 def linked_client_rings(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +36,7 @@ def linked_client_rings(spark: SparkSession, path: str) -> DataFrame:
         .select("client_id", F.concat_ws(":", "kind", "value").alias("claim"))
     )
     anchors = claims.groupBy("claim").agg(F.min("client_id").alias("anchor"), F.count("*").alias("claims"))
-    edges = lookup(claims, anchors.where(F.col("claims") > 1), "claim", "inner").select("client_id", "anchor")
+    edges = skew_join(claims, anchors.where(F.col("claims") > 1), "claim", "inner").select("client_id", "anchor")
 
     members = (
         clients.select("client_id")
@@ -49,7 +49,7 @@ def linked_client_rings(spark: SparkSession, path: str) -> DataFrame:
     rings = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), F.count("barred").alias("blacklisted_members")
     )
-    return lookup(members, rings, "ring_id", "inner").select("client_id", *rings.columns)
+    return skew_join(members, rings, "ring_id", "inner").select("client_id", *rings.columns)
 
 
 def card_risk_propagation(spark: SparkSession, path: str, passes: int = 10) -> DataFrame:
@@ -61,17 +61,16 @@ def card_risk_propagation(spark: SparkSession, path: str, passes: int = 10) -> D
     tables = open_tables(spark, path)
     seeds = cards_of_clients(_blacklisted_clients(tables).toDF("client"), tables.accounts, tables.cards)
     pairs = tables.transactions.select("card_num", "terminal").dropna().distinct()
-    edges = materialize(lookup(pairs, seeds.withColumn("seed", F.lit(1)), "card_num").fillna({"seed": 0}), "edges")
+    edges = materialize(skew_join(pairs, seeds.withColumn("seed", F.lit(1)), "card_num").fillna({"seed": 0}), "edges")
 
-    def per_card(rows: DataFrame, risk) -> DataFrame:
-        return rows.groupBy("card_num", "seed").agg(F.count("*").alias("terminals"), risk.alias("risk"))
+    def per_card(rows: DataFrame, risk: str) -> DataFrame:
+        return rows.groupBy("card_num", "seed").agg(F.expr("count(*) AS terminals"), F.expr(f"{risk} AS risk"))
 
-    cards = per_card(edges, F.col("seed").cast("double"))
+    cards = per_card(edges, "double(seed)")
     for done in range(passes):
         if done and done % PASSES_PER_CHECKPOINT == 0:
             cards = materialize(cards, "card-risk")
-        carried = lookup(edges, cards.select("card_num", "risk"), "card_num")
-        terminals = carried.groupBy("terminal").agg(F.avg("risk").alias("exposure"))
-        risk = SEED_WEIGHT * F.col("seed") + (1 - SEED_WEIGHT) * F.avg("exposure")
-        cards = per_card(lookup(edges, terminals, "terminal"), risk)
+        terminals = skew_join(edges, cards, "card_num").groupBy("terminal").agg(F.expr("avg(risk) AS exposure"))
+        risk = f"{SEED_WEIGHT} * seed + {1 - SEED_WEIGHT} * avg(exposure)"
+        cards = per_card(skew_join(edges, terminals, "terminal"), risk)
     return cards

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, within
-from cardwatch.functions.transactions import holds, rejected, succeeded
-from cardwatch.operators.joins import lookup
-from cardwatch.operators.timelines import Cuts
+from cardwatch.functions.transactions import HAS_CARD_AND_TIME, REJECTED, SUCCEEDED
+from cardwatch.operators.timelines import Timelines
 from cardwatch.rules import AMOUNT_PROBING, CITY_HOP
 from cardwatch.rules.links import with_city
 from cardwatch.rules.sequences import (
@@ -22,7 +21,6 @@ from cardwatch.rules.sequences import (
     city_hops,
     is_city_hop,
     is_probing,
-    probing_hits,
     with_evidence,
 )
 from cardwatch.sources.warehouse import open_tables
@@ -33,32 +31,21 @@ BACKTEST_LIMITS = (300, 600, 1200, 1800, 3600, 7200, 86400)
 def previous_card_operations(spark: SparkSession, path: str) -> DataFrame:
     """Show beside every stored row, copies included, the card's two operations before it. Undated rows come last."""
     tables = open_tables(spark, path)
-    transactions = tables.transactions.withColumn("undated", F.col("trans_date").isNull())
-    shown = ["trans_date", "city", "amt", "oper_result"]
-    rows = (
-        Cuts.find(transactions, "card_num", ["undated", *CARD_ORDER])
-        .split(with_city(transactions, tables.terminals).select("card_num", "undated", "trans_id", *shown))
-        .without_copies()
-        .with_previous([*shown, "copies"], TWO_BACK)
-        .with_copies_restored()
-    )
-    itself, prev, copy = F.struct(*shown, "copies"), F.col("prev"), F.col("copy")
-    among_copies = {
-        "prev": F.when(copy > 1, itself).otherwise(prev),
-        "prev2": F.when(copy > 2, itself).when((copy == 2) | (prev["copies"] > 1), prev).otherwise(F.col("prev2")),
-    }
-    return rows.withColumns(among_copies).select(
+    transactions = tables.transactions.selectExpr("*", "trans_date IS NULL AS undated")
+    cards = Timelines.of(transactions, "card_num", ["undated", *CARD_ORDER])
+    evidence = with_evidence(cards, tables.terminals, count_copies=True).unfolded()
+    return evidence.selectExpr(
         "trans_id",
         "card_num",
         "trans_date",
         "city",
-        F.col("prev.city").alias("prev_city"),
-        F.col("prev.amt").alias("prev_amt"),
-        F.col("prev.oper_result").alias("prev_result"),
-        micros_between("prev.trans_date", "trans_date").alias("gap_micros"),
-        F.col("prev2.amt").alias("prev2_amt"),
-        F.col("prev2.oper_result").alias("prev2_result"),
-        micros_between("prev2.trans_date", "trans_date").alias("gap2_micros"),
+        "prev_city",
+        "prev_amt",
+        "prev_oper_result AS prev_result",
+        f"{micros_between('prev_trans_date', 'trans_date')} AS gap_micros",
+        "prev2_amt",
+        "prev2_oper_result AS prev2_result",
+        f"{micros_between('prev2_trans_date', 'trans_date')} AS gap2_micros",
     )
 
 
@@ -67,36 +54,35 @@ def rule_window_backtest(spark: SparkSession, path: str, limits: Sequence[int] =
     tables = open_tables(spark, path)
     rules = {CITY_HOP: is_city_hop, AMOUNT_PROBING: is_probing}
     trials = {f"hits_{kind}_{limit}": (kind, limit) for kind in rules for limit in limits}
-    per_card = (
-        with_evidence(tables.transactions, tables.terminals)
-        .rows.groupBy("card_num")
-        .agg(*[F.count_if(rules[kind](limit)).alias(name) for name, (kind, limit) in trials.items()])
-    )
     outcomes = [
-        F.struct(
-            F.lit(kind).alias("event_type"),
-            F.lit(limit).alias("window_seconds"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("hits"),
-            F.count(F.when(F.col(name) > 0, F.col("card_num"))).alias("cards"),
-        )
+        f"struct('{kind}' AS event_type, {limit} AS window_seconds, coalesce(sum({name}), 0) AS hits,"
+        f" count(card_num) FILTER (WHERE {name} > 0) AS cards)"
         for name, (kind, limit) in trials.items()
     ]
-    return per_card.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return (
+        with_evidence(card_timelines(tables.transactions), tables.terminals)
+        .rows.where(" OR ".join(rule(max(limits)) for rule in rules.values()))
+        .groupBy("card_num")
+        .agg(*[F.expr(f"count_if({rules[kind](limit)}) AS {name}") for name, (kind, limit) in trials.items()])
+        .agg(F.expr(f"array({', '.join(outcomes)}) AS outcomes"))
+        .selectExpr("inline(outcomes)")
+    )
 
 
 def city_hop_routes(spark: SparkSession, path: str) -> DataFrame:
     """Show between which cities cards jump within an hour, to tell neighbouring towns from likely cloning."""
     tables = open_tables(spark, path)
-    gap = micros_between("prev.trans_date", "trans_date")
+    gap = micros_between("prev_trans_date", "trans_date")
     return (
-        city_hops(tables.transactions, tables.terminals)
-        .groupBy(F.col("prev.city").alias("from_city"), F.col("city").alias("to_city"))
+        city_hops(card_timelines(tables.transactions), tables.terminals)
+        .withColumnsRenamed({"prev_city": "from_city", "city": "to_city"})
+        .groupBy("from_city", "to_city")
         .agg(
             F.count("*").alias("hops"),
             F.count_distinct("card_num").alias("cards"),
             F.sum("amt").alias("amount"),
-            (F.min(gap) / MICROS_PER_SECOND).alias("shortest_gap_seconds"),
-            (F.avg(gap) / MICROS_PER_SECOND).alias("mean_gap_seconds"),
+            F.expr(f"min({gap}) / {MICROS_PER_SECOND} AS shortest_gap_seconds"),
+            F.expr(f"avg({gap}) / {MICROS_PER_SECOND} AS mean_gap_seconds"),
         )
     )
 
@@ -107,20 +93,17 @@ def city_hops_any_earlier(spark: SparkSession, path: str) -> DataFrame:
     The last use elsewhere is the row before the card's current stay in its city, so no self-join is needed.
     """
     tables = open_tables(spark, path)
-    moved_from = F.when(F.col("city") != F.col("prev.city"), F.col("prev"))
+    shown = ["trans_id", "city", "trans_date"]
+    moved_from = ", ".join(f"prev_{name} AS other_{name}" for name in shown)
     return (
-        card_timelines(tables.transactions.dropna(subset=["card_num", "trans_date"]), ["city"], tables.terminals)
-        .transform(lambda rows: rows.where(F.col("city").isNotNull()))
-        .with_previous(["trans_id", "city", "trans_date"])
-        .with_latest({"other": moved_from})
-        .rows.where(within("other.trans_date", "trans_date", CITY_HOP_SECONDS))
-        .select(
-            "trans_id",
-            "card_num",
-            "trans_date",
-            "city",
-            *[F.col("other")[name].alias(f"other_{name}") for name in ("trans_id", "city", "trans_date")],
-        )
+        card_timelines(tables.transactions)
+        .transform(with_city, tables.terminals)
+        .where(f"{HAS_CARD_AND_TIME} AND city IS NOT NULL")
+        .distinct("city")
+        .with_previous(shown)
+        .with_latest({"other": f"if(city <> prev_city, struct({moved_from}), NULL)"})
+        .rows.where(within("other.other_trans_date", "trans_date", CITY_HOP_SECONDS))
+        .select("trans_id", "card_num", "trans_date", "city", "other.*")
     )
 
 
@@ -129,41 +112,43 @@ def amount_probing_runs(spark: SparkSession, path: str) -> DataFrame:
 
     Walking each card backwards hands every rejection the row at which its chain of falling amounts ends.
     """
-    leads_on = holds(rejected() & (F.col("next.amt") < F.col("amt")))
-    chain_end = F.when(~leads_on, F.struct("trans_id", "trans_date", "amt", "oper_result"))
+    leads_on = f"({REJECTED} AND next_amt < amt)"
     in_time = within("trans_date", "outcome.trans_date", PROBING_SECONDS)
+    first = "struct(trans_date, trans_id, amt)"
     return (
-        card_timelines(open_tables(spark, path).transactions.dropna(subset=["trans_date"]), ["amt", "oper_result"])
+        card_timelines(open_tables(spark, path).transactions)
+        .where("trans_date IS NOT NULL")
         .reversed()
+        .distinct("amt", "oper_result")
         .with_previous(["amt"], ["next"])
-        .with_latest({"outcome": chain_end})
-        .rows.where(leads_on & succeeded("outcome.oper_result") & in_time)
+        .with_latest({"outcome": f"if({leads_on}, NULL, struct(trans_id, trans_date, amt, {SUCCEEDED} AS succeeded))"})
+        .rows.where(f"{leads_on} AND outcome.succeeded AND {in_time}")
         .groupBy("card_num", "outcome")
-        .agg(F.count("*").cast("int").alias("rejects"), F.min(F.struct(*CARD_ORDER, "amt")).alias("first"))
-        .where(F.col("rejects") >= 2)
-        .select(
+        .agg(F.expr("int(count(*)) AS rejects"), F.expr(f"min({first}) AS first"))
+        .where("rejects >= 2")
+        .selectExpr(
             "outcome.trans_id",
             "card_num",
             "outcome.trans_date",
             "outcome.amt",
             "rejects",
-            *[F.col("first")[name].alias(f"first_{name}") for name in ("trans_id", "trans_date", "amt")],
+            *[f"first.{name} AS first_{name}" for name in ("trans_id", "trans_date", "amt")],
         )
     )
 
 
 def common_points_of_compromise(spark: SparkSession, path: str, lookback_days: int = 7) -> DataFrame:
     """Find terminals that several cards used in the week before being probed: likely places of skimming."""
-    transactions = open_tables(spark, path).transactions.dropna(subset=["card_num", "trans_date"])
-    attacks = probing_hits(transactions).groupBy("card_num").agg(F.min("prev2.trans_date").alias("attacked"))
-    uses = transactions.select("card_num", "terminal", "trans_date").dropna()
-    exposed = (F.col("trans_date") < F.col("attacked")) & within("trans_date", "attacked", lookback_days * SECONDS_PER_DAY)
+    exposed = f"trans_date < attacked AND {within('trans_date', 'attacked', lookback_days * SECONDS_PER_DAY)}"
     return (
-        lookup(uses, attacks, "card_num")
-        .groupBy("terminal", "card_num")
-        .agg(F.max(exposed).alias("exposed"))
-        .groupBy("terminal")
+        card_timelines(open_tables(spark, path).transactions)
+        .where(HAS_CARD_AND_TIME)
+        .distinct("amt", "oper_result", "terminal")
+        .with_previous(["trans_date", "amt", "oper_result"], TWO_BACK)
+        .with_totals({"attacked": f"min(if({is_probing()}, prev2_trans_date, NULL))"})
+        .transform(lambda uses: uses.groupBy("card_num", "terminal").agg(F.expr(f"bool_or({exposed}) AS exposed")))
+        .rows.groupBy("terminal")
         .agg(F.count_if("exposed").alias("victims"), F.count("*").alias("cards"))
-        .where(F.col("victims") >= 2)
-        .withColumn("victim_share", F.col("victims") / F.col("cards"))
+        .where("terminal IS NOT NULL AND victims >= 2")
+        .selectExpr("*", "victims / cards AS victim_share")
     )

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.transactions import distinct_transactions, transaction_day
+from cardwatch.functions.transactions import HAS_CARD_AND_TIME, TRANSACTION_DAY, distinct_transactions
 from cardwatch.rules.links import with_city
 from cardwatch.schemas import DATE, MONEY, TEXT, Table
 from cardwatch.sources.warehouse import Warehouse, open_tables
 
 CARD_SKETCHES = Table("card_sketches", {"city": TEXT, "day": DATE, "sketch": "binary"})
 
+DAYS_PER_WEEK = 7
+
 # 2**14 HyperLogLog registers have a standard error of about 0.8%.
 HLL_BITS = 14
 # A KLL sketch of this size misplaces a quantile by less than 0.04% of the rows, at 99% confidence.
@@ -22,19 +24,19 @@ TRACKED_KEYS = 10_000
 MERGE_GROUPS = 256
 
 
-def approx_distinct_cards(spark: SparkSession, path: str, warehouse: str | None = None, week_days: int = 7) -> DataFrame:
+def approx_distinct_cards(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Estimate active cards per city, on each day and over the week up to it.
 
     One sketch per city and day is written; the weeks are unions of those, with no second look at the facts.
     """
     tables = open_tables(spark, path)
-    uses = with_city(tables.transactions.dropna(subset=["card_num", "trans_date"]), tables.terminals)
+    uses = with_city(tables.transactions.where(HAS_CARD_AND_TIME), tables.terminals)
     # Cards are hashed first because the sketch ignores an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("card_num"), HLL_BITS).alias("sketch")
     with Warehouse(spark, warehouse).update() as draft:
-        daily = draft.replace(CARD_SKETCHES, uses.groupBy("city", transaction_day().alias("day")).agg(sketch))
+        daily = draft.replace(CARD_SKETCHES, uses.groupBy("city", F.expr(TRANSACTION_DAY).alias("day")).agg(sketch))
     return (
-        daily.withColumn("age", F.explode(F.lit(list(range(week_days)))))
+        daily.withColumn("age", F.explode(F.lit(list(range(DAYS_PER_WEEK)))))
         .groupBy("city", F.date_add("day", "age").alias("day"))
         .agg(
             F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))).alias("cards_day"),

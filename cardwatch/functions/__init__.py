@@ -1 +1,4 @@
-"""Column expressions. All run inside the JVM and ignore the session's time zone and ANSI mode."""
+"""Expressions that the jobs share. All run inside the JVM and ignore the session's time zone and ANSI mode.
+
+Helpers that return ``str`` give Spark SQL, for ``where``, ``selectExpr`` and window clauses.
+"""

@@ -3,11 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from cardwatch.schemas import DATE, MAX_TEXT_LENGTH, MONEY, TIME
 
@@ -17,35 +12,31 @@ _TIME_SHAPE = _DATE_SHAPE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 _AMOUNT_SHAPE = r"-?[0-9]{1,16}(,[0-9]{1,2})?"
 
 
-def _has_shape(text: Column, shape: str) -> Column:
-    return text.rlike(rf"\A{shape}\z")
+def _if_shaped(text: str, shape: str) -> str:
+    return rf"if({text} RLIKE r'\A{shape}\z', {text}, NULL)"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """A real ``YYYY-MM-DD``."""
-    return F.when(_has_shape(text, _DATE_SHAPE), text.try_cast(DATE))
+    return f"try_cast({_if_shaped(text, _DATE_SHAPE)} AS {DATE})"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> str:
     """A real ``YYYY-MM-DD HH:MM:SS`` with up to six decimals."""
-    return F.when(_has_shape(text, _TIME_SHAPE), text.try_cast(TIME))
+    return f"try_cast({_if_shaped(text, _TIME_SHAPE)} AS {TIME})"
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: str) -> str:
     """An amount with a decimal comma and no grouping: ``12,34`` is 12.34."""
-    return F.when(_has_shape(text, _AMOUNT_SHAPE), F.replace(text, F.lit(","), F.lit(".")).try_cast(MONEY))
+    return f"try_cast(replace({_if_shaped(text, _AMOUNT_SHAPE)}, ',', '.') AS {MONEY})"
 
 
-def date_in_name(file_name: Column, extension: str) -> Column:
+def date_in_name(file_name: str, extension: str) -> str:
     """The first ``_DDMMYYYY`` that stands right before ``extension``, if that date exists."""
-    digits = F.regexp_extract(file_name, rf"_([0-9]{{8}})\Q{extension}\E", 1)
-    return parse_date(F.regexp_replace(digits, "(..)(..)(....)", "$3-$2-$1"))
-
-
-def empty_as_null(text: Column) -> Column:
-    return F.when(text != "", text)
+    digits = rf"regexp_extract({file_name}, r'_([0-9]{{8}})\Q{extension}\E')"
+    return f"try_cast(regexp_replace({digits}, '^(..)(..)(?!0000)(....)', '$3-$2-$1') AS {DATE})"
 
 
-def any_too_long(texts: Iterable[Column | str]) -> Column:
+def any_too_long(texts: Iterable[str]) -> str:
     """Whether one of the texts has more code points than the warehouse stores. Never null."""
-    return F.coalesce(reduce(or_, (F.length(text) > MAX_TEXT_LENGTH for text in texts)), F.lit(False))
+    return f"(({' OR '.join(f'length({text}) > {MAX_TEXT_LENGTH}' for text in texts)}) IS TRUE)"

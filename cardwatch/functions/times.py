@@ -2,48 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-# Counting from the first day of the calendar keeps every elapsed time positive, so division floors.
-_FIRST_DAY = "0001-01-01"
-
-
-def _elapsed(time: str) -> str:
-    return f"({time} - TIMESTAMP_NTZ '{_FIRST_DAY} 00:00:00')"
 
+def seconds(count: int) -> str:
+    return f"INTERVAL {count:d} SECONDS"
 
-def seconds(count: int) -> Column:
-    return F.expr(f"INTERVAL {int(count)} SECONDS")
 
-
-def within(earlier: str, later: str, limit_seconds: int) -> Column:
+def within(earlier: str, later: str, limit_seconds: int) -> str:
     """Whether ``later`` is at most the limit after ``earlier``. Fractions count: 3600.9 exceeds 3600."""
-    return F.col(later) - F.col(earlier) <= seconds(limit_seconds)
-
-
-def micros_between(earlier: str, later: str) -> Column:
-    return _micros(F.col(later) - F.col(earlier))
-
-
-def as_micros(time: str) -> Column:
-    """A number that grows by one with every microsecond."""
-    return _micros(F.expr(_elapsed(time)))
-
-
-def _micros(interval: Column) -> Column:
-    return (interval.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return f"({later} - {earlier} <= {seconds(limit_seconds)})"
 
 
-def period_of(time: str, length_seconds: int) -> Column:
-    """The number of the fixed-length period in which a time falls."""
-    return F.expr(f"CAST({_elapsed(time)} AS BIGINT) DIV {int(length_seconds)}")
+def micros_between(earlier: str, later: str) -> str:
+    return f"(({later} - {earlier}) DIV INTERVAL 1 MICROSECOND)"
 
 
-def day_of_period(period: str, length_seconds: int) -> Column:
-    """The date on which a period from :func:`period_of` starts."""
-    days = f"CAST({period} * {int(length_seconds)} DIV {SECONDS_PER_DAY} AS INT)"
-    return F.expr(f"date_add(DATE '{_FIRST_DAY}', {days})")
+def slot_of(time: str, length_seconds: int) -> str:
+    """The number of the fixed-length slot in which a time falls, counted from the first day of the calendar."""
+    return f"(({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {seconds(length_seconds)})"

@@ -2,36 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Results compare exactly: ``success`` and ``REJECT `` are neither of these.
 SUCCESS = "SUCCESS"
 REJECT = "REJECT"
 
-
-def succeeded(result: str = "oper_result") -> Column:
-    return F.col(result) == SUCCESS
-
-
-def rejected(result: str = "oper_result") -> Column:
-    return F.col(result) == REJECT
-
-
-def transaction_day() -> Column:
-    return F.col("trans_date").cast("date")
-
-
-def at_night() -> Column:
-    """Whether the transaction was made before six in the morning."""
-    return F.hour("trans_date") < 6
+SUCCEEDED = f"(oper_result = '{SUCCESS}')"
+REJECTED = f"(oper_result = '{REJECT}')"
+AT_NIGHT = "(hour(trans_date) < 6)"
+HAS_CARD_AND_TIME = "(card_num IS NOT NULL AND trans_date IS NOT NULL)"
+TRANSACTION_DAY = "date(trans_date)"
 
 
 def distinct_transactions(transactions: DataFrame, *columns: str) -> DataFrame:
     """One row per ``trans_id`` with the given columns. Rows with the same id are copies, from files loaded twice."""
-    return transactions.select("trans_id", *columns).distinct()
-
-
-def holds(condition: Column) -> Column:
-    """The condition as a flag that is never null: a comparison with null fails."""
-    return F.coalesce(condition, F.lit(False))
+    return transactions.selectExpr("trans_id", *columns).distinct()

@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.transactions import distinct_transactions
-from cardwatch.operators.joins import lookup
+from cardwatch.functions.transactions import HAS_CARD_AND_TIME, distinct_transactions
+from cardwatch.operators.joins import skew_join
 from cardwatch.rules.links import with_city
 from cardwatch.schemas import COUNT, TEXT, Table
 from cardwatch.session import materialize, run_together
@@ -26,48 +26,42 @@ PRIOR_STRENGTH = 5
 # The least variance of log amounts, for cards that always pay the same.
 MIN_VARIANCE = 0.01
 
-_TALLIES = {
-    "uses": COUNT,
-    "located_uses": COUNT,
-    "uses_by_part": "array<bigint>",
-    "amounts": COUNT,
-    "log_sum": "double",
-    "log_squares": "double",
-}
-CARD_HABITS = Table("habits_of_cards", {"card_num": TEXT, **_TALLIES})
+_TALLIES = {"uses": COUNT, "located_uses": COUNT, "amounts": COUNT, "log_sum": "double", "log_squares": "double"}
+CARD_HABITS = Table("habits_of_cards", {"card_num": TEXT, **_TALLIES, "uses_by_part": "array<bigint>"})
 CARD_PLACES = Table("habits_of_cards_by_city", {"card_num": TEXT, "city": TEXT, "uses_here": COUNT, "city_uses": COUNT})
 
 
 def observations(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """The dated transactions of named cards, with their city, part of the day and log amount."""
-    located = with_city(transactions.dropna(subset=["card_num", "trans_date"]), terminals)
-    return distinct_transactions(located, "card_num", "trans_date", "amt", "city").withColumns(
-        {"part": (F.hour("trans_date") * DAY_PARTS / 24).cast("int"), "log_amt": F.when(F.col("amt") > 0, F.log("amt"))}
+    located = with_city(transactions.where(HAS_CARD_AND_TIME), terminals)
+    return distinct_transactions(located, "card_num", "trans_date", "amt", "city").selectExpr(
+        "*", f"int(hour(trans_date) * {DAY_PARTS} DIV 24) AS part", "if(amt > 0, ln(amt), NULL) AS log_amt"
     )
 
 
 def train(draft: Draft, rows: DataFrame) -> None:
     """Tally each card's :func:`observations` and write the tallies into the draft."""
+    by_part = ", ".join(f"count_if(part = {part})" for part in range(DAY_PARTS))
     habits = rows.groupBy("card_num").agg(
         F.count("*").alias("uses"),
         F.count("city").alias("located_uses"),
-        F.array(*[F.count_if(F.col("part") == part) for part in range(DAY_PARTS)]).alias("uses_by_part"),
         F.count("log_amt").alias("amounts"),
         F.sum("log_amt").alias("log_sum"),
-        F.sum(F.col("log_amt") ** 2).alias("log_squares"),
+        F.expr("sum(log_amt * log_amt) AS log_squares"),
+        F.expr(f"array({by_part}) AS uses_by_part"),
     )
-    places = rows.where(F.col("city").isNotNull()).groupBy("card_num", "city").agg(F.count("*").alias("uses_here"))
-    cities = places.groupBy("city").agg(F.sum("uses_here").alias("city_uses"))
-    writes = [partial(draft.replace, CARD_HABITS, habits), partial(draft.replace, CARD_PLACES, lookup(places, cities, "city"))]
+    places = rows.where("city IS NOT NULL").groupBy("card_num", "city").agg(F.count("*").alias("uses_here"))
+    places = skew_join(places, places.groupBy("city").agg(F.sum("uses_here").alias("city_uses")), "city")
+    writes = [partial(draft.replace, CARD_HABITS, habits), partial(draft.replace, CARD_PLACES, places)]
     run_together(draft.spark, writes)
 
 
 def score(model: Tables, rows: DataFrame) -> DataFrame:
     """Score the :func:`observations` that the model was trained on. An unknown city or amount is no surprise."""
     habits = model.read(CARD_HABITS)
-    by_part = F.array(*[F.coalesce(F.sum(F.get("uses_by_part", part)), F.lit(0)) for part in range(DAY_PARTS)])
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES if name != "uses_by_part"]
-    everyone = habits.agg(*sums, by_part.alias("uses_by_part")).first()
+    by_part = ", ".join(f"coalesce(sum(uses_by_part[{part}]), 0)" for part in range(DAY_PARTS))
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _TALLIES]
+    everyone = habits.agg(*sums, F.expr(f"array({by_part}) AS uses_by_part")).first()
 
     city_share = F.col("city_uses") / max(everyone.located_uses, 1)
     part_share = F.get(F.lit(everyone.uses_by_part), "part") / max(everyone.uses, 1)
@@ -77,11 +71,11 @@ def score(model: Tables, rows: DataFrame) -> DataFrame:
         "amount_surprise": _amount_surprise(everyone),
     }
     return (
-        rows.join(model.read(CARD_PLACES), ["card_num", "city"], "left")
-        .join(habits, "card_num", "left")
+        rows.transform(skew_join, model.read(CARD_PLACES), ["card_num", "city"])
+        .transform(skew_join, habits, "card_num")
         .withColumns({name: F.coalesce(surprise, F.lit(0.0)) for name, surprise in surprises.items()})
-        .select("trans_id", "card_num", "trans_date", "amt", "city", *surprises)
-        .withColumn("score", sum(map(F.col, surprises)))
+        .selectExpr("trans_id", "card_num", "trans_date", "amt", "city", *surprises)
+        .withColumn("score", F.expr(" + ".join(surprises)))
     )
 
 

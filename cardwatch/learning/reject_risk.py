@@ -12,13 +12,13 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.defaults import TRAINING_CUTOFF
-from cardwatch.functions.transactions import at_night, distinct_transactions, holds, rejected, succeeded, transaction_day
-from cardwatch.operators.joins import lookup
-from cardwatch.schemas import TEXT, TIME, Table
+from cardwatch.functions.transactions import AT_NIGHT, REJECTED, SUCCEEDED, TRANSACTION_DAY, distinct_transactions
+from cardwatch.operators.joins import skew_join
+from cardwatch.schemas import TEXT, Table
 from cardwatch.session import materialize, run_together, small_frame
 from cardwatch.sources.tables import Tables
 from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
@@ -31,46 +31,57 @@ TRACK_RECORDS = {
 INTERCEPT = "intercept"
 
 # A training row sees a track record built without its own fold of days, or it would see its own result.
+# Rows to be scored get the fold after the last, whose track record leaves out nothing.
 FOLDS = 5
 # A track record starts as if from this many average transactions.
 PRIOR_STRENGTH = 20
 
+_INPUTS = {
+    "log_amount": "if(amt > 0, log1p(amt), 0)",
+    "no_amount": "(amt > 0) IS NOT TRUE",
+    "night": AT_NIGHT,
+    "withdrawal": "oper_type = 'WITHDRAW'",
+    "deposit": "oper_type = 'DEPOSIT'",
+    "atm": "terminal_type = 'ATM'",
+    **{f"{key}_lift": f"{key}_lifts[fold]" for key in TRACK_RECORDS},
+}
+# Whatever is null or unseen counts as zero.
+FEATURES = {name: f"coalesce(double({sql}), 0)" for name, sql in _INPUTS.items()}
+
 
 def examples(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """The dated transactions that succeeded or were rejected, with what the model may know about them."""
     places = terminals.groupBy(F.col("terminal_id").alias("terminal")).agg(
         F.min("terminal_city").alias("city"), F.min("terminal_type").alias("terminal_type")
     )
-    decided = transactions.where(F.col("trans_date").isNotNull() & (succeeded() | rejected()))
-    known = ["trans_date", "card_num", "oper_type", "amt", "terminal", "rejected"]
-    return lookup(distinct_transactions(decided.withColumn("rejected", rejected()), *known), places, "terminal")
+    decided = transactions.where(f"trans_date IS NOT NULL AND ({SUCCEEDED} OR {REJECTED})")
+    known = ["trans_date", "card_num", "oper_type", "amt", "terminal", f"{REJECTED} AS rejected"]
+    return skew_join(distinct_transactions(decided, *known), places, "terminal")
 
 
 def train(draft: Draft, rows: DataFrame) -> None:
     """Fit the model to :func:`examples` and write it into the draft."""
-    rows = materialize(rows.withColumn("fold", F.pmod(F.unix_date(transaction_day()), FOLDS)), "training-rows")
+    rows = materialize(rows.selectExpr("*", f"pmod(unix_date({TRANSACTION_DAY}), {FOLDS}) AS fold"), "training-rows")
     total, rejects = rows.agg(F.count("*"), F.count_if("rejected")).first()
     base_rate = (rejects + 1) / (total + 2)
-    records = [partial(draft.replace, table, _track_record(rows, key, base_rate)) for key, table in TRACK_RECORDS.items()]
-    run_together(draft.spark, records)
+    records = {table: _track_record(rows, key, base_rate) for key, table in TRACK_RECORDS.items()}
+    run_together(draft.spark, [partial(draft.replace, table, record) for table, record in records.items()])
 
     weights = {INTERCEPT: math.log(base_rate / (1 - base_rate))}
     if 0 < rejects < total:
-        features = _features(F.col("fold"))
-        labelled = _with_track_records(rows, draft).select(
-            array_to_vector(F.array(*features.values())).alias("features"), F.col("rejected").cast("double").alias("label")
-        )
+        features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features")
+        labelled = _with_track_records(rows, draft).select(features, F.expr("double(rejected) AS label"))
         model = LogisticRegression(regParam=1e-4).fit(labelled)
-        weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+        weights = {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
     draft.replace(WEIGHTS, small_frame(draft.spark, list(weights.items()), WEIGHTS.ddl))
 
 
 def score(model: Tables, rows: DataFrame) -> DataFrame:
     """Add ``risk`` to :func:`examples`, from a saved model. Their own results play no part."""
     weights = dict(model.read(WEIGHTS).collect())
-    terms = [weights[name] * value for name, value in _features(F.lit(FOLDS)).items() if name in weights]
-    margin = sum(terms, F.lit(weights[INTERCEPT]))
-    return _with_track_records(rows, model).select(*rows.columns, (1 / (1 + F.exp(-margin))).alias("risk"))
+    terms = [weights[name] * F.expr(sql) for name, sql in FEATURES.items() if name in weights]
+    risk = 1 / (1 + F.exp(-sum(terms, F.lit(weights[INTERCEPT]))))
+    return _with_track_records(rows.withColumn("fold", F.lit(FOLDS)), model).select(*rows.columns, risk.alias("risk"))
 
 
 def learn_reject_risk(
@@ -78,7 +89,7 @@ def learn_reject_risk(
 ) -> DataFrame:
     """Learn the chance of rejection from the transactions before ``cutoff``, and score the later ones."""
     tables, store = open_tables(spark, path), Warehouse(spark, warehouse)
-    is_past = F.col("trans_date") < F.lit(cutoff).cast(TIME)
+    is_past = F.expr(f"trans_date < TIMESTAMP_NTZ '{cutoff}'")
     with store.update() as draft:
         train(draft, examples(tables.transactions.where(is_past), tables.terminals))
     scored = score(store.current(), examples(tables.transactions.where(~is_past), tables.terminals))
@@ -87,32 +98,15 @@ def learn_reject_risk(
 
 def _track_record(rows: DataFrame, key: str, base_rate: float) -> DataFrame:
     """Per key, the log of its reject rate over the base rate: without each fold in turn, then with all."""
-
-    def lift(left_out: int) -> Column:
-        counted = F.col("fold") != left_out
-        rejects = F.count_if(counted & F.col("rejected")) + PRIOR_STRENGTH * base_rate
-        return F.log(rejects / (F.count_if(counted) + PRIOR_STRENGTH) / base_rate)
-
-    lifts = F.array(*map(lift, range(FOLDS + 1))).alias(f"{key}_lifts")
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(lifts)
+    lifts = ", ".join(
+        f"ln((count_if(fold <> {left_out} AND rejected) / {base_rate:e} + {PRIOR_STRENGTH})"
+        f" / (count_if(fold <> {left_out}) + {PRIOR_STRENGTH}))"
+        for left_out in range(FOLDS + 1)
+    )
+    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"array({lifts}) AS {key}_lifts"))
 
 
 def _with_track_records(rows: DataFrame, model: Tables) -> DataFrame:
     for key, table in TRACK_RECORDS.items():
-        rows = rows.join(model.read(table), key, "left")
+        rows = skew_join(rows, model.read(table), key)
     return rows
-
-
-def _features(fold: Column) -> dict[str, Column]:
-    """The model's inputs. Whatever is null or unseen counts as zero."""
-    positive = F.col("amt") > 0
-    values = {
-        "log_amount": F.when(positive, F.log1p("amt")),
-        "no_amount": ~holds(positive),
-        "night": at_night(),
-        "withdrawal": F.col("oper_type") == "WITHDRAW",
-        "deposit": F.col("oper_type") == "DEPOSIT",
-        "atm": F.col("terminal_type") == "ATM",
-        **{f"{key}_lift": F.get(f"{key}_lifts", fold) for key in TRACK_RECORDS},
-    }
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.transactions import at_night, distinct_transactions
+from cardwatch.functions.transactions import AT_NIGHT, HAS_CARD_AND_TIME, distinct_transactions
 from cardwatch.schemas import Table
 from cardwatch.session import materialize, run_together, small_frame
 from cardwatch.sources.tables import Tables
@@ -32,7 +32,7 @@ CARDS_PER_PARTITION = 200_000
 
 def spending_habits(transactions: DataFrame) -> DataFrame:
     """The :data:`HABITS` of each card with enough dated transactions of a positive amount."""
-    usable = transactions.dropna(subset=["card_num", "trans_date"]).where(F.col("amt") > 0)
+    usable = transactions.where(f"{HAS_CARD_AND_TIME} AND amt > 0")
     count = F.count("*")
     # A decimal sum doesn't depend on the order of the rows, which keeps the segments reproducible.
     log_total = F.sum(F.log("amt").cast("decimal(18,15)")).cast("double")
@@ -43,7 +43,7 @@ def spending_habits(transactions: DataFrame) -> DataFrame:
             count.alias("transactions"),
             (log_total / count).alias("mean_log_amt"),
             (F.count_if(F.col("oper_type").isin(*CASH_TYPES)) / count).alias("cash_share"),
-            (F.count_if(at_night()) / count).alias("night_share"),
+            (F.count_if(F.expr(AT_NIGHT)) / count).alias("night_share"),
         )
         .where(F.col("transactions") >= MIN_TRANSACTIONS)
         .drop("transactions")
@@ -65,7 +65,8 @@ def assign(model: Tables, habits: DataFrame) -> DataFrame:
     for segment, centre, means, spreads in model.read(SEGMENT_MODEL).collect():
         distance = sum((value - middle) ** 2 for value, middle in zip(_standardised(means, spreads), centre))
         choices.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
-    return habits.withColumn("segment", F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int"))
+    nearest = F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int")
+    return habits.withColumn("segment", nearest)
 
 
 def learn_card_segments(spark: SparkSession, path: str, warehouse: str | None = None, segments: int = 4) -> DataFrame:
@@ -89,6 +90,6 @@ def _best_centres(habits: DataFrame, cards: int, features: list[Column], segment
         .sortWithinPartitions("card_num")
         .select(array_to_vector(F.array(*features)).alias("features"))
     )
-    fits = run_together(habits.sparkSession, [partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(STARTS)])
-    best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+    starts = [partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(STARTS)]
+    best = min(run_together(habits.sparkSession, starts), key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
     return [centre.round(10).tolist() for centre in best.clusterCenters()]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skew_join
 from cardwatch.session import materialize
 
 
@@ -19,11 +19,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The roots themselves have no row.
     """
-    one, other = edges.columns
-    downward = edges.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    )
-    current = materialize(downward.distinct(), "edges")
+    downward = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    current = materialize(downward, "edges")
     while True:
         stepped = materialize(_small_star(_large_star(current)), "edges")
         current = stepped.drop("moved")
@@ -31,27 +28,21 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return current.toDF("node", "root")
 
 
-def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Reattach each edge from its lower end to the least neighbour of that end."""
-    return lookup(edges, _least_neighbours(edges, "low"), "low").select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
-    )
+    """Reattach each edge from its lower end to the lowest neighbour of that end."""
+    paired = skew_join(edges, _lowest_neighbours(edges, "low"), "low")
+    return paired.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and all its lower neighbours to the least of them."""
-    moves = F.col("low") != F.col("least")
+    """Attach each node and all its lower neighbours to the lowest of them."""
     return (
-        lookup(edges, _least_neighbours(edges, "high"), "high", "inner")
-        .select(
-            F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("least").alias("low"),
-            (F.col("moved") | moves).alias("moved"),
-        )
+        skew_join(edges, _lowest_neighbours(edges, "high"), "high", "inner")
+        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
         .groupBy("high", "low")
         .agg(F.max("moved").alias("moved"))
     )

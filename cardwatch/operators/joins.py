@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+_ANY_NUMBER = 2**31 - 1
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to a ``table`` that was aggregated by that key.
 
-    Spark broadcasts the table if its size allows. Otherwise adaptive execution splits the hot partitions,
-    but it does so only when both sides come straight from a shuffle, and a side that is already
-    partitioned by its own aggregation gets none. Joining on an equal expression gives it one.
+def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to ``other``.
+
+    Spark broadcasts ``other`` if its size allows, and otherwise adaptive execution splits the hot partitions.
+    It leaves them whole, though, if the join shares its partitioning with an aggregation before or after it.
+    Coalescing to more partitions than there are moves no data but ends that sharing.
     """
-    key = F.col(on)
-    return rows.join(table.withColumn(on, F.when(key.isNotNull(), key)), on, how)
+    return rows.join(other.coalesce(_ANY_NUMBER), on, how).coalesce(_ANY_NUMBER)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

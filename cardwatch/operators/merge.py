@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import lookup, union_all
+from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.schemas import Dimension
 
 
 def with_clean_key(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows with their key in the form in which it is compared and stored."""
-    return rows.withColumn(dimension.key, F.rtrim(dimension.key)) if dimension.padded_keys else rows
+    return rows.withColumn(dimension.key, F.expr(dimension.clean_key))
 
 
 def newest_per_key(incoming: DataFrame, dimension: Dimension) -> DataFrame:
@@ -24,13 +24,14 @@ def newest_per_key(incoming: DataFrame, dimension: Dimension) -> DataFrame:
 
     This is an aggregate rather than a ranking so that a much repeated key shrinks before the shuffle.
     """
-    key = dimension.key
-    values = [name for name in dimension.table.columns if name in incoming.columns and name not in (key, "update_dt")]
+    key, given = dimension.key, incoming.columns
+    values = [name for name in dimension.table.columns if name in given and name not in (key, "update_dt")]
     return (
-        with_clean_key(incoming.where(F.col(key).isNotNull()), dimension)
+        with_clean_key(incoming, dimension)
+        .where(f"{key} IS NOT NULL")
         .groupBy(key)
-        .agg(F.max(F.struct("update_dt", *values)).alias("_newest"))
-        .select(key, "_newest.*")
+        .agg(F.expr(f"max(struct(update_dt, {', '.join(values)})) AS newest"))
+        .selectExpr(key, "newest.*")
     )
 
 
@@ -43,31 +44,26 @@ def merge_dimension(
     columns and ``update_dt`` and keeps its ``create_dt``. A left and an anti join do the work because
     Spark can split their hot partitions, which it can't in a full outer join.
     """
-    key, tracked = dimension.key, dimension.tracked
+    key, overwritten = dimension.key, [*dimension.tracked, "update_dt"]
     stored = with_clean_key(stored, dimension)
     newest = newest_per_key(incoming, dimension)
 
-    offers = newest.select(key, F.struct(*tracked).alias("_offer"), F.col("update_dt").alias("_offer_dt"))
-    paired = lookup(stored, offers, key)
-    offer = F.col("_offer")
+    paired = skew_join(stored, newest.selectExpr(key, f"struct({', '.join(overwritten)}) AS offer"), key)
     if delete_missing:
-        paired = paired.where(offer.isNotNull() | F.col(key).isNull())
-    changed = offer != F.struct(*tracked)
-    offered = {**{name: offer[name] for name in tracked}, "update_dt": F.col("_offer_dt")}
-    kept = paired.withColumns({name: F.when(changed, new).otherwise(F.col(name)) for name, new in offered.items()})
+        paired = paired.where(f"offer IS NOT NULL OR {key} IS NULL")
+    differs = " OR ".join(f"offer.{name} IS DISTINCT FROM {name}" for name in dimension.tracked)
+    kept = paired.selectExpr("*", f"offer IS NOT NULL AND ({differs}) AS changed").selectExpr(
+        key, "create_dt", *[f"if(changed, offer.{name}, {name}) AS {name}" for name in overwritten]
+    )
 
     inserted = newest.join(stored.select(key).distinct(), key, "left_anti")
-    keyless = incoming.where(F.col(key).isNull())
-    return union_all([kept, inserted, keyless]).select(*dimension.table.columns)
+    keyless = incoming.where(f"{key} IS NULL")
+    return dimension.table.conform(union_all([kept, inserted, keyless]))
 
 
 def mark_unlisted(stored: DataFrame, live_keys: DataFrame, dimension: Dimension) -> DataFrame:
     """Add ``row_key``, the key as compared, and ``unlisted``, true where a non-null key isn't in ``live_keys``."""
-    key = dimension.key
-    row_key = F.rtrim(key) if dimension.padded_keys else F.col(key)
-    listed = live_keys.select(row_key.alias("row_key")).distinct().withColumn("_listed", F.lit(True))
-    return (
-        lookup(stored.withColumn("row_key", row_key), listed, "row_key")
-        .withColumn("unlisted", F.col("row_key").isNotNull() & F.col("_listed").isNull())
-        .drop("_listed")
-    )
+    row_key = f"{dimension.clean_key} AS row_key"
+    listed = live_keys.selectExpr(row_key).distinct().withColumn("listed", F.lit(True))
+    paired = skew_join(stored.selectExpr("*", row_key), listed, "row_key")
+    return paired.selectExpr(*stored.columns, "row_key", "row_key IS NOT NULL AND listed IS NULL AS unlisted")

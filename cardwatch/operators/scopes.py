@@ -1,49 +1,53 @@
 """The stretches of card history around newly arrived transactions.
 
 A rule that looks at most some seconds from a transaction can change its verdict only that close to a new
-row. Cutting time into periods of that length turns "close to" into an equi-join on card and period, which
-also spreads a busy card over many tasks.
+row. One stretch per card and day turns "close to" into an equi-join with at most one partner per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import SECONDS_PER_DAY, day_of_period, period_of
-from cardwatch.sources.tables import days_of
-
-SAME_AND_NEXT = (0, 1)
-SAME_AND_PREVIOUS = (-1, 0)
-BOTH_SIDES = (-1, 0, 1)
+from cardwatch.functions.times import seconds
+from cardwatch.operators.joins import skew_join
+from cardwatch.schemas import Table
+from cardwatch.sources.tables import periods_of
 
 
 @dataclass(frozen=True)
 class Scope:
-    """A set of periods per card. Null is a card; rows without a time lie in no period."""
+    """Per card and day, the time from ``before`` seconds ahead of its first arrival to ``after`` past its last.
+
+    Null is a card; rows without a time lie outside every scope.
+    """
 
-    periods: DataFrame
-    period_seconds: int
+    stretches: DataFrame
+    before: int
+    after: int
 
     @classmethod
-    def around(cls, transactions: DataFrame, period_seconds: int, offsets: Sequence[int]) -> Scope:
-        """The periods that lie ``offsets`` away from those of the transactions."""
-        if SECONDS_PER_DAY % period_seconds:
-            raise ValueError(f"Periods of {period_seconds} seconds don't divide a day.")
-        own = period_of("trans_date", period_seconds)
-        periods = transactions.where(F.col("trans_date").isNotNull()).select(
-            F.col("card_num").alias("_card"), F.explode(F.array(*[own + step for step in offsets])).alias("_period")
+    def around(cls, arrivals: DataFrame, reach_seconds: int) -> Scope:
+        """A scope that holds everything within reach of an arrival on the same card."""
+        first_day, last_day = (f"unix_date(date(trans_date {sign} {seconds(reach_seconds)}))" for sign in "-+")
+        stretches = (
+            arrivals.selectExpr("card_num AS _card", "trans_date", f"explode(sequence({first_day}, {last_day})) _day")
+            .groupBy("_card", "_day")
+            .agg(F.expr("min(trans_date) AS _first"), F.expr("max(trans_date) AS _last"))
         )
-        return cls(periods, period_seconds)
+        return cls(stretches, reach_seconds, reach_seconds)
+
+    def from_arrivals_on(self) -> Scope:
+        return replace(self, before=0)
+
+    def up_to_arrivals(self) -> Scope:
+        return replace(self, after=0)
 
-    @cached_property
-    def days(self) -> list[str]:
-        """The dates that the scope touches."""
-        return days_of(self.periods, day_of_period("_period", self.period_seconds))
+    def periods(self, table: Table) -> list[str]:
+        """Those of the table's periods that the scope touches."""
+        return periods_of(self.stretches, table, "date_from_unix_date(_day)")
 
     def inside(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
         return self._join(rows, time, "left_semi")
@@ -52,6 +56,6 @@ class Scope:
         return self._join(rows, time, "left_anti")
 
     def _join(self, rows: DataFrame, time: str, how: str) -> DataFrame:
-        same_card = F.col("card_num").eqNullSafe(F.col("_card"))
-        same_period = period_of(time, self.period_seconds) == F.col("_period")
-        return rows.join(self.periods.distinct(), same_card & same_period, how)
+        in_stretch = f"{time} >= _first - {seconds(self.before)} AND {time} <= _last + {seconds(self.after)}"
+        condition = f"card_num <=> _card AND unix_date(date({time})) = _day AND {in_stretch}"
+        return skew_join(rows, self.stretches, F.expr(condition), how)

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import period_of, seconds
+from cardwatch.functions.times import seconds, slot_of
 
 START = "session_start"
 END = "session_end"
 
 
-def as_spans(events: DataFrame, time: str) -> DataFrame:
-    """Events as spans of no length, ready for :func:`merge_sessions`."""
-    return events.withColumns({START: F.col(time), END: F.col(time)}).drop(time)
+def merge_sessions(spans: DataFrame, key: str, gap_seconds: int, totals: Mapping[str, str]) -> DataFrame:
+    """Merge each key's spans, from :data:`START` to :data:`END`, that overlap or lie at most the gap apart.
 
-
-def merge_sessions(
-    spans: DataFrame, key: str, gap_seconds: int, totals: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """Merge each key's spans that overlap or lie at most ``gap_seconds`` apart.
-
-    Spans may be single events or earlier sessions. ``totals`` maps each further column to an aggregate that
-    can be applied to its own results, such as a sum. Spans that start within one gap-long period always
-    belong together and are combined before the shuffle, so the calendar bounds the rows of the busiest key.
+    Spans may be single events or earlier sessions. ``totals`` maps each further column to the name of an
+    aggregate that can be applied to its own results, such as ``sum``. Spans that start within one gap-long
+    slot always belong together and are combined before the shuffle, so the calendar bounds the rows of the
+    busiest key.
     """
-    merged = [F.min(START).alias(START), F.max(END).alias(END)]
-    merged += [aggregate(name).alias(name) for name, aggregate in totals.items()]
-    pieces = spans.groupBy(key, period_of(START, gap_seconds).alias("_period")).agg(*merged)
-
-    along = Window.partitionBy(key).orderBy("_period")
-    reached = F.max(END).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    merged = [F.expr(f"{total}({name}) AS {name}") for name, total in {START: "min", END: "max", **totals}.items()]
+    along = f"PARTITION BY {key} ORDER BY _slot"
+    reached = f"max({END}) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        pieces.withColumn("_opens", F.col(START) - reached > seconds(gap_seconds))
-        .withColumn("_session", F.count_if("_opens").over(along))
+        spans.selectExpr("*", f"{slot_of(START, gap_seconds)} AS _slot")
+        .groupBy(key, "_slot")
+        .agg(*merged)
+        .selectExpr("*", f"{START} - {reached} > {seconds(gap_seconds)} AS _opens")
+        .selectExpr("*", f"count_if(_opens) OVER ({along} ROWS UNBOUNDED PRECEDING) AS _session")
         .groupBy(key, "_session")
         .agg(*merged)
         .drop("_session")

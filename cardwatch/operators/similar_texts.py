@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import lookup
-from cardwatch.session import shuffle_partitions
+from cardwatch.operators.joins import skew_join
+from cardwatch.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 PIECES = 5
@@ -30,67 +30,58 @@ _PARTNER_LAYOUTS = [
     for shift in ([0] if second == first + 1 else range(growth - 1, 2))
 ]
 
+# The open pieces with no, one or two characters deleted, in every way.
+_DELETIONS = """
+array_distinct(flatten(
+    transform(sequence(0, length(open)), i ->
+        transform(sequence(i, length(open)), j ->
+            concat(left(open, i), substr(open, i + 2, j - i), substr(open, j + 3))))))
+"""
+
 
 def similar_pairs(rows: DataFrame, block: str, text: str, crowded: int = CROWDED_SIGNATURE) -> DataFrame:
     """Each unordered pair of different texts in one ``block``, as ``text_a``, ``text_b`` and their ``edits``."""
-    texts = rows.select(block, F.col(text).alias("text")).dropna().distinct()
+    texts = rows.selectExpr(block, f"{text} AS text").dropna().distinct()
     texts = texts.repartition(shuffle_partitions(rows.sparkSession), block, "text")
     own, partners = _signatures(texts, block, _OWN_LAYOUTS), _signatures(texts, block, _PARTNER_LAYOUTS)
-    crowds = own.groupBy("signature").agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowded)
+    crowds = materialize(own.groupBy("signature").count().where(f"count > {crowded}"), "crowded-signatures")
 
     def refined(signatures: DataFrame, name: str) -> DataFrame:
-        variants = F.when(F.col("crowd").isNotNull(), _deletions(F.col("open"))).otherwise(F.array(F.lit("")))
         return (
-            lookup(signatures, crowds, "signature")
-            .withColumn("variant", F.explode(variants))
-            .select(block, F.xxhash64("signature", "variant").alias("signature"), F.col("text").alias(name))
+            skew_join(signatures, crowds, "signature")
+            .selectExpr("*", f"explode(if(count IS NULL, array(''), {_DELETIONS})) AS variant")
+            .selectExpr(block, "xxhash64(signature, variant) AS signature", f"text AS {name}")
         )
 
-    length_a, length_b = F.length("text_a"), F.length("text_b")
-    in_order = (length_a < length_b) | ((length_a == length_b) & (F.col("text_a") < F.col("text_b")))
     return (
         refined(own, "text_a")
         # Spark underestimates the size of exploded rows and might otherwise broadcast them.
         .hint("merge")
         .join(refined(partners, "text_b"), [block, "signature"])
-        .where(in_order)
-        .select(block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("edits"))
-        .where(F.col("edits") >= 0)
+        .where("(length(text_a), text_a) < (length(text_b), text_b)")
+        .selectExpr(block, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS edits")
+        .where("edits >= 0")
         .distinct()
     )
 
 
 def _signatures(texts: DataFrame, block: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
     """Per text and layout, a hash of the three fixed pieces and the text of the two ``open`` ones."""
-    text, first, second, growth, shift = map(F.col, ["text", "first", "second", "growth", "shift"])
-    length = F.length(text) - growth
 
-    def border(piece: Column) -> Column:
-        return (length * piece / PIECES).cast("int")
+    def border(piece: str) -> str:
+        return f"int(short * ({piece}) DIV {PIECES})"
 
-    ends = [border(first), border(first + 1) + shift, border(second) + shift, border(second + 1) + growth]
-    stretches = zip([F.lit(0), *ends], [*ends, F.length(text)])
-    head, first_open, middle, second_open, tail = [F.substr(text, start + 1, end - start) for start, end in stretches]
+    ends = [border("one"), f"{border('one + 1')} + shift", f"{border('two')} + shift", f"{border('two + 1')} + growth"]
+    stretches = zip(["0", *ends], [*ends, "short + growth"])
+    head, one, middle, two, tail = [f"substr(text, {start} + 1, {end} - ({start}))" for start, end in stretches]
     return (
-        texts.selectExpr("*", f"inline(array({', '.join(map(str, layouts))})) AS (first, second, growth, shift)")
-        .where(length >= 0)
-        .select(
+        texts.selectExpr("*", f"inline(array({', '.join(map(str, layouts))})) AS (one, two, growth, shift)")
+        .selectExpr("*", "length(text) - growth AS short")
+        .where("short >= 0")
+        .selectExpr(
             block,
             "text",
-            F.xxhash64(block, length, first, second, head, middle, tail).alias("signature"),
-            F.concat(first_open, second_open).alias("open"),
+            f"xxhash64({block}, short, one, two, {head}, {middle}, {tail}) AS signature",
+            f"concat({one}, {two}) AS open",
         )
     )
-
-
-def _deletions(text: Column) -> Column:
-    """The text with no, one or two characters deleted, in every way."""
-    length = F.length(text)
-
-    def without(one: Column, other: Column) -> Column:
-        return F.concat(F.left(text, one), F.substr(text, one + 2, other - one), F.substr(text, other + 3))
-
-    def starting_at(one: Column) -> Column:
-        return F.transform(F.sequence(one, length), lambda other: without(one, other))
-
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), length), starting_at)))

@@ -1,251 +1,194 @@
 """Window functions over each key's ordered rows, without ever giving a busy key to one task.
 
 A plain window sorts all rows of a key in one task, which never finishes when one card holds a third of
-the table. Here a small sample finds the busy keys and cuts the order of each into slices of similar size.
-Ordinary keys take the plain window in a single shuffle. Busy keys take it slice by slice, and what a
-slice needs from those before it (their last rows, their sums) comes from a table with one row per slice.
-
-Results are exact wherever the cuts fall; the sample only decides how evenly the work is spread.
+the table. Here ordinary keys take the plain window, in a single shuffle however many steps follow. Busy
+keys take it slice by slice, and what a slice needs from those before it (their last rows, their sums)
+comes from a broadcast table with one row per slice, of which there is a bounded number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.slices import MIN_SLICE_ROWS, SLICE, Cuts, find_cuts
 from cardwatch.session import shuffle_partitions
 
-SLICE_ROWS_SETTING = "spark.cardwatch.sliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 5_000_000
-SLICES_PER_PARTITION = 4
-
-# These two bound the sample and everything that is collected or broadcast here, whatever the table's size.
-MAX_CUTS = 100_000
-SAMPLES_PER_SLICE = 32
-
-_SLICE = "_slice"
-
-
-def _slice_rows(rows: DataFrame, total: int) -> int:
-    spark = rows.sparkSession
-    even_share = total // (SLICES_PER_PARTITION * shuffle_partitions(spark))
-    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return max(int(wanted), total // MAX_CUTS + 1)
-
-
-@dataclass(frozen=True)
-class Cuts:
-    """Where the busy keys' rows are cut: per key, the sorted positions at which a new slice starts."""
+Step = Callable[[DataFrame], DataFrame]
 
-    key: str
-    order: tuple[str, ...]
-    points: pa.Table | None
-
-    @classmethod
-    def find(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Cuts:
-        """Sample ``rows``, best a bare scan: the cuts also serve anything filtered or joined from it."""
-        total = rows.count()
-        slice_rows = _slice_rows(rows, total)
-        if total <= slice_rows:
-            return cls(key, tuple(order), None)
-        step = min(SAMPLES_PER_SLICE, slice_rows)
-        points = (
-            rows.select(F.col(key).alias("_key"), F.struct(*order).alias("_position"))
-            .sample(step / slice_rows, seed=0)
-            .withColumn("_place", F.row_number().over(Window.partitionBy("_key").orderBy("_position")))
-            .where(F.col("_place") % step == 0)
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_set("_position")).alias("_points"))
-            .toArrow()
-        )
-        return cls(key, tuple(order), points if points.num_rows else None)
-
-    def split(self, rows: DataFrame) -> Timelines:
-        if self.points is None:
-            return Timelines(self.key, self.order, rows, None)
-        keys = self.points["_key"].to_pylist()
-        key = F.col(self.key)
-        named = key.isin([value for value in keys if value is not None])
-        busy = (key.isNull() | named) if None in keys else (key.isNotNull() & named)
-        return Timelines(self.key, self.order, rows.where(~busy), self._with_slice(rows.where(busy)))
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search among its key's cuts. No two keys share a number."""
-        sizes = pc.list_value_length(self.points["_points"]).to_pylist()
-        first_slices = pa.array(accumulate((size + 1 for size in sizes[:-1]), initial=0), pa.int32())
-        layout = rows.select(
-            F.col(self.key).alias("_key"), F.array(F.struct(*self.order)).alias("_points"), F.lit(0).alias("_first")
-        ).schema.toNullable()
-        cuts = rows.sparkSession.createDataFrame(self.points.append_column("_first", first_slices), layout)
-
-        passed = F.col("_passed")
-        found = rows.join(F.broadcast(cuts), F.col(self.key).eqNullSafe(F.col("_key"))).withColumn("_passed", F.lit(0))
-        for power in reversed(range(max(sizes).bit_length())):
-            stride = 1 << power
-            reached = F.get("_points", passed + (stride - 1)) <= F.struct(*self.order)
-            found = found.withColumn("_passed", passed + F.when(reached, stride).otherwise(0))
-        return found.select(*rows.columns, (F.col("_first") + passed).alias(_SLICE))
+_STANDS_FOR = "_stands_for"
 
 
 @dataclass(frozen=True)
 class Timelines:
     """Each key's rows in order, nulls first. Null is a key like any other.
 
-    Apart from :meth:`without_copies`, the methods need an order that leaves no ties within a key.
+    The last column of the order is an id that is never null; rows that are equal in it are copies.
     """
 
     key: str
-    order: tuple[str, ...]
+    order: Sequence[str]
     ordinary: DataFrame
-    busy: DataFrame | None
+    busy: DataFrame | None = None
+    cuts: Cuts | None = None
     backwards: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timelines:
-        return Cuts.find(rows, key, order).split(rows)
+        """Count and sample ``rows`` right away. They are best a bare scan, with filters and joins added later."""
+        cuts = find_cuts(rows, key, order)
+        if cuts is None:
+            return cls(key, order, rows)
+        is_busy = cuts.is_busy()
+        return cls(key, order, rows.where(~is_busy), cuts.with_slice(rows.where(is_busy)), cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy.drop(_SLICE))
+        return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy.drop(SLICE, _STANDS_FOR))
 
     def reversed(self) -> Timelines:
         """The same rows from last to first, so that "previous" and "latest" look ahead."""
         return replace(self, backwards=not self.backwards)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
-        """Filter rows or add columns. A join on the key reuses the ordinary rows' partitioning."""
-        return self._apply(step, step)
+    def transform(self, step: Callable[..., DataFrame], *arguments) -> Timelines:
+        """Apply a step that treats each row or each key on its own."""
+        return self._apply(lambda rows: step(rows, *arguments))
+
+    def where(self, condition: str) -> Timelines:
+        return self.transform(lambda rows: rows.where(condition))
+
+    def join(self, per_key: DataFrame) -> Timelines:
+        """Left-join a table with one row per key. After a window, this shuffles none of the rows again."""
+        return self._apply(
+            lambda rows: rows.join(per_key, self.key, "left"),
+            lambda rows: rows.join(F.broadcast(per_key.where(self.cuts.is_busy())), self.key, "left"),
+        )
 
-    def without_copies(self) -> Timelines:
-        """Keep one of the rows that tie in the order, which must be full copies, and count them in ``copies``."""
+    def distinct(self, *columns: str) -> Timelines:
+        """Keep the key, the order and ``columns``, and one row of each group of copies."""
+        kept, row_id = [self.key, *self.order, *columns], self.order[-1]
+        repeats = f"lag({row_id}) {self._over(self.key)} <=> {row_id} AS _repeats"
+        return self._apply(
+            lambda rows: rows.selectExpr(*kept, repeats).where("NOT _repeats").drop("_repeats"),
+            lambda rows: rows.selectExpr(*kept, SLICE).distinct(),
+        )
 
-        def while_sorted(rows: DataFrame) -> DataFrame:
-            along, position = self._along(self.key), F.struct(*self.order)
-            copies = F.row_number().over(along) - F.rank().over(along) + 1
-            is_last = ~F.lead(position).over(along).eqNullSafe(position)
-            return rows.withColumns({"copies": copies.cast("bigint"), "_last": is_last}).where("_last").drop("_last")
+    def folded(self, *columns: str, copies: int) -> Timelines:
+        """Keep the key, the order and ``columns``, for steps that can't tell apart more than a few ``copies``.
+
+        No cut can fall between copies, so on a busy key the last copy that is kept stands for all further ones.
+        """
+        kept = [self.key, *self.order, *columns]
+        weights = f"concat(array_repeat(1, int(least(count, {copies})) - 1), array(greatest(count - {copies - 1}, 1)))"
 
         def before_shuffling(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+            return rows.groupBy(*kept, SLICE).count().selectExpr(*kept, SLICE, f"explode({weights}) AS {_STANDS_FOR}")
 
-        return self._apply(while_sorted, before_shuffling)
+        return self._apply(lambda rows: rows.selectExpr(*kept), before_shuffling)
 
-    def with_copies_restored(self) -> DataFrame:
-        """Undo :meth:`without_copies`: each row comes ``copies`` times, numbered from 1 in ``copy``."""
-        rows = self.ordinary.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    def unfolded(self) -> DataFrame:
+        """The rows with all copies that :meth:`folded` left out, a large group of them spread over many tasks."""
         if self.busy is None:
-            return rows
-        block_end = F.least(F.col("_block") + (MIN_SLICE_ROWS - 1), "copies")
-        in_blocks = (
-            self.busy.withColumn("_block", F.explode(F.sequence(F.lit(1), "copies", F.lit(MIN_SLICE_ROWS))))
-            .repartition(shuffle_partitions(rows.sparkSession), _SLICE, "_block")
-            .withColumn("copy", F.explode(F.sequence("_block", block_end)))
+            return self.ordinary
+        block_size = f"int(least({_STANDS_FOR} - _block, {MIN_SLICE_ROWS}))"
+        restored = (
+            self.busy.selectExpr("*", f"explode(sequence(0, {_STANDS_FOR} - 1, {MIN_SLICE_ROWS})) AS _block")
+            .repartition(shuffle_partitions(self.busy.sparkSession), SLICE, "_block")
+            .selectExpr("*", f"explode(array_repeat(0, {block_size})) AS _copy")
         )
-        return rows.unionByName(in_blocks.drop(_SLICE, "_block"))
+        return replace(self, busy=restored.drop("_block", "_copy")).rows
 
-    def with_previous(self, columns: Sequence[str], names: Sequence[str] = ("prev",)) -> Timelines:
-        """Add structs of ``columns``: the first name holds the row before, the second the one before that."""
-        value = F.struct(*columns)
-        steps_back = list(enumerate(names, start=1))
+    def with_previous(self, columns: Sequence[str], prefixes: Sequence[str] = ("prev",)) -> Timelines:
+        """Add ``<prefix>_<column>``: the first prefix names the row before, the second the one before that."""
+        added = {f"{prefix}_{name}": (name, back) for back, prefix in enumerate(prefixes, 1) for name in columns}
 
-        def lagged(rows: DataFrame, group: str) -> DataFrame:
-            return rows.withColumns({name: F.lag(value, back).over(self._along(group)) for back, name in steps_back})
+        def lags(over: str) -> list[str]:
+            return [f"lag({name}, {back}) {over} AS {new}" for new, (name, back) in added.items()]
 
         def across_slices(rows: DataFrame) -> DataFrame:
-            from_end = F.row_number().over(self.reversed()._along(_SLICE))
-            tails = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= len(names))
-            along = self._along(self.key)
-            last_rows = F.array(value, *[F.lag(value, back).over(along) for back in range(1, len(names))])
-            handed_on = (
-                tails.select(F.lead(_SLICE).over(along).alias(_SLICE), last_rows.alias("_before"), "_from_end")
-                .where(F.col("_from_end") == 1)
-                .drop("_from_end")
-            )
-            filled = {name: F.coalesce(name, F.get("_before", back - F.col("_place"))) for back, name in steps_back}
+            in_slice = self._over(SLICE)
+            filled = [
+                f"if(_place > {back}, {new}, get(_before, {back} - _place).{name}) AS {new}"
+                for new, (name, back) in added.items()
+            ]
             return (
-                lagged(rows, _SLICE)
-                .withColumn("_place", F.row_number().over(self._along(_SLICE)))
-                .join(F.broadcast(handed_on), _SLICE, "left")
-                .withColumns(filled)
-                .drop("_place", "_before")
+                rows.selectExpr("*", *lags(in_slice), f"row_number() {in_slice} AS _place")
+                .join(F.broadcast(self._rows_before_slices(columns, len(prefixes))), SLICE, "left")
+                .selectExpr(*rows.columns, *filled)
             )
 
-        return self._apply(lambda rows: lagged(rows, self.key), across_slices)
+        return self._apply(lambda rows: rows.selectExpr("*", *lags(self._over(self.key))), across_slices)
 
-    def with_running_sums(self, values: Mapping[str, Column]) -> Timelines:
+    def with_running_sums(self, values: Mapping[str, str]) -> Timelines:
         """Add the sum of each value, which must not be null, from the key's first row through this one."""
-        return self._running(values, F.sum, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+        return self._running(values, "sum({0})", "sum({0})", "{0} + coalesce({1}, 0)")
 
-    def with_latest(self, values: Mapping[str, Column]) -> Timelines:
+    def with_latest(self, values: Mapping[str, str]) -> Timelines:
         """Add the last of each value that wasn't null, from the key's first row through this one."""
-        pick = F.min_by if self.backwards else F.max_by
-        return self._running(
-            values,
-            lambda value: F.last(value, ignorenulls=True),
-            lambda value: pick(value, F.when(value.isNotNull(), F.struct(*self.order))),
-            F.coalesce,
-        )
+        pick = "min_by" if self.backwards else "max_by"
+        of_slice = f"{pick}({{0}}, struct({', '.join(self.order)})) FILTER (WHERE {{0}} IS NOT NULL)"
+        return self._running(values, "last({0}, true)", of_slice, "coalesce({0}, {1})")
 
-    def with_totals(self, totals: Mapping[str, Column]) -> Timelines:
+    def with_totals(self, totals: Mapping[str, str]) -> Timelines:
         """Add aggregates over all of the key's rows to each of them."""
-        whole_key = Window.partitionBy(self.key)
+        windowed = [f"{total} OVER (PARTITION BY {self.key}) AS {name}" for name, total in totals.items()]
 
         def across_slices(rows: DataFrame) -> DataFrame:
-            per_key = rows.groupBy(F.col(self.key).alias("_key")).agg(*[t.alias(n) for n, t in totals.items()])
-            return rows.join(F.broadcast(per_key), F.col(self.key).eqNullSafe(F.col("_key"))).drop("_key")
-
-        return self._apply(
-            lambda rows: rows.withColumns({name: total.over(whole_key) for name, total in totals.items()}),
-            across_slices,
+            aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
+            per_key = rows.groupBy(self.key).agg(*aggregates).withColumnRenamed(self.key, "_key")
+            return rows.join(F.broadcast(per_key), F.expr(f"{self.key} <=> _key")).drop("_key")
+
+        return self._apply(lambda rows: rows.selectExpr("*", *windowed), across_slices)
+
+    def _rows_before_slices(self, columns: Sequence[str], count: int) -> DataFrame:
+        """Per slice, ``_before``: the ``count`` rows that precede it, nearest first."""
+        value, from_end = f"struct({', '.join(columns)})", f"row_number() {self.reversed()._over(SLICE)}"
+        tails = self.busy.selectExpr(self.key, SLICE, f"{value} AS _row", f"{from_end} AS _from_end")
+        over = f"OVER (PARTITION BY {self.key} ORDER BY {self._sorted([SLICE])}, _from_end DESC)"
+        before = ", ".join(f"lag(_row, {back}) {over}" for back in range(count))
+        return (
+            tails.where(f"_from_end <= {count}")
+            .selectExpr(f"lead({SLICE}) {over} AS _next", f"array({before}) AS _before", "_from_end")
+            .where("_from_end = 1")
+            .selectExpr(f"_next AS {SLICE}", "_before")
         )
 
-    def _running(
-        self,
-        values: Mapping[str, Column],
-        in_order: Callable[[Column], Column],
-        of_slice: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Timelines:
-        """Run the window aggregate ``in_order``.
+    def _running(self, values: Mapping[str, str], in_order: str, of_slice: str, combine: str) -> Timelines:
+        """Apply the window aggregate ``in_order`` to each value.
 
         ``of_slice`` is the same aggregate for unsorted rows, and ``combine`` joins a row's result within its
         slice to the result of all earlier slices.
         """
 
         def so_far(rows: DataFrame, group: str) -> DataFrame:
-            frame = self._along(group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return rows.withColumns({name: in_order(value).over(frame) for name, value in values.items()})
+            over = self._over(group, "ROWS UNBOUNDED PRECEDING")
+            return rows.selectExpr("*", *[f"{in_order.format(sql)} {over} AS {name}" for name, sql in values.items()])
 
         def across_slices(rows: DataFrame) -> DataFrame:
-            carried = {name: f"_earlier_{name}" for name in values}
-            earlier = self._along(self.key, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+            frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            earlier = f"OVER (PARTITION BY {self.key} ORDER BY {self._sorted([SLICE])} {frame})"
             handed_on = (
-                rows.groupBy(self.key, _SLICE)
-                .agg(*[of_slice(value).alias(name) for name, value in values.items()])
-                .select(_SLICE, *[in_order(F.col(name)).over(earlier).alias(carried[name]) for name in values])
-            )
-            return (
-                so_far(rows, _SLICE)
-                .join(F.broadcast(handed_on), _SLICE, "left")
-                .withColumns({name: combine(F.col(name), F.col(carried[name])) for name in values})
-                .drop(*carried.values())
+                rows.groupBy(self.key, SLICE)
+                .agg(*[F.expr(f"{of_slice.format(sql)} AS {name}") for name, sql in values.items()])
+                .selectExpr(SLICE, *[f"{in_order.format(name)} {earlier} AS _earlier_{name}" for name in values])
             )
+            combined = [f"{combine.format(name, f'_earlier_{name}')} AS {name}" for name in values]
+            return so_far(rows, SLICE).join(F.broadcast(handed_on), SLICE, "left").selectExpr(*rows.columns, *combined)
 
         return self._apply(lambda rows: so_far(rows, self.key), across_slices)
 
-    def _along(self, group: str, order: Sequence[str] | None = None) -> WindowSpec:
-        direction = F.desc if self.backwards else F.asc
-        return Window.partitionBy(group).orderBy(*map(direction, order or self.order))
+    def _over(self, group: str, frame: str = "") -> str:
+        order = self._sorted(self.order)
+        if group == SLICE and _STANDS_FOR in self.busy.columns:
+            order += f", {_STANDS_FOR}"
+        return f"OVER (PARTITION BY {group} ORDER BY {order} {frame})"
+
+    def _sorted(self, columns: Sequence[str]) -> str:
+        return ", ".join(f"{name} {'DESC' if self.backwards else 'ASC'}" for name in columns)
 
-    def _apply(
-        self, to_ordinary: Callable[[DataFrame], DataFrame], to_busy: Callable[[DataFrame], DataFrame]
-    ) -> Timelines:
-        busy = None if self.busy is None else to_busy(self.busy)
+    def _apply(self, to_ordinary: Step, to_busy: Step | None = None) -> Timelines:
+        busy = None if self.busy is None else (to_busy or to_ordinary)(self.busy)
         return replace(self, ordinary=to_ordinary(self.ordinary), busy=busy)

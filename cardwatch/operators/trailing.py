@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cardwatch.functions.times import MICROS_PER_SECOND, as_micros, seconds
+from cardwatch.functions.times import seconds
 from cardwatch.operators.timelines import Timelines
+from cardwatch.session import materialize
 
 # What happens first at one instant: rows enter the window, the window is read, rows leave it.
 _ENTER, _READ, _LEAVE = range(3)
@@ -18,48 +18,48 @@ _ENTER, _READ, _LEAVE = range(3)
 class Trailing(NamedTuple):
     """A value that is never null, summed from ``seconds`` before a row's time through that time."""
 
-    value: Column
+    value: str
     seconds: int
 
 
 def with_trailing_sums(timelines: Timelines, sums: Mapping[str, Trailing]) -> DataFrame:
     """Add the sums to each row. The order must start with a time; all rows at one time see each other."""
-    key, time = timelines.key, timelines.order[0]
-    result = _by_difference(timelines.ordinary, key, time, sums)
+    result = _by_difference(timelines.ordinary, timelines.key, timelines.order[0], sums)
     if timelines.busy is None:
         return result
-    busy = timelines.busy.select(*timelines.ordinary.columns)
-    return result.unionByName(_by_sweep(busy, key, timelines.order, sums))
+    busy = materialize(timelines.busy.select(*timelines.ordinary.columns), "busy-rows")
+    return result.unionByName(_by_sweep(busy, timelines.key, timelines.order, sums))
 
 
 def _by_difference(rows: DataFrame, key: str, time: str, sums: Mapping[str, Trailing]) -> DataFrame:
     """Subtract two running totals, because Spark would add up a sliding frame anew for every row."""
-    along = Window.partitionBy(key).orderBy("_micros")
 
-    def total_until(value: Column, offset: int) -> Column:
-        return F.coalesce(F.sum(value).over(along.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+    def total(value: str, until: str) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until}"
+        return f"coalesce(sum({value}) OVER (PARTITION BY {key} ORDER BY {time} {frame}), 0)"
 
-    columns = {
-        name: total_until(value, 0) - total_until(value, -length * MICROS_PER_SECOND - 1)
+    differences = [
+        f"{total(value, 'CURRENT ROW')} - {total(value, f'INTERVAL {length}.000001 SECONDS PRECEDING')} AS {name}"
         for name, (value, length) in sums.items()
-    }
-    return rows.withColumn("_micros", as_micros(time)).withColumns(columns).drop("_micros")
+    ]
+    return rows.selectExpr("*", *differences)
 
 
-def _by_sweep(rows: DataFrame, key: str, order: tuple[str, ...], sums: Mapping[str, Trailing]) -> DataFrame:
+def _by_sweep(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, Trailing]) -> DataFrame:
     """Let each row enter and later leave the window, which turns the sums into running ones that can be sliced."""
     time, *tie_breakers = order
 
-    def event(delay: int, phase: int, signs: Mapping[str, int]) -> Column:
-        changes = [(value * signs.get(name, 0)).alias(name) for name, (value, _) in sums.items()]
-        return F.struct((F.col(time) + seconds(delay)).alias("_at"), F.lit(phase).alias("_phase"), *changes)
+    def event(delay: int, phase: int, signs: Mapping[str, int]) -> str:
+        changes = [f"({value}) * {signs.get(name, 0)} AS _change_{name}" for name, (value, _) in sums.items()]
+        return f"struct({time} + {seconds(delay)} AS _at, {phase} AS _phase, {', '.join(changes)})"
 
     events = [event(0, _ENTER, dict.fromkeys(sums, 1)), event(0, _READ, {})]
     for length in sorted({trailing.seconds for trailing in sums.values()}):
         events.append(event(length, _LEAVE, {name: -1 for name in sums if sums[name].seconds == length}))
+    swept = rows.selectExpr("*", f"inline(array({', '.join(events)}))")
     return (
-        Timelines.of(rows.select("*", F.inline(F.array(*events))), key, ["_at", "_phase", *tie_breakers])
-        .with_running_sums({name: F.col(name) for name in sums})
-        .rows.where(F.col("_phase") == _READ)
-        .drop("_at", "_phase")
+        Timelines.of(swept, key, ["_at", "_phase", *tie_breakers])
+        .with_running_sums({name: f"_change_{name}" for name in sums})
+        .rows.where(f"_phase = {_READ}")
+        .selectExpr(*rows.columns, *sums)
     )

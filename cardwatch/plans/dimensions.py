@@ -13,8 +13,8 @@ from cardwatch.plans.staging import stage_files, stage_source
 from cardwatch.schemas import ACCOUNTS, CARDS, CLIENTS, INBOX_WORKBOOKS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from cardwatch.session import run_together
 from cardwatch.sources.bank import open_source, source_rows
-from cardwatch.sources.tables import Extracts, Tables
-from cardwatch.sources.warehouse import Draft, Warehouse
+from cardwatch.sources.tables import Tables
+from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
 from cardwatch.sources.workbooks import check_terminal_workbooks
 
 
@@ -50,9 +50,8 @@ def merge_cards(spark: SparkSession, path: str, warehouse: str | None = None) ->
 
 def merge_terminals(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Bring the terminals in line with the dropped lists: insert, overwrite, and delete those in no list."""
-    extracts = Extracts(spark, path)
-    checked = check_terminal_workbooks(extracts.read(INBOX_WORKBOOKS))
-    with Warehouse(spark, warehouse).import_missing(extracts, TERMINALS.table).update() as draft:
+    checked = check_terminal_workbooks(open_tables(spark, path).read(INBOX_WORKBOOKS))
+    with Warehouse(spark, warehouse).start_from(path, TERMINALS.table).update() as draft:
         return merge_stage(draft, TERMINALS, stage_files(draft, TERMINALS.stage, checked))
 
 
@@ -62,14 +61,14 @@ def delete_by_key_lists(spark: SparkSession, path: str, warehouse: str | None =
     Only keys are extracted. Deletes don't cascade, and an empty key list deletes nothing.
     """
     source = open_source(spark, path)
-    store = Warehouse(spark, warehouse).import_missing(Extracts(spark, path), *[d.table for d in SOURCE_DIMENSIONS])
+    store = Warehouse(spark, warehouse).start_from(path, *[d.table for d in SOURCE_DIMENSIONS])
     with store.update() as draft:
         deleted = run_together(spark, [partial(_delete_unlisted, draft, source, d) for d in SOURCE_DIMENSIONS])
     return union_all(deleted).groupBy("table_name", "row_key").agg(F.count("*").alias("deleted_rows"))
 
 
 def _merge_source(spark: SparkSession, path: str, warehouse: str | None, dimension: Dimension) -> DataFrame:
-    with Warehouse(spark, warehouse).import_missing(Extracts(spark, path), dimension.table).update() as draft:
+    with Warehouse(spark, warehouse).start_from(path, dimension.table).update() as draft:
         return refresh_from_source(draft, open_source(spark, path), dimension)
 
 
@@ -77,6 +76,6 @@ def _delete_unlisted(draft: Draft, source: Tables, dimension: Dimension) -> Data
     """Stage the key list, write the dimension without the rows it lacks, and return those rows' keys."""
     live_keys = draft.replace(dimension.key_list, source_rows(source, dimension).select(dimension.key).dropna())
     marked = mark_unlisted(draft.read(dimension.table), live_keys, dimension)
-    deleted = F.lit(False) if live_keys.isEmpty() else F.col("unlisted")
-    draft.replace(dimension.table, marked.where(~deleted))
-    return marked.where(deleted).select(F.lit(dimension.table.name).alias("table_name"), "row_key")
+    deleted = "false" if live_keys.isEmpty() else "unlisted"
+    draft.replace(dimension.table, marked.where(f"NOT {deleted}"))
+    return marked.where(deleted).selectExpr(f"'{dimension.table.name}' AS table_name", "row_key")

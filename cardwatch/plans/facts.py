@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.defaults import LAST_LOAD_DATE
+from cardwatch.operators.joins import skew_join
 from cardwatch.rules.links import card_holders, with_city
 from cardwatch.schemas import COUNT, DATE, FACT_TRANSACTIONS, INBOX_LINES, MONEY, QUARANTINE, TEXT, TIME, Table
 from cardwatch.session import materialize, run_together
 from cardwatch.sources.transaction_lines import check_transaction_lines
-from cardwatch.sources.warehouse import DAY, Draft, Warehouse, open_tables
+from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
 
 SKIPPED_REPEATS = Table("skipped_repeats", {"trans_id": TEXT, "skipped_lines": COUNT, "already_stored": "boolean"})
 ENRICHED_TRANSACTIONS = Table(
@@ -34,35 +35,33 @@ BARRED_PASSPORTS = Table(
 
 def append_unseen(draft: Draft, lines: DataFrame) -> DataFrame:
     """Append the first line of each id that isn't stored yet, note all others as skipped, and return the former."""
-    arrival = ["update_dt", "file_name", "line_no"]
     details = [name for name in FACT_TRANSACTIONS.columns if name not in ("trans_id", "update_dt")]
-    per_id = lines.groupBy("trans_id").agg(
-        F.min(F.struct(*arrival, *details)).alias("first"), F.count("*").alias("lines")
-    )
-    incoming = materialize(per_id.select("trans_id", "lines", "first.*"), "incoming")
+    first = F.expr(f"min(struct(update_dt, file_name, line_no, {', '.join(details)})) AS first")
+    per_id = lines.groupBy("trans_id").agg(first, F.count("*").alias("lines"))
+    incoming = materialize(per_id.selectExpr("trans_id", "lines", "first.*"), "incoming")
 
     # A night's ids are few beside the stored ones: narrowing the facts to them needs no shuffle while they
     # can be broadcast, whereas an anti join against the facts always shuffles every stored id.
-    known = draft.transactions.select("trans_id").join(incoming.select("trans_id"), "trans_id", "left_semi")
+    known = draft.transactions.select("trans_id").join(incoming, "trans_id", "left_semi")
     known = materialize(known.distinct().withColumn("known", F.lit(True)), "known-ids")
-    judged = incoming.join(known, "trans_id", "left").withColumn("already_stored", F.col("known").isNotNull())
-
-    is_new = ~F.col("already_stored")
-    skipped = judged.withColumn("skipped_lines", F.col("lines") - is_new.cast("int"))
+    judged = incoming.join(known, "trans_id", "left").selectExpr(
+        "*", "known IS NOT NULL AS already_stored", "if(known, lines, lines - 1) AS skipped_lines"
+    )
     writes = [
-        partial(draft.append, FACT_TRANSACTIONS, judged.where(is_new)),
-        partial(draft.append, SKIPPED_REPEATS, skipped.where(F.col("skipped_lines") > 0)),
+        partial(draft.append, FACT_TRANSACTIONS, judged.where("NOT already_stored")),
+        partial(draft.append, SKIPPED_REPEATS, judged.where("skipped_lines > 0")),
     ]
-    return run_together(draft.spark, writes)[0]
+    appended, _ = run_together(draft.spark, writes)
+    return appended
 
 
 def append_transactions_once(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Append dropped transactions so that files or lines sent twice add nothing twice. Returns the new rows."""
-    tables = open_tables(spark, path)
-    valid, rejected = check_transaction_lines(tables.read(INBOX_LINES))
-    with Warehouse(spark, warehouse).import_missing(tables, FACT_TRANSACTIONS).update() as draft:
+    valid, rejected = check_transaction_lines(open_tables(spark, path).read(INBOX_LINES))
+    with Warehouse(spark, warehouse).start_from(path, FACT_TRANSACTIONS, copy=True).update() as draft:
         writes = [partial(append_unseen, draft, valid), partial(draft.append, QUARANTINE, rejected)]
-        return run_together(spark, writes)[0]
+        appended, _ = run_together(spark, writes)
+    return appended
 
 
 def append_load(warehouse: Warehouse, name: str, transactions: DataFrame) -> None:
@@ -75,23 +74,22 @@ def append_load(warehouse: Warehouse, name: str, transactions: DataFrame) -> Non
 
 
 def partition_facts_by_day(
-    spark: SparkSession, path: str, warehouse: str | None = None, load_date: date = LAST_LOAD_DATE
+    spark: SparkSession, path: str, warehouse: str | None = None, load_date: date = LAST_LOAD_DATE, attempts: int = 2
 ) -> DataFrame:
     """Store the facts by day of transaction, then fold in the load from ``load_date`` on, late rows included.
 
-    A load only adds files to the days it has rows for. Offering it a second time, as a retry would, changes
-    nothing. Returns each day's rows and amount in the written table.
+    A load only adds files to the days it has rows for, and of several ``attempts`` at it only the first
+    changes anything. Returns each day's rows and amount in the written table.
     """
-    transactions = open_tables(spark, path).transactions
+    transactions, store = open_tables(spark, path).transactions, Warehouse(spark, warehouse)
     in_load = F.col("update_dt") >= F.lit(load_date)
-    store = Warehouse(spark, warehouse)
     append_load(store, f"before {load_date}", transactions.where(~in_load))
-    for _ in range(2):
+    for _ in range(attempts):
         append_load(store, f"from {load_date}", transactions.where(in_load))
     return (
         store.current()
-        .read_with_day(FACT_TRANSACTIONS)
-        .groupBy(DAY)
+        .read_with_period(FACT_TRANSACTIONS, "day")
+        .groupBy("day")
         .agg(F.count("*").alias("stored_rows"), F.count_if(in_load).alias("added_rows"), F.sum("amt").alias("amount"))
     )
 
@@ -100,7 +98,7 @@ def enrich_transactions(spark: SparkSession, path: str, warehouse: str | None =
     """Write every transaction with its city, account and holder, as a wide table for investigators."""
     tables = open_tables(spark, path)
     holders = card_holders(tables.cards, tables.accounts, tables.clients)
-    enriched = with_city(tables.transactions, tables.terminals).join(holders, "card_num", "left")
+    enriched = skew_join(with_city(tables.transactions, tables.terminals), holders, "card_num")
     with Warehouse(spark, warehouse).update() as draft:
         return draft.replace(ENRICHED_TRANSACTIONS, enriched)
 
@@ -109,7 +107,7 @@ def consolidate_blacklist(spark: SparkSession, path: str, warehouse: str | None
     """Write the ever-growing blacklist as one row per passport, with its dates and the clients it concerns."""
     tables = open_tables(spark, path)
     passports = (
-        tables.blacklist.where(F.col("passport_num").isNotNull())
+        tables.blacklist.where("passport_num IS NOT NULL")
         .groupBy("passport_num")
         .agg(
             F.min("entry_dt").alias("first_entry_dt"),

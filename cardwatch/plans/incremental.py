@@ -9,21 +9,23 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import union_all
 from cardwatch.plans.dimensions import merge_stage
-from cardwatch.schemas import ACCOUNTS, DATE, DIMENSIONS, LOAD_MARKS, SOURCE_DIMENSIONS, TEXT, TIME, Dimension
-from cardwatch.session import run_together
+from cardwatch.schemas import ACCOUNTS, DIMENSIONS, LOAD_MARKS, SOURCE_DIMENSIONS, TIME, Dimension
+from cardwatch.session import run_together, small_frame
 from cardwatch.sources.bank import check_source_rows, open_source, source_rows
-from cardwatch.sources.tables import Extracts, Tables
+from cardwatch.sources.tables import Tables
 from cardwatch.sources.warehouse import Draft, Warehouse
 
 # The mark of a table that was never read, and the schema name under which new marks are saved.
 NEVER_READ = "1900-01-01 00:00:00"
 MARK_SCHEMA = "dwh"
 
+_CHANGED_ON = "coalesce(update_dt, create_dt)"
+
 
 def mark_name(dimension: Dimension) -> str:
     return dimension.source.name if dimension.source else dimension.entity
@@ -31,38 +33,32 @@ def mark_name(dimension: Dimension) -> str:
 
 def seed_marks(spark: SparkSession) -> DataFrame:
     """The marks of a new warehouse: one per dimension, none of them read yet."""
-    names = F.explode(F.lit([mark_name(dimension) for dimension in DIMENSIONS]))
-    return spark.range(0, 1, 1, 1).select(F.lit(MARK_SCHEMA), names, F.lit(NEVER_READ)).toDF(*LOAD_MARKS.columns)
-
-
-def read_marks(tables: Tables) -> dict[Dimension, Column]:
-    """Each dimension's mark as a literal: the greatest one, should a table have several."""
-    names = [mark_name(dimension) for dimension in DIMENSIONS]
-    marks = tables.read(LOAD_MARKS).where(F.col("table_name").isin(names))
-    found = dict(marks.groupBy("table_name").agg(F.max("max_update_dt").cast(TEXT)).collect())
-    return {dimension: F.lit(found.get(name) or NEVER_READ).cast(TIME) for dimension, name in zip(DIMENSIONS, names)}
+    rows = [(MARK_SCHEMA, mark_name(dimension), NEVER_READ) for dimension in DIMENSIONS]
+    return LOAD_MARKS.conform(small_frame(spark, rows, "schema_name string, table_name string, max_update_dt string"))
 
 
-def changed_on() -> Column:
-    return F.coalesce("update_dt", "create_dt")
+def read_marks(tables: Tables) -> dict[Dimension, str]:
+    """Each dimension's mark as a SQL literal: the greatest one, should a table have several."""
+    marks = tables.read(LOAD_MARKS).where(F.col("table_name").isin(*map(mark_name, DIMENSIONS)))
+    found = dict(marks.groupBy("table_name").agg(F.expr("string(max(max_update_dt))")).collect())
+    return {dimension: f"TIMESTAMP_NTZ '{found.get(mark_name(dimension)) or NEVER_READ}'" for dimension in DIMENSIONS}
 
 
-def stage_changes(draft: Draft, source: Tables, dimension: Dimension, mark: Column) -> DataFrame:
+def stage_changes(draft: Draft, source: Tables, dimension: Dimension, mark: str) -> DataFrame:
     """Stage the source rows that changed on a day that began after the mark."""
-    day, updated, created = mark.cast(DATE), F.col("update_dt"), F.col("create_dt")
     # Spelled without coalesce, the condition reaches the database's indexes or the Parquet row groups.
-    changed = (updated > day) | (updated.isNull() & (created > day))
+    changed = f"update_dt > date({mark}) OR (update_dt IS NULL AND create_dt > date({mark}))"
     return draft.replace(dimension.changes, source_rows(source, dimension).where(changed))
 
 
 def advance_marks(draft: Draft, staged: Mapping[Dimension, DataFrame]) -> None:
     """Save one mark per table, moved up to the latest change among its staged rows."""
     reached = [
-        rows.select(F.lit(mark_name(dimension)).alias("table_name"), changed_on().cast(TIME).alias("max_update_dt"))
+        rows.selectExpr(f"'{mark_name(dimension)}' AS table_name", f"CAST({_CHANGED_ON} AS {TIME}) AS max_update_dt")
         for dimension, rows in staged.items()
     ]
+    schema_name = F.expr(f"coalesce(max(schema_name), '{MARK_SCHEMA}') AS schema_name")
     marks = union_all([draft.read(LOAD_MARKS), *reached]).groupBy("table_name")
-    schema_name = F.coalesce(F.max("schema_name"), F.lit(MARK_SCHEMA)).alias("schema_name")
     draft.replace(LOAD_MARKS, marks.agg(schema_name, F.max("max_update_dt").alias("max_update_dt")))
 
 
@@ -75,7 +71,8 @@ def merge_changes(draft: Draft, source: Tables, dimension: Dimension) -> DataFra
         partial(draft.append, dimension.quarantine, rejected),
         partial(advance_marks, draft, {dimension: changes}),
     ]
-    return run_together(draft.spark, writes)[0]
+    merged, *_ = run_together(draft.spark, writes)
+    return merged
 
 
 def incremental_source_extract(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
@@ -84,19 +81,19 @@ def incremental_source_extract(spark: SparkSession, path: str, warehouse: str |
     Returns one row per extracted row, with its table's mark before and after.
     """
     source = open_source(spark, path)
-    with Warehouse(spark, warehouse).import_missing(Extracts(spark, path), LOAD_MARKS).update() as draft:
+    with Warehouse(spark, warehouse).start_from(path, LOAD_MARKS).update() as draft:
         old_marks = read_marks(draft)
         extracts = [partial(stage_changes, draft, source, d, old_marks[d]) for d in SOURCE_DIMENSIONS]
         staged = dict(zip(SOURCE_DIMENSIONS, run_together(spark, extracts)))
         advance_marks(draft, staged)
     new_marks = read_marks(draft)
     return union_all(
-        rows.select(
-            F.lit(mark_name(dimension)).alias("table_name"),
-            F.col(dimension.key).alias("row_key"),
-            changed_on().alias("changed_dt"),
-            old_marks[dimension].alias("old_mark"),
-            new_marks[dimension].alias("new_mark"),
+        rows.selectExpr(
+            f"'{mark_name(dimension)}' AS table_name",
+            f"{dimension.key} AS row_key",
+            f"{_CHANGED_ON} AS changed_dt",
+            f"{old_marks[dimension]} AS old_mark",
+            f"{new_marks[dimension]} AS new_mark",
         )
         for dimension, rows in staged.items()
     )
@@ -104,6 +101,5 @@ def incremental_source_extract(spark: SparkSession, path: str, warehouse: str |
 
 def incremental_account_merge(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Update the accounts from only the source rows changed since their mark, saving dimension and mark together."""
-    store = Warehouse(spark, warehouse).import_missing(Extracts(spark, path), ACCOUNTS.table, LOAD_MARKS)
-    with store.update() as draft:
+    with Warehouse(spark, warehouse).start_from(path, ACCOUNTS.table, LOAD_MARKS).update() as draft:
         return merge_changes(draft, open_source(spark, path), ACCOUNTS)

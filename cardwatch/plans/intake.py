@@ -6,10 +6,13 @@ A stop before publishing leaves the files to be read again; a stop after it leav
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.plans.dimensions import merge_stage
 from cardwatch.plans.staging import stage_files
@@ -24,56 +27,70 @@ from cardwatch.schemas import (
     Table,
 )
 from cardwatch.session import run_together
-from cardwatch.sources.feeds import BLACKLIST_FILES, QUARANTINED, TERMINAL_FILES, TRANSACTION_FILES, Feed, dispatch
+from cardwatch.sources.feeds import BLACKLIST_FILES, QUARANTINED, TERMINAL_FILES, TRANSACTION_FILES, dispatch
 from cardwatch.sources.inbox import FILE_IDENTITY, Inbox
 from cardwatch.sources.tables import Checked
 from cardwatch.sources.transaction_lines import check_transaction_lines
 from cardwatch.sources.warehouse import Draft, Warehouse
 from cardwatch.sources.workbooks import check_blacklist_workbooks, check_terminal_workbooks
 
+logger = logging.getLogger(__name__)
 
-def take_transactions(draft: Draft, inbox: Inbox) -> DataFrame:
-    """Stage the new transaction files and append their valid lines, repeats included. Returns those rows."""
-    files = _new_files(draft, inbox, TRANSACTION_FILES)
-    checked = check_transaction_lines(inbox.lines(TRANSACTION_FILES, files))
-    return draft.append(FACT_TRANSACTIONS, _stage_with_receipts(draft, STG_TRANSACTIONS, checked, files))
 
+@dataclass(frozen=True)
+class Delivery:
+    """The inbox's files that have no receipt yet, and the draft that they are loaded into."""
 
-def take_blacklist(draft: Draft, inbox: Inbox) -> DataFrame:
-    """Stage the new passport workbooks and append their valid entries, repeats included. Returns those rows."""
-    files = _new_files(draft, inbox, BLACKLIST_FILES)
-    checked = check_blacklist_workbooks(inbox.workbooks(BLACKLIST_FILES, files))
-    staged = _stage_with_receipts(draft, STG_BLACKLIST, checked, _mark_unreadable(files, checked))
-    return draft.append(FACT_BLACKLIST, staged)
+    draft: Draft
+    inbox: Inbox
+    files: DataFrame
 
+    def take_transactions(self) -> DataFrame:
+        """Stage the transaction files and append their valid lines, repeats included. Returns those rows."""
+        files = self.files.where(TRANSACTION_FILES.owns_file)
+        checked = check_transaction_lines(self.inbox.lines(TRANSACTION_FILES, files))
+        return self.draft.append(FACT_TRANSACTIONS, self._stage(STG_TRANSACTIONS, checked, files))
 
-def take_terminals(draft: Draft, inbox: Inbox) -> DataFrame:
-    """Stage the new terminal lists and merge them into the dimension. Returns the dimension."""
-    files = _new_files(draft, inbox, TERMINAL_FILES)
-    checked = check_terminal_workbooks(inbox.workbooks(TERMINAL_FILES, files))
-    staged = _stage_with_receipts(draft, STG_TERMINALS, checked, _mark_unreadable(files, checked))
-    return merge_stage(draft, TERMINALS, staged)
+    def take_blacklist(self) -> DataFrame:
+        """Stage the passport workbooks and append their valid entries, repeats included. Returns those rows."""
+        files = self.files.where(BLACKLIST_FILES.owns_file)
+        checked = check_blacklist_workbooks(self.inbox.workbooks(BLACKLIST_FILES, files))
+        return self.draft.append(FACT_BLACKLIST, self._stage(STG_BLACKLIST, checked, _mark_unreadable(files, checked)))
 
+    def take_terminals(self) -> DataFrame:
+        """Stage the terminal lists and merge them into the dimension. Returns the dimension."""
+        files = self.files.where(TERMINAL_FILES.owns_file)
+        checked = check_terminal_workbooks(self.inbox.workbooks(TERMINAL_FILES, files))
+        return merge_stage(self.draft, TERMINALS, self._stage(STG_TERMINALS, checked, _mark_unreadable(files, checked)))
 
-def clear_inbox(inbox: Inbox, warehouse: Warehouse) -> None:
-    """Move every file for which the warehouse has published a receipt out of the inbox."""
-    inbox.file_away(inbox.listing().join(warehouse.read(INBOX_RECEIPTS), FILE_IDENTITY))
+    def _stage(self, stage: Table, checked: Checked, files: DataFrame) -> DataFrame:
+        writes = [partial(stage_files, self.draft, stage, checked), partial(self.draft.append, INBOX_RECEIPTS, files)]
+        staged, _ = run_together(self.draft.spark, writes)
+        return staged
+
+
+@contextmanager
+def receive(inbox: Inbox, warehouse: Warehouse) -> Iterator[Delivery]:
+    """The files that are in the inbox now. If the block ends well, its draft is published and taken files are moved."""
+    present = inbox.listing()
+    with warehouse.update() as draft:
+        draft.create(INBOX_RECEIPTS)
+        yield Delivery(draft, inbox, dispatch(present).join(draft.read(INBOX_RECEIPTS), FILE_IDENTITY, "left_anti"))
+    moved = inbox.file_away(present.join(draft.read(INBOX_RECEIPTS), FILE_IDENTITY))
+    logger.info("Published version %d of %s and moved %d files", draft.version, warehouse.root, moved)
 
 
 def load_transaction_files(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Append the inbox's transaction files to the facts, then archive them. Returns the appended rows."""
-    with warehouse.update() as draft:
-        appended = take_transactions(draft, inbox)
-    clear_inbox(inbox, warehouse)
-    return appended
+    with receive(inbox, warehouse) as delivery:
+        return delivery.take_transactions()
 
 
 def load_blacklist_workbooks(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Append the inbox's passport workbooks to the blacklist, then archive them. Returns the whole blacklist."""
-    with warehouse.update() as draft:
-        take_blacklist(draft, inbox)
-    clear_inbox(inbox, warehouse)
-    return draft.blacklist
+    with receive(inbox, warehouse) as delivery:
+        delivery.take_blacklist()
+    return warehouse.read(FACT_BLACKLIST)
 
 
 def dispatch_and_archive_inbox(inbox: Inbox) -> DataFrame:
@@ -83,24 +100,10 @@ def dispatch_and_archive_inbox(inbox: Inbox) -> DataFrame:
     return files.select("file_name", "kind", "file_date", "status", "archive_name")
 
 
-def _new_files(draft: Draft, inbox: Inbox, feed: Feed) -> DataFrame:
-    draft.create(INBOX_RECEIPTS)
-    files = dispatch(inbox.listing().where(feed.owns_file()))
-    return files.join(draft.read(INBOX_RECEIPTS), FILE_IDENTITY, "left_anti")
-
-
 def _mark_unreadable(files: DataFrame, checked: Checked) -> DataFrame:
     """Send the workbooks that were rejected as a whole to the quarantine instead of the archive."""
-    unreadable = checked.rejected.where(F.col("line_no").isNull()).select("file_name", "reason")
-    readable = F.col("reason").isNull()
-    return files.join(unreadable, "file_name", "left").withColumns(
-        {
-            "status": F.when(readable, F.col("status")).otherwise(QUARANTINED),
-            "archive_name": F.when(readable, F.col("archive_name")),
-        }
+    return files.join(checked.rejected.where("line_no IS NULL"), "file_name", "left").selectExpr(
+        *FILE_IDENTITY,
+        f"if(reason IS NULL, status, '{QUARANTINED}') AS status",
+        "if(reason IS NULL, archive_name, NULL) AS archive_name",
     )
-
-
-def _stage_with_receipts(draft: Draft, stage: Table, checked: Checked, files: DataFrame) -> DataFrame:
-    writes = [partial(stage_files, draft, stage, checked), partial(draft.append, INBOX_RECEIPTS, files)]
-    return run_together(draft.spark, writes)[0]

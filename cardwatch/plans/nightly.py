@@ -9,7 +9,7 @@ from functools import partial
 from cardwatch import schemas
 from cardwatch.plans.dimensions import refresh_from_source
 from cardwatch.plans.incremental import seed_marks
-from cardwatch.plans.intake import clear_inbox, take_blacklist, take_terminals, take_transactions
+from cardwatch.plans.intake import receive
 from cardwatch.rules.report import report_rows
 from cardwatch.session import run_together
 from cardwatch.sources.inbox import Inbox
@@ -49,11 +49,10 @@ def run_nightly(source: Tables, inbox: Inbox, warehouse: Warehouse, run_date: da
     the run date keeps one set of report rows.
     """
     create_warehouse(warehouse)
-    with warehouse.update() as draft:
+    with receive(inbox, warehouse) as delivery:
+        draft = delivery.draft
+        files = [delivery.take_transactions, delivery.take_terminals, delivery.take_blacklist]
         extracts = [partial(refresh_from_source, draft, source, dimension) for dimension in schemas.SOURCE_DIMENSIONS]
-        files = [partial(take, draft, inbox) for take in (take_transactions, take_blacklist, take_terminals)]
         run_together(warehouse.spark, [*files, *extracts])
         logger.info("Facts and dimensions for %s are written", run_date)
-        draft.replace_day(schemas.FRAUD_REPORT, report_rows(draft, run_date), run_date)
-    logger.info("Published version %d of %s", draft.version, warehouse.root)
-    clear_inbox(inbox, warehouse)
+        draft.replace_period(schemas.FRAUD_REPORT, report_rows(draft, run_date), run_date)

@@ -6,22 +6,24 @@ report date would wipe rows of the neighbouring run. A rerun replaces only its o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.defaults import LAST_LOAD_DATE, RECENT_NIGHTS, REDONE_NIGHTS, RUN_DATE
-from cardwatch.operators.scopes import BOTH_SIDES, Scope
+from cardwatch.operators.scopes import Scope
 from cardwatch.rules import AMOUNT_PROBING, BAD_PASSPORT, CITY_HOP, EVENT_TYPES, EXPIRED_ACCOUNT
+from cardwatch.rules.documents import card_limits
 from cardwatch.rules.report import city_hop_rows, document_rows, probing_rows, report_rows
-from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS, sequence_hits
-from cardwatch.rules.verdicts import all_hits
+from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS, card_timelines, sequence_hits
+from cardwatch.rules.verdicts import hits_among, judge
 from cardwatch.schemas import FACT_TRANSACTIONS, FRAUD_REPORT, TEXT, TIME, Table
-from cardwatch.session import materialize
+from cardwatch.session import materialize, run_together
 from cardwatch.sources.tables import LoadedThrough, Tables
-from cardwatch.sources.warehouse import DAY, Warehouse, open_tables
+from cardwatch.sources.warehouse import Warehouse, open_tables
 
 REPORTED_HITS = Table("reported_hits", {"trans_id": TEXT, "event_type": TEXT, "event_dt": TIME})
 
@@ -31,54 +33,69 @@ def publish_report(warehouse: Warehouse, rows: DataFrame, run_date: date, types:
     of_types = F.col("event_type").isin(*types)
     with warehouse.update() as draft:
         draft.create(FRAUD_REPORT)
-        other_rules = draft.read_days(FRAUD_REPORT, [run_date]).where(~of_types)
-        draft.replace_day(FRAUD_REPORT, rows.unionByName(other_rules), run_date)
-    return draft.read_days(FRAUD_REPORT, [run_date]).where(of_types)
+        other_rules = draft.read_periods(FRAUD_REPORT, [run_date]).where(~of_types)
+        draft.replace_period(FRAUD_REPORT, rows.unionByName(other_rules), run_date)
+    return draft.read_periods(FRAUD_REPORT, [run_date]).where(of_types)
 
 
 def report_document_rules(
     spark: SparkSession, path: str, warehouse: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Report transactions with a blacklisted or expired passport (type 1) or an expired account (type 2)."""
-    return _report(spark, path, warehouse, run_date, document_rows, [BAD_PASSPORT, EXPIRED_ACCOUNT])
+    rows = document_rows(open_tables(spark, path), run_date)
+    return publish_report(Warehouse(spark, warehouse), rows, run_date, [BAD_PASSPORT, EXPIRED_ACCOUNT])
 
 
 def report_city_hops(
     spark: SparkSession, path: str, warehouse: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Report transactions in another city than the card's previous one within an hour (type 3)."""
-    return _report(spark, path, warehouse, run_date, city_hop_rows, [CITY_HOP])
+    rows = city_hop_rows(open_tables(spark, path), run_date)
+    return publish_report(Warehouse(spark, warehouse), rows, run_date, [CITY_HOP])
 
 
 def report_amount_probing(
     spark: SparkSession, path: str, warehouse: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Report successes right after two rejections with falling amounts within twenty minutes (type 4)."""
-    return _report(spark, path, warehouse, run_date, probing_rows, [AMOUNT_PROBING])
+    rows = probing_rows(open_tables(spark, path), run_date)
+    return publish_report(Warehouse(spark, warehouse), rows, run_date, [AMOUNT_PROBING])
 
 
 def fraud_report(spark: SparkSession, path: str, warehouse: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
     """Build one run's report of suspicious transactions, with all four rules, from stored facts and dimensions."""
-    return _report(spark, path, warehouse, run_date, report_rows, EVENT_TYPES)
+    rows = report_rows(open_tables(spark, path), run_date)
+    return publish_report(Warehouse(spark, warehouse), rows, run_date, EVENT_TYPES)
+
+
+def report_nights(warehouse: Warehouse, tables: Tables, nights: Sequence[date]) -> None:
+    """Give each night the report over all that was loaded by then. No night needs another, so they run together."""
+    with warehouse.update() as draft:
+
+        def report(night: date) -> None:
+            draft.replace_period(FRAUD_REPORT, report_rows(LoadedThrough(tables, night), night), night)
+
+        run_together(warehouse.spark, [partial(report, night) for night in nights])
 
 
 def accumulate_fraud_report(
     spark: SparkSession,
     path: str,
     warehouse: str | None = None,
-    nights: Sequence[date] = RECENT_NIGHTS + REDONE_NIGHTS,
+    nights: Sequence[date] = RECENT_NIGHTS,
+    redo: Sequence[date] = REDONE_NIGHTS,
 ) -> DataFrame:
-    """Run the report for each of the nights, over all that was loaded by then, so that old hits repeat.
+    """Grow the report by one run per night, in which old hits repeat, then run the nights in ``redo`` again.
 
     Returns the number of report rows per run and event type.
     """
     tables, store = open_tables(spark, path), Warehouse(spark, warehouse)
-    for night in nights:
-        publish_report(store, report_rows(LoadedThrough(tables, night), night), night, EVENT_TYPES)
+    report_nights(store, tables, nights)
+    report_nights(store, tables, redo)
     return (
         store.current()
-        .read_with_day(FRAUD_REPORT)
-        .groupBy(F.col(DAY).alias("run_dt"), "event_type", "report_dt")
+        .read_with_period(FRAUD_REPORT, "run_dt")
+        .groupBy("run_dt", "event_type", "report_dt")
         .agg(F.count("*").alias("report_rows"))
     )
 
@@ -92,13 +109,15 @@ def report_new_hits_only(
     suspicious. A reported hit stays even if late rows undo it. Returns all hits with their first run.
     """
     tables, store = open_tables(spark, path), Warehouse(spark, warehouse)
+    cards, limits = card_timelines(tables.transactions), card_limits(tables)
     for night in nights:
-        hits = all_hits(LoadedThrough(tables, night).transactions, tables).withColumnRenamed("trans_date", "event_dt")
+        judged = judge(cards.where(f"update_dt <= DATE '{night}'"), tables.terminals, limits)
+        hits = hits_among(judged).withColumnRenamed("trans_date", "event_dt")
         with store.update() as draft:
             draft.create(REPORTED_HITS)
             unreported = hits.join(draft.read(REPORTED_HITS), ["trans_id", "event_type"], "left_anti")
             draft.append(REPORTED_HITS, unreported, night)
-    return store.current().read_with_day(REPORTED_HITS).withColumnRenamed(DAY, "run_dt")
+    return store.current().read_with_period(REPORTED_HITS, "run_dt")
 
 
 def report_daily_increment(spark: SparkSession, path: str, load_date: date = LAST_LOAD_DATE) -> DataFrame:
@@ -107,30 +126,18 @@ def report_daily_increment(spark: SparkSession, path: str, load_date: date = LAS
     Only the hours around the new rows, on their own cards, are judged. That is exact: a verdict can change
     only within an hour after a new row, and needs only the hour before it.
     """
-    tables = open_tables(spark, path)
-    loaded_on, night = F.col("update_dt"), F.lit(load_date)
-    scope = Scope.around(tables.transactions.where(loaded_on == night), LONGEST_LOOKBACK_SECONDS, BOTH_SIDES)
-    nearby = scope.inside(tables.read_days(FACT_TRANSACTIONS, scope.days).where(loaded_on <= night))
-    nearby = materialize(nearby, "affected-history")
+    tables, night = open_tables(spark, path), f"DATE '{load_date}'"
+    scope = Scope.around(tables.transactions.where(f"update_dt = {night}"), LONGEST_LOOKBACK_SECONDS)
+    history = tables.read_periods(FACT_TRANSACTIONS, scope.periods(FACT_TRANSACTIONS)).where(f"update_dt <= {night}")
+    nearby = card_timelines(materialize(scope.inside(history), "affected-history"))
 
-    before = sequence_hits(nearby.where(loaded_on < night), tables.terminals).withColumn("sign", F.lit(-1))
+    before = sequence_hits(nearby.where(f"update_dt < {night}"), tables.terminals).withColumn("sign", F.lit(-1))
     after = sequence_hits(nearby, tables.terminals).withColumn("sign", F.lit(1))
-    change = F.when(F.col("balance") > 0, "added").otherwise("withdrawn")
+    change = "if(balance > 0, 'added', 'withdrawn') AS change"
     return (
         before.unionByName(after)
-        .groupBy("card_num", "trans_id", "event_type", "trans_date")
+        .groupBy("trans_id", "event_type", "trans_date", "card_num")
         .agg(F.sum("sign").alias("balance"))
-        .where(F.col("balance") != 0)
-        .select("trans_id", "event_type", change.alias("change"), F.col("trans_date").alias("event_dt"), "card_num")
+        .where("balance <> 0")
+        .selectExpr("trans_id", "event_type", change, "trans_date AS event_dt", "card_num")
     )
-
-
-def _report(
-    spark: SparkSession,
-    path: str,
-    warehouse: str | None,
-    run_date: date,
-    rule: Callable[[Tables, date], DataFrame],
-    types: Sequence[str],
-) -> DataFrame:
-    return publish_report(Warehouse(spark, warehouse), rule(open_tables(spark, path), run_date), run_date, types)

@@ -22,13 +22,14 @@ from cardwatch.sources.bank import SourceDatabase, check_source_rows, open_sourc
 from cardwatch.sources.tables import Checked, Tables
 from cardwatch.sources.transaction_lines import check_transaction_lines
 from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
-from cardwatch.sources.workbooks import check_terminal_workbooks
+from cardwatch.sources.workbooks import check_blacklist_workbooks, check_terminal_workbooks
 
 
 def stage_files(draft: Draft, stage: Table, checked: Checked) -> DataFrame:
     """Replace a stage table with the valid rows of dropped files, and add the others to the quarantine."""
     writes = [partial(draft.replace, stage, checked.valid), partial(draft.append, QUARANTINE, checked.rejected)]
-    return run_together(draft.spark, writes)[0]
+    staged, _ = run_together(draft.spark, writes)
+    return staged
 
 
 def stage_source(draft: Draft, source: Tables, dimension: Dimension) -> DataFrame:
@@ -39,7 +40,8 @@ def stage_source(draft: Draft, source: Tables, dimension: Dimension) -> DataFram
         rows = materialize(rows, dimension.source.name)
     valid, rejected = check_source_rows(rows, dimension)
     writes = [partial(draft.replace, dimension.stage, valid), partial(draft.replace, dimension.quarantine, rejected)]
-    return run_together(draft.spark, writes)[0]
+    staged, _ = run_together(draft.spark, writes)
+    return staged
 
 
 def stage_source_tables(spark: SparkSession, path: str | Tables, warehouse: str | None = None) -> DataFrame:
@@ -70,3 +72,15 @@ def quarantine_transaction_lines(spark: SparkSession, path: str, warehouse: str
     checked = check_transaction_lines(open_tables(spark, path).read(INBOX_LINES))
     with Warehouse(spark, warehouse).update() as draft:
         return draft.append(QUARANTINE, checked.rejected)
+
+
+def quarantine_workbook_rows(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+    """Keep each terminal or passport workbook, and each sheet row, that can't be loaded, with its reason.
+
+    A branch whose list is unreadable loses its terminals in that night's merge, so these are urgent to fix.
+    """
+    workbooks = open_tables(spark, path).read(INBOX_WORKBOOKS)
+    checks = [partial(check, workbooks) for check in (check_terminal_workbooks, check_blacklist_workbooks)]
+    rejected = union_all(checked.rejected for checked in run_together(spark, checks))
+    with Warehouse(spark, warehouse).update() as draft:
+        return draft.append(QUARANTINE, rejected)

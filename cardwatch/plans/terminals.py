@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.plans.dimensions import merge_stage
+from cardwatch.operators.merge import merge_dimension
 from cardwatch.schemas import DATE, DIM_TERMINALS, TERMINALS, TEXT, Table
 from cardwatch.sources.warehouse import Warehouse, open_tables
 from cardwatch.sources.workbooks import dropped_terminal_lists
@@ -20,7 +20,7 @@ _REPLAYED_THROUGH = "terminal lists replayed through"
 
 
 def list_dates(lists: DataFrame) -> list[date]:
-    """The dates that have a list, in calendar order."""
+    """The dates that have a list, in calendar order. The calendar bounds their number."""
     return sorted(day for (day,) in lists.select("update_dt").distinct().collect())
 
 
@@ -30,15 +30,15 @@ def replay_lists(warehouse: Warehouse, lists: DataFrame) -> None:
     for day in list_dates(lists):
         if day.isoformat() > applied:
             with warehouse.update() as draft:
-                merge_stage(draft, TERMINALS, lists.where(F.col("update_dt") == F.lit(day.isoformat()).cast(DATE)))
+                listed = lists.where(f"update_dt = DATE '{day}'")
+                draft.replace(DIM_TERMINALS, merge_dimension(draft.terminals, listed, TERMINALS, delete_missing=True))
                 draft.progress[_REPLAYED_THROUGH] = day.isoformat()
 
 
 def replay_terminal_snapshots(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Catch up on a backlog of terminal lists day by day, ending with what nightly runs would have left."""
-    tables = open_tables(spark, path)
-    store = Warehouse(spark, warehouse).import_missing(tables, DIM_TERMINALS)
-    replay_lists(store, dropped_terminal_lists(tables))
+    store = Warehouse(spark, warehouse).start_from(path, DIM_TERMINALS)
+    replay_lists(store, dropped_terminal_lists(open_tables(spark, path)))
     return store.read(DIM_TERMINALS)
 
 
@@ -47,21 +47,17 @@ def validity_periods(lists: DataFrame) -> DataFrame:
 
     ``valid_until`` is the first list date after the run, or null if the run reaches the latest list.
     """
-    listed = lists.where(F.col("terminal_id").isNotNull())
-    # One row per date: the calendar bounds both the unpartitioned window and the broadcast.
-    following = F.lead("update_dt").over(Window.orderBy("update_dt"))
-    calendar = listed.select("update_dt").distinct().withColumn("next_dt", following)
-
-    along = Window.partitionBy("terminal_id").orderBy("update_dt")
-    continues = (F.lag("next_dt").over(along) == F.col("update_dt")) & (F.lag("state").over(along) == F.col("state"))
+    listed = lists.where("terminal_id IS NOT NULL")
+    calendar = F.lit([day.isoformat() for day in list_dates(listed)]).cast("array<date>")
+    # Along a run, a list's number and the count of lists with the run's values rise together.
+    run = "list_no - row_number() OVER (PARTITION BY terminal_id, state ORDER BY list_no) AS run"
     return (
         listed.groupBy("terminal_id", "update_dt")
         .agg(F.max(F.struct(*TERMINALS.tracked)).alias("state"))
-        .join(F.broadcast(calendar), "update_dt")
-        .withColumn("starts_on", F.when(continues, None).otherwise(F.col("update_dt")))
-        .withColumn("valid_from", F.max("starts_on").over(along))
-        .groupBy("terminal_id", "valid_from", "state")
-        .agg(F.max_by("next_dt", "update_dt").alias("valid_until"))
+        .withColumn("list_no", F.array_position(calendar, F.col("update_dt")).cast("int"))
+        .selectExpr("*", run)
+        .groupBy("terminal_id", "state", "run")
+        .agg(F.min("update_dt").alias("valid_from"), F.get(calendar, F.max("list_no")).alias("valid_until"))
         .select("terminal_id", "valid_from", "valid_until", "state.*")
     )
 

@@ -6,30 +6,25 @@ never makes a transaction suspicious.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.transactions import holds, transaction_day
-from cardwatch.operators.joins import lookup
+from cardwatch.functions.transactions import TRANSACTION_DAY
+from cardwatch.operators.joins import skew_join
 from cardwatch.rules import BAD_PASSPORT, EXPIRED_ACCOUNT
 from cardwatch.sources.tables import Tables
 
 LIMIT_COLUMNS = ("entry_dt", "passport_valid_to", "valid_to")
 
-
-def _conditions() -> dict[str, Column]:
-    day = transaction_day()
-    return {
-        "blacklisted": holds(day >= F.col("entry_dt")),
-        "passport_expired": holds(day > F.col("passport_valid_to")),
-        "account_expired": holds(day > F.col("valid_to")),
-    }
-
-
-def document_event_type() -> Column:
-    """The type that a row's document flags give, if any. The passport goes before the account."""
-    bad_passport = F.col("blacklisted") | F.col("passport_expired")
-    return F.when(bad_passport, BAD_PASSPORT).when(F.col("account_expired"), EXPIRED_ACCOUNT)
+# The flags of a transaction that has the limit columns, and the type that those flags give, if any.
+DOCUMENT_FLAGS = (
+    f"(entry_dt <= {TRANSACTION_DAY}) IS TRUE AS blacklisted",
+    f"(passport_valid_to < {TRANSACTION_DAY}) IS TRUE AS passport_expired",
+    f"(valid_to < {TRANSACTION_DAY}) IS TRUE AS account_expired",
+)
+DOCUMENT_EVENT_TYPE = (
+    f"if(blacklisted OR passport_expired, '{BAD_PASSPORT}', if(account_expired, '{EXPIRED_ACCOUNT}', NULL))"
+)
 
 
 def card_limits(tables: Tables) -> DataFrame:
@@ -38,31 +33,25 @@ def card_limits(tables: Tables) -> DataFrame:
     Each level is reduced to its earliest dates before the next is joined, so repeated keys never multiply.
     """
 
-    def earliest(rows: DataFrame, key: Column | str) -> DataFrame:
-        return rows.groupBy(key).agg(*[F.min(name).alias(name) for name in LIMIT_COLUMNS if name in rows.columns])
+    def earliest(rows: DataFrame, key: str) -> DataFrame:
+        limits = [name for name in LIMIT_COLUMNS if name in rows.columns]
+        return rows.groupBy(key).agg(*[F.expr(f"min({name}) AS {name}") for name in limits])
 
     passports = earliest(tables.blacklist, "passport_num")
-    clients = earliest(lookup(tables.clients, passports, "passport_num"), F.col("client_id").alias("client"))
-    accounts = earliest(lookup(tables.accounts, clients, "client"), "account_num")
-    return earliest(lookup(tables.cards, accounts, "account_num", "inner"), "card_num")
-
-
-def with_document_flags(transactions: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``blacklisted``, ``passport_expired`` and ``account_expired``, given the :func:`card_limits`."""
-    return lookup(transactions, limits, "card_num").withColumns(_conditions()).drop(*LIMIT_COLUMNS)
+    clients = earliest(skew_join(tables.clients, passports, "passport_num"), "client_id")
+    owners = clients.withColumnRenamed("client_id", "client")
+    accounts = earliest(skew_join(tables.accounts, owners, "client"), "account_num")
+    return earliest(skew_join(tables.cards, accounts, "account_num", "inner"), "card_num")
 
 
-def document_findings(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Judge every transaction row once per linked holder and blacklist entry of that holder's passport.
+def document_hits(transactions: DataFrame, limits: DataFrame) -> DataFrame:
+    """Judge each transaction row once per row of ``limits`` for its card, and keep those that get an ``event_type``.
 
-    Gives the holder's columns with ``trans_date`` and ``event_type``, one row per judgement that finds one.
+    With the :func:`card_limits` that is once at most.
     """
-    entries = blacklist.select(F.col("passport_num").alias("passport"), "entry_dt")
-    limited = holders.join(entries, "passport", "left").dropna(how="all", subset=LIMIT_COLUMNS)
     return (
-        transactions.select("card_num", "trans_date")
-        .join(limited, "card_num")
-        .withColumns(_conditions())
-        .select(*holders.columns, "trans_date", document_event_type().alias("event_type"))
-        .where(F.col("event_type").isNotNull())
+        skew_join(transactions, limits.dropna(how="all", subset=LIMIT_COLUMNS), "card_num", "inner")
+        .selectExpr("*", *DOCUMENT_FLAGS)
+        .selectExpr("*", f"{DOCUMENT_EVENT_TYPE} AS event_type")
+        .where("event_type IS NOT NULL")
     )

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skew_join
 
 
 def terminal_cities(terminals: DataFrame, name: str = "city") -> DataFrame:
     """One city per ``terminal``: the least, so that a terminal stored twice doesn't double its transactions."""
-    return terminals.groupBy(F.col("terminal_id").alias("terminal")).agg(F.min("terminal_city").alias(name))
+    return terminals.groupBy("terminal_id").agg(F.min("terminal_city")).toDF("terminal", name)
 
 
 def with_city(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add ``city``, null for an unknown terminal."""
-    return lookup(transactions, terminal_cities(terminals), "terminal")
+    return skew_join(transactions, terminal_cities(terminals), "terminal")
 
 
 def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
@@ -23,32 +23,32 @@ def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> D
 
     ``fio`` is the full name, null if any of its three parts is.
     """
-    space = F.lit(" ")
-    people = clients.select(
+    people = clients.selectExpr(
         "client_id",
-        F.col("passport_num").alias("passport"),
+        "passport_num AS passport",
         "passport_valid_to",
-        F.concat("last_name", space, "first_name", space, "patronimic").alias("fio"),
+        "concat(last_name, ' ', first_name, ' ', patronimic) AS fio",
         "phone",
     )
     return (
         cards.select("card_num", "account_num")
         .join(accounts.select("account_num", "valid_to", "client"), "account_num", "left")
-        .join(people, F.col("client") == F.col("client_id"), "left")
-        .select("card_num", "account_num", "valid_to", *people.columns)
+        .join(people, F.expr("client = client_id"), "left")
+        .selectExpr("card_num", "account_num", "valid_to", *people.columns)
     )
 
 
 def cards_of_accounts(per_account: DataFrame, cards: DataFrame) -> DataFrame:
     """Hand values down from ``account_num`` to every ``card_num`` of the account, as distinct rows."""
-    links = cards.select("account_num", "card_num").dropna().distinct()
-    return links.join(per_account.distinct(), "account_num").drop("account_num").distinct()
+    return _hand_down(per_account, cards.select("account_num", "card_num")).distinct()
 
 
 def cards_of_clients(per_client: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Hand values down from ``client`` to every ``card_num`` of the client, as distinct rows.
+    """Hand values down from ``client`` to every ``card_num`` of the client, as distinct rows."""
+    return cards_of_accounts(_hand_down(per_client, accounts.select("client", "account_num")), cards)
 
-    Repeats are removed at every level, so that keys stored many times don't multiply on the way.
-    """
-    links = accounts.select("client", "account_num").distinct()
-    return cards_of_accounts(links.join(per_client.distinct(), "client").drop("client"), cards)
+
+def _hand_down(per_owner: DataFrame, links: DataFrame) -> DataFrame:
+    """Repeats are removed from both sides first, so that keys stored many times don't multiply on the way."""
+    owner = links.columns[0]
+    return skew_join(links.dropna().distinct(), per_owner.distinct(), owner, "inner").drop(owner)

@@ -11,35 +11,39 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.joins import skew_join
 from cardwatch.rules import AMOUNT_PROBING, CITY_HOP
-from cardwatch.rules.documents import document_findings
+from cardwatch.rules.documents import document_hits
 from cardwatch.rules.links import card_holders
-from cardwatch.rules.sequences import city_hops, probing_hits, sequence_hits
-from cardwatch.schemas import FRAUD_REPORT
+from cardwatch.rules.sequences import card_timelines, city_hops, probing_hits, sequence_hits
 from cardwatch.sources.tables import Tables
 
 
 def document_rows(tables: Tables, run_date: date) -> DataFrame:
-    """Report rows of types 1 and 2. They are dated the day before the run."""
-    findings = document_findings(tables.transactions, _holders(tables), tables.blacklist)
-    return _layout(findings, run_date - timedelta(days=1))
+    """Report rows of types 1 and 2, dated the day before the run.
+
+    A transaction is judged once per blacklist entry of its holder's passport, so it may appear under both types.
+    """
+    entries = tables.blacklist.withColumnRenamed("passport_num", "passport")
+    limits = _holders(tables).join(entries, "passport", "left")
+    return _layout(document_hits(tables.transactions, limits), run_date - timedelta(days=1))
 
 
 def city_hop_rows(tables: Tables, run_date: date) -> DataFrame:
     """Report rows of type 3."""
-    hits = city_hops(tables.transactions, tables.terminals)
+    hits = city_hops(card_timelines(tables.transactions), tables.terminals)
     return _with_holders(hits.withColumn("event_type", F.lit(CITY_HOP)), tables, run_date)
 
 
 def probing_rows(tables: Tables, run_date: date) -> DataFrame:
     """Report rows of type 4."""
-    hits = probing_hits(tables.transactions, count_copies=True)
+    hits = probing_hits(card_timelines(tables.transactions), count_copies=True)
     return _with_holders(hits.withColumn("event_type", F.lit(AMOUNT_PROBING)), tables, run_date)
 
 
 def report_rows(tables: Tables, run_date: date) -> DataFrame:
     """Report rows of all four types. Types 3 and 4 share one sort of the transactions."""
-    hits = sequence_hits(tables.transactions, tables.terminals, count_copies=True)
+    hits = sequence_hits(card_timelines(tables.transactions), tables.terminals, count_copies=True)
     return document_rows(tables, run_date).unionByName(_with_holders(hits, tables, run_date))
 
 
@@ -48,9 +52,10 @@ def _holders(tables: Tables) -> DataFrame:
 
 
 def _with_holders(hits: DataFrame, tables: Tables, report_date: date) -> DataFrame:
-    return _layout(hits.join(_holders(tables), "card_num", "left"), report_date)
+    return _layout(skew_join(hits, _holders(tables), "card_num"), report_date)
 
 
 def _layout(findings: DataFrame, report_date: date) -> DataFrame:
-    dated = findings.withColumns({"event_dt": F.col("trans_date"), "report_dt": F.lit(report_date)})
-    return dated.select(*FRAUD_REPORT.columns)
+    return findings.selectExpr(
+        "trans_date AS event_dt", "passport", "fio", "phone", "event_type", f"DATE '{report_date}' AS report_dt"
+    )

@@ -1,23 +1,22 @@
 """Rules 3 and 4, which compare a transaction with the card's previous ones.
 
 Every operation of a card counts as "previous", whatever its result or type, so rows are filtered only
-after they have met their neighbours. Equal times are ordered by ``trans_id``.
+after they have met their neighbours. Equal times are ordered by ``trans_id``. A row without a time is
+never a hit and never makes one.
 
-Rows loaded twice are always folded into one. Where they are meant to stand in the sequence twice
-(``count_copies``), only the first copy could be a hit anyway, since the others follow their equal; the
-one difference is that a doubled rejection right before a success breaks the falling amounts.
+A row that was loaded twice counts once, unless ``count_copies`` lets it stand in the sequence twice. A
+doubled rejection right before a success then breaks the falling amounts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cardwatch.functions.times import within
-from cardwatch.functions.transactions import holds, rejected, succeeded
-from cardwatch.operators.timelines import Cuts, Timelines
+from cardwatch.functions.transactions import REJECT, SUCCEEDED
+from cardwatch.operators.timelines import Timelines
 from cardwatch.rules import AMOUNT_PROBING, CITY_HOP
 from cardwatch.rules.links import with_city
 
@@ -27,64 +26,66 @@ PROBING_SECONDS = 1200
 LONGEST_LOOKBACK_SECONDS = max(CITY_HOP_SECONDS, PROBING_SECONDS)
 
 CARD_ORDER = ("trans_date", "trans_id")
+EVIDENCE = ("amt", "oper_result", "city")
 TWO_BACK = ("prev", "prev2")
 
 
-def card_timelines(transactions: DataFrame, columns: Sequence[str], terminals: DataFrame | None = None) -> Timelines:
-    """Each card's distinct transactions in order, with ``copies`` and the named further columns.
+def card_timelines(transactions: DataFrame) -> Timelines:
+    """Each card's transaction rows in the order in which the rules see them."""
+    return Timelines.of(transactions, "card_num", CARD_ORDER)
+
+
+def is_city_hop(limit_seconds: int = CITY_HOP_SECONDS, city: str = "city") -> str:
+    """Rule 3, for a row that has the time and the city of the one before. Never null."""
+    return f"(({city} <> prev_{city} AND {within('prev_trans_date', 'trans_date', limit_seconds)}) IS TRUE)"
 
-    With ``terminals``, these may include ``city``.
-    """
-    cuts = Cuts.find(transactions, "card_num", CARD_ORDER)
-    if terminals is not None:
-        transactions = with_city(transactions, terminals)
-    return cuts.split(transactions.select("card_num", *CARD_ORDER, *columns)).without_copies()
 
+def is_probing(limit_seconds: int = PROBING_SECONDS) -> str:
+    """Rule 4, for a row that has the time, the amount and the result of the two before. Never null."""
+    results = f"prev2_oper_result = '{REJECT}' AND prev_oper_result = '{REJECT}' AND {SUCCEEDED}"
+    falling = "prev2_amt > prev_amt AND prev_amt > amt"
+    return f"(({results} AND {falling} AND {within('prev2_trans_date', 'trans_date', limit_seconds)}) IS TRUE)"
 
-def is_city_hop(limit_seconds: int = CITY_HOP_SECONDS, city: str = "city") -> Column:
-    """Rule 3, for a row that has ``prev`` with the time and the city."""
-    return holds((F.col(city) != F.col(f"prev.{city}")) & within("prev.trans_date", "trans_date", limit_seconds))
 
+# The flags of a transaction :func:`with_evidence`, and the types that those flags give.
+SEQUENCE_FLAGS = (f"{is_city_hop()} AS city_hop", f"{is_probing()} AS probing")
+SEQUENCE_EVENT_TYPES = (f"if(city_hop, '{CITY_HOP}', NULL)", f"if(probing, '{AMOUNT_PROBING}', NULL)")
 
-def is_probing(limit_seconds: int = PROBING_SECONDS, count_copies: bool = False) -> Column:
-    """Rule 4, for a row that has ``prev`` and ``prev2`` with the time, the amount and the result."""
-    results = succeeded() & rejected("prev.oper_result") & rejected("prev2.oper_result")
-    falling = (F.col("prev2.amt") > F.col("prev.amt")) & (F.col("prev.amt") > F.col("amt"))
-    if count_copies:
-        falling &= F.col("prev.copies") == 1
-    return holds(results & falling & within("prev2.trans_date", "trans_date", limit_seconds))
 
+def city_hops(cards: Timelines, terminals: DataFrame, limit_seconds: int = CITY_HOP_SECONDS) -> DataFrame:
+    """The distinct transactions that rule 3 hits, each with the id, time and city of the one before it.
 
-def city_hops(transactions: DataFrame, terminals: DataFrame, limit_seconds: int = CITY_HOP_SECONDS) -> DataFrame:
-    """The distinct transactions that rule 3 hits, each with the one before it in ``prev``."""
-    timelines = card_timelines(transactions, ["amt", "city"], terminals)
-    return timelines.with_previous(["trans_id", "trans_date", "city"]).rows.where(is_city_hop(limit_seconds))
+    Copies need no removing: one follows its equal, so it is no hop and hides none.
+    """
+    located = cards.transform(with_city, terminals).folded("amt", "city", copies=1)
+    return located.with_previous([*CARD_ORDER, "city"]).rows.where(is_city_hop(limit_seconds))
 
 
-def probing_hits(
-    transactions: DataFrame, limit_seconds: int = PROBING_SECONDS, count_copies: bool = False
-) -> DataFrame:
-    """The distinct transactions that rule 4 hits, each with its two rejections in ``prev`` and ``prev2``."""
-    timelines = card_timelines(transactions, ["amt", "oper_result"])
-    evidence = timelines.with_previous(["trans_date", "amt", "oper_result", "copies"], TWO_BACK)
-    return evidence.rows.where(is_probing(limit_seconds, count_copies))
+def probing_hits(cards: Timelines, limit_seconds: int = PROBING_SECONDS, count_copies: bool = False) -> DataFrame:
+    """The distinct transactions that rule 4 hits, each with the times and amounts of its two rejections."""
+    return _with_two_before(cards, ["amt", "oper_result"], [], count_copies).rows.where(is_probing(limit_seconds))
 
 
-def with_evidence(transactions: DataFrame, terminals: DataFrame, keep: Sequence[str] = ()) -> Timelines:
-    """Distinct transactions with all that both rules need, in one sort, and the columns in ``keep``."""
-    timelines = card_timelines(transactions, ["amt", "oper_result", "city", *keep], terminals)
-    return timelines.with_previous(["trans_date", "amt", "oper_result", "city", "copies"], TWO_BACK)
+def with_evidence(
+    cards: Timelines, terminals: DataFrame, keep: Sequence[str] = (), count_copies: bool = False
+) -> Timelines:
+    """The transactions with all that both rules need, from one sort, and the further columns in ``keep``."""
+    return _with_two_before(cards.transform(with_city, terminals), EVIDENCE, keep, count_copies)
 
 
-def sequence_hits(transactions: DataFrame, terminals: DataFrame, count_copies: bool = False) -> DataFrame:
+def sequence_hits(cards: Timelines, terminals: DataFrame, count_copies: bool = False) -> DataFrame:
     """One row per transaction and ``event_type`` for rules 3 and 4."""
-    probing = is_probing(count_copies=count_copies)
-    evidence = with_evidence(transactions, terminals).rows
-    hits = one_row_per_type(evidence, [F.when(is_city_hop(), CITY_HOP), F.when(probing, AMOUNT_PROBING)])
-    return hits.select("trans_id", "trans_date", "card_num", "amt", "event_type")
+    evidence = with_evidence(cards, terminals, count_copies=count_copies).rows
+    return one_row_per_type(evidence.selectExpr("card_num", *CARD_ORDER, *SEQUENCE_FLAGS), SEQUENCE_EVENT_TYPES)
 
 
-def one_row_per_type(rows: DataFrame, event_types: Sequence[Column]) -> DataFrame:
+def one_row_per_type(rows: DataFrame, event_types: Sequence[str]) -> DataFrame:
     """Repeat each row with an ``event_type`` for each of the expressions that isn't null."""
-    typed = rows.withColumn("event_type", F.explode(F.array(*event_types)))
-    return typed.where(F.col("event_type").isNotNull())
+    typed = rows.selectExpr("*", f"explode(array({', '.join(event_types)})) AS event_type")
+    return typed.where("event_type IS NOT NULL")
+
+
+def _with_two_before(cards: Timelines, compared: Sequence[str], keep: Sequence[str], count_copies: bool) -> Timelines:
+    # From the third copy of a row on, all have the same two rows before them.
+    rows = cards.folded(*compared, *keep, copies=3) if count_copies else cards.distinct(*compared, *keep)
+    return rows.with_previous(["trans_date", *compared], TWO_BACK)

@@ -8,38 +8,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from cardwatch.rules import AMOUNT_PROBING, CITY_HOP
-from cardwatch.rules.documents import card_limits, document_event_type, with_document_flags
-from cardwatch.rules.sequences import is_city_hop, is_probing, one_row_per_type, with_evidence
+from pyspark.sql import DataFrame
+
+from cardwatch.operators.timelines import Timelines
+from cardwatch.rules.documents import DOCUMENT_EVENT_TYPE, DOCUMENT_FLAGS, card_limits
+from cardwatch.rules.sequences import (
+    CARD_ORDER,
+    SEQUENCE_EVENT_TYPES,
+    SEQUENCE_FLAGS,
+    card_timelines,
+    one_row_per_type,
+    with_evidence,
+)
 from cardwatch.sources.tables import Tables
 
 FLAGS = ("blacklisted", "passport_expired", "account_expired", "city_hop", "probing")
+IS_SUSPICIOUS = f"({' OR '.join(FLAGS)})"
 
+# The types that a judged transaction can have at once. Each is null where its rule doesn't hit.
+POSSIBLE_TYPES = (DOCUMENT_EVENT_TYPE, *SEQUENCE_EVENT_TYPES)
 
-def judge(transactions: DataFrame, tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct transaction with the five :data:`FLAGS` and the further columns in ``keep``."""
-    limits = card_limits(tables)
-    return (
-        with_evidence(transactions, tables.terminals, keep)
-        .transform(lambda rows: rows.withColumns({"city_hop": is_city_hop(), "probing": is_probing()}))
-        .transform(lambda rows: with_document_flags(rows, limits))
-        .rows.select("trans_id", "trans_date", "card_num", "amt", *keep, *FLAGS)
-    )
 
+def judge(cards: Timelines, terminals: DataFrame, limits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct transaction with the five :data:`FLAGS` and the further columns in ``keep``.
 
-def is_suspicious() -> Column:
-    """Whether a judged transaction has any hit."""
-    return F.greatest(*FLAGS)
+    ``limits`` are the :func:`~cardwatch.rules.documents.card_limits`.
+    """
+    rows = with_evidence(cards, terminals, keep).join(limits).rows
+    return rows.selectExpr("card_num", *CARD_ORDER, "amt", *keep, *DOCUMENT_FLAGS, *SEQUENCE_FLAGS)
 
 
-def event_types() -> list[Column]:
-    """The types that a judged transaction can have at once; each is null where its rule doesn't hit."""
-    return [document_event_type(), F.when(F.col("city_hop"), CITY_HOP), F.when(F.col("probing"), AMOUNT_PROBING)]
+def judge_stored(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`judge` all stored transactions by the stored dimensions."""
+    return judge(card_timelines(tables.transactions), tables.terminals, card_limits(tables), keep)
 
 
-def all_hits(transactions: DataFrame, tables: Tables) -> DataFrame:
-    """One row per distinct transaction and ``event_type`` that hits it."""
-    return one_row_per_type(judge(transactions, tables), event_types()).drop(*FLAGS)
+def hits_among(judged: DataFrame) -> DataFrame:
+    """One row per judged transaction and ``event_type`` that hits it."""
+    return one_row_per_type(judged, POSSIBLE_TYPES).drop(*FLAGS)

@@ -15,17 +15,21 @@ COUNT = "bigint"
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
+DAY = "day"
+WEEK = "week"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and its columns with their SQL types.
 
-    ``day_of`` names the time column by whose date the warehouse divides the table into folders.
+    A table with a ``time_column`` is stored in one folder per ``period``, a day or a week, of that column.
     """
 
     name: str
     types: dict[str, str]
-    day_of: str | None = None
+    time_column: str | None = None
+    period: str = DAY
 
     @property
     def columns(self) -> list[str]:
@@ -44,6 +48,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    def period_start(self, time: str | None = None) -> str:
+        """SQL for the first day of the period in which a time falls, by default the table's own."""
+        day = f"date({time or self.time_column})"
+        return day if self.period == DAY else f"trunc({day}, '{self.period}')"
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns from ``rows`` by name, in the declared order and types."""
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()])
@@ -73,7 +82,7 @@ FACT_TRANSACTIONS = Table(
         "terminal": TEXT,
         "update_dt": DATE,
     },
-    day_of="trans_date",
+    time_column="trans_date",
 )
 FACT_BLACKLIST = Table("fact_blacklist", {"passport_num": TEXT, "entry_dt": DATE})
 
@@ -119,6 +128,11 @@ class Dimension:
     def key(self) -> str:
         return self.table.key
 
+    @property
+    def clean_key(self) -> str:
+        """SQL for the key in the form in which it is compared and stored."""
+        return f"rtrim({self.key})" if self.padded_keys else self.key
+
     @property
     def tracked(self) -> list[str]:
         """The columns in which a difference overwrites the stored row."""

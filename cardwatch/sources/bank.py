@@ -33,7 +33,7 @@ class SourceFiles(Extracts):
     """Source tables as Parquet extracts, whose own schemas are checked against the declared ones."""
 
     def read(self, table: Table) -> DataFrame:
-        return declared_columns(self.spark.read.parquet(f"{self.folder}/{table.name}.parquet"), table)
+        return declared_columns(self.spark.read.parquet(self.location(table)), table)
 
 
 class SourceDatabase(Tables):
@@ -100,4 +100,4 @@ def source_rows(source: Tables, dimension: Dimension) -> DataFrame:
 def check_source_rows(rows: DataFrame, dimension: Dimension) -> Checked:
     """Set aside the rows with a text that is too long for the warehouse."""
     too_long = any_too_long(dimension.table.text_columns)
-    return Checked(rows.where(~too_long), rows.where(too_long).withColumn("reason", F.lit("too_long")))
+    return Checked(rows.where(f"NOT {too_long}"), rows.where(too_long).withColumn("reason", F.lit("too_long")))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cardwatch.functions.parsing import date_in_name
 
@@ -18,21 +18,31 @@ ARCHIVE_SUFFIX = ".backup"
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of dropped file, known by the start of its name. ``dated`` feeds need a date in the name."""
+    """A kind of dropped file, known by the start of its name. ``dated`` feeds need a date in the name.
+
+    The properties are SQL expressions on the column ``file_name``.
+    """
 
     kind: str
     prefix: str
     extension: str
     dated: bool
 
-    def owns_file(self) -> Column:
-        return F.col("file_name").startswith(self.prefix)
+    @property
+    def owns_file(self) -> str:
+        return f"startswith(file_name, '{self.prefix}')"
+
+    @property
+    def file_date(self) -> str:
+        return date_in_name("file_name", self.extension) if self.dated else "NULL"
 
-    def file_date(self) -> Column:
-        return date_in_name(F.col("file_name"), self.extension) if self.dated else F.lit(None).cast("date")
+    @property
+    def lacks_date(self) -> str:
+        return f"({self.file_date} IS NULL)" if self.dated else "false"
 
-    def archive_name(self) -> Column:
-        return F.replace("file_name", F.lit(self.extension), F.lit(self.extension + ARCHIVE_SUFFIX))
+    @property
+    def archive_name(self) -> str:
+        return f"replace(file_name, '{self.extension}', '{self.extension}{ARCHIVE_SUFFIX}')"
 
 
 # The three feeds, with the name prefixes and extensions that the senders use. Case matters.
@@ -45,13 +55,14 @@ FEEDS = (BLACKLIST_FILES, TERMINAL_FILES, TRANSACTION_FILES)
 def dispatch(files: DataFrame) -> DataFrame:
     """Add ``kind``, ``file_date``, ``status`` and ``archive_name``, going by ``file_name`` alone."""
 
-    def by_feed(value) -> Column:
-        return F.coalesce(*[F.when(feed.owns_file(), value(feed)) for feed in FEEDS])
+    def by_feed(name: str, value: Callable[[Feed], str], otherwise: str = "NULL") -> str:
+        cases = " ".join(f"WHEN {feed.owns_file} THEN {value(feed)}" for feed in FEEDS)
+        return f"CASE {cases} ELSE {otherwise} END AS {name}"
 
-    undated = F.col("kind").isin([feed.kind for feed in FEEDS if feed.dated]) & F.col("file_date").isNull()
-    status = F.when(F.col("kind").isNull(), IGNORED).when(undated, QUARANTINED).otherwise(ARCHIVED)
-    return (
-        files.withColumns({"kind": by_feed(lambda feed: feed.kind), "file_date": by_feed(Feed.file_date)})
-        .withColumn("status", status)
-        .withColumn("archive_name", F.when(F.col("status") == ARCHIVED, by_feed(Feed.archive_name)))
+    return files.selectExpr(
+        "*",
+        by_feed("kind", lambda feed: f"'{feed.kind}'"),
+        by_feed("file_date", lambda feed: feed.file_date),
+        by_feed("status", lambda feed: f"if({feed.lacks_date}, '{QUARANTINED}', '{ARCHIVED}')", f"'{IGNORED}'"),
+        by_feed("archive_name", lambda feed: f"if({feed.lacks_date}, NULL, {feed.archive_name})"),
     )

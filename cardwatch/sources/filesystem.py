@@ -12,8 +12,14 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """The location with scheme and authority, so that it means the same in every session."""
+    files, path = _resolve(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
-    """The location with scheme and authority, so that it means the same on every machine."""
+    """The :func:`qualified_path` with percent-encoding, as other libraries expect it."""
     files, path = _resolve(spark, location)
     return files.makeQualified(path).toUri().toASCIIString()
 

@@ -1,4 +1,4 @@
-"""Listing and moving dropped files with Arrow's file systems, which also work inside Python tasks.
+"""Listing and moving dropped files inside Python tasks, with Arrow's file systems.
 
 Tasks receive this module by value, so it imports nothing else from the package.
 """
@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 
-_LISTING = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
+LISTING = "file_name string, size bigint, modified_ns bigint"
+MOVED = "moved bigint"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -20,30 +23,38 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def list_files(uri: str) -> pa.Table:
-    """Name, size and modification time of the files directly in a folder, empty and hidden ones included."""
+def list_files(uri: str, _: Batches) -> Batches:
+    """The :data:`LISTING` of the files directly in a folder, with the empty and hidden ones that Spark's scans skip."""
     files, folder = open_folder(uri)
-    found = [info for info in files.get_file_info(fs.FileSelector(folder)) if info.is_file]
-    columns = [[info.base_name for info in found], [info.size for info in found], [info.mtime_ns for info in found]]
-    return pa.table(columns, schema=_LISTING)
+    found = [
+        {"file_name": info.base_name, "size": info.size, "modified_ns": info.mtime_ns}
+        for info in files.get_file_info(fs.FileSelector(folder))
+        if info.is_file
+    ]
+    if found:
+        yield pa.RecordBatch.from_pylist(found)
 
 
-def move_files(origin_uri: str, moves: Iterable[tuple[str, int, str, str]]) -> None:
-    """Carry out moves of the form (name, modification time, target folder's URI, new name).
+def move_files(origin_uri: str, moves: Batches) -> Batches:
+    """Move each ``file_name`` to ``new_name`` in the folder ``target_uri``, and count the :data:`MOVED`.
 
-    A file that is gone or has been dropped anew is skipped, so a repeated task does no harm. A name that
-    is taken in the target folder gets a number; nothing is overwritten.
+    A file that is gone, or has been dropped anew since ``modified_ns``, is skipped, so a repeated task does no
+    harm. A name that is taken in the target folder gets a number; nothing is overwritten.
     """
     files, origin = open_folder(origin_uri)
-    targets: dict[str, str] = {}
-    for name, modified_ns, target_uri, new_name in moves:
-        current = files.get_file_info(f"{origin}/{name}")
-        if not current.is_file or current.mtime_ns != modified_ns:
-            continue
-        if target_uri not in targets:
-            targets[target_uri] = open_folder(target_uri)[1]
-            files.create_dir(targets[target_uri])
-        wanted = f"{targets[target_uri]}/{new_name}"
-        candidates = itertools.chain([wanted], (f"{wanted}.{number}" for number in itertools.count(1)))
-        free = next(path for path in candidates if files.get_file_info(path).type == fs.FileType.NotFound)
-        files.move(current.path, free)
+    for batch in moves:
+        targets = {uri: open_folder(uri)[1] for uri in batch["target_uri"].unique().to_pylist()}
+        for target in targets.values():
+            files.create_dir(target)
+        moved = 0
+        for move in batch.to_pylist():
+            current = files.get_file_info(f"{origin}/{move['file_name']}")
+            if current.is_file and current.mtime_ns == move["modified_ns"]:
+                files.move(current.path, _free_path(files, f"{targets[move['target_uri']]}/{move['new_name']}"))
+                moved += 1
+        yield pa.record_batch({"moved": [moved]})
+
+
+def _free_path(files: fs.FileSystem, wanted: str) -> str:
+    candidates = itertools.chain([wanted], (f"{wanted}.{number}" for number in itertools.count(1)))
+    return next(path for path in candidates if files.get_file_info(path).type == fs.FileType.NotFound)

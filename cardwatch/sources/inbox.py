@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,18 +19,15 @@ cloudpickle.register_pickle_by_value(folders)
 # A file that is dropped again under its old name is another file.
 FILE_IDENTITY = ["file_name", "size", "modified_ns"]
 
-
-def _file_name() -> Column:
-    """The scanned file's name. Spark gives it percent-encoded, but with plus signs left as they are."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+# Spark gives a scanned file's name percent-encoded, but with plus signs left as they are.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
     """A feed's lines with their file and ``block``, the offset of the part of it that one task reads."""
     text = reader.schema("value string").options(pathGlobFilter=f"{feed.prefix}*", lineSep="\n").text(folder)
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(_file_name(), F.col("_metadata.file_block_start").alias("block"), line.alias("line"))
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    return text.selectExpr(_FILE_NAME, "_metadata.file_block_start AS block", line)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -40,11 +37,14 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     written down first, because a second scan may cut the files differently.
     """
     placed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
-    blocks = placed.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-    through_block = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (through_block - F.col("last")).alias("shift"))
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return placed.join(shifts, ["file_name", "block"]).select("file_name", line_no, "line")
+    shifts = (
+        placed.groupBy("file_name", "block")
+        .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
+        .selectExpr("file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS shift")
+    )
+    # With their size known, the shifts can be broadcast before any line is shuffled.
+    numbered = placed.join(materialize(shifts, "line-shifts"), ["file_name", "block"])
+    return numbered.selectExpr("file_name", "position + shift AS line_no", "line")
 
 
 class Inbox:
@@ -60,8 +60,9 @@ class Inbox:
         self.quarantine = quarantine or f"{folder}/_quarantine"
 
     def listing(self) -> DataFrame:
-        """The files that are there now. Files that land later never show up in the returned rows."""
-        return self.spark.createDataFrame(folders.list_files(self._uri(self.folder)))
+        """The :data:`FILE_IDENTITY` of the files that are there now. Those that land later never show up in it."""
+        list_files = partial(folders.list_files, self._uri(self.folder))
+        return materialize(self.spark.range(1, numPartitions=1).mapInArrow(list_files, folders.LISTING), "listing")
 
     def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
         """``file_name``, ``line_no`` and ``line`` of the listed text files."""
@@ -70,20 +71,21 @@ class Inbox:
     def workbooks(self, feed: Feed, files: DataFrame) -> DataFrame:
         """``file_name`` and ``content`` of the listed workbooks, also of the empty ones that the scan skips."""
         scan = self.spark.read.format("binaryFile").option("pathGlobFilter", f"{feed.prefix}*").load(self.folder)
-        empty = files.where(F.col("size") == 0).select("file_name", F.lit(b"").alias("content"))
-        return scan.select(_file_name(), "content").join(files, "file_name", "left_semi").unionByName(empty)
+        empty = files.where("size = 0").selectExpr("file_name", "X'' AS content")
+        return scan.selectExpr(_FILE_NAME, "content").join(files, "file_name", "left_semi").unionByName(empty)
 
-    def file_away(self, files: DataFrame) -> None:
-        """Move listed files to the archive or the quarantine, as their ``status`` says. The executors do it."""
-        archived = F.col("status") == ARCHIVED
-        moves = files.where(F.col("status") != IGNORED).select(
+    def file_away(self, files: DataFrame) -> int:
+        """Let the executors move listed files to the archive or the quarantine, by ``status``. Returns how many."""
+        archived = F.expr(f"status = '{ARCHIVED}'")
+        moves = files.where(f"status <> '{IGNORED}'").select(
             "file_name",
             "modified_ns",
-            F.when(archived, self._uri(self.archive)).otherwise(self._uri(self.quarantine)),
-            F.when(archived, F.col("archive_name")).otherwise(F.col("file_name")),
+            F.when(archived, self._uri(self.archive)).otherwise(self._uri(self.quarantine)).alias("target_uri"),
+            F.when(archived, F.col("archive_name")).otherwise(F.col("file_name")).alias("new_name"),
         )
         spread = moves.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        spread.foreachPartition(partial(folders.move_files, self._uri(self.folder)))
+        done = spread.mapInArrow(partial(folders.move_files, self._uri(self.folder)), folders.MOVED)
+        return done.agg(F.sum("moved")).first()[0] or 0
 
     def _uri(self, folder: str) -> str:
         return qualified_uri(self.spark, folder)

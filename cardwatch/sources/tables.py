@@ -7,19 +7,29 @@ from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch import schemas
 from cardwatch.schemas import Table
 
-Day = date | str
+# A day or a week, named by its first day.
+Period = date | str
 
 
-def days_of(rows: DataFrame, time: Column | str) -> list[str]:
-    """The dates on which ``rows`` fall, for choosing day folders. The calendar bounds their number."""
-    days = rows.select(time).toDF("day").select(F.col("day").cast(schemas.DATE)).dropna().distinct()
-    return sorted(day for (day,) in days.select(F.col("day").cast(schemas.TEXT)).collect())
+def periods_of(rows: DataFrame, table: Table, time: str | None = None) -> list[str]:
+    """The periods of ``table`` in which ``rows`` fall, for choosing folders. The calendar bounds their number."""
+    starts = rows.selectExpr(f"{table.period_start(time)} AS start").dropna().distinct()
+    return sorted(start for (start,) in starts.selectExpr("string(start)").collect())
+
+
+def in_periods(rows: DataFrame, table: Table, periods: Collection[Period]) -> DataFrame:
+    """Those of the table's rows whose time falls in one of the periods."""
+    if not periods:
+        return rows.limit(0)
+    starts = ", ".join(f"DATE '{period}'" for period in periods)
+    # Unlike the list, the plain lower bound reaches the Parquet row groups.
+    recent = f"{table.time_column} >= CAST(array_min(array({starts})) AS {schemas.TIME})"
+    return rows.where(f"{recent} AND {table.period_start()} IN ({starts})")
 
 
 class Checked(NamedTuple):
@@ -39,15 +49,9 @@ class Tables(ABC):
     def read(self, table: Table) -> DataFrame:
         """The whole table, with its declared columns."""
 
-    def read_days(self, table: Table, days: Collection[Day]) -> DataFrame:
-        """The rows whose ``day_of`` column falls on one of the days."""
-        days = sorted(map(str, days))
-        if not days:
-            return self.read(table).limit(0)
-        time = F.col(table.day_of)
-        # Unlike the list of days, the plain lower bound reaches the Parquet row groups.
-        recent = time >= F.lit(days[0]).cast(schemas.TIME)
-        return self.read(table).where(recent & time.cast(schemas.DATE).cast(schemas.TEXT).isin(days))
+    def read_periods(self, table: Table, periods: Collection[Period]) -> DataFrame:
+        """The table's rows in the given days or weeks."""
+        return in_periods(self.read(table), table, periods)
 
     @property
     def transactions(self) -> DataFrame:
@@ -81,8 +85,11 @@ class Extracts(Tables):
         super().__init__(spark)
         self.folder = folder
 
+    def location(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(self.location(table))
 
 
 class LoadedThrough(Tables):
@@ -95,4 +102,4 @@ class LoadedThrough(Tables):
 
     def read(self, table: Table) -> DataFrame:
         rows = self._tables.read(table)
-        return rows.where(F.col("update_dt") <= F.lit(self._last_day)) if table is schemas.FACT_TRANSACTIONS else rows
+        return rows.where(f"update_dt <= DATE '{self._last_day}'") if table is schemas.FACT_TRANSACTIONS else rows

@@ -6,10 +6,11 @@ isn't used: it has no line numbers, and it reads the amount ``12,34`` as 1234 wi
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardwatch.functions.parsing import any_too_long, empty_as_null, parse_amount, parse_time
+from cardwatch.functions.parsing import any_too_long, parse_amount, parse_time
 from cardwatch.schemas import FACT_TRANSACTIONS, QUARANTINE
 from cardwatch.sources.feeds import TRANSACTION_FILES
 from cardwatch.sources.tables import Checked
@@ -18,6 +19,23 @@ from cardwatch.sources.tables import Checked
 SEPARATOR = ";"
 FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
 
+_TEXT = {name: f"get(fields, {position})" for position, name in enumerate(FIELDS)}
+_VALUES = {
+    **{name: f"nullif({text}, '')" for name, text in _TEXT.items()},
+    "trans_date": parse_time(_TEXT["trans_date"]),
+    "amt": parse_amount(_TEXT["amt"]),
+    "update_dt": TRANSACTION_FILES.file_date,
+}
+_REASON = f"""
+CASE WHEN update_dt IS NULL THEN 'file_date'
+     WHEN size(fields) <> {len(FIELDS)} THEN 'field_count'
+     WHEN {any_too_long(_TEXT.values())} THEN 'too_long'
+     WHEN trans_id IS NULL THEN 'trans_id'
+     WHEN trans_date IS NULL AND {_TEXT["trans_date"]} <> '' THEN 'trans_date'
+     WHEN amt IS NULL AND {_TEXT["amt"]} <> '' THEN 'amt'
+END AS reason
+"""
+
 
 def check_transaction_lines(lines: DataFrame) -> Checked:
     """Parse the transaction files among ``lines``, skipping each file's header and empty lines.
@@ -25,28 +43,16 @@ def check_transaction_lines(lines: DataFrame) -> Checked:
     Valid rows have the fact columns, with the file's date as ``update_dt``, and ``file_name`` and
     ``line_no``. A rejected line gets the first reason that applies.
     """
-    body = lines.where(TRANSACTION_FILES.owns_file() & (F.col("line_no") != 1) & (F.col("line") != ""))
-    # Exploding a one-element array splits each line once; a plain column would be copied into every check.
-    split = body.withColumn("fields", F.explode(F.array(F.split("line", SEPARATOR))))
-
-    text = {name: empty_as_null(F.get("fields", position)) for position, name in enumerate(FIELDS)}
-    value = {
-        **text,
-        "trans_date": parse_time(text["trans_date"]),
-        "amt": parse_amount(text["amt"]),
-        "update_dt": TRANSACTION_FILES.file_date(),
-    }
-    reason = (
-        F.when(value["update_dt"].isNull(), "file_date")
-        .when(F.size("fields") != len(FIELDS), "field_count")
-        .when(any_too_long(text.values()), "too_long")
-        .when(text["trans_id"].isNull(), "trans_id")
-        .when(text["trans_date"].isNotNull() & value["trans_date"].isNull(), "trans_date")
-        .when(text["amt"].isNotNull() & value["amt"].isNull(), "amt")
-    )
-    judged = split.withColumn("reason", reason)
-    facts = [value[name].alias(name) for name in FACT_TRANSACTIONS.columns]
+    body = lines.where(f"{TRANSACTION_FILES.owns_file} AND line_no <> 1 AND line <> ''")
+    split = _computed_once(body, {"fields": f"split(line, '{SEPARATOR}')"})
+    judged = _computed_once(split, _VALUES).selectExpr("*", _REASON)
     return Checked(
-        judged.where(F.col("reason").isNull()).select("file_name", "line_no", *facts),
-        judged.where(F.col("reason").isNotNull()).select(*QUARANTINE.columns),
+        judged.where("reason IS NULL").selectExpr("file_name", "line_no", *FACT_TRANSACTIONS.columns),
+        judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE.columns),
     )
+
+
+def _computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns by exploding a one-row array. Plain ones would be computed again in every filter that uses them."""
+    values = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({values})))")

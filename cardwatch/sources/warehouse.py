@@ -1,4 +1,4 @@
-"""Parquet tables that change together or not at all.
+"""Parquet tables that change together or not at all, as they would in one database transaction.
 
 Every write goes to a new folder, and nothing is overwritten or removed::
 
@@ -14,19 +14,17 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch.schemas import DATE, Table
-from cardwatch.session import run_together, work_folder
+from cardwatch.session import work_folder
 from cardwatch.sources import filesystem
-from cardwatch.sources.tables import Day, Extracts, Tables
+from cardwatch.sources.tables import Extracts, Period, Tables, in_periods
 
-DAY = "day"
 _VERSIONS = "_versions"
 
 
@@ -34,118 +32,159 @@ class ConcurrentPublishError(RuntimeError):
     """Another job published first. Nothing of this job is visible, and it can be run again."""
 
 
-def _day_in(folder: str) -> str:
-    return folder.partition(f"/{DAY}=")[2]
+def _period_in(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _version_file(root: str, version: int) -> str:
+    return f"{root}/{_VERSIONS}/{version:010d}.json"
+
+
+def _newest_version(spark: SparkSession, root: str) -> int:
+    """Versions count up from 1 without gaps, so a few probes find the newest however many a stream has left."""
+    newest, step = 0, 1
+    while step:
+        if filesystem.exists(spark, _version_file(root, newest + step)):
+            newest, step = newest + step, step * 2
+        else:
+            step //= 2
+    return newest
 
 
 class Snapshot(Tables):
     """The tables of one version. ``progress`` holds what jobs noted about how far they have come."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int):
         super().__init__(spark)
-        self.root = root
-        published = [name for name in filesystem.list_names(spark, f"{root}/{_VERSIONS}") if name.endswith(".json")]
-        state = json.loads(filesystem.read_text(spark, f"{root}/{_VERSIONS}/{published[-1]}")) if published else {}
-        self.version: int = state.get("version", 0)
+        self.root, self.version = root, version
+        state = json.loads(filesystem.read_text(spark, _version_file(root, version))) if version else {}
         self.progress: dict[str, int | str] = state.get("progress", {})
         self._tables: dict[str, dict] = state.get("tables", {})
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's rows, relative to the table's own folder."""
-        if not self.has(table):
-            raise LookupError(f"The warehouse at {self.root} has no table {table.name}.")
-        stored = self._tables[table.name]
-        if stored["schema"] != table.ddl:
-            raise ValueError(f"{table.name} is stored as ({stored['schema']}) but declared as ({table.ddl}).")
-        return list(stored["folders"])
-
     def read(self, table: Table) -> DataFrame:
-        return self._scan(table, self.folders(table))
+        return self._read(table).drop("_period")
 
-    def read_days(self, table: Table, days: Collection[Day]) -> DataFrame:
-        wanted = set(map(str, days))
-        return self._scan(table, [folder for folder in self.folders(table) if _day_in(folder) in wanted])
+    def read_periods(self, table: Table, periods: Collection[Period]) -> DataFrame:
+        return self._read(table, set(map(str, periods))).drop("_period")
 
-    def read_with_day(self, table: Table) -> DataFrame:
-        """A table that is divided by day, with the day of each row's folder as a further column."""
-        return self._scan(Table(table.name, {**table.types, DAY: DATE}), self.folders(table))
+    def read_with_period(self, table: Table, name: str) -> DataFrame:
+        """The table with a further column: the day or week under which each row is filed."""
+        return self._read(table).withColumnRenamed("_period", name)
 
-    def days(self, table: Table) -> list[str]:
-        """The days for which the table has folders."""
-        return sorted({_day_in(folder) for folder in self.folders(table)})
+    def folders(self, table: Table) -> list[str]:
+        """The folders that were written for the table, relative to the table's own folder."""
+        return list(self._entry(table)["folders"])
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def folders_per_period(self, table: Table) -> Counter[str]:
+        return Counter(map(_period_in, self.folders(table)))
+
+    def _entry(self, table: Table) -> dict:
+        if not self.has(table):
+            raise LookupError(f"The warehouse at {self.root} has no table {table.name}.")
+        entry = self._tables[table.name]
+        if entry["schema"] != table.ddl:
+            raise ValueError(f"{table.name} is stored as ({entry['schema']}) but declared as ({table.ddl}).")
+        return entry
+
+    def _read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
+        rows = self._scan(table, [f for f in self.folders(table) if periods is None or _period_in(f) in periods])
+        if location := self._entry(table).get("adopted"):
+            adopted = self.spark.read.schema(table.ddl).parquet(location)
+            adopted = adopted if periods is None else in_periods(adopted, table, periods)
+            rows = rows.union(adopted.selectExpr("*", table.period_start() if table.time_column else "NULL"))
+        return rows
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with their ``_period``."""
         if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in {**table.types, "_period": DATE}.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*table.columns)
+        base, divided = f"{self.root}/{table.name}", bool(_period_in(folders[0]))
+        schema = f"{table.ddl}, write string" + (f", {table.period} date" if divided else "")
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+        return rows.selectExpr(*table.columns, f"{table.period if divided else 'NULL'} AS _period")
 
 
 class Draft(Snapshot):
     """The next version in the making. It reads its own writes, which may come from several threads."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, version: int):
+        super().__init__(spark, root, version)
         self._lock = threading.Lock()
 
     def create(self, *tables: Table) -> None:
         """Declare empty tables, leaving those that exist alone."""
         for table in tables:
-            self._relist(table)
+            self._relist(table, [])
+
+    def adopt(self, table: Table, location: str) -> None:
+        """Make existing Parquet files the table's content, without copying them. They are only ever read."""
+        location = filesystem.qualified_path(self.spark, location)
+        self._tables[table.name] = {"schema": table.ddl, "folders": [], "adopted": location}
 
-    def append(self, table: Table, rows: DataFrame, day: Day | None = None) -> DataFrame:
-        """Add rows, all under ``day`` if one is given, and return them as written."""
-        added = self._write(table, rows, day)
+    def append(self, table: Table, rows: DataFrame, period: Period | None = None) -> DataFrame:
+        """Add rows, all filed under ``period`` if one is given, and return them as written."""
+        added = self._write(table, rows, period)
         self._relist(table, added)
-        return self._scan(table, added)
+        return self._scan(table, added).drop("_period")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self._relist(table, self._write(table, rows), keep=lambda folder: False)
+        self._tables[table.name] = {"schema": table.ddl, "folders": self._write(table, rows)}
         return self.read(table)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[Day]) -> None:
-        """Put ``rows`` in the place of the given days. Other days' files stay untouched."""
-        replaced = set(map(str, days))
-        self._relist(table, self._write(table, rows), keep=lambda folder: _day_in(folder) not in replaced)
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[Period]) -> None:
+        """Put ``rows`` in the place of the given periods. Other periods' files stay untouched."""
+        self._require_own_files(table)
+        self._relist(table, self._write(table, rows), periods)
 
-    def replace_day(self, table: Table, rows: DataFrame, day: Day) -> None:
-        """File all of ``rows`` under one day, in the place of what that day held."""
-        self._relist(table, self._write(table, rows, day), keep=lambda folder: _day_in(folder) != str(day))
+    def replace_period(self, table: Table, rows: DataFrame, period: Period) -> None:
+        """File all of ``rows`` under one period, in the place of what that period held."""
+        self._require_own_files(table)
+        self._relist(table, self._write(table, rows, period), [period])
+
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite as one folder each period that appends have spread over more than ``max_folders``."""
+        crowded = {period for period, count in self.folders_per_period(table).items() if count > max_folders}
+        if crowded:
+            scattered = [folder for folder in self.folders(table) if _period_in(folder) in crowded]
+            self._relist(table, self._write(table, self._scan(table, scattered)), crowded)
 
     def publish(self) -> None:
         """Show all of the draft's changes to readers in one step."""
         version = self.version + 1
-        state = json.dumps({"version": version, "progress": self.progress, "tables": self._tables}, indent=1)
+        state = json.dumps({"progress": self.progress, "tables": self._tables}, indent=1)
         try:
-            filesystem.create_text(self.spark, f"{self.root}/{_VERSIONS}/{version:010d}.json", state)
+            filesystem.create_text(self.spark, _version_file(self.root, version), state)
         except FileExistsError as clash:
             raise ConcurrentPublishError(f"Version {version} of {self.root} is already published.") from clash
         self.version = version
 
-    def _write(self, table: Table, rows: DataFrame, day: Day | None = None) -> list[str]:
-        rows = table.conform(rows)
-        folder = f"write={uuid.uuid4().hex}" + (f"/{DAY}={day}" if day else "")
+    def _require_own_files(self, table: Table) -> None:
+        if "adopted" in self._tables.get(table.name, {}):
+            raise ValueError(f"{table.name} has adopted files, whose rows can only be replaced all at once.")
+
+    def _write(self, table: Table, rows: DataFrame, period: Period | None = None) -> list[str]:
+        rows, unit = table.conform(rows), table.period
+        folder = f"write={uuid.uuid4().hex}" + (f"/{unit}={period}" if period else "")
         location = f"{self.root}/{table.name}/{folder}"
-        if day or not table.day_of:
+        if period or not table.time_column:
             rows.write.parquet(location)
             return [folder]
-        # Rebalancing spreads a large day over many files and gathers a small one into few.
-        by_day = rows.withColumn(DAY, F.col(table.day_of).cast(DATE)).hint("rebalance", DAY)
-        by_day.write.partitionBy(DAY).parquet(location)
-        return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, location) if name.startswith(DAY)]
-
-    def _relist(
-        self, table: Table, added: Iterable[str] = (), keep: Callable[[str], bool] = lambda folder: True
-    ) -> None:
+        # Rebalancing spreads a large period over many files and gathers a small one into few.
+        divided = rows.selectExpr("*", f"{table.period_start()} AS {unit}").hint("rebalance", unit)
+        divided.write.partitionBy(unit).parquet(location)
+        return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, location) if name.startswith(unit)]
+
+    def _relist(self, table: Table, added: Sequence[str], dropped: Collection[Period] = ()) -> None:
+        dropped = set(map(str, dropped))
         with self._lock:
-            kept = filter(keep, self.folders(table)) if self.has(table) else ()
-            self._tables[table.name] = {"schema": table.ddl, "folders": [*kept, *added]}
+            self._tables.setdefault(table.name, {"schema": table.ddl, "folders": []})
+            kept = [folder for folder in self.folders(table) if _period_in(folder) not in dropped]
+            self._tables[table.name]["folders"] = [*kept, *added]
 
 
 class Warehouse:
@@ -157,7 +196,10 @@ class Warehouse:
 
     def current(self) -> Snapshot:
         """What readers see now. The snapshot doesn't change when later versions are published."""
-        return Snapshot(self.spark, self.root)
+        return self.as_of(_newest_version(self.spark, self.root))
+
+    def as_of(self, version: int) -> Snapshot:
+        return Snapshot(self.spark, self.root, version)
 
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
@@ -165,7 +207,7 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """A draft that is published if the block ends without an error."""
-        draft = Draft(self.spark, self.root)
+        draft = Draft(self.spark, self.root, _newest_version(self.spark, self.root))
         yield draft
         draft.publish()
 
@@ -180,16 +222,20 @@ class Warehouse:
             with self.update() as draft:
                 draft.create(*missing)
 
-    def import_missing(self, origin: Tables, *tables: Table) -> Warehouse:
-        """Copy the missing ones of the tables in from ``origin``."""
+    def start_from(self, folder: str, *tables: Table, copy: bool = False) -> Warehouse:
+        """Take the missing ones of the tables from a folder of extracts, reading them in place or copying them."""
+        extracts = Extracts(self.spark, folder)
         if missing := self.missing(*tables):
             with self.update() as draft:
-                run_together(self.spark, [partial(draft.replace, table, origin.read(table)) for table in missing])
+                for table in missing:
+                    if copy:
+                        draft.replace(table, extracts.read(table))
+                    else:
+                        draft.adopt(table, extracts.location(table))
         return self
 
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The tables under ``path``, which is a warehouse or a folder of Parquet extracts."""
-    if filesystem.exists(spark, f"{path}/{_VERSIONS}"):
-        return Warehouse(spark, path).current()
-    return Extracts(spark, path)
+    current = Warehouse(spark, path).current()
+    return current if current.version else Extracts(spark, path)

@@ -6,11 +6,9 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardwatch.functions.parsing import any_too_long, parse_date
-from cardwatch.schemas import DATE, INBOX_WORKBOOKS, QUARANTINE, TEXT, Table
+from cardwatch.schemas import DATE, INBOX_WORKBOOKS, TEXT, Table
 from cardwatch.session import materialize
 from cardwatch.sources import xlsx
 from cardwatch.sources.feeds import BLACKLIST_FILES, TERMINAL_FILES, Feed
@@ -50,27 +48,23 @@ def _unpack(workbooks: DataFrame, sheet: Table) -> DataFrame:
     date_columns = [position for position, kind in enumerate(sheet.types.values()) if kind == DATE]
     unpack = partial(xlsx.unpack_sheets, sheet.name, len(sheet.columns), date_columns)
     spread = workbooks.repartition(workbooks.sparkSession.sparkContext.defaultParallelism, "file_name")
-    return materialize(spread.mapInArrow(unpack, from_arrow_schema(xlsx.ROWS)), f"{sheet.name}-cells")
+    return materialize(spread.mapInArrow(unpack, xlsx.ROWS), f"{sheet.name}-cells")
 
 
 def _check_sheets(workbooks: DataFrame, feed: Feed, sheet: Table) -> Checked:
-    text = {name: F.get("cells", position) for position, name in enumerate(sheet.columns)}
-    dates = {name: parse_date(text[name]) for name, kind in sheet.types.items() if kind == DATE}
-    undated = feed.file_date().isNull() if feed.dated else F.lit(False)
-
-    rows = _unpack(workbooks.where(feed.owns_file()), sheet)
-    rows = rows.withColumn("fault", F.when(undated, "file_date").otherwise(F.col("fault")))
-    bad_files = rows.where(F.col("fault").isNotNull()).select("file_name", F.col("fault").alias("reason")).distinct()
+    """A workbook that is rejected as a whole gives one rejected row, without a ``line_no``."""
+    undated = f"if({feed.lacks_date}, 'file_date', NULL) AS fault"
+    rows = _unpack(workbooks.where(feed.owns_file).selectExpr("file_name", "content", undated), sheet)
 
-    reason = F.when(any_too_long(text.values()), "too_long")
-    for name, parsed in dates.items():
-        reason = reason.when(text[name].isNotNull() & parsed.isNull(), name)
-    filled = F.coalesce(*text.values()).isNotNull()
-    judged = rows.where(F.col("fault").isNull() & (F.col("line_no") != 1) & filled).withColumn("reason", reason)
-    bad_rows = judged.where(F.col("reason").isNotNull()).withColumn("line", F.to_json("cells"))
+    text = {name: f"get(cells, {position})" for position, name in enumerate(sheet.columns)}
+    dates = {name: parse_date(text[name]) for name, kind in sheet.types.items() if kind == DATE}
+    faults = ["fault", f"if({any_too_long(text.values())}, 'too_long', NULL)"]
+    faults += [f"if({text[name]} IS NOT NULL AND {date} IS NULL, '{name}', NULL)" for name, date in dates.items()]
+    is_data = f"line_no <> 1 AND coalesce({', '.join(text.values())}) IS NOT NULL"
+    judged = rows.where(f"fault IS NOT NULL OR ({is_data})").selectExpr("*", f"coalesce({', '.join(faults)}) AS reason")
 
-    values = {**text, **dates, **({"update_dt": feed.file_date()} if feed.dated else {})}
+    values = {**text, **dates, **({"update_dt": feed.file_date} if feed.dated else {})}
     return Checked(
-        judged.where(F.col("reason").isNull()).withColumns(values).select("file_name", *values),
-        bad_rows.select(*QUARANTINE.columns).unionByName(bad_files, allowMissingColumns=True),
+        judged.where("reason IS NULL").selectExpr("file_name", *[f"{sql} AS {name}" for name, sql in values.items()]),
+        judged.where("reason IS NOT NULL").selectExpr("file_name", "line_no", "to_json(cells) AS line", "reason"),
     )

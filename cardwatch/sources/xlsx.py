@@ -17,19 +17,26 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
-ROWS = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "cells": pa.list_(pa.string()), "fault": pa.string()})
+ROWS = "file_name string, line_no bigint, cells array<string>, fault string"
+_ARROW_ROWS = pa.schema(
+    {"file_name": pa.string(), "line_no": pa.int64(), "cells": pa.list_(pa.string()), "fault": pa.string()}
+)
 
 # The number formats that the xlsx standard reserves for dates, and day zero of its two date systems.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _DAY_ZERO = date(1899, 12, 30)
 _DAY_ZERO_1904 = date(1904, 1, 1)
 
+# Control characters, and an underscore that would look like the start of one, are stored as ``_x000D_``.
+_ESCAPE = re.compile("_x(00[01][0-9A-F]|005F)_")
+
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
 
 def _text(node: Element) -> str:
     """A string item's text, plain or in formatted runs, without its phonetic hints."""
-    return "".join(part.text or "" for part in [*node.findall("{*}t"), *node.findall("{*}r/{*}t")])
+    text = "".join(part.text or "" for part in [*node.findall("{*}t"), *node.findall("{*}r/{*}t")])
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _column_index(address: str) -> int:
@@ -106,15 +113,18 @@ class Workbook:
 def unpack_sheets(
     sheet: str, width: int, date_columns: Collection[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of workbooks into :data:`ROWS`. A workbook that fails gives only one row, with its ``fault``."""
+    """Turn batches of workbooks into :data:`ROWS`. One that has or gets a ``fault`` gives only one row, with that."""
+
+    def rows_of(content: bytes) -> list[dict]:
+        try:
+            workbook = Workbook(content)
+            if sheet not in workbook.sheets:
+                return [{"fault": "missing_sheet"}]
+            return [{"line_no": number, "cells": cells} for number, cells in workbook.rows(sheet, width, date_columns)]
+        except _DAMAGE:
+            return [{"fault": "unreadable"}]
+
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            try:
-                workbook = Workbook(content.as_py())
-                if sheet in workbook.sheets:
-                    rows = [{"line_no": n, "cells": cells} for n, cells in workbook.rows(sheet, width, date_columns)]
-                else:
-                    rows = [{"fault": "missing_sheet"}]
-            except _DAMAGE:
-                rows = [{"fault": "unreadable"}]
-            yield pa.RecordBatch.from_pylist([{"file_name": name, **row} for row in rows], ROWS)
+        for file in batch.to_pylist():
+            rows = [{"fault": file["fault"]}] if file["fault"] else rows_of(file["content"])
+            yield pa.RecordBatch.from_pylist([{"file_name": file["file_name"], **row} for row in rows], _ARROW_ROWS)

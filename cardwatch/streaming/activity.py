@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.times import seconds, within
-from cardwatch.functions.transactions import holds, rejected, succeeded
-from cardwatch.operators.scopes import SAME_AND_PREVIOUS
-from cardwatch.operators.sessions import END, START, as_spans, merge_sessions
+from cardwatch.functions.transactions import HAS_CARD_AND_TIME, REJECTED, SUCCEEDED
+from cardwatch.operators.sessions import END, START, merge_sessions
 from cardwatch.operators.timelines import Timelines
-from cardwatch.schemas import COUNT, DATE, MONEY, MONEY_TOTAL, TEXT, TIME, Table
+from cardwatch.schemas import COUNT, MONEY, MONEY_TOTAL, TEXT, TIME, WEEK, Table
 from cardwatch.session import materialize
-from cardwatch.sources.tables import days_of
+from cardwatch.sources.tables import periods_of
 from cardwatch.sources.warehouse import Draft, Warehouse
 from cardwatch.streaming.runner import append_to_folder, first_arrivals, publish_batches
 from cardwatch.streaming.views import CardView
@@ -25,18 +24,21 @@ MIN_WINDOW_REJECTS = 3
 REJECT_WINDOWS = Table(
     "terminal_reject_windows",
     {"terminal": TEXT, "window_start": TIME, "transactions": COUNT, "rejects": COUNT, "rejected_amount": MONEY_TOTAL},
-    day_of="window_start",
+    time_column="window_start",
+    period=WEEK,
 )
 CARD_SESSIONS = Table(
     "card_sessions",
     {"card_num": TEXT, START: TIME, END: TIME, "transactions": COUNT, "rejects": COUNT, "amount": MONEY_TOTAL},
-    day_of=END,
+    time_column=END,
+    period=WEEK,
 )
 _ATTEMPT = {"trans_id": TEXT, "trans_date": TIME, "amt": MONEY}
 REJECT_RETRIES = Table(
     "reject_retries",
     {"trans_id": TEXT, "card_num": TEXT, **_ATTEMPT, **{f"retry_{name}": kind for name, kind in _ATTEMPT.items()}},
-    day_of="trans_date",
+    time_column="trans_date",
+    period=WEEK,
 )
 
 
@@ -50,23 +52,23 @@ def start_terminal_reject_windows(feed: DataFrame, warehouse: Warehouse, every:
 
     Counts only grow, so a window that has qualified is updated but never withdrawn.
     """
+    uses = feed.where("terminal IS NOT NULL").select("trans_id", "trans_date", "terminal", "amt", "oper_result")
     windows = (
-        first_arrivals(feed.select("trans_id", "trans_date", "terminal", "amt", "oper_result").dropna(subset=["terminal"]))
-        .groupBy("terminal", F.window("trans_date", "1 hour", "20 minutes"))
+        first_arrivals(uses)
+        .groupBy("terminal", F.window("trans_date", "1 hour", "20 minutes").start.alias("window_start"))
         .agg(
             F.count("*").alias("transactions"),
-            F.count_if(rejected()).alias("rejects"),
-            F.sum(F.when(rejected(), F.col("amt"))).alias("rejected_amount"),
+            F.expr(f"count_if({REJECTED}) AS rejects"),
+            F.expr(f"sum(if({REJECTED}, amt, NULL)) AS rejected_amount"),
         )
-        .where(F.col("rejects") >= MIN_WINDOW_REJECTS)
-        .withColumn("window_start", F.col("window.start"))
+        .where(f"rejects >= {MIN_WINDOW_REJECTS}")
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(REJECT_WINDOWS.conform(batch), "changed-windows")
-        days = days_of(changed, "window_start")
-        kept = draft.read_days(REJECT_WINDOWS, days).join(changed, ["terminal", "window_start"], "left_anti")
-        draft.replace_days(REJECT_WINDOWS, kept.unionByName(changed), days)
+        changed = materialize(batch, "changed-windows")
+        weeks = periods_of(changed, REJECT_WINDOWS)
+        kept = draft.read_periods(REJECT_WINDOWS, weeks).join(changed, ["terminal", "window_start"], "left_anti")
+        draft.replace_periods(REJECT_WINDOWS, kept.unionByName(changed), weeks)
 
     return publish_batches(windows, warehouse, REJECT_WINDOWS, apply, every, output_mode="update")
 
@@ -74,44 +76,51 @@ def start_terminal_reject_windows(feed: DataFrame, warehouse: Warehouse, every:
 def start_card_sessions(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``card_sessions``: each card's bursts of activity, which more than 20 minutes of silence end.
 
-    Sessions are stored under the day of their end, so a batch reads and rewrites only the days from its own
+    Sessions are stored under the week of their end, so a batch reads and rewrites only the weeks from its own
     earliest row on. A late row may join two stored sessions.
     """
-    totals = dict.fromkeys(["transactions", "rejects", "amount"], F.sum)
-    dated = feed.select("trans_id", "trans_date", "card_num", "amt", "oper_result").dropna(subset=["card_num", "trans_date"])
-    singles = as_spans(first_arrivals(dated), "trans_date").withColumns(
-        {"transactions": F.lit(1), "rejects": holds(rejected()).cast("int"), "amount": F.col("amt")}
+    totals = dict.fromkeys(["transactions", "rejects", "amount"], "sum")
+    singles = feed.where(HAS_CARD_AND_TIME).selectExpr(
+        "trans_id",
+        "card_num",
+        f"trans_date AS {START}",
+        f"trans_date AS {END}",
+        "1 AS transactions",
+        f"if({REJECTED}, 1, 0) AS rejects",
+        "amt AS amount",
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = materialize(CARD_SESSIONS.conform(batch), "arrivals")
-        (first_day,) = arrived.agg((F.min(START) - seconds(SESSION_GAP_SECONDS)).cast(DATE).cast(TEXT)).first()
-        if first_day:
-            days = [day for day in draft.days(CARD_SESSIONS) if day >= first_day]
-            spans = draft.read_days(CARD_SESSIONS, days).unionByName(arrived)
-            draft.replace_days(CARD_SESSIONS, merge_sessions(spans, "card_num", SESSION_GAP_SECONDS, totals), days)
+        arrived = materialize(batch.drop("trans_id"), "arrivals")
+        if reached := periods_of(arrived, CARD_SESSIONS, f"{START} - {seconds(SESSION_GAP_SECONDS)}"):
+            weeks = [week for week in draft.folders_per_period(CARD_SESSIONS) if week >= reached[0]]
+            spans = draft.read_periods(CARD_SESSIONS, weeks).unionByName(arrived)
+            draft.replace_periods(CARD_SESSIONS, merge_sessions(spans, "card_num", SESSION_GAP_SECONDS, totals), weeks)
 
-    return publish_batches(singles, warehouse, CARD_SESSIONS, apply, every)
+    return publish_batches(first_arrivals(singles), warehouse, CARD_SESSIONS, apply, every)
 
 
-def reject_retries(transactions: DataFrame) -> DataFrame:
+def attempt_timelines(transactions: DataFrame) -> Timelines:
+    """Each card's rejections and successes in order. At equal times the successes come first."""
+    attempts = transactions.selectExpr("*", f"{REJECTED} AS is_reject")
+    timelines = Timelines.of(attempts, "card_num", ["trans_date", "is_reject", "trans_id"])
+    return timelines.where(f"{HAS_CARD_AND_TIME} AND ({SUCCEEDED} OR {REJECTED})")
+
+
+def reject_retries(attempts: Timelines) -> DataFrame:
     """Each rejection with its card's first success that is strictly later, by at most 20 minutes, if any."""
-    # At equal times successes sort first, so looking ahead from a rejection never finds one of them.
-    order = ["trans_date", "is_reject", "trans_id"]
-    attempts = transactions.where(succeeded() | rejected()).select("card_num", *_ATTEMPT, rejected().alias("is_reject"))
-    retry = F.when(within("trans_date", "success.trans_date", RETRY_SECONDS), F.col("success"))
+    in_time = within("trans_date", "success.trans_date", RETRY_SECONDS)
+    retry = [f"if({in_time}, success.{name}, NULL) AS retry_{name}" for name in _ATTEMPT]
     return (
-        Timelines.of(attempts.dropna(subset=["card_num", "trans_date"]), "card_num", order)
-        .reversed()
-        .without_copies()
-        .with_latest({"success": F.when(~F.col("is_reject"), F.struct(*_ATTEMPT))})
+        attempts.reversed()
+        .distinct("amt")
+        .with_latest({"success": f"if(is_reject, NULL, struct({', '.join(_ATTEMPT)}))"})
         .rows.where("is_reject")
-        .withColumns({f"retry_{name}": retry[name] for name in _ATTEMPT})
-        .select(*REJECT_RETRIES.columns)
+        .selectExpr("trans_id", "card_num", "trans_date", "amt", *retry)
     )
 
 
 def start_reject_retries(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``reject_retries`` equal to :func:`reject_retries` of all transactions so far."""
-    view = CardView(REJECT_RETRIES, reject_retries, RETRY_SECONDS, SAME_AND_PREVIOUS)
+    view = CardView(REJECT_RETRIES, reject_retries, RETRY_SECONDS, looks_ahead=True, timelines=attempt_timelines)
     return view.start(feed.select("card_num", *_ATTEMPT, "oper_result"), warehouse, every)

@@ -3,55 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.scopes import SAME_AND_NEXT
-from cardwatch.rules.documents import card_limits, document_event_type, with_document_flags
+from cardwatch.operators.timelines import Timelines
+from cardwatch.rules.documents import card_limits, document_hits
 from cardwatch.rules.sequences import CARD_ORDER, CITY_HOP_SECONDS, PROBING_SECONDS, city_hops, probing_hits
-from cardwatch.schemas import MONEY, TEXT, TIME, Table
+from cardwatch.schemas import MONEY, TEXT, TIME, WEEK, Table
 from cardwatch.session import materialize
-from cardwatch.sources.tables import Tables, days_of
+from cardwatch.sources.tables import Tables, periods_of
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import publish_batches
+from cardwatch.streaming.runner import append_batch, publish_batches
 from cardwatch.streaming.views import CardView
 
 DOCUMENT_ALERTS = Table(
     "document_alerts",
     {"trans_id": TEXT, "event_type": TEXT, "event_dt": TIME, "card_num": TEXT, "amt": MONEY},
-    day_of="event_dt",
+    time_column="event_dt",
+    period=WEEK,
 )
 CITY_HOP_ALERTS = Table(
     "city_hop_alerts",
     {"trans_id": TEXT, "card_num": TEXT, "event_dt": TIME, "city": TEXT, "prev_trans_id": TEXT, "prev_city": TEXT},
-    day_of="event_dt",
+    time_column="event_dt",
+    period=WEEK,
 )
 PROBING_ALERTS = Table(
     "probing_alerts",
     {"trans_id": TEXT, "card_num": TEXT, "event_dt": TIME, "amt": MONEY, "first_amt": MONEY, "second_amt": MONEY},
-    day_of="event_dt",
+    time_column="event_dt",
+    period=WEEK,
 )
 
+_ALERT = ("trans_id", "card_num", "trans_date AS event_dt")
+
 
 def start_document_alerts(
     feed: DataFrame, dimensions: Tables, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append an alert to ``document_alerts`` for each arriving transaction that rule 1 or 2 hits.
 
-    The job keeps no state: a copy falls on the same day as its original, so that day's alerts tell whether
+    The job keeps no state: a copy falls in the same week as its original, so that week's alerts tell whether
     it was reported.
     """
     limits = materialize(card_limits(dimensions), "card-limits")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        judged = with_document_flags(batch, limits).withColumn("event_type", document_event_type())
-        hits = judged.where(F.col("event_type").isNotNull()).withColumnRenamed("trans_date", "event_dt")
-        alerts = materialize(DOCUMENT_ALERTS.conform(hits).distinct(), "document-alerts")
-        reported = draft.read_days(DOCUMENT_ALERTS, days_of(alerts, "event_dt"))
-        draft.append(DOCUMENT_ALERTS, alerts.join(reported, "trans_id", "left_anti"))
+        hits = document_hits(batch, limits).selectExpr(*_ALERT, "event_type", "amt")
+        alerts = materialize(hits.distinct(), "document-alerts")
+        reported = draft.read_periods(DOCUMENT_ALERTS, periods_of(alerts, DOCUMENT_ALERTS))
+        append_batch(draft, DOCUMENT_ALERTS, alerts.join(reported, "trans_id", "left_anti"))
 
-    needed = feed.select("card_num", *CARD_ORDER, "amt")
-    return publish_batches(needed, warehouse, DOCUMENT_ALERTS, apply, every)
+    return publish_batches(feed.select("card_num", *CARD_ORDER, "amt"), warehouse, DOCUMENT_ALERTS, apply, every)
 
 
 def start_city_hop_alerts(
@@ -59,20 +61,18 @@ def start_city_hop_alerts(
 ) -> StreamingQuery:
     """Keep ``city_hop_alerts`` equal to what rule 3 finds in all transactions so far."""
 
-    def alerts(transactions: DataFrame) -> DataFrame:
-        shown = {"event_dt": "trans_date", "prev_trans_id": "prev.trans_id", "prev_city": "prev.city"}
-        return city_hops(transactions, dimensions.terminals).withColumns({n: F.col(c) for n, c in shown.items()})
+    def alerts(cards: Timelines) -> DataFrame:
+        return city_hops(cards, dimensions.terminals).selectExpr(*_ALERT, "city", "prev_trans_id", "prev_city")
 
-    view = CardView(CITY_HOP_ALERTS, alerts, CITY_HOP_SECONDS, SAME_AND_NEXT)
+    view = CardView(CITY_HOP_ALERTS, alerts, CITY_HOP_SECONDS)
     return view.start(feed.select("card_num", *CARD_ORDER, "amt", "terminal"), warehouse, every)
 
 
 def start_amount_probing_alerts(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``probing_alerts`` equal to what rule 4 finds in all transactions so far."""
 
-    def alerts(transactions: DataFrame) -> DataFrame:
-        shown = {"event_dt": "trans_date", "first_amt": "prev2.amt", "second_amt": "prev.amt"}
-        return probing_hits(transactions).withColumns({name: F.col(column) for name, column in shown.items()})
+    def alerts(cards: Timelines) -> DataFrame:
+        return probing_hits(cards).selectExpr(*_ALERT, "amt", "prev2_amt AS first_amt", "prev_amt AS second_amt")
 
-    view = CardView(PROBING_ALERTS, alerts, PROBING_SECONDS, SAME_AND_NEXT)
+    view = CardView(PROBING_ALERTS, alerts, PROBING_SECONDS)
     return view.start(feed.select("card_num", *CARD_ORDER, "amt", "oper_result"), warehouse, every)

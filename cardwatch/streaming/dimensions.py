@@ -5,37 +5,36 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.joins import union_all
 from cardwatch.operators.merge import merge_dimension, newest_per_key
 from cardwatch.schemas import Dimension, Table
 from cardwatch.session import run_together
 from cardwatch.sources.bank import check_source_rows
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import publish_batches
+from cardwatch.streaming.runner import append_batch, publish_batches
 
 
-def upsert(dimension: Dimension, draft: Draft, rows: DataFrame) -> None:
+def upsert(warehouse: Warehouse, dimension: Dimension, draft: Draft, rows: DataFrame) -> None:
     """Leave the dimension as if only each key's newest row so far had arrived.
 
     Merging batch after batch wouldn't do that: a stale row would overwrite a newer one, and a value that
     changes and changes back would move ``update_dt``. So the newest rows are kept in a table of their own and
-    merged into the dimension as it was before the stream began.
+    merged into the version of the dimension that the stream began with.
     """
-    baseline = Table(f"{dimension.table.name}_baseline", dimension.table.types)
+    began_with = warehouse.as_of(draft.progress.setdefault(f"{dimension.table.name} before its stream", draft.version))
     newest = Table(f"{dimension.table.name}_newest", dimension.table.types)
     draft.create(newest)
-    valid, rejected = check_source_rows(dimension.table.conform(rows), dimension)
-    seen = union_all([draft.read(newest), valid])
-    latest = union_all([newest_per_key(seen, dimension), seen.where(F.col(dimension.key).isNull())])
 
-    writes = [partial(draft.replace, newest, latest), partial(draft.append, dimension.quarantine, rejected)]
-    if not draft.has(baseline):
-        writes.append(partial(draft.replace, baseline, draft.read(dimension.table)))
+    valid, rejected = check_source_rows(rows, dimension)
+    seen = draft.read(newest).unionByName(valid)
+    keyless = seen.where(f"{dimension.key} IS NULL")
+    writes = [
+        partial(draft.replace, dimension.table, merge_dimension(began_with.read(dimension.table), seen, dimension)),
+        partial(draft.replace, newest, newest_per_key(seen, dimension).unionByName(keyless)),
+        partial(append_batch, draft, dimension.quarantine, rejected),
+    ]
     run_together(draft.spark, writes)
-    draft.replace(dimension.table, merge_dimension(draft.read(baseline), draft.read(newest), dimension))
 
 
 def start_dimension_upsert(
@@ -43,4 +42,4 @@ def start_dimension_upsert(
 ) -> StreamingQuery:
     """Publish the dimension after each batch of its source table's rows. No other job may write it meanwhile."""
     rows = feed.select(*dimension.source.columns).toDF(*dimension.table.columns)
-    return publish_batches(rows, warehouse, dimension.table, partial(upsert, dimension), every)
+    return publish_batches(rows, warehouse, dimension.table, partial(upsert, warehouse, dimension), every)

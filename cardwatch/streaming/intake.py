@@ -16,10 +16,10 @@ from cardwatch.sources.inbox import number_lines, scan_text
 from cardwatch.sources.tables import Tables
 from cardwatch.sources.transaction_lines import check_transaction_lines
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import publish_batches, watch_files
+from cardwatch.streaming.runner import append_batch, publish_batches, watch_files
 
 STREAMED_TRANSACTIONS = Table(
-    "fact_transactions_streamed", {**FACT_TRANSACTIONS.types, "file_name": TEXT}, day_of="trans_date"
+    "fact_transactions_streamed", {**FACT_TRANSACTIONS.types, "file_name": TEXT}, time_column="trans_date"
 )
 
 
@@ -33,8 +33,8 @@ def start_transaction_intake(folder: str, warehouse: Warehouse, every: str | Non
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         valid, rejected = check_transaction_lines(number_lines(batch))
-        writes = [partial(draft.append, STREAMED_TRANSACTIONS, valid), partial(draft.append, QUARANTINE, rejected)]
-        run_together(spark, writes)
+        outputs = {STREAMED_TRANSACTIONS: valid, QUARANTINE: rejected}
+        run_together(spark, [partial(append_batch, draft, table, rows) for table, rows in outputs.items()])
 
     lines = scan_text(watch_files(spark), folder, TRANSACTION_FILES)
     return publish_batches(lines, warehouse, STREAMED_TRANSACTIONS, apply, every)
@@ -47,5 +47,5 @@ def intake_summary(tables: Tables) -> DataFrame:
         union_all([loaded, tables.read(QUARANTINE).select("file_name", "reason")])
         .groupBy("file_name")
         .agg(F.count("trans_id").alias("loaded"), F.count("reason").alias("quarantined"), F.sum("amt").alias("amount"))
-        .select("file_name", TRANSACTION_FILES.file_date().alias("update_dt"), "loaded", "quarantined", "amount")
+        .selectExpr("file_name", f"{TRANSACTION_FILES.file_date} AS update_dt", "loaded", "quarantined", "amount")
     )

@@ -8,87 +8,98 @@ but never deleted, since a stream can't tell when a day's list is complete.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.joins import union_all
-from cardwatch.operators.scopes import SAME_AND_NEXT
-from cardwatch.rules.documents import card_limits
+from cardwatch.operators.joins import skew_join, union_all
+from cardwatch.operators.timelines import Timelines
+from cardwatch.rules.documents import LIMIT_COLUMNS, card_limits
 from cardwatch.rules.links import terminal_cities
-from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS
-from cardwatch.rules.verdicts import all_hits
-from cardwatch.schemas import DIM_TERMINALS, DIMENSIONS, FACT_TRANSACTIONS, FACTS_AND_DIMENSIONS, Table
+from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS, card_timelines
+from cardwatch.rules.verdicts import hits_among, judge
+from cardwatch.schemas import (
+    DATE,
+    DIM_TERMINALS,
+    DIMENSIONS,
+    FACT_TRANSACTIONS,
+    FACTS_AND_DIMENSIONS,
+    TEXT,
+    WEEK,
+    Table,
+)
 from cardwatch.session import materialize, run_together
 from cardwatch.sources.tables import Tables
 from cardwatch.sources.warehouse import Draft, Warehouse
 from cardwatch.streaming.alerts import DOCUMENT_ALERTS
 from cardwatch.streaming.dimensions import upsert
-from cardwatch.streaming.runner import publish_batches
+from cardwatch.streaming.runner import append_batch, publish_batches
 from cardwatch.streaming.views import CardView
 
-LIVE_ALERTS = Table("live_alerts", DOCUMENT_ALERTS.types, day_of="event_dt")
+LIVE_ALERTS = Table("live_alerts", DOCUMENT_ALERTS.types, time_column="event_dt", period=WEEK)
+CARD_LIMITS = Table("live_card_limits", {"card_num": TEXT, **dict.fromkeys(LIMIT_COLUMNS, DATE)})
 
 _DIMENSION_OF = {dimension.table: dimension for dimension in DIMENSIONS}
 
 
-def start_live_alerts(feeds: Mapping[Table, DataFrame], warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_live_alerts(
+    feeds: Mapping[Table, DataFrame], warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep facts, dimensions and ``live_alerts`` current, publishing them together after each batch.
 
     ``feeds`` maps any of the fact and dimension tables to a stream of rows with that table's columns.
     On its first start the job judges the transactions that the warehouse already holds.
     """
-    warehouse.create(*FACTS_AND_DIMENSIONS)
-    if not warehouse.current().has(LIVE_ALERTS):
+    if warehouse.missing(LIVE_ALERTS):
         with warehouse.update() as draft:
-            draft.replace(LIVE_ALERTS, _alerts(draft, draft.transactions))
+            draft.create(*FACTS_AND_DIMENSIONS)
+            draft.replace(CARD_LIMITS, card_limits(draft))
+            draft.replace(LIVE_ALERTS, _alerts(draft, card_timelines(draft.transactions)))
+    together = union_all(table.conform(feed).select(F.struct("*").alias(table.name)) for table, feed in feeds.items())
+    return publish_batches(together, warehouse, LIVE_ALERTS, partial(_apply_batch, warehouse), every)
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        batch = materialize(batch, "live-batch")
-        counts = batch.agg(*[F.count(table.name) for table in feeds]).first()
-        arrived = {
-            table: batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
-            for table, count in zip(feeds, counts)
-            if count
-        }
-        if arrived:
-            _apply_arrivals(draft, warehouse.current(), arrived)
 
-    together = union_all(feed.select(F.struct("*").alias(table.name)) for table, feed in feeds.items())
-    return publish_batches(together, warehouse, LIVE_ALERTS, apply, every)
+def _alerts(tables: Tables, cards: Timelines) -> DataFrame:
+    hits = hits_among(judge(cards, tables.terminals, tables.read(CARD_LIMITS)))
+    return hits.withColumnRenamed("trans_date", "event_dt")
 
 
-def _alerts(tables: Tables, transactions: DataFrame) -> DataFrame:
-    return all_hits(transactions, tables).withColumnRenamed("trans_date", "event_dt")
-
-
-def _apply_arrivals(draft: Draft, before: Tables, arrived: Mapping[Table, DataFrame]) -> None:
+def _apply_batch(warehouse: Warehouse, draft: Draft, batch: DataFrame) -> None:
     """Store a batch, then judge its transactions and the stored ones whose card or terminal it changed."""
+    before, arrived = warehouse.as_of(draft.version), _rows_by_table(materialize(batch, "live-batch"))
 
     def store(table: Table) -> None:
         if table in _DIMENSION_OF:
-            upsert(_DIMENSION_OF[table], draft, arrived[table])
+            upsert(warehouse, _DIMENSION_OF[table], draft, arrived[table])
         else:
-            draft.append(table, arrived[table])
+            append_batch(draft, table, arrived[table])
+
+    def affected(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+        changed = old.unionByName(new).groupBy(*old.columns).count().where("count = 1").select(key)
+        return skew_join(before.transactions, materialize(changed, "changed-keys"), key, "left_semi")
+
+    def on_changed_terminals() -> DataFrame:
+        return affected(terminal_cities(before.terminals), terminal_cities(draft.terminals), "terminal")
 
-    def touched_by(view: Callable[[Tables], DataFrame], key: str) -> DataFrame:
-        both = view(before).unionByName(view(draft))
-        changed = both.groupBy(*both.columns).count().where(F.col("count") == 1).select(key)
-        return before.transactions.join(materialize(changed, "changed-keys"), key, "left_semi")
+    def on_changed_cards() -> DataFrame:
+        return affected(before.read(CARD_LIMITS), draft.replace(CARD_LIMITS, card_limits(draft)), "card_num")
 
     run_together(draft.spark, [partial(store, table) for table in arrived])
-    searches = []
-    if DIM_TERMINALS in arrived:
-        searches.append(partial(touched_by, lambda tables: terminal_cities(tables.terminals), "terminal"))
-    if arrived.keys() - {DIM_TERMINALS, FACT_TRANSACTIONS}:
-        searches.append(partial(touched_by, card_limits, "card_num"))
-    touched = run_together(draft.spark, searches)
-    if FACT_TRANSACTIONS in arrived:
-        touched.append(arrived[FACT_TRANSACTIONS])
-
-    moments = materialize(union_all(rows.select("card_num", "trans_date") for rows in touched), "touched")
-    view = CardView(LIVE_ALERTS, partial(_alerts, draft), LONGEST_LOOKBACK_SECONDS, SAME_AND_NEXT)
-    view.refresh(draft, FACT_TRANSACTIONS, moments)
+    search_for = {FACT_TRANSACTIONS: lambda: arrived[FACT_TRANSACTIONS], DIM_TERMINALS: on_changed_terminals}
+    if touched := run_together(draft.spark, {search_for.get(table, on_changed_cards) for table in arrived}):
+        moments = materialize(union_all(touched).select("card_num", "trans_date"), "touched")
+        view = CardView(LIVE_ALERTS, partial(_alerts, draft), LONGEST_LOOKBACK_SECONDS)
+        view.refresh(draft, FACT_TRANSACTIONS, moments)
+
+
+def _rows_by_table(batch: DataFrame) -> dict[Table, DataFrame]:
+    """Take apart a batch that has one struct column per feed, leaving out the feeds that brought nothing."""
+    counts = batch.agg(*[F.count(name).alias(name) for name in batch.columns]).first().asDict()
+    return {
+        table: batch.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*")
+        for table in FACTS_AND_DIMENSIONS
+        if counts.get(table.name)
+    }

@@ -17,9 +17,13 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 BATCH_BYTES = 16 << 30
 
+# Every batch adds a folder to each period that it appends to. Beyond this many they are merged.
+MAX_FOLDERS_PER_PERIOD = 64
+
 
 def watch_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A file stream that takes a backlog in bounded batches and skips no file for being old."""
@@ -42,6 +46,13 @@ def append_to_folder(rows: DataFrame, folder: str, every: str | None) -> Streami
     return _start(rows.sparkSession, writer, every)
 
 
+def append_batch(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Append a batch's rows without letting small files pile up, and return them as written."""
+    draft.create(table)
+    draft.compact(table, MAX_FOLDERS_PER_PERIOD)
+    return draft.append(table, rows)
+
+
 def publish_batches(
     rows: DataFrame,
     warehouse: Warehouse,

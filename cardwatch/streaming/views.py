@@ -1,55 +1,58 @@
 """Tables that depend on the order of each card's transactions, kept current under late arrivals.
 
 A late row can land between two others and create or undo an alert, so all history must stay within reach.
-Keyed state would hold a busy card's whole history in one task. The history is a table divided by day
+Keyed state would hold a busy card's whole history in one task. The history is a table divided by time
 instead, and a batch recomputes only the stretches of it around its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.scopes import BOTH_SIDES, Scope
+from cardwatch.operators.scopes import Scope
+from cardwatch.operators.timelines import Timelines
+from cardwatch.rules.sequences import card_timelines
 from cardwatch.schemas import FACT_TRANSACTIONS, Table
-from cardwatch.session import materialize
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import publish_batches
+from cardwatch.streaming.runner import append_batch, publish_batches
 
 
 @dataclass(frozen=True)
 class CardView:
-    """A table that ``compute`` derives from transactions, whose rows have ``card_num`` and a time in ``day_of``.
+    """A table with ``card_num`` and a time column that ``compute`` derives from the cards' ``timelines``.
 
-    A row may depend only on its card's transactions up to ``reach_seconds`` to one side of that time.
-    ``affected`` names the periods of that length, counted from a new transaction's, whose rows it can change.
+    A row may depend only on its card's transactions up to ``reach_seconds`` before its time or, with
+    ``looks_ahead``, after it.
     """
 
     table: Table
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[[Timelines], DataFrame]
     reach_seconds: int
-    affected: Sequence[int]
+    looks_ahead: bool = False
+    timelines: Callable[[DataFrame], Timelines] = card_timelines
 
     def refresh(self, draft: Draft, history: Table, touched: DataFrame) -> None:
         """Recompute the rows that the ``touched`` transactions, which are part of ``history``, can change."""
-        stale = Scope.around(touched, self.reach_seconds, self.affected)
-        if not stale.days:
+        needed = Scope.around(touched, self.reach_seconds)
+        periods = needed.periods(self.table)
+        if not periods:
             return
-        needed = Scope.around(touched, self.reach_seconds, BOTH_SIDES)
-        nearby = materialize(needed.inside(draft.read_days(history, needed.days)), "nearby-history")
-        fresh = stale.inside(self.table.conform(self.compute(nearby)), self.table.day_of)
-        kept = stale.outside(draft.read_days(self.table, stale.days), self.table.day_of)
-        draft.replace_days(self.table, kept.unionByName(fresh), stale.days)
+        stale, time = needed.up_to_arrivals() if self.looks_ahead else needed.from_arrivals_on(), self.table.time_column
+        stored = draft.read_periods(history, periods if history.period == self.table.period else needed.periods(history))
+        fresh = stale.inside(self.compute(self.timelines(stored).transform(needed.inside)), time)
+        kept = stale.outside(draft.read_periods(self.table, periods), time)
+        draft.replace_periods(self.table, kept.unionByName(fresh), periods)
 
     def start(self, feed: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
         """Keep the table current from a feed of transactions, whose columns the history then has."""
         types = {name: FACT_TRANSACTIONS.types[name] for name in feed.columns}
-        history = Table(f"{self.table.name}_history", types, day_of="trans_date")
+        history = Table(f"{self.table.name}_history", types, "trans_date", self.table.period)
 
         def apply(draft: Draft, batch: DataFrame) -> None:
-            self.refresh(draft, history, draft.append(history, batch))
+            self.refresh(draft, history, append_batch(draft, history, batch))
 
-        return publish_batches(feed.dropna(subset=["trans_date"]), warehouse, self.table, apply, every)
+        return publish_batches(feed.where("trans_date IS NOT NULL"), warehouse, self.table, apply, every)
