@@ -77,3 +77,20 @@ def city_as_of_transaction(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("stay", F.expr(latest_begun))
         .select("file_name", "line_no", "trans_id", "trans_date", "terminal", "stay.list_dt", "stay.city")
     )
+
+
+def unlisted_terminals_in_use(spark: SparkSession, path: str) -> DataFrame:
+    """List the stored terminals that tonight's merge would delete although transactions refer to them.
+
+    Those transactions would lose their city, and the city-hop rule would go blind for them. A recent
+    ``last_used`` suggests that a branch's list went missing rather than that the terminal closed.
+    """
+    tables = open_tables(spark, path)
+    lists = dropped_terminal_lists(tables)
+    unlisted = terminal_cities(tables.terminals).join(terminal_cities(lists), "terminal", "left_anti")
+    doomed = materialize(unlisted.limit(0) if lists.isEmpty() else unlisted, "unlisted-terminals")
+    return (
+        skew_join(tables.transactions, doomed, "terminal", "inner")
+        .groupBy("terminal", "city")
+        .agg(F.count_distinct("trans_id").alias("transactions"), F.max("trans_date").alias("last_used"))
+    )

@@ -192,7 +192,8 @@ def blacklist_near_misses(spark: SparkSession, path: str) -> DataFrame:
     listed = tables.blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("first_entry_dt"))
     unlisted = skew_join(tables.clients.select("client_id", "passport_num").dropna(), listed, "passport_num", "anti")
     spellings = listed.selectExpr(bare, "passport_num AS listed_as", "first_entry_dt")
-    return skew_join(unlisted.selectExpr("*", bare), spellings, "bare", "inner").drop("bare").distinct()
+    near = skew_join(unlisted.selectExpr("*", bare), spellings, "bare", "inner")
+    return near.select("client_id", "passport_num", "listed_as", "first_entry_dt").distinct()
 
 
 def _version(columns: Sequence[str]) -> str:

@@ -98,6 +98,14 @@ SELECT update_dt, (update_dt - day)::INT AS days_late, count(*) AS transactions,
 FROM ({DISTINCT_TRANSACTIONS}) GROUP BY 1, 2
 """
 
+BLACKLIST_NEAR_MISSES = r"""
+SELECT client_id, c.passport_num, b.passport_num AS listed_as, min(entry_dt) AS first_entry_dt
+FROM (SELECT *, upper(regexp_replace(passport_num, '[^\pL\pN]', '', 'g')) AS bare FROM dim_clients) c
+JOIN (SELECT *, upper(regexp_replace(passport_num, '[^\pL\pN]', '', 'g')) AS bare FROM fact_blacklist) b USING (bare)
+WHERE bare <> '' AND client_id IS NOT NULL AND NOT EXISTS (FROM fact_blacklist WHERE passport_num = c.passport_num)
+GROUP BY ALL
+"""
+
 DAILY_FRAUD_SUMMARY = f"""
 SELECT day, event_type, count(*) AS hits, count(DISTINCT card_num) AS cards, {_AMOUNT} FROM ({HITS}) GROUP BY ALL
 """
@@ -268,6 +276,14 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+UNLISTED_TERMINALS_IN_USE = f"""
+SELECT terminal, city, count(*) AS transactions, max(trans_date) AS last_used
+FROM ({DISTINCT_TRANSACTIONS})
+WHERE EXISTS (FROM dim_terminals WHERE terminal_id = terminal) AND EXISTS (FROM terminal_list_rows)
+  AND NOT EXISTS (FROM terminal_list_rows WHERE terminal_id = terminal)
+GROUP BY ALL
+"""
+
 CARD_RISKS = f"""
 WITH RECURSIVE edges AS (
     SELECT DISTINCT card_num, terminal,

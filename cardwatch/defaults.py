@@ -1,4 +1,4 @@
-"""Business dates that jobs fall back on when the caller names none."""
+"""Business dates that jobs fall back on when Python code names none. The command line always asks for them."""
 
 from datetime import date
 

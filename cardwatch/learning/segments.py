@@ -28,6 +28,7 @@ SEGMENT_MODEL = Table(
 # k-means can end in a poor local optimum, so it starts several times and the best result is kept.
 STARTS = 4
 CARDS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 4
 
 
 def spending_habits(transactions: DataFrame) -> DataFrame:
@@ -86,10 +87,11 @@ def _standardised(means: Sequence[float], spreads: Sequence[float]) -> list[Colu
 def _best_centres(habits: DataFrame, cards: int, features: list[Column], segments: int) -> list[list[float]]:
     # The first centres are drawn per partition, so the layout must depend on the data and not on the cluster.
     points = (
-        habits.repartition(cards // CARDS_PER_PARTITION + 1, "card_num")
+        habits.repartition(max(cards // CARDS_PER_PARTITION, MIN_PARTITIONS), "card_num")
         .sortWithinPartitions("card_num")
         .select(array_to_vector(F.array(*features)).alias("features"))
     )
-    starts = [partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(STARTS)]
+    # The block solver fails on fewer distinct points than segments.
+    starts = [partial(KMeans(k=segments, seed=seed, solver="row").fit, points) for seed in range(STARTS)]
     best = min(run_together(habits.sparkSession, starts), key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
     return [centre.round(10).tolist() for centre in best.clusterCenters()]

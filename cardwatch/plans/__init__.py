@@ -2,6 +2,6 @@
 
 Jobs of the form ``job(spark, path, warehouse=None)`` take their input from the tables under ``path`` and
 write to the warehouse at ``warehouse``, or to a new one in the shared work folder. A table that a job
-changes starts out as the one under ``path`` if the warehouse doesn't hold it yet. Each job returns rows
-read back from what it published.
+changes starts out as its Parquet extract under ``path`` if the warehouse doesn't hold it yet. Each job
+returns rows read back from what it published.
 """

@@ -30,6 +30,7 @@ CORE_TABLES = (
     schemas.FRAUD_REPORT,
     schemas.LOAD_MARKS,
 )
+APPENDED_TABLES = (schemas.FACT_TRANSACTIONS, schemas.FACT_BLACKLIST, schemas.QUARANTINE, schemas.INBOX_RECEIPTS)
 
 
 def create_warehouse(warehouse: Warehouse) -> None:
@@ -56,3 +57,9 @@ def run_nightly(source: Tables, inbox: Inbox, warehouse: Warehouse, run_date: da
         run_together(warehouse.spark, [*files, *extracts])
         logger.info("Facts and dimensions for %s are written", run_date)
         draft.replace_period(schemas.FRAUD_REPORT, report_rows(draft, run_date), run_date)
+
+
+def compact_warehouse(warehouse: Warehouse, max_folders: int) -> None:
+    """Merge the folders that nightly appends leave, such as the one that each late load adds to an old day."""
+    with warehouse.update() as draft:
+        run_together(warehouse.spark, [partial(draft.compact, table, max_folders) for table in APPENDED_TABLES])

@@ -44,11 +44,10 @@ def stage_source(draft: Draft, source: Tables, dimension: Dimension) -> DataFram
     return staged
 
 
-def stage_source_tables(spark: SparkSession, path: str | Tables, warehouse: str | None = None) -> DataFrame:
+def stage_source_tables(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Extract the bank's clients, accounts and cards in full into emptied stage tables.
 
-    ``path`` may also be a JDBC URL or an opened ``SourceDatabase``. Returns the three stage tables as one,
-    told apart by ``entity``.
+    ``path`` may also be a JDBC URL. Returns the three stage tables as one, told apart by ``entity``.
     """
     source = open_source(spark, path)
     with Warehouse(spark, warehouse).update() as draft:

@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A night or a live batch generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was made costs a dozen calls into the JVM per operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -11,6 +11,9 @@ from cardwatch.functions.parsing import any_too_long
 from cardwatch.schemas import Dimension, Table
 from cardwatch.sources.tables import Checked, Extracts, Tables
 
+JDBC_SETTINGS = "spark.cardwatch.jdbc."
+DEFAULT_CONNECTIONS = 8
+
 
 class SchemaMismatchError(ValueError):
     """A source table lacks a declared column or holds it in another type."""
@@ -50,7 +53,7 @@ class SourceDatabase(Tables):
         url: str,
         properties: Mapping[str, str] | None = None,
         schema: str | None = None,
-        connections: int = 8,
+        connections: int = DEFAULT_CONNECTIONS,
         hash_sql: str | None = None,
     ):
         super().__init__(spark)
@@ -62,34 +65,39 @@ class SourceDatabase(Tables):
 
     def read(self, table: Table) -> DataFrame:
         name = self._prefix + table.name.removeprefix("src_")
-        shares = self._shares_by_key(table.key) if self._hash_sql else self._shares_by_date(name)
-        return declared_columns(self._query(name, shares), table)
-
-    def _query(self, relation: str, shares: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self._url, relation, predicates=shares, properties=self._properties)
+        rows = self._read_by_key(name, table.key) if self._hash_sql else self._read_by_date(name)
+        return declared_columns(rows, table)
 
-    def _shares_by_key(self, key: str) -> list[str]:
+    def _read_by_key(self, name: str, key: str) -> DataFrame:
         share = f"COALESCE(ABS(MOD({self._hash_sql.format(key)}, {self._connections})), 0)"
-        return [f"{share} = {number}" for number in range(self._connections)]
-
-    def _shares_by_date(self, name: str) -> list[str] | None:
-        first, last = self._query(f"(SELECT MIN(create_dt) AS lo, MAX(create_dt) AS hi FROM {name}) bounds").first()
-        if first == last or self._connections == 1:
-            return None
-        days = sorted({first + (last - first) * step // self._connections for step in range(1, self._connections)})
-        cuts = [f"DATE '{day}'" for day in days]
-        return [
-            f"(create_dt <= {cuts[0]} OR create_dt IS NULL)",
-            *[f"(create_dt > {low} AND create_dt <= {high})" for low, high in zip(cuts, cuts[1:])],
-            f"create_dt > {cuts[-1]}",
-        ]
-
-
-def open_source(spark: SparkSession, location: str | Tables) -> Tables:
-    """The source at a JDBC URL or in a folder. A source that is already open is passed through."""
-    if isinstance(location, Tables):
-        return location
-    return SourceDatabase(spark, location) if location.startswith("jdbc:") else SourceFiles(spark, location)
+        shares = [f"{share} = {number}" for number in range(self._connections)]
+        return self.spark.read.jdbc(self._url, name, predicates=shares, properties=self._properties)
+
+    def _read_by_date(self, name: str) -> DataFrame:
+        bounds = f"(SELECT MIN(create_dt) AS lo, MAX(create_dt) AS hi FROM {name}) bounds"
+        first, last = self.spark.read.jdbc(self._url, bounds, properties=self._properties).first()
+        reader = self.spark.read
+        if first != last:
+            reader = reader.options(
+                partitionColumn="create_dt", lowerBound=first, upperBound=last, numPartitions=self._connections
+            )
+        return reader.jdbc(self._url, name, properties=self._properties)
+
+
+def open_source(spark: SparkSession, location: str) -> Tables:
+    """The source in a folder or at a JDBC URL.
+
+    A database is set up by the session's settings that start with :data:`JDBC_SETTINGS`: ``schema``,
+    ``connections`` and ``hashSql`` as in :class:`SourceDatabase`, and any others, such as ``user`` and
+    ``password``, as JDBC options.
+    """
+    if not location.startswith("jdbc:"):
+        return SourceFiles(spark, location)
+    settings = spark.conf.getAll.items()
+    given = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
+    schema, hash_sql = given.pop("schema", None), given.pop("hashSql", None)
+    connections = int(given.pop("connections", DEFAULT_CONNECTIONS))
+    return SourceDatabase(spark, location, given, schema, connections, hash_sql)
 
 
 def source_rows(source: Tables, dimension: Dimension) -> DataFrame:

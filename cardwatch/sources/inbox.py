@@ -30,11 +30,12 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fee
     return text.selectExpr(_FILE_NAME, "_metadata.file_block_start AS block", line)
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Give the lines of :func:`scan_text` their ``line_no``, while a large file stays split over many tasks.
 
     A line's number is its position in its block plus the lines of the file's earlier blocks. Positions are
-    written down first, because a second scan may cut the files differently.
+    written down first, because a second scan may cut the files differently. With ``files``, only their lines
+    are kept.
     """
     placed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
     shifts = (
@@ -42,6 +43,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
         .selectExpr("file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS shift")
     )
+    if files is not None:
+        shifts = shifts.join(files, "file_name", "left_semi")
     # With their size known, the shifts can be broadcast before any line is shuffled.
     numbered = placed.join(materialize(shifts, "line-shifts"), ["file_name", "block"])
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line")
@@ -66,7 +69,7 @@ class Inbox:
 
     def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
         """``file_name``, ``line_no`` and ``line`` of the listed text files."""
-        return number_lines(scan_text(self.spark.read, self.folder, feed)).join(files, "file_name", "left_semi")
+        return number_lines(scan_text(self.spark.read, self.folder, feed), files)
 
     def workbooks(self, feed: Feed, files: DataFrame) -> DataFrame:
         """``file_name`` and ``content`` of the listed workbooks, also of the empty ones that the scan skips."""

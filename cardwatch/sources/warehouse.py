@@ -122,6 +122,8 @@ class Draft(Snapshot):
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet files the table's content, without copying them. They are only ever read."""
+        if not filesystem.exists(self.spark, location):
+            raise FileNotFoundError(location)
         location = filesystem.qualified_path(self.spark, location)
         self._tables[table.name] = {"schema": table.ddl, "folders": [], "adopted": location}
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -36,8 +38,18 @@ def read_feed(spark: SparkSession, folder: str, table: Table, batch_bytes: int =
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Each transaction once, however long after it a copy comes."""
-    return feed.dropDuplicates(["trans_id"])
+    """Each transaction once, however long after it a copy comes.
+
+    A stream can't aggregate before its shuffle without keeping state, so each task first thins out its own
+    batches of rows. Otherwise a sender stuck on one row would pile all of its copies onto one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["trans_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["trans_id"])
 
 
 def append_to_folder(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:

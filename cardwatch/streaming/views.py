@@ -41,10 +41,11 @@ class CardView:
         periods = needed.periods(self.table)
         if not periods:
             return
-        stale, time = needed.up_to_arrivals() if self.looks_ahead else needed.from_arrivals_on(), self.table.time_column
-        stored = draft.read_periods(history, periods if history.period == self.table.period else needed.periods(history))
-        fresh = stale.inside(self.compute(self.timelines(stored).transform(needed.inside)), time)
-        kept = stale.outside(draft.read_periods(self.table, periods), time)
+        history_periods = periods if history.period == self.table.period else needed.periods(history)
+        nearby = self.timelines(draft.read_periods(history, history_periods)).transform(needed.inside)
+        stale = needed.up_to_arrivals() if self.looks_ahead else needed.from_arrivals_on()
+        fresh = stale.inside(self.compute(nearby), self.table.time_column)
+        kept = stale.outside(draft.read_periods(self.table, periods), self.table.time_column)
         draft.replace_periods(self.table, kept.unionByName(fresh), periods)
 
     def start(self, feed: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
