@@ -24,7 +24,6 @@ from cardwatch.schemas import (
     Dimension,
     Table,
 )
-from cardwatch.session import materialize
 from cardwatch.sources.bank import check_source_rows, source_rows
 from cardwatch.sources.warehouse import open_tables
 
@@ -68,7 +67,7 @@ def reconcile_source_and_warehouse(spark: SparkSession, path: str) -> DataFrame:
         return rows.selectExpr(
             f"'{dimension.entity}' AS entity",
             f"{dimension.clean_key} AS row_key",
-            _version(dimension.tracked),
+            f"array({', '.join(f'string({name})' for name in dimension.tracked)}) AS version",
             f"{at_source} AS at_source",
         )
 
@@ -116,22 +115,18 @@ def broken_link_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def repeated_key_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Find keys stored more than once. One version means plain copies; more mean conflicting values.
-
-    Keys are counted on their own first, so whole rows are shuffled only for the few that repeat.
-    """
-    tables, key = open_tables(spark, path), ["table_name", "row_key"]
+    """Find keys stored more than once. One version means plain copies; more mean conflicting values."""
+    tables = open_tables(spark, path)
 
     def versions(table: Table) -> DataFrame:
-        columns = [f"'{table.name}' AS table_name", f"{table.key} AS row_key", _version(table.columns[1:])]
-        return tables.read(table).selectExpr(*columns)
+        counted = tables.read(table).groupBy(*table.columns).count()
+        return counted.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_key", "count")
 
-    rows = union_all(map(versions, FACTS_AND_DIMENSIONS))
-    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key), "repeated-keys")
     return (
-        skew_join(rows, repeated, key, "inner")
-        .groupBy(*key)
-        .agg(F.count("*").alias("copies"), F.count_distinct("version").alias("versions"))
+        union_all(map(versions, FACTS_AND_DIMENSIONS))
+        .groupBy("table_name", "row_key")
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
+        .where("row_key IS NOT NULL AND copies > 1")
     )
 
 
@@ -194,8 +189,3 @@ def blacklist_near_misses(spark: SparkSession, path: str) -> DataFrame:
     spellings = listed.selectExpr(bare, "passport_num AS listed_as", "first_entry_dt")
     near = skew_join(unlisted.selectExpr("*", bare), spellings, "bare", "inner")
     return near.select("client_id", "passport_num", "listed_as", "first_entry_dt").distinct()
-
-
-def _version(columns: Sequence[str]) -> str:
-    """A row's values in a form that is the same for all tables and in which null equals null."""
-    return f"array({', '.join(f'string({name})' for name in columns)}) AS version"

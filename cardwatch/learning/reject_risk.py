@@ -69,9 +69,11 @@ def train(draft: Draft, rows: DataFrame) -> None:
 
     weights = {INTERCEPT: math.log(base_rate / (1 - base_rate))}
     if 0 < rejects < total:
-        features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features")
-        labelled = _with_track_records(rows, draft).select(features, F.expr("double(rejected) AS label"))
-        model = LogisticRegression(regParam=1e-4).fit(labelled)
+        features = [f"{sql} AS {name}" for name, sql in FEATURES.items()]
+        # Fitting reads its input several times, and would repeat the joins each time.
+        joined = materialize(_with_track_records(rows, draft).selectExpr(*features, "rejected"), "features")
+        labelled = joined.select(array_to_vector(F.array(*FEATURES)), F.col("rejected").cast("double"))
+        model = LogisticRegression(regParam=1e-4).fit(labelled.toDF("features", "label"))
         weights = {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
     draft.replace(WEIGHTS, small_frame(draft.spark, list(weights.items()), WEIGHTS.ddl))
 

@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(folders)
 # A file that is dropped again under its old name is another file.
 FILE_IDENTITY = ["file_name", "size", "modified_ns"]
 
+# How Hadoop's tools mark a file while they upload it. Spark's scans skip such a file, so it must not be archived.
+_UNFINISHED_UPLOAD = "._COPYING_"
+
 # Spark gives a scanned file's name percent-encoded, but with plus signs left as they are.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
@@ -65,7 +68,8 @@ class Inbox:
     def listing(self) -> DataFrame:
         """The :data:`FILE_IDENTITY` of the files that are there now. Those that land later never show up in it."""
         list_files = partial(folders.list_files, self._uri(self.folder))
-        return materialize(self.spark.range(1, numPartitions=1).mapInArrow(list_files, folders.LISTING), "listing")
+        files = self.spark.range(1, numPartitions=1).mapInArrow(list_files, folders.LISTING)
+        return materialize(files.where(f"NOT endswith(file_name, '{_UNFINISHED_UPLOAD}')"), "listing")
 
     def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
         """``file_name``, ``line_no`` and ``line`` of the listed text files."""

@@ -26,6 +26,7 @@ from cardwatch.sources import filesystem
 from cardwatch.sources.tables import Extracts, Period, Tables, in_periods
 
 _VERSIONS = "_versions"
+_WRITTEN, _MERGED = "write=", "write=merged-"
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -68,15 +69,16 @@ class Snapshot(Tables):
         return self._read(table).drop("_period")
 
     def read_periods(self, table: Table, periods: Collection[Period]) -> DataFrame:
-        return self._read(table, set(map(str, periods))).drop("_period")
+        return self._read(table, periods).drop("_period")
 
     def read_with_period(self, table: Table, name: str) -> DataFrame:
         """The table with a further column: the day or week under which each row is filed."""
         return self._read(table).withColumnRenamed("_period", name)
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that were written for the table, relative to the table's own folder."""
-        return list(self._entry(table)["folders"])
+    def folders(self, table: Table, periods: Collection[Period] | None = None) -> list[str]:
+        """The folders that were written for the table, or for some of its periods, relative to its own folder."""
+        wanted = None if periods is None else set(map(str, periods))
+        return [folder for folder in self._entry(table)["folders"] if wanted is None or _period_in(folder) in wanted]
 
     def folders_per_period(self, table: Table) -> Counter[str]:
         return Counter(map(_period_in, self.folders(table)))
@@ -89,8 +91,8 @@ class Snapshot(Tables):
             raise ValueError(f"{table.name} is stored as ({entry['schema']}) but declared as ({table.ddl}).")
         return entry
 
-    def _read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
-        rows = self._scan(table, [f for f in self.folders(table) if periods is None or _period_in(f) in periods])
+    def _read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
+        rows = self._scan(table, self.folders(table, periods))
         if location := self._entry(table).get("adopted"):
             adopted = self.spark.read.schema(table.ddl).parquet(location)
             adopted = adopted if periods is None else in_periods(adopted, table, periods)
@@ -140,20 +142,20 @@ class Draft(Snapshot):
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[Period]) -> None:
         """Put ``rows`` in the place of the given periods. Other periods' files stay untouched."""
-        self._require_own_files(table)
-        self._relist(table, self._write(table, rows), periods)
+        replaced = self._replaceable_folders(table, periods)
+        self._relist(table, self._write(table, rows), replaced)
 
     def replace_period(self, table: Table, rows: DataFrame, period: Period) -> None:
         """File all of ``rows`` under one period, in the place of what that period held."""
-        self._require_own_files(table)
-        self._relist(table, self._write(table, rows, period), [period])
+        replaced = self._replaceable_folders(table, [period])
+        self._relist(table, self._write(table, rows, period), replaced)
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite as one folder each period that appends have spread over more than ``max_folders``."""
-        crowded = {period for period, count in self.folders_per_period(table).items() if count > max_folders}
-        if crowded:
-            scattered = [folder for folder in self.folders(table) if _period_in(folder) in crowded]
-            self._relist(table, self._write(table, self._scan(table, scattered)), crowded)
+        """Merge a period's folders once appends have added more than ``max_folders``. No row is merged twice."""
+        appended = [folder for folder in self.folders(table) if not folder.startswith(_MERGED)]
+        per_period = Counter(map(_period_in, appended))
+        if scattered := [folder for folder in appended if per_period[_period_in(folder)] > max_folders]:
+            self._relist(table, self._write(table, self._scan(table, scattered), prefix=_MERGED), scattered)
 
     def publish(self) -> None:
         """Show all of the draft's changes to readers in one step."""
@@ -165,13 +167,15 @@ class Draft(Snapshot):
             raise ConcurrentPublishError(f"Version {version} of {self.root} is already published.") from clash
         self.version = version
 
-    def _require_own_files(self, table: Table) -> None:
-        if "adopted" in self._tables.get(table.name, {}):
+    def _replaceable_folders(self, table: Table, periods: Collection[Period]) -> list[str]:
+        self.create(table)
+        if "adopted" in self._entry(table):
             raise ValueError(f"{table.name} has adopted files, whose rows can only be replaced all at once.")
+        return self.folders(table, periods)
 
-    def _write(self, table: Table, rows: DataFrame, period: Period | None = None) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, period: Period | None = None, prefix: str = _WRITTEN) -> list[str]:
         rows, unit = table.conform(rows), table.period
-        folder = f"write={uuid.uuid4().hex}" + (f"/{unit}={period}" if period else "")
+        folder = prefix + uuid.uuid4().hex + (f"/{unit}={period}" if period else "")
         location = f"{self.root}/{table.name}/{folder}"
         if period or not table.time_column:
             rows.write.parquet(location)
@@ -181,12 +185,10 @@ class Draft(Snapshot):
         divided.write.partitionBy(unit).parquet(location)
         return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, location) if name.startswith(unit)]
 
-    def _relist(self, table: Table, added: Sequence[str], dropped: Collection[Period] = ()) -> None:
-        dropped = set(map(str, dropped))
+    def _relist(self, table: Table, added: Sequence[str], dropped: Collection[str] = ()) -> None:
         with self._lock:
-            self._tables.setdefault(table.name, {"schema": table.ddl, "folders": []})
-            kept = [folder for folder in self.folders(table) if _period_in(folder) not in dropped]
-            self._tables[table.name]["folders"] = [*kept, *added]
+            entry = self._tables.setdefault(table.name, {"schema": table.ddl, "folders": []})
+            entry["folders"] = sorted({*self.folders(table), *added} - {*dropped})
 
 
 class Warehouse:

@@ -35,6 +35,11 @@ def test_files_are_sorted_by_name_and_moved_unchanged(spark, tmp_path):
         assert contents(tmp_path / folder) == expected
 
 
+def test_an_unfinished_upload_is_not_listed(spark, tmp_path):
+    (tmp_path / "transactions_01032024.txt._COPYING_").write_text("half a file")
+    assert Inbox(spark, str(tmp_path)).listing().isEmpty()
+
+
 def test_archiving_overwrites_nothing_and_may_be_repeated(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path))
     for content in ("first", "second"):

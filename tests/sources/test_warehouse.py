@@ -81,6 +81,15 @@ def test_adopted_files_are_read_in_place_and_outlast_appends_and_compaction(ware
     assert [Path(kept).name for kept in before & set(after.folders(FACT_TRANSACTIONS))] == [f"day={TODAY}"]
 
 
+def test_compaction_leaves_what_it_merged_earlier_alone(spark, warehouse):
+    with warehouse.update() as draft:
+        for passport in "abcd":
+            draft.append(FACT_BLACKLIST, frame(spark, FACT_BLACKLIST, [(passport,)]))
+            draft.compact(FACT_BLACKLIST)
+    assert len(draft.folders(FACT_BLACKLIST)) == 2
+    assert bag(draft.blacklist, "passport_num") == dict.fromkeys("abcd", 1)
+
+
 def test_unknown_tables_and_changed_declarations_are_errors(warehouse):
     warehouse.create(FACT_BLACKLIST)
     assert warehouse.read(FACT_BLACKLIST).dtypes == list(FACT_BLACKLIST.types.items())

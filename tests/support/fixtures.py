@@ -22,7 +22,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Tiny inputs gain nothing from large memory pages.
+        # Tiny inputs gain nothing from large memory pages, or from being spread over many files.
+        "spark.default.parallelism": "2",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("cardwatch-tests", settings)
