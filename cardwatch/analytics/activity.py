@@ -15,7 +15,11 @@ from cardwatch.sources.warehouse import open_tables
 
 
 def card_velocity(spark: SparkSession, path: str) -> DataFrame:
-    """Give each transaction its card's attempts and money in the past hour, and rejections in twenty minutes."""
+    """Give each transaction its card's attempts and money in the past hour, and rejections in twenty minutes.
+
+    One row per transaction that has a card and a time. A window includes both its ends, and so the transaction
+    itself and all others at that instant.
+    """
     cards = card_timelines(open_tables(spark, path).transactions).where(HAS_CARD_AND_TIME)
     sums = {
         "count_1h": Trailing("1", CITY_HOP_SECONDS),
@@ -29,7 +33,11 @@ def card_velocity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unusual_amounts(spark: SparkSession, path: str, factor: int = 10, min_transactions: int = 10) -> DataFrame:
-    """Find transactions more than ten times their card's exact lower median amount. Only positive amounts count."""
+    """Find transactions more than ten times their card's exact lower median amount. Only positive amounts count.
+
+    Cards with fewer than ``min_transactions`` such amounts are not judged. Each row has the card's median, its
+    number of amounts and the ``ratio`` to the median.
+    """
     ratio = "double(amt) / double(median_amt) AS ratio"
     return (
         Timelines.of(open_tables(spark, path).transactions, "card_num", ["amt", "trans_id"])

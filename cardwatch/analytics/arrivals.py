@@ -17,7 +17,11 @@ from cardwatch.sources.workbooks import dropped_blacklist_entries, dropped_termi
 
 
 def backdated_blacklist_hits(spark: SparkSession, path: str) -> DataFrame:
-    """Find stored transactions that become suspicious only through newly dropped, backdated blacklist entries."""
+    """Find stored transactions that become suspicious only through newly dropped, backdated blacklist entries.
+
+    One row per transaction and passport whose day is on or after the passport's earliest dropped entry,
+    ``new_entry_dt``, but before its earliest stored one, ``old_entry_dt``, if there is one.
+    """
     tables = open_tables(spark, path)
     dropped = dropped_blacklist_entries(tables).withColumnRenamed("entry_dt", "dropped_dt")
     moved_back = (
@@ -38,7 +42,11 @@ def backdated_blacklist_hits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def terminal_change_impact(spark: SparkSession, path: str) -> DataFrame:
-    """Show which past city hops appear or vanish once the newest terminal list overwrites the stored cities."""
+    """Show which past city hops appear or vanish once the newest terminal list overwrites the stored cities.
+
+    One row per transaction that is a hop by only one of the two: ``gained`` by the new cities, ``lost`` by the
+    old.
+    """
     tables = open_tables(spark, path)
     lists = dropped_terminal_lists(tables)
     newest_list = lists.where(F.col("update_dt") == lists.agg(F.max("update_dt")).scalar())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +35,11 @@ LINKS = {
 
 
 def client_change_log(spark: SparkSession, path: str) -> DataFrame:
-    """List each client value that tonight's merge would overwrite, since the dimension keeps no history."""
+    """List each client value that tonight's merge would overwrite, since the dimension keeps no history.
+
+    One row per client, column and stored value, with the value and ``update_dt`` of the client's newest valid
+    source row. New and vanished clients give no rows.
+    """
     tables = open_tables(spark, path)
     incoming = check_source_rows(source_rows(tables, CLIENTS), CLIENTS).valid
     return overwritten_values(tables.clients, incoming, CLIENTS)
@@ -60,7 +62,11 @@ def overwritten_values(stored: DataFrame, incoming: DataFrame, dimension: Dimens
 
 
 def reconcile_source_and_warehouse(spark: SparkSession, path: str) -> DataFrame:
-    """Find every client, account and card whose set of versions differs between source and warehouse."""
+    """Find every client, account and card whose set of versions differs between source and warehouse.
+
+    A version is a combination of tracked values. One row per such key, ``source_only``, ``warehouse_only`` or
+    ``different``, with its number of rows on either side.
+    """
     tables = open_tables(spark, path)
 
     def versions(rows: DataFrame, dimension: Dimension, at_source: bool) -> DataFrame:
@@ -115,7 +121,10 @@ def broken_link_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def repeated_key_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Find keys stored more than once. One version means plain copies; more mean conflicting values."""
+    """Find keys stored more than once. One version means plain copies; more mean conflicting values.
+
+    One row per fact or dimension table and repeated non-null value of its first column.
+    """
     tables = open_tables(spark, path)
 
     def versions(table: Table) -> DataFrame:
@@ -131,7 +140,10 @@ def repeated_key_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def source_column_profile(spark: SparkSession, path: str) -> DataFrame:
-    """Profile every source column in one scan per table: gaps, variety, range, padding and over-long values."""
+    """Profile every source column in one scan per table: gaps, variety, range, padding and over-long values.
+
+    One row per table and column, with exact counts over all rows. The last three counts are null for dates.
+    """
     tables = open_tables(spark, path)
     column = ["table_name", "column_name", "is_text"]
 
@@ -166,7 +178,11 @@ def source_column_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def late_arrival_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Measure how late each load's transactions were, to tell how far back a nightly report must look."""
+    """Measure how late each load's transactions were, to tell how far back a nightly report must look.
+
+    One row per file date and ``days_late``, with its ``share`` of that date's transactions. A row dated after
+    its file is late by a negative number, and one without a time by null.
+    """
     days_late = f"datediff(update_dt, {TRANSACTION_DAY}) AS days_late"
     return (
         distinct_transactions(open_tables(spark, path).transactions, "update_dt", days_late, "amt")

@@ -27,7 +27,11 @@ def daily_fraud_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def top_flagged_clients(spark: SparkSession, path: str, places: int = 100) -> DataFrame:
-    """Rank the clients with the most suspicious transactions, as a call list for investigators."""
+    """Rank the clients with the most suspicious transactions, as a call list for investigators.
+
+    A transaction counts once for each client that its card links to, however many rules hit it. Ties go to the
+    lesser id.
+    """
     tables = open_tables(spark, path)
     per_card = (
         judge_stored(tables)
@@ -65,13 +69,20 @@ def terminal_hit_rates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rule_overlap(spark: SparkSession, path: str) -> DataFrame:
-    """Count transactions by the combination of conditions they meet, which the report's precedence hides."""
+    """Count transactions by the combination of conditions they meet, which the report's precedence hides.
+
+    One row per combination of the five flags that occurs, the one with none of them included.
+    """
     totals = [F.count("*").alias("transactions"), F.sum("amt").alias("amount")]
     return judge_stored(open_tables(spark, path)).groupBy(*FLAGS).agg(*totals)
 
 
 def fraud_cases(spark: SparkSession, path: str, quiet_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Bundle each card's suspicious transactions into cases. A longer silence than a day starts a new one."""
+    """Bundle each card's suspicious transactions into cases. A longer silence than a day starts a new one.
+
+    One row per case, with its first and last time, its ``event_types`` joined by commas, and its totals.
+    Transactions without a card form no case.
+    """
     has_types = [f"('{kind}' IN ({', '.join(POSSIBLE_TYPES)})) IS TRUE AS has_{kind}" for kind in EVENT_TYPES]
     alerts = (
         judge_stored(open_tables(spark, path))

@@ -16,13 +16,20 @@ from cardwatch.sources.warehouse import open_tables
 
 
 def card_holder_profile(spark: SparkSession, path: str) -> DataFrame:
-    """Resolve every card to its account and client: the holder view that all fraud rules share."""
+    """Resolve every card to its account and client: the holder view that all fraud rules share.
+
+    Every card row is kept, with nulls where a link leads nowhere, and keys stored twice multiply it.
+    """
     tables = open_tables(spark, path)
     return card_holders(tables.cards, tables.accounts, tables.clients)
 
 
 def expiring_documents(spark: SparkSession, path: str, run_date: date = RUN_DATE, days_ahead: int = 30) -> DataFrame:
-    """List cards whose holder's passport or account agreement runs out soon, with how much each card is used."""
+    """List cards whose holder's passport or account agreement runs out soon, with how much each card is used.
+
+    One row per card, kind of ``document`` and last valid day from the run date through ``days_ahead`` later, so
+    that holders can be warned before rules 1 and 2 start to flag them.
+    """
     tables = open_tables(spark, path)
 
     def expiring(rows: DataFrame, key: str, document: str, last_day: str) -> DataFrame:
@@ -43,7 +50,12 @@ def expiring_documents(spark: SparkSession, path: str, run_date: date = RUN_DATE
 
 
 def duplicate_client_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Find people probably registered twice: the same birth date, and names at most two edits apart."""
+    """Find people probably registered twice: the same birth date, and names at most two edits apart.
+
+    Such a person could slip past the blacklist with the other record. A name is the last and first name in
+    lower case. One row per pair of ids, with the fewest ``edits`` among its matching rows and whether any of
+    those share a passport.
+    """
     name = "lower(concat(last_name, ' ', first_name)) AS name"
     people = open_tables(spark, path).clients.selectExpr("date_of_birth", name, "client_id", "passport_num")
     people = people.dropna(subset=["date_of_birth", "name", "client_id"])

@@ -25,6 +25,8 @@ def _blacklisted_clients(tables: Tables) -> DataFrame:
 def linked_client_rings(spark: SparkSession, path: str) -> DataFrame:
     """Group clients connected by shared passports or phones over any number of steps, and count the blacklisted.
 
+    One row per client, with its ring's least client as ``ring_id``. Null and empty values link nobody.
+
     Each client is tied only to the least client with the same value, so a placeholder phone that millions
     share makes one edge per client rather than one per pair.
     """
@@ -57,6 +59,9 @@ def card_risk_propagation(spark: SparkSession, path: str, passes: int = 10) -> D
 
     In each pass a terminal takes the mean risk of its cards, and then a card takes half its own seed and
     half the mean of its terminals.
+
+    One row per card that used a terminal, with its ``seed``, 1 for a blacklisted holder and else 0, its number
+    of ``terminals`` and its final ``risk`` between 0 and 1.
     """
     tables = open_tables(spark, path)
     seeds = cards_of_clients(_blacklisted_clients(tables).toDF("client"), tables.accounts, tables.cards)

@@ -29,7 +29,11 @@ BACKTEST_LIMITS = (300, 600, 1200, 1800, 3600, 7200, 86400)
 
 
 def previous_card_operations(spark: SparkSession, path: str) -> DataFrame:
-    """Show beside every stored row, copies included, the card's two operations before it. Undated rows come last."""
+    """Show beside every stored row, copies included, the card's two operations before it. Undated rows come last.
+
+    This is the evidence that the sequence rules judge: the earlier city, amounts and results, and the gaps in
+    microseconds.
+    """
     tables = open_tables(spark, path)
     transactions = tables.transactions.selectExpr("*", "trans_date IS NULL AS undated")
     cards = Timelines.of(transactions, "card_num", ["undated", *CARD_ORDER])
@@ -50,7 +54,10 @@ def previous_card_operations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rule_window_backtest(spark: SparkSession, path: str, limits: Sequence[int] = BACKTEST_LIMITS) -> DataFrame:
-    """Count what the city-hop and probing rules would hit under each time limit, all from one sort."""
+    """Count what the city-hop and probing rules would hit under each time limit, all from one sort.
+
+    One row per rule and limit in seconds, with its hits and their distinct cards, also where there are none.
+    """
     tables = open_tables(spark, path)
     rules = {CITY_HOP: is_city_hop, AMOUNT_PROBING: is_probing}
     trials = {f"hits_{kind}_{limit}": (kind, limit) for kind in rules for limit in limits}
@@ -70,7 +77,11 @@ def rule_window_backtest(spark: SparkSession, path: str, limits: Sequence[int] =
 
 
 def city_hop_routes(spark: SparkSession, path: str) -> DataFrame:
-    """Show between which cities cards jump within an hour, to tell neighbouring towns from likely cloning."""
+    """Show between which cities cards jump within an hour, to tell neighbouring towns from likely cloning.
+
+    One row per direction between two cities, with the hops, their cards and money, and the shortest and mean
+    gap.
+    """
     tables = open_tables(spark, path)
     gap = micros_between("prev_trans_date", "trans_date")
     return (
@@ -91,6 +102,9 @@ def city_hops_any_earlier(spark: SparkSession, path: str) -> DataFrame:
     """Find uses of a card within an hour after any use in another city, not only the use directly before.
 
     The last use elsewhere is the row before the card's current stay in its city, so no self-join is needed.
+
+    One row per such transaction, with that last use in the ``other_`` columns. Rows without a card, a time or a
+    city are passed over.
     """
     tables = open_tables(spark, path)
     shown = ["trans_id", "city", "trans_date"]
@@ -111,6 +125,9 @@ def amount_probing_runs(spark: SparkSession, path: str) -> DataFrame:
     """Show the whole chain of rejected attempts behind each probing hit, however many there were.
 
     Walking each card backwards hands every rejection the row at which its chain of falling amounts ends.
+
+    One row per success, with the number of ``rejects`` in its chain that lie within twenty minutes, and the
+    first of those.
     """
     leads_on = f"({REJECTED} AND next_amt < amt)"
     in_time = within("trans_date", "outcome.trans_date", PROBING_SECONDS)
@@ -138,7 +155,11 @@ def amount_probing_runs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def common_points_of_compromise(spark: SparkSession, path: str, lookback_days: int = 7) -> DataFrame:
-    """Find terminals that several cards used in the week before being probed: likely places of skimming."""
+    """Find terminals that several cards used in the week before being probed: likely places of skimming.
+
+    A card is attacked at the first rejection of its earliest probe. One row per terminal with at least two such
+    ``victims``, beside the number of all ``cards`` that ever used it.
+    """
     exposed = f"trans_date < attacked AND {within('trans_date', 'attacked', lookback_days * SECONDS_PER_DAY)}"
     return (
         card_timelines(open_tables(spark, path).transactions)

@@ -50,6 +50,8 @@ def approx_distinct_cards(spark: SparkSession, path: str, warehouse: str | None
 def approx_amount_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """Estimate typical and extreme amounts per city and operation type, as a basis for alert limits.
 
+    One row per group, with its exact number of transactions and its ``p50``, ``p90`` and ``p99``.
+
     The sketch holds whole cents, so each estimate is an amount that occurs, however large.
     """
     tables = open_tables(spark, path)

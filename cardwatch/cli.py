@@ -76,6 +76,12 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     nightly.compact_warehouse(Warehouse(spark, options.warehouse), options.max_folders)
 
 
+def list_unused(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that only older versions or failed runs left. Use it while no job is writing."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep_versions):
+        print(folder)
+
+
 def run_job(spark: SparkSession, options: Namespace) -> None:
     """Run one batch job or analysis, and show or save its result."""
     job = JOBS[options.job]
@@ -116,6 +122,9 @@ def build_parser() -> ArgumentParser:
     compacting = command("compact", compact)
     compacting.add_argument("--max-folders", type=int, default=8, help="leave days with no more folders than this")
 
+    expiring = command("unused", list_unused)
+    expiring.add_argument("--keep-versions", type=int, default=30, help="how many versions must stay readable")
+
     jobs = command("run", run_job).add_subparsers(required=True, dest="job", metavar="job")
     for name, job in JOBS.items():
         _describe_job(jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__), job)

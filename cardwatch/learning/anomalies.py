@@ -80,7 +80,11 @@ def score(model: Tables, rows: DataFrame) -> DataFrame:
 
 
 def learn_transaction_anomalies(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
-    """Score every transaction against its card's learned habits, to find fraud that the four rules miss."""
+    """Score every transaction against its card's learned habits, to find fraud that the four rules miss.
+
+    Saves the habits, and returns one row per transaction that has a card and a time, with its three surprises
+    and their sum as ``score``.
+    """
     tables, store = open_tables(spark, path), Warehouse(spark, warehouse)
     rows = materialize(observations(tables.transactions, tables.terminals), "observations")
     with store.update() as draft:

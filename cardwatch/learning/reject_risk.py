@@ -89,7 +89,10 @@ def score(model: Tables, rows: DataFrame) -> DataFrame:
 def learn_reject_risk(
     spark: SparkSession, path: str, warehouse: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn the chance of rejection from the transactions before ``cutoff``, and score the later ones."""
+    """Learn the chance of rejection from the transactions before ``cutoff``, and score the later ones.
+
+    Saves the model, and returns one row per later success or rejection with its predicted ``risk``.
+    """
     tables, store = open_tables(spark, path), Warehouse(spark, warehouse)
     is_past = F.expr(f"trans_date < TIMESTAMP_NTZ '{cutoff}'")
     with store.update() as draft:

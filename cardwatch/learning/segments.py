@@ -71,7 +71,11 @@ def assign(model: Tables, habits: DataFrame) -> DataFrame:
 
 
 def learn_card_segments(spark: SparkSession, path: str, warehouse: str | None = None, segments: int = 4) -> DataFrame:
-    """Group cards by their typical amount, their share of cash and their share of night-time use."""
+    """Group cards by their typical amount, their share of cash and their share of night-time use.
+
+    Saves the centres and their scaling, and returns one row per card with enough transactions: its three habits
+    and its ``segment``. The same input gives the same segments.
+    """
     habits = materialize(spending_habits(open_tables(spark, path).transactions), "spending-habits")
     store = Warehouse(spark, warehouse)
     with store.update() as draft:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import skew_join
 from cardwatch.session import materialize, shuffle_partitions

@@ -1,4 +1,8 @@
-"""Jobs that keep the four dimensions current. The old dimension stays readable until the new one is published."""
+"""Jobs that keep the four dimensions current, by the rules of :mod:`cardwatch.operators.merge`.
+
+Each merge stages its input, quarantines rows that can't be loaded and returns the whole dimension. The old
+dimension stays readable until the new one is published.
+"""
 
 from __future__ import annotations
 
@@ -49,7 +53,10 @@ def merge_cards(spark: SparkSession, path: str, warehouse: str | None = None) ->
 
 
 def merge_terminals(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the terminals in line with the dropped lists: insert, overwrite, and delete those in no list."""
+    """Bring the terminals in line with the dropped lists: insert, overwrite, and delete those in no list.
+
+    The lists of all dates are staged together, and each terminal's newest row counts.
+    """
     checked = check_terminal_workbooks(open_tables(spark, path).read(INBOX_WORKBOOKS))
     with Warehouse(spark, warehouse).start_from(path, TERMINALS.table).update() as draft:
         return merge_stage(draft, TERMINALS, stage_files(draft, TERMINALS.stage, checked))

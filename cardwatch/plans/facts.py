@@ -95,7 +95,10 @@ def partition_facts_by_day(
 
 
 def enrich_transactions(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
-    """Write every transaction with its city, account and holder, as a wide table for investigators."""
+    """Write every transaction with its city, account and holder, as a wide table for investigators.
+
+    Every stored row is kept, copies included, and appears once per linked holder.
+    """
     tables = open_tables(spark, path)
     holders = card_holders(tables.cards, tables.accounts, tables.clients)
     enriched = skew_join(with_city(tables.transactions, tables.terminals), holders, "card_num")
@@ -104,7 +107,10 @@ def enrich_transactions(spark: SparkSession, path: str, warehouse: str | None =
 
 
 def consolidate_blacklist(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
-    """Write the ever-growing blacklist as one row per passport, with its dates and the clients it concerns."""
+    """Write the ever-growing blacklist as one row per passport, with its dates and the clients it concerns.
+
+    ``entries`` counts a passport's blacklist rows and ``holders`` the distinct clients who have it.
+    """
     tables = open_tables(spark, path)
     passports = (
         tables.blacklist.where("passport_num IS NOT NULL")

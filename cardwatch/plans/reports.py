@@ -1,7 +1,8 @@
 """Jobs that add to the fraud report.
 
 The report is stored by run date, not by ``report_dt``: one run writes two report dates, so replacing a
-report date would wipe rows of the neighbouring run. A rerun replaces only its own run's rows.
+report date would wipe rows of the neighbouring run. A rerun replaces only its own run's rows. What the
+rows hold is described in :mod:`cardwatch.rules.report`.
 """
 
 from __future__ import annotations

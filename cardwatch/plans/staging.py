@@ -60,14 +60,20 @@ def stage_source_tables(spark: SparkSession, path: str, warehouse: str | None =
 
 
 def stage_terminal_workbooks(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
-    """Read a backlog of daily terminal workbooks into one stage table, each row dated by its file."""
+    """Read a backlog of daily terminal workbooks into one stage table, each row dated by its file.
+
+    Undated and unreadable files and over-long rows go to the quarantine. Returns the staged rows.
+    """
     checked = check_terminal_workbooks(open_tables(spark, path).read(INBOX_WORKBOOKS))
     with Warehouse(spark, warehouse).update() as draft:
         return stage_files(draft, STG_TERMINALS, checked)
 
 
 def quarantine_transaction_lines(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
-    """Keep each line of the transaction files that can't be loaded, with its reason, so it can be sent again."""
+    """Keep each line of the transaction files that can't be loaded, with its reason, so it can be sent again.
+
+    Returns the rejected lines, unchanged, with their file and line number.
+    """
     checked = check_transaction_lines(open_tables(spark, path).read(INBOX_LINES))
     with Warehouse(spark, warehouse).update() as draft:
         return draft.append(QUARANTINE, checked.rejected)

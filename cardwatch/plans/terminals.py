@@ -36,7 +36,11 @@ def replay_lists(warehouse: Warehouse, lists: DataFrame) -> None:
 
 
 def replay_terminal_snapshots(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
-    """Catch up on a backlog of terminal lists day by day, ending with what nightly runs would have left."""
+    """Catch up on a backlog of terminal lists day by day, ending with what nightly runs would have left.
+
+    Unlike in one merge of all lists, a terminal that is missing for a day is deleted and later comes back as
+    new. Returns the dimension.
+    """
     store = Warehouse(spark, warehouse).start_from(path, DIM_TERMINALS)
     replay_lists(store, dropped_terminal_lists(open_tables(spark, path)))
     return store.read(DIM_TERMINALS)

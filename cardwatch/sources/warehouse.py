@@ -53,13 +53,17 @@ def _newest_version(spark: SparkSession, root: str) -> int:
 
 
 class Snapshot(Tables):
-    """The tables of one version. ``progress`` holds what jobs noted about how far they have come."""
+    """The tables of one version.
+
+    ``progress`` holds what jobs noted about how far they have come, and ``pins`` the older versions they still need.
+    """
 
     def __init__(self, spark: SparkSession, root: str, version: int):
         super().__init__(spark)
         self.root, self.version = root, version
         state = json.loads(filesystem.read_text(spark, _version_file(root, version))) if version else {}
         self.progress: dict[str, int | str] = state.get("progress", {})
+        self.pins: dict[str, int] = state.get("pins", {})
         self._tables: dict[str, dict] = state.get("tables", {})
 
     def has(self, table: Table) -> bool:
@@ -83,6 +87,10 @@ class Snapshot(Tables):
     def folders_per_period(self, table: Table) -> Counter[str]:
         return Counter(map(_period_in, self.folders(table)))
 
+    def writes(self) -> set[str]:
+        """The ``<table>/write=<id>`` folders that this version reads from."""
+        return {f"{name}/{path.partition('/')[0]}" for name, entry in self._tables.items() for path in entry["folders"]}
+
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise LookupError(f"The warehouse at {self.root} has no table {table.name}.")
@@ -117,6 +125,10 @@ class Draft(Snapshot):
         super().__init__(spark, root, version)
         self._lock = threading.Lock()
 
+    def pinned(self, name: str) -> Snapshot:
+        """The version that was current when a draft first asked for this name. Its files stay in use."""
+        return Snapshot(self.spark, self.root, self.pins.setdefault(name, self.version))
+
     def create(self, *tables: Table) -> None:
         """Declare empty tables, leaving those that exist alone."""
         for table in tables:
@@ -160,7 +172,7 @@ class Draft(Snapshot):
     def publish(self) -> None:
         """Show all of the draft's changes to readers in one step."""
         version = self.version + 1
-        state = json.dumps({"progress": self.progress, "tables": self._tables}, indent=1)
+        state = json.dumps({"progress": self.progress, "pins": self.pins, "tables": self._tables}, indent=1)
         try:
             filesystem.create_text(self.spark, _version_file(self.root, version), state)
         except FileExistsError as clash:
@@ -238,6 +250,22 @@ class Warehouse:
                         draft.adopt(table, extracts.location(table))
         return self
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the newest versions needs. Those of a job that is still writing are among them."""
+        newest = _newest_version(self.spark, self.root)
+        if not newest or keep_versions < 1:
+            raise ValueError(f"{self.root} must be a warehouse, and at least one version must be kept.")
+        kept = [self.as_of(version) for version in range(newest, 0, -1)[:keep_versions]]
+        kept += [self.as_of(version) for version in set(kept[0].pins.values())]
+        written = {
+            f"{table}/{folder}"
+            for table in filesystem.list_names(self.spark, self.root)
+            if not table.startswith("_")
+            for folder in filesystem.list_names(self.spark, f"{self.root}/{table}")
+            if folder.startswith(_WRITTEN)
+        }
+        return [f"{self.root}/{folder}" for folder in sorted(written.difference(*[old.writes() for old in kept]))]
+
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The tables under ``path``, which is a warehouse or a folder of Parquet extracts."""

@@ -15,14 +15,14 @@ from cardwatch.sources.warehouse import Draft, Warehouse
 from cardwatch.streaming.runner import append_batch, publish_batches
 
 
-def upsert(warehouse: Warehouse, dimension: Dimension, draft: Draft, rows: DataFrame) -> None:
+def upsert(dimension: Dimension, draft: Draft, rows: DataFrame) -> None:
     """Leave the dimension as if only each key's newest row so far had arrived.
 
     Merging batch after batch wouldn't do that: a stale row would overwrite a newer one, and a value that
     changes and changes back would move ``update_dt``. So the newest rows are kept in a table of their own and
     merged into the version of the dimension that the stream began with.
     """
-    began_with = warehouse.as_of(draft.progress.setdefault(f"{dimension.table.name} before its stream", draft.version))
+    began_with = draft.pinned(f"{dimension.table.name} before its stream")
     newest = Table(f"{dimension.table.name}_newest", dimension.table.types)
     draft.create(newest)
 
@@ -42,4 +42,4 @@ def start_dimension_upsert(
 ) -> StreamingQuery:
     """Publish the dimension after each batch of its source table's rows. No other job may write it meanwhile."""
     rows = feed.select(*dimension.source.columns).toDF(*dimension.table.columns)
-    return publish_batches(rows, warehouse, dimension.table, partial(upsert, warehouse, dimension), every)
+    return publish_batches(rows, warehouse, dimension.table, partial(upsert, dimension), every)

@@ -7,7 +7,6 @@ import pytest
 from cardwatch.analytics import sketches
 from cardwatch.rules.sql import DISTINCT_TRANSACTIONS
 from tests.support.compare import query
-from tests.support.fixtures import given_tables
 
 ACTIVE_CARDS = f"""
 WITH uses AS (SELECT DISTINCT city, day, card_num FROM ({DISTINCT_TRANSACTIONS}) WHERE card_num IS NOT NULL)
@@ -20,8 +19,8 @@ SELECT city, oper_type, list(amt ORDER BY amt) FROM ({DISTINCT_TRANSACTIONS}) WH
 
 
 @pytest.fixture(params=["large", "messy"])
-def folder(request, messy_folder):
-    return given_tables("sf0.1") if request.param == "large" else messy_folder
+def folder(request, data_dir, messy_folder):
+    return f"{data_dir}/sf0.1" if request.param == "large" else messy_folder
 
 
 def test_active_cards_are_within_five_percent(spark, folder, warehouse):

@@ -8,7 +8,6 @@ from cardwatch.learning.reject_risk import examples, learn_reject_risk, score
 from cardwatch.sources.tables import Extracts
 from tests.support.brute_force import area_under_curve
 from tests.support.compare import query
-from tests.support.fixtures import given_tables
 from tests.support.rows import TODAY, transaction, write_tables
 
 HELD_OUT = f"""
@@ -17,8 +16,8 @@ WHERE trans_date >= '{TRAINING_CUTOFF}' AND oper_result IN ('SUCCESS', 'REJECT')
 """
 
 
-def test_held_out_risks_are_calibrated_and_rank_better_than_the_amount(spark):
-    folder = given_tables("sf0.01")
+def test_held_out_risks_are_calibrated_and_rank_better_than_the_amount(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
     scored = learn_reject_risk(spark, folder).collect()
     by_amount = [(-math.inf if amount is None else amount, rejected) for _, rejected, amount in query(folder, HELD_OUT)]
     assert area_under_curve([(row.risk, row.rejected) for row in scored]) > area_under_curve(by_amount)

@@ -3,7 +3,6 @@ import numpy as np
 from cardwatch.learning.segments import HABITS, SEGMENT_MODEL, learn_card_segments
 from cardwatch.session import session_settings
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.fixtures import given_tables
 from tests.support.rows import transaction, write_tables
 
 SPENDING_HABITS = """
@@ -14,8 +13,8 @@ WHERE card_num IS NOT NULL AND trans_date IS NOT NULL AND amt > 0 GROUP BY 1 HAV
 """
 
 
-def test_four_segments_explain_most_of_the_spread(spark, warehouse):
-    cards = learn_card_segments(spark, given_tables("sf0.01"), warehouse.root).toPandas()
+def test_four_segments_explain_most_of_the_spread(spark, data_dir, warehouse):
+    cards = learn_card_segments(spark, f"{data_dir}/sf0.01", warehouse.root).toPandas()
     points, segment = cards[list(HABITS)].to_numpy(), cards["segment"].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     distances = np.array([((points - points[segment == own].mean(axis=0)) ** 2).sum(axis=1) for own in range(4)])

@@ -90,6 +90,19 @@ def test_compaction_leaves_what_it_merged_earlier_alone(spark, warehouse):
     assert bag(draft.blacklist, "passport_num") == dict.fromkeys("abcd", 1)
 
 
+def test_only_folders_that_no_kept_or_pinned_version_reads_are_unused(spark, warehouse):
+    written = []
+    for passport in ("pinned", "expired", "kept", "current"):
+        with warehouse.update() as draft:
+            if written:
+                assert bag(draft.pinned("first").blacklist, "passport_num") == {"pinned": 1}
+            draft.replace(FACT_BLACKLIST, frame(spark, FACT_BLACKLIST, [(passport,)]))
+        written += draft.writes()
+    assert warehouse.unused_folders(keep_versions=2) == [f"{warehouse.root}/{written[1]}"]
+    with pytest.raises(ValueError, match="at least one version"):
+        warehouse.unused_folders(keep_versions=0)
+
+
 def test_unknown_tables_and_changed_declarations_are_errors(warehouse):
     warehouse.create(FACT_BLACKLIST)
     assert warehouse.read(FACT_BLACKLIST).dtypes == list(FACT_BLACKLIST.types.items())
