@@ -76,7 +76,7 @@ def report_nights(warehouse: Warehouse, tables: Tables, nights: Sequence[date])
         def report(night: date) -> None:
             draft.replace_period(FRAUD_REPORT, report_rows(LoadedThrough(tables, night), night), night)
 
-        run_together(warehouse.spark, [partial(report, night) for night in nights])
+        run_together(warehouse.spark, [partial(report, night) for night in sorted(set(nights))])
 
 
 def accumulate_fraud_report(

@@ -27,6 +27,7 @@ SESSION_SETTINGS = {
     # Recording where each column was made costs a dozen calls into the JVM per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_STEPS_AT_ONCE = 8
 
 
 def build_session(app_name: str = "cardwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -93,6 +94,6 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Waits for all of them, and raises the first failure only then.
     """
     steps = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(step) for step in steps]
     return [step.result() for step in running]
