@@ -19,8 +19,11 @@ from cardwatch.session import shuffle_partitions
 SLICE = "_slice"
 
 SLICE_ROWS_SETTING = "spark.cardwatch.sliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 5_000_000
+MIN_SLICE_ROWS = 12_500
+MAX_SLICE_ROWS = 2_500_000
+
+# A key is busy if it would fill a whole shuffle partition, which is this many slices. Below that, slicing
+# costs more than it saves.
 SLICES_PER_PARTITION = 4
 
 # These two bound the sample, the number of busy keys and of slices, and so everything that is collected or
@@ -80,7 +83,9 @@ def find_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> Cuts | None:
         .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY _position) AS _place")
         .where(f"_place % {step} = 0")
         .groupBy("_key")
-        .agg(F.expr("sort_array(collect_set(_position)) AS _points"))
+        .agg(F.expr("sort_array(collect_set(_position)) AS _points"), F.expr("count(*) AS _slices"))
+        .where(f"_slices >= {SLICES_PER_PARTITION}")
+        .drop("_slices")
         .toArrow()
     )
     return Cuts(key, order, points) if points.num_rows else None

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.joins import skew_join
 from cardwatch.operators.slices import MIN_SLICE_ROWS, SLICE, Cuts, find_cuts
 from cardwatch.session import shuffle_partitions
 
@@ -60,11 +61,11 @@ class Timelines:
     def where(self, condition: str) -> Timelines:
         return self.transform(lambda rows: rows.where(condition))
 
-    def join(self, per_key: DataFrame) -> Timelines:
-        """Left-join a table with one row per key. After a window, this shuffles none of the rows again."""
+    def join(self, table: DataFrame) -> Timelines:
+        """Left-join a table on the key. After a window, ordinary rows need no further shuffle or sort for that."""
         return self._apply(
-            lambda rows: rows.join(per_key, self.key, "left"),
-            lambda rows: rows.join(F.broadcast(per_key.where(self.cuts.is_busy())), self.key, "left"),
+            lambda rows: rows.join(table, self.key, "left"),
+            lambda rows: skew_join(rows, table.where(self.cuts.is_busy()), self.key),
         )
 
     def distinct(self, *columns: str) -> Timelines:

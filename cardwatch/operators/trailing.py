@@ -49,13 +49,14 @@ def _by_sweep(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str
     """Let each row enter and later leave the window, which turns the sums into running ones that can be sliced."""
     time, *tie_breakers = order
 
-    def event(delay: int, phase: int, signs: Mapping[str, int]) -> str:
-        changes = [f"({value}) * {signs.get(name, 0)} AS _change_{name}" for name, (value, _) in sums.items()]
-        return f"struct({time} + {seconds(delay)} AS _at, {phase} AS _phase, {', '.join(changes)})"
-
-    events = [event(0, _ENTER, dict.fromkeys(sums, 1)), event(0, _READ, {})]
-    for length in sorted({trailing.seconds for trailing in sums.values()}):
-        events.append(event(length, _LEAVE, {name: -1 for name in sums if sums[name].seconds == length}))
+    def event(delay: int, phase: int, changes: Mapping[str, str]) -> str:
+        values = ", ".join(f"{changes.get(name, 0)} AS _change_{name}" for name in sums)
+        return f"struct({time} + {seconds(delay)} AS _at, {phase} AS _phase, {values})"
+
+    events = [event(0, _ENTER, {name: value for name, (value, _) in sums.items()}), event(0, _READ, {})]
+    for delay in sorted({trailing.seconds for trailing in sums.values()}):
+        leaving = {name: f"-({value})" for name, (value, length) in sums.items() if length == delay}
+        events.append(event(delay, _LEAVE, leaving))
     swept = rows.selectExpr("*", f"inline(array({', '.join(events)}))")
     return (
         Timelines.of(swept, key, ["_at", "_phase", *tie_breakers])

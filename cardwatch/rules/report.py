@@ -6,56 +6,85 @@ once per linked holder; a hit on an unknown card appears with no holder.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import skew_join
-from cardwatch.rules import AMOUNT_PROBING, CITY_HOP
-from cardwatch.rules.documents import document_hits
+from cardwatch.operators.joins import skew_join, union_all
+from cardwatch.rules import AMOUNT_PROBING, BAD_PASSPORT, CITY_HOP, EXPIRED_ACCOUNT
+from cardwatch.rules.documents import DOCUMENT_EVENT_TYPE, DOCUMENT_FLAGS, document_hits
 from cardwatch.rules.links import card_holders
-from cardwatch.rules.sequences import card_timelines, city_hops, probing_hits, sequence_hits
+from cardwatch.rules.sequences import (
+    SEQUENCE_EVENT_TYPES,
+    SEQUENCE_FLAGS,
+    card_timelines,
+    city_hops,
+    one_row_per_type,
+    probing_hits,
+    with_evidence,
+)
+from cardwatch.rules.verdicts import IS_SUSPICIOUS
 from cardwatch.sources.tables import Tables
 
 
 def document_rows(tables: Tables, run_date: date) -> DataFrame:
-    """Report rows of types 1 and 2, dated the day before the run.
+    """Report rows of types 1 and 2.
 
     A transaction is judged once per blacklist entry of its holder's passport, so it may appear under both types.
     """
-    entries = tables.blacklist.withColumnRenamed("passport_num", "passport")
-    limits = _holders(tables).join(entries, "passport", "left")
-    return _layout(document_hits(tables.transactions, limits), run_date - timedelta(days=1))
+    limits = _holders(tables).join(_blacklist_entries(tables), "passport", "left")
+    return _layout(document_hits(tables.transactions, limits), run_date)
 
 
 def city_hop_rows(tables: Tables, run_date: date) -> DataFrame:
     """Report rows of type 3."""
     hits = city_hops(card_timelines(tables.transactions), tables.terminals)
-    return _with_holders(hits.withColumn("event_type", F.lit(CITY_HOP)), tables, run_date)
+    return _layout(_with_holders(hits, tables, CITY_HOP), run_date)
 
 
 def probing_rows(tables: Tables, run_date: date) -> DataFrame:
     """Report rows of type 4."""
     hits = probing_hits(card_timelines(tables.transactions), count_copies=True)
-    return _with_holders(hits.withColumn("event_type", F.lit(AMOUNT_PROBING)), tables, run_date)
+    return _layout(_with_holders(hits, tables, AMOUNT_PROBING), run_date)
 
 
 def report_rows(tables: Tables, run_date: date) -> DataFrame:
-    """Report rows of all four types. Types 3 and 4 share one sort of the transactions."""
-    hits = sequence_hits(card_timelines(tables.transactions), tables.terminals, count_copies=True)
-    return document_rows(tables, run_date).unionByName(_with_holders(hits, tables, run_date))
+    """The rows of the three functions above, from one shuffle and sort of the transactions by card.
+
+    Types 1 and 2 need a holder once per blacklist entry, types 3 and 4 only once. So that one join serves
+    both, a listed holder has a further row, and ``only_for`` tells the two kinds apart.
+    """
+    entries = _blacklist_entries(tables).withColumn("only_for", F.lit("documents"))
+    listed = entries.select("passport").distinct().withColumn("only_for", F.lit("sequences"))
+    suspicious = (
+        with_evidence(card_timelines(tables.transactions), tables.terminals, count_copies=True)
+        .join(_holders(tables).join(union_all([entries, listed]), "passport", "left"))
+        .transform(lambda rows: rows.selectExpr("*", *DOCUMENT_FLAGS, *SEQUENCE_FLAGS))
+        .where(IS_SUSPICIOUS)
+        .unfolded()
+    )
+    event_types = [
+        f"if(only_for = 'sequences', NULL, {DOCUMENT_EVENT_TYPE})",
+        *[f"if(only_for = 'documents', NULL, {event_type})" for event_type in SEQUENCE_EVENT_TYPES],
+    ]
+    return _layout(one_row_per_type(suspicious, event_types), run_date)
 
 
 def _holders(tables: Tables) -> DataFrame:
     return card_holders(tables.cards, tables.accounts, tables.clients)
 
 
-def _with_holders(hits: DataFrame, tables: Tables, report_date: date) -> DataFrame:
-    return _layout(skew_join(hits, _holders(tables), "card_num"), report_date)
+def _blacklist_entries(tables: Tables) -> DataFrame:
+    return tables.blacklist.withColumnRenamed("passport_num", "passport")
 
 
-def _layout(findings: DataFrame, report_date: date) -> DataFrame:
-    return findings.selectExpr(
-        "trans_date AS event_dt", "passport", "fio", "phone", "event_type", f"DATE '{report_date}' AS report_dt"
-    )
+def _with_holders(hits: DataFrame, tables: Tables, event_type: str) -> DataFrame:
+    return skew_join(hits.withColumn("event_type", F.lit(event_type)), _holders(tables), "card_num")
+
+
+def _layout(findings: DataFrame, run_date: date) -> DataFrame:
+    """The report's six columns. Types 1 and 2 are dated the day before the run."""
+    days_back = f"if(event_type IN ('{BAD_PASSPORT}', '{EXPIRED_ACCOUNT}'), 1, 0)"
+    report_date = f"date_sub(DATE '{run_date}', {days_back}) AS report_dt"
+    return findings.selectExpr("trans_date AS event_dt", "passport", "fio", "phone", "event_type", report_date)

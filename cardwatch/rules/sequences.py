@@ -73,9 +73,9 @@ def with_evidence(
     return _with_two_before(cards.transform(with_city, terminals), EVIDENCE, keep, count_copies)
 
 
-def sequence_hits(cards: Timelines, terminals: DataFrame, count_copies: bool = False) -> DataFrame:
-    """One row per transaction and ``event_type`` for rules 3 and 4."""
-    evidence = with_evidence(cards, terminals, count_copies=count_copies).rows
+def sequence_hits(cards: Timelines, terminals: DataFrame) -> DataFrame:
+    """One row per distinct transaction and ``event_type`` for rules 3 and 4."""
+    evidence = with_evidence(cards, terminals).rows
     return one_row_per_type(evidence.selectExpr("card_num", *CARD_ORDER, *SEQUENCE_FLAGS), SEQUENCE_EVENT_TYPES)
 
 

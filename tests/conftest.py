@@ -35,7 +35,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def small_slices(spark):
     """Makes a card with a few dozen rows a busy one."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: "32"}):
+    with session_settings(spark, {SLICE_ROWS_SETTING: "16"}):
         yield
 
 

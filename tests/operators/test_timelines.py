@@ -30,7 +30,7 @@ def histories(rows, backwards=False):
         seen[row[0]].append(row)
 
 
-@pytest.fixture(params=[1, 40, 10_000], ids=["a slice per row", "a few slices", "no slices"])
+@pytest.fixture(params=[1, 16, 10_000], ids=["a slice per row", "a few slices", "no slices"])
 def timelines(spark, request):
     rows = small_frame(spark, ROWS, "key string, second int, id int, value int")
     timed = rows.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, second) AS time")

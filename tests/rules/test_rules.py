@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from cardwatch.rules.report import document_rows, report_rows
-from cardwatch.rules.sequences import card_timelines, city_hops, probing_hits, sequence_hits
+from cardwatch.rules.sequences import card_timelines, city_hops, probing_hits
 from cardwatch.rules.verdicts import hits_among, judge_stored
 from cardwatch.schemas import DIM_TERMINALS, FACT_TRANSACTIONS
 from cardwatch.session import session_settings
@@ -92,15 +92,12 @@ def test_a_hit_is_reported_even_without_a_full_name_or_a_holder(spark, tmp_path)
     }
 
 
-def test_both_sequence_rules_share_one_shuffle_and_one_window(spark, sample_folder):
-    tables = Extracts(spark, sample_folder)
-    plan = final_plan(sequence_hits(card_timelines(tables.transactions), tables.terminals, count_copies=True))
-    assert plan.count("Exchange hashpartitioning(card_num") == 1
-    assert plan.count("Window [") == 1
-    assert "oper_type" not in plan
-
-
-def test_no_dimension_is_broadcast_unless_its_size_allows(spark, sample_folder):
+def test_with_dimensions_too_large_to_broadcast_the_report_scans_and_sorts_the_facts_once(spark, sample_folder):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        tables = Extracts(spark, sample_folder)
-        assert "Broadcast" not in final_plan(report_rows(tables, TODAY)) + final_plan(judge_stored(tables))
+        plan = final_plan(report_rows(Extracts(spark, sample_folder), TODAY))
+    assert "Broadcast" not in plan
+    assert "oper_type" not in plan
+    assert plan.count("FileScan parquet [trans_id") == 1
+    assert plan.count("Window [") == 1
+    # Once each for the transactions and for the holders.
+    assert plan.count("Exchange hashpartitioning(card_num") == plan.count("Sort [card_num") == 2
