@@ -40,6 +40,7 @@ def top_flagged_clients(spark: SparkSession, path: str, places: int = 100) -> Da
         .agg(F.count("*").alias("flagged"), F.sum("amt").alias("amount"), F.max("trans_date").alias("last_event_dt"))
     )
     clients = tables.clients.selectExpr("client_id", "client_id AS client")
+    # This window has no partition, but it sees only the rows that the limit leaves.
     place = "row_number() OVER (ORDER BY flagged DESC, client_id) AS place"
     return (
         skew_join(cards_of_clients(clients, tables.accounts, tables.cards), per_card, "card_num", "inner")

@@ -192,9 +192,9 @@ class Draft(Snapshot):
         if period or not table.time_column:
             rows.write.parquet(location)
             return [folder]
-        # Rebalancing spreads a large period over many files and gathers a small one into few.
-        divided = rows.selectExpr("*", f"{table.period_start()} AS {unit}").hint("rebalance", unit)
-        divided.write.partitionBy(unit).parquet(location)
+        # Rebalancing spreads a large day over many tasks and gathers small ones into few files.
+        balanced = rows.selectExpr("*", f"date({table.time_column}) AS _day").hint("rebalance", "_day").drop("_day")
+        balanced.selectExpr("*", f"{table.period_start()} AS {unit}").write.partitionBy(unit).parquet(location)
         return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, location) if name.startswith(unit)]
 
     def _relist(self, table: Table, added: Sequence[str], dropped: Collection[str] = ()) -> None:
