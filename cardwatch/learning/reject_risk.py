@@ -35,9 +35,11 @@ INTERCEPT = "intercept"
 FOLDS = 5
 # A track record starts as if from this many average transactions.
 PRIOR_STRENGTH = 20
+# Each power of ten of the amount has a slope of its own, so a few huge amounts can't flatten the curve for all.
+AMOUNT_DECADES = 6
 
 _INPUTS = {
-    "log_amount": "if(amt > 0, log1p(amt), 0)",
+    **{f"amount_from_1e{k}": f"least(greatest(log10(amt) - {k}, 0), 1)" for k in range(AMOUNT_DECADES)},
     "no_amount": "(amt > 0) IS NOT TRUE",
     "night": AT_NIGHT,
     "withdrawal": "oper_type = 'WITHDRAW'",

@@ -69,13 +69,18 @@ class Timelines:
         )
 
     def distinct(self, *columns: str) -> Timelines:
-        """Keep the key, the order and ``columns``, and one row of each group of copies."""
-        kept, row_id = [self.key, *self.order, *columns], self.order[-1]
-        repeats = f"lag({row_id}) {self._over(self.key)} <=> {row_id} AS _repeats"
-        return self._apply(
-            lambda rows: rows.selectExpr(*kept, repeats).where("NOT _repeats").drop("_repeats"),
-            lambda rows: rows.selectExpr(*kept, SLICE).distinct(),
-        )
+        """Keep the key, the order and ``columns``, and only one of the rows that tie in the order."""
+        position, row_id = [*self.order, self.key], self.order[-1]
+
+        def while_sorted(rows: DataFrame) -> DataFrame:
+            repeats = f"lag({row_id}) {self._over(self.key)} <=> {row_id} AS _repeats"
+            return rows.selectExpr(*position, *columns, repeats).where("NOT _repeats").drop("_repeats")
+
+        def before_shuffling(rows: DataFrame) -> DataFrame:
+            one = F.expr(f"max(struct({', '.join([*columns, SLICE])})) AS _one")
+            return rows.groupBy(*position).agg(one).selectExpr(*position, "_one.*")
+
+        return self._apply(while_sorted, before_shuffling)
 
     def folded(self, *columns: str, copies: int) -> Timelines:
         """Keep the key, the order and ``columns``, for steps that can't tell apart more than a few ``copies``.

@@ -55,6 +55,11 @@ def test_previous_rows_running_sums_and_latest_values_cross_slices(timelines, ba
     assert bag(result.rows, "id", "prev_id", "prev2_id", "place", "latest") == expected
 
 
+def test_a_row_that_was_sent_again_with_another_value_still_counts_once(timelines):
+    two_versions = timelines.transform(lambda rows: rows.selectExpr("*", "explode(array('old', 'new')) AS version"))
+    assert bag(two_versions.distinct("version").rows, "id") == Counter(row[2] for row in set(ROWS))
+
+
 def test_folded_copies_come_back_with_their_own_neighbours(timelines):
     result = timelines.folded(copies=3).with_previous(["id"], ["prev", "prev2"]).unfolded()
     expected = Counter((row[2], *([r[2] for r in before] + [None, None])[:2]) for row, before in histories(ROWS))

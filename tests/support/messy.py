@@ -23,6 +23,7 @@ CITIES = [None, "", "Alba", "alba", "Alba", "Бора", "😀", "～"]
 NAMES = [None, "", "Ash", "ash ", "Asch", "Ёж", JUST_FITS]
 DAYS = [date(2024, 3, 18) + timedelta(days=step) for step in range(11)]
 DATES = [None, None, *DAYS[::2], date(2024, 4, 1), date(2024, 5, 1), date(2024, 5, 2), date(9999, 12, 31)]
+FAR_DAYS = [date(1582, 10, 10), date(1969, 12, 31), date(9999, 11, 1)]
 GAPS = [0, 0, 1, 300, 600, 600, 600.000001, 1200, 1200.5, 3600, 3600.000001, 86400, 86400.25]
 AMOUNTS = [None, "0", "-5", "10", "10", "12.5", "20", "20", "30", "300.01", "9999999999999999.99"]
 RESULTS = [None, "success", "REJECT ", "SUCCESS", "SUCCESS", "SUCCESS", "REJECT", "REJECT", "REJECT"]
@@ -97,8 +98,9 @@ def write_messy_tables(folder: Path, seed: int) -> str:
 def _transactions(draw: random.Random, prefix: str) -> list[tuple]:
     """Each card's operations at telling distances. Two cards, one of them null, hold half of all rows."""
     rows = []
-    for card in [*CARDS, *["001"] * 20, *[None] * 8]:
-        time = datetime.combine(draw.choice(DAYS[:-2]), datetime.min.time()) + timedelta(hours=draw.choice([2, 23]))
+    bursts = [(card, draw.choice(DAYS[:-2])) for card in [*CARDS, *["001"] * 20, *[None] * 8]]
+    for card, day in [*bursts, *zip(["001", "002", None], FAR_DAYS)]:
+        time = datetime.combine(day, datetime.min.time()) + timedelta(hours=draw.choice([2, 23]))
         steps = []
         for _ in range(draw.randrange(2, 12)):
             if draw.random() < 0.25:
