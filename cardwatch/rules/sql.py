@@ -9,7 +9,7 @@ STORED_ROWS = f"""
 SELECT *, trans_date::DATE AS day FROM fact_transactions LEFT JOIN ({TERMINAL_CITIES}) USING (terminal)
 """
 
-DISTINCT_TRANSACTIONS = f"SELECT DISTINCT ON (trans_id) * FROM ({STORED_ROWS})"
+DISTINCT_TRANSACTIONS = f"SELECT DISTINCT ON (trans_id) * FROM ({STORED_ROWS}) ORDER BY trans_id, update_dt"
 
 CARD_HOLDERS = """
 SELECT card.card_num, card.account_num, account.valid_to, person.client_id, person.passport_num AS passport,

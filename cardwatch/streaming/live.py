@@ -3,7 +3,8 @@
 After every batch ``live_alerts`` equals what the rules find in the warehouse as it then stands. A backdated
 blacklist entry therefore raises alerts on old transactions, a renewed passport withdraws them, and it
 doesn't matter whether a card or its first transaction arrives first. Terminals are inserted and overwritten
-but never deleted, since a stream can't tell when a day's list is complete.
+but never deleted, since a stream can't tell when a day's list is complete. A transaction that is sent again
+stays as it was first stored.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from cardwatch.schemas import (
     Table,
 )
 from cardwatch.session import materialize, run_together
-from cardwatch.sources.tables import Tables
+from cardwatch.sources.tables import Tables, periods_of
 from cardwatch.sources.warehouse import Draft, Warehouse
 from cardwatch.streaming.alerts import DOCUMENT_ALERTS
 from cardwatch.streaming.dimensions import upsert
@@ -74,6 +75,8 @@ def _apply_batch(warehouse: Warehouse, draft: Draft, batch: DataFrame) -> None:
     def store(table: Table) -> None:
         if table in _DIMENSION_OF:
             upsert(_DIMENSION_OF[table], draft, arrived[table])
+        elif table is FACT_TRANSACTIONS:
+            append_batch(draft, table, _not_yet_stored(before, arrived[table]))
         else:
             append_batch(draft, table, arrived[table])
 
@@ -95,6 +98,14 @@ def _apply_batch(warehouse: Warehouse, draft: Draft, batch: DataFrame) -> None:
         view.refresh(draft, FACT_TRANSACTIONS, moments)
 
 
+def _not_yet_stored(tables: Tables, transactions: DataFrame) -> DataFrame:
+    """A resent transaction falls on the day of its original, so only the batch's own days are searched."""
+    same_days = tables.read_periods(FACT_TRANSACTIONS, periods_of(transactions, FACT_TRANSACTIONS))
+    once = transactions.distinct()
+    known = skew_join(same_days.select("trans_id"), once, "trans_id", "left_semi")
+    return once.join(known.distinct(), "trans_id", "left_anti")
+
+
 def _rows_by_table(batch: DataFrame) -> dict[Table, DataFrame]:
     """Take apart a batch that has one struct column per feed, leaving out the feeds that brought nothing."""
     counts = batch.agg(*[F.count(name).alias(name) for name in batch.columns]).first().asDict()

@@ -179,6 +179,8 @@ def test_live_alerts_follow_changes_of_the_dimensions(spark, tmp_path, warehouse
         return sorted(bag(warehouse.read(LIVE_ALERTS), "trans_id || ' is type ' || event_type").elements())
 
     assert send(fact_transactions=transaction("3", card="new card")) == ["2 is type 3"]
+    assert send(fact_transactions=transaction("2", 59, "A")) == ["2 is type 3"]
+    assert warehouse.current().transactions.count() == 3
     assert send(dim_terminals=("A", "POS", "Bora")) == []
     assert send(fact_blacklist=("passport", TODAY)) == ["1 is type 1", "2 is type 1"]
     assert send(dim_cards=("new card  ", "account")) == ["1 is type 1", "2 is type 1", "3 is type 1"]
