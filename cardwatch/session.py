@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardwatch.sources.filesystem import remove_folder
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -29,6 +32,8 @@ SESSION_SETTINGS = {
 }
 MAX_STEPS_AT_ONCE = 8
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def build_session(app_name: str = "cardwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session in which adaptive execution splits skewed joins."""
@@ -78,9 +83,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    _scratch_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove, when the block ends, the folders that :func:`materialize` has made within it."""
+    folders: list[str] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield folders
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            remove_folder(spark, folder)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it made on the way."""
+    with scratch_tables(spark) as folders:
+        result = materialize(build(), purpose)
+        kept = folders.pop()
+    _scratch_folders.get([]).append(kept)
+    return result
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows, such as a model's weights, as one partition. Going through Arrow starts no Python workers."""
     schema = StructType.fromDDL(ddl)
@@ -95,5 +123,5 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     """
     steps = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=MAX_STEPS_AT_ONCE) as pool:
-        running = [pool.submit(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in steps]
     return [step.result() for step in running]

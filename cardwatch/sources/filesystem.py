@@ -57,3 +57,9 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if files.exists(path) or not files.rename(pending, path):
         raise FileExistsError(location)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Only for folders that this run has made under a name of its own."""
+    files, path = _resolve(spark, folder)
+    files.delete(path, True)
