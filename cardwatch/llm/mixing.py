@@ -4,9 +4,9 @@ A source's schedule lists its weights at evenly spaced moments from the start of
 lines between them. Its integral decides the source's share of the words. The integral up to a moment is the number
 of words demanded of the source by then, so inverting it tells when each of its documents is due.
 
-Sizes count words. A null or empty text has none and is never taken. Null is a source like any other. Repeated rows
-and rows without an id each count as a document. Documents are taken whole, however long they are, in an order that
-hashes decide, so reruns agree.
+Sizes count words. A null or empty text has none and is never taken. Null is a source like any other, and a row needs no
+id. Repeated rows all count, and are taken together. Documents are taken whole, however long they are, in an order
+that hashes decide. They also settle ties, so reruns agree.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.corpus import join_groups, row_key, text_or_empty, words
+from cardwatch.llm.corpus import broadcast_if_few, join_groups, row_key, text_or_empty, words
 from cardwatch.llm.totals import totals_before
 from cardwatch.session import materialize
 
@@ -26,16 +26,17 @@ SHARPENING = ((3.5, 5.0, 6.5), (3.0, 2.0, 1.0), (1.5, 1.0, 0.5))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` and the ``key`` that leads back to the row. Planning needs nothing else."""
+    """Per distinct row its ``doc_id``, ``source``, ``size``, ``copies`` and the ``key`` that leads back to it."""
     size = F.size(words(text_or_empty())).cast("long")
-    return materialize(docs.select("doc_id", "source", size.alias("size"), _key().alias("key")), "sizes")
+    rows = docs.groupBy("doc_id", "source", size.alias("size"), _key().alias("key"))
+    return materialize(rows.agg(F.count("*").alias("copies")), "sizes")
 
 
 def schedules_in_turn(sizes: DataFrame, schedules: Sequence[Sequence[float]] = SHARPENING) -> DataFrame:
     """``source`` and ``weights``: the schedules dealt out again and again to the sources by name, null last."""
-    places = totals_before(sizes.select("source").distinct(), [], ["source"], {"place": "1"})
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     choices = F.array(*[F.lit([float(weight) for weight in schedule]) for schedule in schedules])
-    return places.select("source", F.get(choices, (F.col("place") % len(schedules)).cast("int")).alias("weights"))
+    return sizes.select("source").distinct().withColumn("weights", F.get(choices, place % len(schedules)))
 
 
 def plan_mix(
@@ -51,11 +52,11 @@ def plan_mix(
     any of it is repeated, and misses its target by at most half a document.
     """
     sources = _source_targets(sizes, schedules, share, max_epochs)
-    shuffled = sizes.withColumn("draw", F.xxhash64("key", F.lit(seed)))
-    queued = join_groups(totals_before(shuffled, ["source"], ["draw", "key"], {"ahead": "size"}), sources, ["source"])
+    shuffled = sizes.withColumns({"draw": F.xxhash64("key", F.lit(seed)), "words": F.col("size") * F.col("copies")})
+    queued = join_groups(totals_before(shuffled, ["source"], ["draw", "key"], {"ahead": "words"}), sources, ["source"])
 
     epochs = F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1))
-    middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("ahead") + F.col("size") / 2)
+    middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("ahead") + F.col("words") / 2)
     demanded = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(demanded, lambda middle: _moment_of(middle / F.col("target") * F.col("weight")))
     return queued.select(*sizes.columns, "source_size", "target", positions.alias("positions"))
@@ -64,9 +65,8 @@ def plan_mix(
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``plan`` takes it, range-sorted by position across and within files."""
     takes = materialize(plan.select("key", F.explode("positions").alias("position")), "takes")
-    # Copies share a key and their takes are all listed under it, so one of them stands for all.
-    rows = docs.select(_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return takes.join(rows, "key").orderBy("position", "key").select("row.*")
+    rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_few(takes), "key").orderBy("position", "key").select("row.*")
 
 
 def _key() -> Column:
@@ -77,7 +77,7 @@ def _source_targets(sizes: DataFrame, schedules: DataFrame, share: float, max_ep
     """Per source its size, ``target``, ``weights``, their integral up to each knot (``areas``) and in all."""
     if share < 0 or max_epochs <= 0:
         raise ValueError("share must not be negative, and max_epochs must be positive.")
-    supplies = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    supplies = sizes.groupBy("source").agg(F.expr("sum(size * copies) AS source_size"))
     checked = """CASE WHEN weights IS NULL THEN array(0D, 0D)
         WHEN size(weights) > 1 AND forall(weights, weight -> weight >= 0) THEN CAST(weights AS array<double>)
         ELSE raise_error('A schedule needs two or more weights, none negative.') END"""
@@ -90,24 +90,16 @@ def _source_targets(sizes: DataFrame, schedules: DataFrame, share: float, max_ep
         .withColumn("areas", F.expr(areas))
         .withColumns({"weight": F.element_at("areas", -1), "cap": F.col("source_size") * float(max_epochs)})
     )
-    sources = materialize(integrated, "sources")
-    target = F.least("cap", F.col("weight") * _words_per_weight(sources, share))
-    return sources.withColumn("target", target).drop("cap")
-
-
-def _words_per_weight(sources: DataFrame, share: float) -> float:
-    """The level at which the capped targets add up to the budget.
-
-    Sources run dry in the order of cap per weight. Supposing that those after some source in the list are dry gives
-    a level that is too low unless the supposition is right, so the highest of these levels is the true one.
-    """
-    weighted = sources.where("weight > 0").selectExpr("cap", "weight", "-cap / weight AS scarcity")
-    size, caps = sources.selectExpr("sum(source_size)", "sum(if(weight > 0, cap, 0))").first()
-    if not caps:
-        return 0.0
-    listed = totals_before(weighted, [], ["scarcity"], {"caps_ahead": "cap", "weights_ahead": "weight"})
-    dry = caps - F.col("caps_ahead") - F.col("cap")
-    return listed.agg(F.max((share * size - dry) / (F.col("weights_ahead") + F.col("weight")))).first()[0]
+    # Sources run dry in the order of cap per weight. Supposing that exactly those before some source are dry gives a
+    # number of words per weight that is too low unless the supposition is right, so the highest is the true one.
+    by_supply = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    budget = share * F.sum("source_size").over(by_supply.rowsBetween(first, last))
+    dry = F.zeroifnull(F.sum("cap").over(by_supply.rowsBetween(first, -1)))
+    level = F.try_divide(budget - dry, F.sum("weight").over(by_supply.rowsBetween(0, last)))
+    true_level = F.zeroifnull(F.max("level").over(by_supply.rowsBetween(first, last)))
+    targets = integrated.withColumn("level", level).withColumn("target", F.least("cap", F.col("weight") * true_level))
+    return materialize(targets.drop("cap", "level"), "sources")
 
 
 def _moment_of(area: Column) -> Column:

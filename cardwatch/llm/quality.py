@@ -102,20 +102,19 @@ def sketch_signals(measures: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def draw_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per language and source, ``fences``: a map from each signal to its ``low`` and ``high`` limit."""
+    """``fences``, a map from each signal to its ``low`` and ``high`` limit, for each group that is large enough.
 
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = quantiles.quantiles(sketches, [*keys, "signal"], {"lower": 0.25, "upper": 0.75})
-        trusted = F.col("count") >= (rules.min_group_size if keys else 0)
-        return found.select(*keys, "signal", F.when(trusted, F.struct("lower", "upper")).alias(name))
+    ``level`` tells how many of the group's columns count: 2 for a source, 1 for a language and 0 for the corpus.
+    """
+    levels = sketches.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(GROUP)))))
+    widened = levels.withColumns({name: F.when(F.col("level") > i, F.col(name)) for i, name in enumerate(GROUP)})
+    usual = quantiles.quantiles(widened, ["level", *GROUP, "signal"], {"lower": 0.25, "upper": 0.75})
 
-    levels = join_groups(quartiles("own", *GROUP), quartiles("language", "lang"), ["lang", "signal"])
-    levels = join_groups(levels, quartiles("corpus"), ["signal"])
-    usual = F.coalesce("own", "language", "corpus")
     floors = F.create_map(*[F.lit(part) for signal in rules.signals for part in (signal.name, signal.least_spread)])
-    margin = rules.reach * F.greatest(usual["upper"] - usual["lower"], floors[F.col("signal")])
-    fence = F.struct((usual["lower"] - margin).alias("low"), (usual["upper"] + margin).alias("high"))
-    return levels.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
+    margin = rules.reach * F.greatest(F.col("upper") - F.col("lower"), floors[F.col("signal")])
+    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
+    trusted = usual.where((F.col("count") >= rules.min_group_size) | (F.col("level") == 0)).groupBy("level", *GROUP)
+    return trusted.agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
 
 
 def judge(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None) -> DataFrame:
@@ -124,20 +123,24 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFr
     ``earlier`` takes stored :func:`sketch_signals` of other documents, which then also count towards the fences.
     """
     measures = materialize(measure(docs), "measures")
-    sketches = materialize(sketch_signals(measures, rules), "sketches")
+    sketches = sketch_signals(measures, rules)
     fences = materialize(draw_fences(sketches if earlier is None else sketches.unionByName(earlier), rules), "fences")
+    levels = [f"level{level}" for level in range(len(GROUP) + 1)]
+    for level, name in enumerate(levels):
+        keys = GROUP[:level]
+        own = fences.where(F.col("level") == level).select(*keys, F.col("fences").alias(name))
+        measures = join_groups(measures, own, keys, "left") if keys else measures.withColumn(name, own.scalar())
 
     def outlier(signal: Signal) -> Column:
-        value, fence = F.expr(signal.sql), F.col("fences")[signal.name]
+        value, fence = F.expr(signal.sql), F.coalesce(*reversed(levels))[signal.name]
         outside = (value > fence["high"]) | (F.lit(signal.can_be_too_low) & (value < fence["low"]))
         return F.when(~rules.base_failed, F.when(outside, signal.name))
 
     return (
-        join_groups(measures, fences, GROUP, "left")
-        .withColumn("base_failed", rules.base_failed)
+        measures.withColumn("base_failed", rules.base_failed)
         .withColumn("outliers", F.array_compact(F.array(*map(outlier, rules.signals))))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
-        .drop("fences")
+        .drop(*levels)
     )
 
 

@@ -24,7 +24,7 @@ from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.session import materialize
 
 # A closer look divides a stretch of bytes into 2 ** ZOOM_BITS parts, and likewise this many neighbours on either side.
-ZOOM_BITS = 6
+ZOOM_BITS = 8
 NEIGHBOURS = 3
 
 
@@ -47,14 +47,16 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.unhex(F.sha2(content, 256)).alias("digest"),
+        F.struct(F.isnull("doc_id"), "doc_id", F.monotonically_increasing_id()).alias("member"),
     )
     rows = materialize(digests, "digests")
-    grouped = skew_join(rows, rows.groupBy("digest").agg(F.min("doc_id").alias("leader")), "digest", "inner")
-    ordered = totals_before(grouped, [], ["leader", "digest", "doc_id"], {"start": "size", "rank": "1"})
-    laid_out = materialize(ordered, "layout")
+    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("leader"), F.max("member").alias("last_member"))
+    grouped = skew_join(rows, groups, "digest", "inner")
+    ordered = totals_before(grouped, [], ["leader", "digest", "member"], {"start": "size", "rank": "1"})
+    group_end = "if(member = last_member, start + size, NULL) AS end"
+    laid_out = materialize(ordered.selectExpr("doc_id", "size", "text_crc32", "start", "rank", group_end), "layout")
 
-    ends = laid_out.groupBy("digest").agg(F.max(F.col("start") + F.col("size")).alias("end")).select("end")
-    cuts = F.lit(minimax_cuts(materialize(ends, "ends"), shards)).cast("array<long>")
+    cuts = F.lit(minimax_cuts(laid_out.select("end").dropna(), shards)).cast("array<long>")
     placed = laid_out.withColumn("shard", F.size(F.filter(cuts, lambda cut: cut <= F.col("start"))))
     origins = placed.groupBy("shard").agg(F.min("rank").alias("first_rank"), F.min("start").alias("first_byte"))
     return placed.join(F.broadcast(origins), "shard").selectExpr(

@@ -15,11 +15,10 @@ def totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], amou
     """Add, for each name in ``amounts``, the sum of its SQL expression over the earlier rows of the same group.
 
     Rows are cut into ranges of about equal size, whatever their groups, and summed within each. A group that spans
-    several ranges carries its subtotals forward. Nulls sort last, and tied rows follow each other in any order.
+    several ranges carries its subtotals forward. Nulls sort last, and ``order`` must leave no ties.
     """
-    numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "unordered")
-    ordering = [F.asc_nulls_last(name) for name in (*order, "_serial")]
-    spread = numbered.repartitionByRange(*by, *ordering).withColumn("_range", F.spark_partition_id())
+    ordering = [F.asc_nulls_last(name) for name in order]
+    spread = rows.repartitionByRange(*by, *ordering).withColumn("_range", F.spark_partition_id())
     ranged = materialize(spread, "ranges")
 
     subtotals = ranged.groupBy("_range", *by).agg(*[F.sum(F.expr(sql)).alias(name) for name, sql in amounts.items()])
@@ -39,4 +38,4 @@ def totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], amou
         for name, sql in amounts.items()
     }
     summed = join_groups(ranged, continued, ["_range", *by], "left").withColumns(sums)
-    return summed.drop("_serial", "_range", "_carried")
+    return summed.drop("_range", "_carried")
