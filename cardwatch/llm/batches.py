@@ -62,17 +62,16 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
 
 def split_words(texts: pa.Array) -> Words:
     """The stretches between ASCII white space. A null text has none."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    flat = pieces.flatten()
-    filled = pc.binary_length(flat).to_numpy() > 0
-    coded = flat.filter(pa.array(filled)).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(filled)[pieces.offsets.to_numpy()])
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    coded = words.flatten().dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(words.value_lengths().fill_null(0).to_numpy()))
 
 
-def hash_texts(texts: pa.Array, seed: int = 0) -> np.ndarray:
+def hash_texts(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of each text."""
     raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return scramble(np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw)) + np.uint64(seed))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -80,8 +79,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
-
-
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)]]

@@ -14,6 +14,7 @@ import base64
 import heapq
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -27,14 +28,18 @@ from cardwatch.llm.batches import as_lists, from_lists, offsets_of, owners_of, s
 from cardwatch.llm.corpus import text_or_empty
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# The split pattern that belongs to that vocabulary.
+# The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # These bound a task's memory and time, and change no result.
-TOKENS_PER_QUERY = 250_000
+BYTES_PER_MERGE = 200_000
+TOKENS_PER_DECODE = 1_000_000
+TOKENS_PER_RUN = 32
 REMEMBERED_WORDS = 500_000
 LONGEST_WORD_IN_SQL = 256
 
+NO_TOKEN = -1
+
 # Each row knows the token after it, so a step needs no window: the pair's left row goes, its right row takes the
 # merged token, and the row before learns of it. The rank of a merge is the id of the token that it makes.
 MERGED_WORDS = """
@@ -55,17 +60,20 @@ WITH RECURSIVE state(word, pos, token, following, settled) AS (
 )
 SELECT word, token FROM state WHERE settled ORDER BY word, pos
 """
-# A token may end inside a character, so its bytes are joined as hexadecimal digits.
+# A row holds a run of tokens, so that fewer rows are sorted. A token may end inside a character, and only text can be
+# aggregated, so bytes are joined as hexadecimal digits. The one row of ``spellings`` lists those of all tokens.
 DECODED_TEXTS = """
-SELECT text, unhex(string_agg(digits, '' ORDER BY pos)) AS content, count(*) AS tokens
-FROM token_rows JOIN spellings USING (token) GROUP BY text
+SELECT text, unhex(string_agg(list_aggregate(list_select(digits, run), 'string_agg', ''), '' ORDER BY pos))
+FROM token_rows, spellings GROUP BY text
 """
+# One thread per task and no local files. The joins are written in their best order, with the small side last.
+DATABASE_SETTINGS = {"threads": 1, "temp_directory": "", "disabled_optimizers": "join_order,build_side_probe_side"}
 
 
 class Vocabulary:
     """The ``tokens`` in order of rank, and ``merges``: every way in which two of them make up a third."""
 
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: list[bytes]):
         ranks = {token: rank for rank, token in enumerate(tokens)}
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -73,18 +81,17 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self.pattern = pattern
         self.tokens = pa.array(tokens, pa.binary())
         self.merges = pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["token", "following", "rank"])
         self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str | None = None) -> Vocabulary:
         """Read lines of a base64 token and its rank. The default is ``RANKS_FILE`` in the folder ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], RANKS_FILE)
         lines = [line.rpartition(b" ") for line in file.read_bytes().splitlines() if line]
         tokens = {int(rank): base64.b64decode(token) for token, _, rank in lines}
-        return cls([tokens[rank] for rank in range(len(tokens))], pattern)
+        return cls([tokens[rank] for rank in range(len(tokens))])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -126,7 +133,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _with_codec(rows: DataFrame, vocabulary: Vocabulary, work: Callable, columns: str) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
+        with duckdb.connect(config=DATABASE_SETTINGS) as database:
             codec = Codec(database, vocabulary)
             for batch in batches:
                 yield from map(pa.record_batch, work(codec, batch))
@@ -140,30 +147,41 @@ class Codec:
     def __init__(self, database: duckdb.DuckDBPyConnection, vocabulary: Vocabulary):
         self._database = database
         self._vocabulary = vocabulary
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
         ranks = np.arange(len(vocabulary.tokens), dtype=np.int32)
         database.from_arrow(vocabulary.merges).create("merges")
         spellings = database.from_arrow(pa.table({"token": ranks, "content": vocabulary.tokens}))
-        spellings.project("token, hex(content) AS digits").create("spellings")
+        spellings.aggregate("list(hex(content) ORDER BY token) AS digits").create("spellings")
         # A word that is a token needs no merging, so the vocabulary is remembered from the start.
         self._words = vocabulary.tokens
         self._ids = as_lists(np.arange(len(ranks) + 1), ranks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        offsets, tokens = from_lists(self._ids_of(words.dictionary).take(words.indices))
-        return as_lists(offsets[split.offsets.to_numpy()], tokens)
+        """Phrases repeat a lot and matching is slow, so only the distinct ones are split into words."""
+        text_bounds, content, natural = _natural_cuts(texts)
+        natural[text_bounds] = True
+        cuts = np.flatnonzero(natural)
+        phrases = _cut(content, cuts).dictionary_encode()
+
+        phrase_bounds, content, natural = _natural_cuts(phrases.dictionary)
+        passages = _cut(content, phrase_bounds[~natural[phrase_bounds]]).to_pylist()
+        words = pa.array([word for passage in passages for word in self._split(passage)], pa.string()).cast(pa.binary())
+        distinct = words.dictionary_encode()
+
+        of_words = self._ids_of(distinct.dictionary).take(distinct.indices)
+        of_phrases = _joined(of_words, offsets_of(pc.binary_length(words).to_numpy()), phrase_bounds)
+        return _joined(of_phrases.take(phrases.indices), cuts, text_bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         contents = [b""] * len(ids)
-        for start, end in spans_within(ids.value_lengths().fill_null(0).to_numpy(), TOKENS_PER_QUERY):
+        for start, end in spans_within(ids.value_lengths().fill_null(0).to_numpy(), TOKENS_PER_DECODE):
             offsets, tokens = from_lists(ids[start:end])
-            rows = {"text": owners_of(offsets) + start, "pos": np.arange(len(tokens), dtype=np.int32), "token": tokens}
-            found = self._database.register("token_rows", pa.table(rows)).execute(DECODED_TEXTS).fetchall()
-            if sum(count for _, _, count in found) != len(tokens):
+            if ((tokens < 0) | (tokens >= len(self._vocabulary.tokens))).any():
                 raise ValueError("Some ids are not in the vocabulary.")
-            for text, content, _ in found:
+            cuts = np.union1d(offsets, np.arange(0, len(tokens), TOKENS_PER_RUN))
+            texts = start + np.searchsorted(offsets, cuts[:-1], "right") - 1
+            rows = pa.table({"text": texts, "pos": cuts[:-1], "run": as_lists(cuts, tokens + 1)})
+            for text, content in self._database.register("token_rows", rows).execute(DECODED_TEXTS).fetchall():
                 contents[text] = content
         return pa.array(contents, pa.binary())
 
@@ -178,7 +196,7 @@ class Codec:
         lengths = pc.binary_length(words).to_numpy()
         usual = np.flatnonzero((places < 0) & (lengths <= LONGEST_WORD_IN_SQL))
         long = np.flatnonzero((places < 0) & (lengths > LONGEST_WORD_IN_SQL))
-        merged = [self._merge(words.take(usual[a:b])) for a, b in spans_within(lengths[usual], TOKENS_PER_QUERY)]
+        merged = [self._merge(words.take(usual[a:b])) for a, b in spans_within(lengths[usual], BYTES_PER_MERGE)]
         if len(long):
             merged.append(self._merge_long(words.take(long)))
 
@@ -192,7 +210,7 @@ class Codec:
         offsets = offsets_of(pc.binary_length(words).to_numpy())
         tokens = self._vocabulary.byte_ranks[np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])]
         following = np.roll(tokens, -1)
-        following[offsets[1:] - 1] = -1
+        following[offsets[1:] - 1] = NO_TOKEN
         word, pos = owners_of(offsets).astype(np.int32), np.arange(len(tokens), dtype=np.int32)
         rows = pa.table({"word": word, "pos": pos, "token": tokens, "following": following})
         merged = self._database.register("byte_rows", rows).execute(MERGED_WORDS).fetchnumpy()
@@ -206,6 +224,29 @@ class Codec:
         return pa.array([_contract(tokens, merges) for tokens in unmerged], pa.list_(pa.int32()))
 
 
+def _natural_cuts(texts: pa.Array) -> tuple[np.ndarray, pa.Buffer, np.ndarray]:
+    """The bounds and bytes of the texts laid end to end, and a mask of where a phrase ends.
+
+    That is where a space follows a visible ASCII character: the split pattern cuts there, whatever surrounds them.
+    """
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    content = pa.concat_arrays([texts]).buffers()[2]
+    raw = np.frombuffer(content, np.int8, bounds[-1])
+    natural = np.zeros(len(raw) + 1, bool)
+    natural[1:-1] = (raw[1:] == ord(" ")) & (raw[:-1] > ord(" "))
+    return bounds, content, natural
+
+
+def _cut(content: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), content)
+
+
+def _joined(ids: pa.ListArray, bounds: np.ndarray, wider_bounds: np.ndarray) -> pa.ListArray:
+    """From the ids of the parts between ``bounds``, those of the parts between some of these bounds."""
+    offsets, tokens = from_lists(ids)
+    return as_lists(offsets[np.searchsorted(bounds, wider_bounds)], tokens)
+
+
 def _contract(tokens: list[int | None], merges: dict[tuple[int, int], int]) -> list[int]:
     """The contractions of ``MERGED_WORDS`` in the same order, drawn from a heap."""
     pairs = [(merges[pair], pos) for pos, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]

@@ -26,16 +26,18 @@ MARK_NAMES = {"at": "@", "arroba": "@", "dot": ".", "punkt": ".", "point": ".",
 _SPELLED = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | MARK_NAMES
 _DIGIT = rf"(?:{'|'.join(name for names in DIGIT_NAMES for name in names.split())}|[0-9]+)\b"
 _DOT = "|".join(name for name, mark in MARK_NAMES.items() if mark == ".")
+# Without brackets, "point" is too often prose to count in an address.
+_BARE_DOT = "dot|punkt|punto"
 
 # Accented Latin letters are ordinary prose and stay as they are.
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-ɏ]")
 _BRACKETED_MARK = re.compile(rf"[\[({{<] ?({'|'.join(MARK_NAMES)}|[@.]) ?[\])}}>] ?", re.IGNORECASE)
 _NUMBER = re.compile(rf"\b(?:plus )?{_DIGIT}(?:(?: (?:{_DOT}|dash) |[ ().-]{{1,3}}){_DIGIT})+", re.IGNORECASE)
-_NAME_IN_NUMBER = re.compile(rf" ?({_DOT}|dash|plus) |([^\W\d]+)", re.IGNORECASE)
+_NAME_IN_NUMBER = re.compile(r" ?([^\W\d]+) ?")
 _AT = re.compile(" (?:at|arroba|@) |@", re.IGNORECASE)
-_LABELS = re.compile(rf"(?:[a-z0-9-]{{1,63}}(?: (?:{_DOT}|\.) |\.)){{1,8}}[a-z]{{2,24}}\b", re.IGNORECASE)
-_SPOKEN_DOT = re.compile(rf" (?:{_DOT}|\.) ", re.IGNORECASE)
-_MAILBOX = re.compile(rf"(?:[\w.%+-]+ (?:{_DOT}) )*[\w.%+-]+\Z", re.IGNORECASE)
+_LABELS = re.compile(rf"(?:[a-z0-9-]{{1,63}}(?: (?:{_BARE_DOT}|\.) |\.)){{1,8}}[a-z]{{2,24}}\b", re.IGNORECASE)
+_SPOKEN_DOT = re.compile(rf" (?:{_BARE_DOT}|\.) ", re.IGNORECASE)
+_MAILBOX = re.compile(rf"(?:[\w.%+-]+ (?:{_BARE_DOT}) )*[\w.%+-]+\Z", re.IGNORECASE)
 _LONGEST_MAILBOX = 96
 
 
@@ -75,7 +77,7 @@ def write_digits(text: str) -> Iterator[Edit]:
     """In a run of two or more numbers, spelled digits and marks become characters. A lone "one" is prose."""
     for number in _NUMBER.finditer(text):
         for name in _NAME_IN_NUMBER.finditer(text, *number.span()):
-            yield Edit(*name.span(), _SPELLED.get((name[1] or name[2]).lower(), name[0]))
+            yield Edit(*name.span(), _SPELLED.get(name[1].lower(), name[0]))
 
 
 def join_addresses(text: str) -> Iterator[Edit]:

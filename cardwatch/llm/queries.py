@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, mixing, pii, quality, sharding
+from cardwatch.llm import bpe, chats, embeddings, jaccard, language_model, mixing, pii, quality, sharding, toxicity
 
 SHARDS = 8
 
@@ -39,6 +39,40 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its log10 probability under a model learned from the six sevenths that are not ``held_out``."""
+    docs = read_table(spark, folder)
+    held_out = F.expr("crc32(binary(string(doc_id))) % 7 <=> 2")
+    model = language_model.train(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def reply_ordered_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a formatted chat, in reply order and without quotes."""
+    return chats.format_chats(chats.thread_messages(read_table(spark, folder, "conversations")))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its class and its number of links, at a similarity of 0.8 on five-word shingles."""
+    return jaccard.similarity_classes(read_table(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document whether it is ``toxic``, and the probabilities of the two labelled categories along the chain."""
+    docs = read_table(spark, folder)
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
+    scores = toxicity.score(docs, toxicity.train(docs, labels, ["junk", "toxic"]))
+    return scores.selectExpr("doc_id", "p_toxic > 0.5 AS toxic", "p_toxic", "p_junk")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding its component and its number of links, at a cosine of 0.93 within its label."""
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the counts and a digest of its plainly written identifiers, and the ``spans`` of all."""
 
