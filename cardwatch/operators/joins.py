@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 _ANY_NUMBER = 2**31 - 1
+COPIES_PER_BLOCK = 10_000
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
@@ -20,6 +21,32 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str] | Column, h
     return rows.join(other.coalesce(_ANY_NUMBER), on, how).coalesce(_ANY_NUMBER)
 
 
+def optional_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left join in which one key may be very frequent on either side.
+
+    Adaptive execution can't split the optional side of a left join. So unless Spark will broadcast that side, an
+    inner join finds the matches and an anti join the rest.
+    """
+    plan = other._jdf.queryExecution().optimizedPlan()
+    limit = other.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(plan.stats().sizeInBytes())) <= limit:
+        return rows.join(other, key, "left")
+    unmatched = skew_join(rows, other.select(key).distinct(), key, "left_anti")
+    return union_all([skew_join(rows, other, key, "inner"), unmatched])
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says. Blocks of copies are dealt out to tasks before they are made."""
+    starts = f"explode(sequence(0, {copies} - 1, {COPIES_PER_BLOCK})) AS _start"
+    return (
+        rows.where(f"{copies} > 0")
+        .selectExpr("*", starts)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", f"explode(array_repeat(0, int(least({copies} - _start, {COPIES_PER_BLOCK})))) AS _copy")
+        .drop("_start", "_copy")
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import skew_join
-from cardwatch.operators.slices import MIN_SLICE_ROWS, SLICE, Cuts, find_cuts
+from cardwatch.operators.joins import repeat_rows, skew_join
+from cardwatch.operators.slices import SLICE, Cuts, find_cuts
 from cardwatch.session import shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,7 +27,8 @@ _STANDS_FOR = "_stands_for"
 class Timelines:
     """Each key's rows in order, nulls first. Null is a key like any other.
 
-    The last column of the order is an id that is never null; rows that are equal in it are copies.
+    The last column of the order is an id that is never null. Rows that are equal in the whole order are versions of
+    one row: no cut parts them, and they follow each other by the columns in ``ties``.
     """
 
     key: str
@@ -36,6 +37,7 @@ class Timelines:
     busy: DataFrame | None = None
     cuts: Cuts | None = None
     backwards: bool = False
+    ties: Sequence[str] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timelines:
@@ -69,12 +71,13 @@ class Timelines:
         )
 
     def distinct(self, *columns: str) -> Timelines:
-        """Keep the key, the order and ``columns``, and only one of the rows that tie in the order."""
-        position, row_id = [*self.order, self.key], self.order[-1]
+        """Keep the key, the order and ``columns``, and of rows that tie in the order the one with the greatest."""
+        position = [*self.order, self.key]
 
         def while_sorted(rows: DataFrame) -> DataFrame:
-            repeats = f"lag({row_id}) {self._over(self.key)} <=> {row_id} AS _repeats"
-            return rows.selectExpr(*position, *columns, repeats).where("NOT _repeats").drop("_repeats")
+            greater, over = "lag" if self.backwards else "lead", replace(self, ties=columns)._over(self.key)
+            outdone = " AND ".join(f"{greater}({name}) {over} <=> {name}" for name in self.order)
+            return rows.selectExpr(*position, *columns, f"{outdone} AS _outdone").where("NOT _outdone").drop("_outdone")
 
         def before_shuffling(rows: DataFrame) -> DataFrame:
             one = F.expr(f"max(struct({', '.join([*columns, SLICE])})) AS _one")
@@ -93,19 +96,11 @@ class Timelines:
         def before_shuffling(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*kept, SLICE).count().selectExpr(*kept, SLICE, f"explode({weights}) AS {_STANDS_FOR}")
 
-        return self._apply(lambda rows: rows.selectExpr(*kept), before_shuffling)
+        return replace(self, ties=columns)._apply(lambda rows: rows.selectExpr(*kept), before_shuffling)
 
     def unfolded(self) -> DataFrame:
         """The rows with all copies that :meth:`folded` left out, a large group of them spread over many tasks."""
-        if self.busy is None:
-            return self.ordinary
-        block_size = f"int(least({_STANDS_FOR} - _block, {MIN_SLICE_ROWS}))"
-        restored = (
-            self.busy.selectExpr("*", f"explode(sequence(0, {_STANDS_FOR} - 1, {MIN_SLICE_ROWS})) AS _block")
-            .repartition(shuffle_partitions(self.busy.sparkSession), SLICE, "_block")
-            .selectExpr("*", f"explode(array_repeat(0, {block_size})) AS _copy")
-        )
-        return replace(self, busy=restored.drop("_block", "_copy")).rows
+        return self._apply(lambda rows: rows, lambda rows: repeat_rows(rows, _STANDS_FOR)).rows
 
     def with_previous(self, columns: Sequence[str], prefixes: Sequence[str] = ("prev",)) -> Timelines:
         """Add ``<prefix>_<column>``: the first prefix names the row before, the second the one before that."""
@@ -135,7 +130,7 @@ class Timelines:
     def with_latest(self, values: Mapping[str, str]) -> Timelines:
         """Add the last of each value that wasn't null, from the key's first row through this one."""
         pick = "min_by" if self.backwards else "max_by"
-        of_slice = f"{pick}({{0}}, struct({', '.join(self.order)})) FILTER (WHERE {{0}} IS NOT NULL)"
+        of_slice = f"{pick}({{0}}, struct({', '.join(self._total_order)})) FILTER (WHERE {{0}} IS NOT NULL)"
         return self._running(values, "last({0}, true)", of_slice, "coalesce({0}, {1})")
 
     def with_totals(self, totals: Mapping[str, str]) -> Timelines:
@@ -186,8 +181,12 @@ class Timelines:
 
         return self._apply(lambda rows: so_far(rows, self.key), across_slices)
 
+    @property
+    def _total_order(self) -> list[str]:
+        return [*self.order, *[name for name in self.ties if name in self.ordinary.columns]]
+
     def _over(self, group: str, frame: str = "") -> str:
-        order = self._sorted(self.order)
+        order = self._sorted(self._total_order)
         if group == SLICE and _STANDS_FOR in self.busy.columns:
             order += f", {_STANDS_FOR}"
         return f"OVER (PARTITION BY {group} ORDER BY {order} {frame})"

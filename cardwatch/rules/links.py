@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import optional_join, skew_join
 
 
 def terminal_cities(terminals: DataFrame, name: str = "city") -> DataFrame:
@@ -32,8 +32,8 @@ def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> D
     )
     return (
         cards.select("card_num", "account_num")
-        .join(accounts.select("account_num", "valid_to", "client"), "account_num", "left")
-        .join(people, F.expr("client = client_id"), "left")
+        .transform(optional_join, accounts.select("account_num", "valid_to", "client"), "account_num")
+        .transform(optional_join, people.selectExpr("client_id AS client", "*"), "client")
         .selectExpr("card_num", "account_num", "valid_to", *people.columns)
     )
 

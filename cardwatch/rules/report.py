@@ -6,35 +6,39 @@ once per linked holder; a hit on an unknown card appears with no holder.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import skew_join, union_all
+from cardwatch.functions.transactions import TRANSACTION_DAY
+from cardwatch.operators.joins import repeat_rows, skew_join
 from cardwatch.rules import AMOUNT_PROBING, BAD_PASSPORT, CITY_HOP, EXPIRED_ACCOUNT
-from cardwatch.rules.documents import DOCUMENT_EVENT_TYPE, DOCUMENT_FLAGS, document_hits
+from cardwatch.rules.documents import DOCUMENT_FLAGS, document_hits
 from cardwatch.rules.links import card_holders
-from cardwatch.rules.sequences import (
-    SEQUENCE_EVENT_TYPES,
-    SEQUENCE_FLAGS,
-    card_timelines,
-    city_hops,
-    one_row_per_type,
-    probing_hits,
-    with_evidence,
-)
+from cardwatch.rules.sequences import SEQUENCE_FLAGS, card_timelines, city_hops, probing_hits, with_evidence
 from cardwatch.rules.verdicts import IS_SUSPICIOUS
 from cardwatch.sources.tables import Tables
 
+# How many report rows of each type a transaction and one of its holders give.
+_VERDICTS = "coalesce(entries, 1)"
+_IN_FORCE = f"aggregate(entries_by_day, 0L, (n, own) -> n + if(own.entry_dt <= {TRANSACTION_DAY}, own.count, 0))"
+_BAD_PASSPORT_ROWS = f"if(passport_expired, {_VERDICTS}, if(blacklisted, {_IN_FORCE}, 0))"
+_DOCUMENT_ROWS = {
+    BAD_PASSPORT: _BAD_PASSPORT_ROWS,
+    EXPIRED_ACCOUNT: f"if(account_expired, {_VERDICTS} - {_BAD_PASSPORT_ROWS}, 0)",
+}
+_SEQUENCE_ROWS = {CITY_HOP: "if(city_hop, 1, 0)", AMOUNT_PROBING: "if(probing, 1, 0)"}
+
 
 def document_rows(tables: Tables, run_date: date) -> DataFrame:
     """Report rows of types 1 and 2.
 
     A transaction is judged once per blacklist entry of its holder's passport, so it may appear under both types.
     """
-    limits = _holders(tables).join(_blacklist_entries(tables), "passport", "left")
-    return _layout(document_hits(tables.transactions, limits), run_date)
+    hits = document_hits(tables.transactions, _listed_holders(tables))
+    return _layout(_rows_per_type(hits, _DOCUMENT_ROWS), run_date)
 
 
 def city_hop_rows(tables: Tables, run_date: date) -> DataFrame:
@@ -50,33 +54,39 @@ def probing_rows(tables: Tables, run_date: date) -> DataFrame:
 
 
 def report_rows(tables: Tables, run_date: date) -> DataFrame:
-    """The rows of the three functions above, from one shuffle and sort of the transactions by card.
-
-    Types 1 and 2 need a holder once per blacklist entry, types 3 and 4 only once. So that one join serves
-    both, a listed holder has a further row, and ``only_for`` tells the two kinds apart.
-    """
-    entries = _blacklist_entries(tables).withColumn("only_for", F.lit("documents"))
-    listed = entries.select("passport").distinct().withColumn("only_for", F.lit("sequences"))
+    """The rows of the three functions above, from one shuffle and sort of the transactions by card."""
     suspicious = (
         with_evidence(card_timelines(tables.transactions), tables.terminals, count_copies=True)
-        .join(_holders(tables).join(union_all([entries, listed]), "passport", "left"))
+        .join(_listed_holders(tables))
         .transform(lambda rows: rows.selectExpr("*", *DOCUMENT_FLAGS, *SEQUENCE_FLAGS))
         .where(IS_SUSPICIOUS)
         .unfolded()
     )
-    event_types = [
-        f"if(only_for = 'sequences', NULL, {DOCUMENT_EVENT_TYPE})",
-        *[f"if(only_for = 'documents', NULL, {event_type})" for event_type in SEQUENCE_EVENT_TYPES],
-    ]
-    return _layout(one_row_per_type(suspicious, event_types), run_date)
+    return _layout(_rows_per_type(suspicious, _DOCUMENT_ROWS | _SEQUENCE_ROWS), run_date)
 
 
 def _holders(tables: Tables) -> DataFrame:
     return card_holders(tables.cards, tables.accounts, tables.clients)
 
 
-def _blacklist_entries(tables: Tables) -> DataFrame:
-    return tables.blacklist.withColumnRenamed("passport_num", "passport")
+def _listed_holders(tables: Tables) -> DataFrame:
+    """The holders with their passport's first ``entry_dt``, and its ``entries`` counted in all and by day.
+
+    However often a passport is listed, it shrinks to one row, which the calendar bounds, before anything is joined.
+    """
+    by_day = tables.blacklist.groupBy(F.col("passport_num").alias("passport"), "entry_dt").count()
+    passports = by_day.groupBy("passport").agg(
+        F.min("entry_dt").alias("entry_dt"),
+        F.sum("count").alias("entries"),
+        F.collect_list(F.struct("entry_dt", "count")).alias("entries_by_day"),
+    )
+    return skew_join(_holders(tables), passports, "passport")
+
+
+def _rows_per_type(judged: DataFrame, rows_of_type: Mapping[str, str]) -> DataFrame:
+    counts = ", ".join(f"'{event_type}', {count}" for event_type, count in rows_of_type.items())
+    typed = judged.selectExpr("trans_date", "passport", "fio", "phone", f"explode(map({counts})) AS (event_type, n)")
+    return repeat_rows(typed, "n")
 
 
 def _with_holders(hits: DataFrame, tables: Tables, event_type: str) -> DataFrame:

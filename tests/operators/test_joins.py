@@ -1,4 +1,4 @@
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import optional_join, skew_join
 from cardwatch.session import session_settings
 from tests.support.compare import final_plan
 
@@ -17,3 +17,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
     with session_settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(skew_join(rows, per_key, "key").groupBy("key").sum("id", "count"))
         assert "skew=true" not in final_plan(rows.join(per_key, "key", "left").groupBy("key").sum("id", "count"))
+
+
+def test_a_hot_key_on_the_optional_side_is_split(spark):
+    other = spark.range(200_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
+    rows = spark.range(1100).selectExpr("nullif(id, 7) AS key")
+    totals = ["count(*)", "count(id)", "sum(id)"]
+    with session_settings(spark, AS_IF_LARGE):
+        joined = optional_join(rows, other, "key").selectExpr(*totals)
+        assert "skew=true" in final_plan(joined)
+        assert joined.collect() == rows.join(other, "key", "left").selectExpr(*totals).collect()

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from cardwatch.operators.slices import SLICE_ROWS_SETTING
 from cardwatch.rules.report import document_rows, report_rows
 from cardwatch.rules.sequences import card_timelines, city_hops, probing_hits
 from cardwatch.rules.verdicts import hits_among, judge_stored
@@ -101,3 +102,27 @@ def test_with_dimensions_too_large_to_broadcast_the_report_scans_and_sorts_the_f
     assert plan.count("Window [") == 1
     # Once each for the transactions and for the holders.
     assert plan.count("Exchange hashpartitioning(card_num") == plan.count("Sort [card_num") == 2
+
+
+@pytest.mark.parametrize("slice_rows", ["8", "10000"])
+def test_versions_of_one_id_are_judged_alike_on_busy_and_ordinary_cards(spark, slice_rows):
+    rows = []
+    for hour in range(20):
+        attempts = [("a", 0, 30, "REJECT"), ("b", 1, 20, "REJECT"), ("c", 2, 10, "SUCCESS"), ("c", 2, 99, "SUCCESS")]
+        # Every other hour the two versions swap places, and the first id also comes under a second time.
+        attempts = [*attempts[::-1], ("a", -1, 30, "REJECT")] if hour % 2 else attempts
+        rows += [transaction(f"{hour}{n}", hour * 3600 + at, amt=amt, result=result) for n, at, amt, result in attempts]
+    with session_settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+        cards = card_timelines(frame(spark, FACT_TRANSACTIONS, rows))
+    assert (cards.busy is not None) == (slice_rows == "8")
+    assert bag(cards.distinct("amt").rows, "amt") == {30: 30, 20: 20, 99: 20}
+    assert probing_hits(cards).isEmpty()
+    assert bag(probing_hits(cards, count_copies=True), "amt") == {10: 20}
+
+
+def test_the_rows_of_a_passport_that_fills_the_blacklist_are_made_in_several_tasks(spark, tmp_path):
+    entries = [("passport", TODAY)] * 35_000 + [("passport", TOMORROW)] * 5
+    folder = write_tables(tmp_path, fact_transactions=[transaction("1")], fact_blacklist=entries, **holder())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = bag(report_rows(Extracts(spark, folder), TOMORROW), "spark_partition_id()")
+    assert per_task.total() == 35_000 and len(per_task) > 1
