@@ -195,13 +195,18 @@ def late_arrival_audit(spark: SparkSession, path: str) -> DataFrame:
 def blacklist_near_misses(spark: SparkSession, path: str) -> DataFrame:
     """Find clients whom the blacklist misses only because their passport is written with other spacing.
 
-    One row per client, passport and listed spelling that equals it in letters and digits. Passports that are
-    also listed exactly are left out, since rule 1 sees those.
+    One row per client, passport and listed spelling that equals it but for white space. A spelling is left out if
+    the passport is listed exactly from the same day or an earlier one, since rule 1 then sees all there is to see.
     """
     tables = open_tables(spark, path)
-    bare = r"nullif(upper(regexp_replace(passport_num, r'[^\p{L}\p{N}]', '')), '') AS bare"
+    bare = r"nullif(regexp_replace(passport_num, r'[\x09-\x0D\p{Z}]', ''), '') AS bare"
     listed = tables.blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("first_entry_dt"))
-    unlisted = skew_join(tables.clients.select("client_id", "passport_num").dropna(), listed, "passport_num", "anti")
+    holders = tables.clients.select("client_id", "passport_num").dropna()
+    exact = skew_join(holders, listed.toDF("passport_num", "exact_entry_dt"), "passport_num")
     spellings = listed.selectExpr(bare, "passport_num AS listed_as", "first_entry_dt")
-    near = skew_join(unlisted.selectExpr("*", bare), spellings, "bare", "inner")
-    return near.select("client_id", "passport_num", "listed_as", "first_entry_dt").distinct()
+    return (
+        skew_join(exact.selectExpr("*", bare), spellings, "bare", "inner")
+        .where("listed_as <> passport_num AND (exact_entry_dt IS NULL OR first_entry_dt < exact_entry_dt)")
+        .select("client_id", "passport_num", "listed_as", "first_entry_dt")
+        .distinct()
+    )

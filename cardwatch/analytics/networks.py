@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.components import component_roots
 from cardwatch.operators.joins import skew_join
 from cardwatch.rules.links import cards_of_clients
-from cardwatch.session import materialize
+from cardwatch.session import materialize, materialize_result, shuffle_partitions
 from cardwatch.sources.tables import Tables
 from cardwatch.sources.warehouse import open_tables
 
 SEED_WEIGHT = 0.5
 PASSES_PER_CHECKPOINT = 2
+EDGES_PER_PIECE = 100_000
 
 
 def _blacklisted_clients(tables: Tables) -> DataFrame:
@@ -67,15 +71,41 @@ def card_risk_propagation(spark: SparkSession, path: str, passes: int = 10) -> D
     seeds = cards_of_clients(_blacklisted_clients(tables).toDF("client"), tables.accounts, tables.cards)
     pairs = tables.transactions.select("card_num", "terminal").dropna().distinct()
     edges = materialize(skew_join(pairs, seeds.withColumn("seed", F.lit(1)), "card_num").fillna({"seed": 0}), "edges")
+    with _laid_out(edges, "card_num") as from_cards, _laid_out(edges, "terminal") as from_terminals:
+
+        def per_card(rows: DataFrame, risk: str) -> DataFrame:
+            return rows.groupBy("card_num", "seed").agg(F.expr("count(*) AS degree"), F.expr(f"{risk} AS risk"))
+
+        def spread() -> DataFrame:
+            cards = per_card(edges, "double(seed)")
+            for done in range(passes):
+                if done and done % PASSES_PER_CHECKPOINT == 0:
+                    cards = materialize(cards, "card-risk")
+                exposure = [F.expr("count(*) AS degree"), F.expr("avg(risk) AS risk")]
+                terminals = from_cards(cards.drop("seed")).groupBy("terminal").agg(*exposure)
+                cards = per_card(from_terminals(terminals), f"{SEED_WEIGHT} * seed + {1 - SEED_WEIGHT} * avg(risk)")
+            return cards.withColumnRenamed("degree", "terminals")
+
+        return materialize_result(spark, spread, "card-risk")
 
-    def per_card(rows: DataFrame, risk: str) -> DataFrame:
-        return rows.groupBy("card_num", "seed").agg(F.expr("count(*) AS terminals"), F.expr(f"{risk} AS risk"))
-
-    cards = per_card(edges, "double(seed)")
-    for done in range(passes):
-        if done and done % PASSES_PER_CHECKPOINT == 0:
-            cards = materialize(cards, "card-risk")
-        terminals = skew_join(edges, cards, "card_num").groupBy("terminal").agg(F.expr("avg(risk) AS exposure"))
-        risk = f"{SEED_WEIGHT} * seed + {1 - SEED_WEIGHT} * avg(exposure)"
-        cards = per_card(skew_join(edges, terminals, "terminal"), risk)
-    return cards
+
+@contextmanager
+def _laid_out(edges: DataFrame, node: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle and sort the edges by one end, once, and give a function that joins values of that end to them.
+
+    A node with many edges is divided into pieces, each of which gets a copy of its value. The values must have the
+    node's ``degree``. What a lost executor had cached is made again from the written edges.
+    """
+    pieces = f"ceil(degree / {EDGES_PER_PIECE})"
+    counted = skew_join(edges, edges.groupBy(node).agg(F.expr("count(*) AS degree")), node, "inner")
+    salted = counted.selectExpr(*edges.columns, f"pmod(xxhash64(card_num, terminal), {pieces}) AS piece")
+    placed = salted.repartition(shuffle_partitions(edges.sparkSession), node, "piece")
+    cached = placed.sortWithinPartitions(node, "piece").persist()
+
+    def join(values: DataFrame) -> DataFrame:
+        return cached.join(values.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece"), [node, "piece"])
+
+    try:
+        yield join
+    finally:
+        cached.unpersist()

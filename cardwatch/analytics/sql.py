@@ -100,9 +100,12 @@ FROM ({DISTINCT_TRANSACTIONS}) GROUP BY 1, 2
 
 BLACKLIST_NEAR_MISSES = r"""
 SELECT client_id, c.passport_num, b.passport_num AS listed_as, min(entry_dt) AS first_entry_dt
-FROM (SELECT *, upper(regexp_replace(passport_num, '[^\pL\pN]', '', 'g')) AS bare FROM dim_clients) c
-JOIN (SELECT *, upper(regexp_replace(passport_num, '[^\pL\pN]', '', 'g')) AS bare FROM fact_blacklist) b USING (bare)
-WHERE bare <> '' AND client_id IS NOT NULL AND NOT EXISTS (FROM fact_blacklist WHERE passport_num = c.passport_num)
+FROM (SELECT *, regexp_replace(passport_num, '[\x09-\x0D\pZ]', '', 'g') AS bare FROM dim_clients) c
+JOIN (SELECT *, regexp_replace(passport_num, '[\x09-\x0D\pZ]', '', 'g') AS bare FROM fact_blacklist) b USING (bare)
+WHERE bare <> '' AND client_id IS NOT NULL AND b.passport_num <> c.passport_num AND NOT EXISTS (
+    FROM fact_blacklist exact
+    WHERE exact.passport_num = c.passport_num AND exact.entry_dt <= coalesce(b.entry_dt, exact.entry_dt)
+)
 GROUP BY ALL
 """
 

@@ -3,10 +3,12 @@
 from collections import Counter
 from itertools import permutations
 
+from cardwatch.analytics import networks, sql
+from cardwatch.analytics.audits import blacklist_near_misses
 from cardwatch.analytics.holders import duplicate_client_pairs
 from cardwatch.analytics.networks import linked_client_rings
 from tests.support.brute_force import edit_distance
-from tests.support.compare import bag, query
+from tests.support.compare import assert_matches_sql, bag, query
 from tests.support.rows import TODAY, YESTERDAY, write_tables
 
 
@@ -46,3 +48,17 @@ def test_rings_match_a_merging_of_sets(spark, tables_folder):
         (client, min(ring), len(ring), sum((member,) in barred for member in ring)) for client, ring in rings.items()
     )
     assert bag(linked_client_rings(spark, tables_folder)) == expected
+
+
+def test_an_exact_entry_hides_a_near_miss_only_if_it_is_in_force_as_early(spark, tmp_path):
+    exact = {"undated": [None], "later": [TODAY], "as early": [YESTERDAY, None], "absent": []}
+    clients = [(name, None, None, None, None, f"12 {name}") for name in [*exact, "dashed"]]
+    entries = [(f"12 {name}", day) for name, days in exact.items() for day in days]
+    entries += [*[(f"12{name}", YESTERDAY) for name in exact], ("12-dashed", YESTERDAY)]
+    found = blacklist_near_misses(spark, write_tables(tmp_path, dim_clients=clients, fact_blacklist=entries))
+    assert bag(found) == {(name, f"12 {name}", f"12{name}", YESTERDAY): 1 for name in ("undated", "later", "absent")}
+
+
+def test_risks_are_the_same_when_busy_cards_and_terminals_are_divided(spark, messy_folder, monkeypatch):
+    monkeypatch.setattr(networks, "EDGES_PER_PIECE", 2)
+    assert_matches_sql(networks.card_risk_propagation(spark, messy_folder), messy_folder, sql.CARD_RISKS)
