@@ -28,7 +28,8 @@ MIN_VARIANCE = 0.01
 
 _TALLIES = {"uses": COUNT, "located_uses": COUNT, "amounts": COUNT, "log_sum": "double", "log_squares": "double"}
 CARD_HABITS = Table("habits_of_cards", {"card_num": TEXT, **_TALLIES, "uses_by_part": "array<bigint>"})
-CARD_PLACES = Table("habits_of_cards_by_city", {"card_num": TEXT, "city": TEXT, "uses_here": COUNT, "city_uses": COUNT})
+CARD_PLACES = Table("habits_of_cards_by_city", {"card_num": TEXT, "city": TEXT, "uses_here": COUNT})
+CITY_USES = Table("habits_by_city", {"city": TEXT, "city_uses": COUNT})
 
 
 def observations(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -51,27 +52,34 @@ def train(draft: Draft, rows: DataFrame) -> None:
         F.expr(f"array({by_part}) AS uses_by_part"),
     )
     places = rows.where("city IS NOT NULL").groupBy("card_num", "city").agg(F.count("*").alias("uses_here"))
-    places = skew_join(places, places.groupBy("city").agg(F.sum("uses_here").alias("city_uses")), "city")
-    writes = [partial(draft.replace, CARD_HABITS, habits), partial(draft.replace, CARD_PLACES, places)]
-    run_together(draft.spark, writes)
+    cities = places.groupBy("city").agg(F.sum("uses_here").alias("city_uses"))
+    tallies = {CARD_HABITS: habits, CARD_PLACES: places, CITY_USES: cities}
+    run_together(draft.spark, [partial(draft.replace, table, tally) for table, tally in tallies.items()])
 
 
-def score(model: Tables, rows: DataFrame) -> DataFrame:
-    """Score the :func:`observations` that the model was trained on. An unknown city or amount is no surprise."""
+def score(model: Tables, rows: DataFrame, trained_on: bool = False) -> DataFrame:
+    """Score :func:`observations`, new ones or those that the model was ``trained_on``.
+
+    A missing city or amount is no surprise. A new card has the habits of all cards, and a city or part of the day
+    that no card has used counts as used once.
+    """
     habits = model.read(CARD_HABITS)
     by_part = ", ".join(f"coalesce(sum(uses_by_part[{part}]), 0)" for part in range(DAY_PARTS))
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _TALLIES]
     everyone = habits.agg(*sums, F.expr(f"array({by_part}) AS uses_by_part")).first()
 
-    city_share = F.col("city_uses") / max(everyone.located_uses, 1)
-    part_share = F.get(F.lit(everyone.uses_by_part), "part") / max(everyone.uses, 1)
+    counted = int(trained_on)
+    city_share = F.greatest("city_uses", F.lit(1)) / max(everyone.located_uses, 1)
+    part_share = F.greatest(F.get(F.lit(everyone.uses_by_part), "part"), F.lit(1)) / max(everyone.uses, 1)
+    place_surprise = _choice_surprise(F.col("uses_here"), F.col("located_uses"), city_share, counted)
     surprises = {
-        "place_surprise": _choice_surprise(F.col("uses_here"), F.col("located_uses"), city_share),
-        "time_surprise": _choice_surprise(F.get("uses_by_part", "part"), F.col("uses"), part_share),
-        "amount_surprise": _amount_surprise(everyone),
+        "place_surprise": F.when(F.col("city").isNotNull(), place_surprise),
+        "time_surprise": _choice_surprise(F.get("uses_by_part", "part"), F.col("uses"), part_share, counted),
+        "amount_surprise": _amount_surprise(everyone, counted),
     }
     return (
         rows.transform(skew_join, model.read(CARD_PLACES), ["card_num", "city"])
+        .transform(skew_join, model.read(CITY_USES), "city")
         .transform(skew_join, habits, "card_num")
         .withColumns({name: F.coalesce(surprise, F.lit(0.0)) for name, surprise in surprises.items()})
         .selectExpr("trans_id", "card_num", "trans_date", "amt", "city", *surprises)
@@ -89,19 +97,20 @@ def learn_transaction_anomalies(spark: SparkSession, path: str, warehouse: str |
     rows = materialize(observations(tables.transactions, tables.terminals), "observations")
     with store.update() as draft:
         train(draft, rows)
-    return score(store.current(), rows)
+    return score(store.current(), rows, trained_on=True)
 
 
-def _choice_surprise(same_choice: Column, all_choices: Column, common_share: Column) -> Column:
-    """Minus the log of the chance that the card makes this choice, going by its other transactions."""
-    return F.log((all_choices - 1 + PRIOR_STRENGTH) / (same_choice - 1 + PRIOR_STRENGTH * common_share))
+def _choice_surprise(same_choice: Column, all_choices: Column, common_share: Column, counted: int) -> Column:
+    """Minus the log of the chance that the card makes this choice. The tallies hold it ``counted`` times."""
+    alike = F.zeroifnull(same_choice) - counted + PRIOR_STRENGTH * common_share
+    return F.log((F.zeroifnull(all_choices) - counted + PRIOR_STRENGTH) / alike)
 
 
-def _amount_surprise(everyone: Row) -> Column:
+def _amount_surprise(everyone: Row, counted: int) -> Column:
     """Half the squared distance of the log amount from the card's mean, in its standard deviations."""
     weight = PRIOR_STRENGTH / max(everyone.amounts, 1)
     own = F.col("log_amt")
-    others = F.col("amounts") - 1 + PRIOR_STRENGTH
-    mean = (F.col("log_sum") - own + weight * everyone.log_sum) / others
-    mean_square = (F.col("log_squares") - own**2 + weight * everyone.log_squares) / others
+    others = F.zeroifnull("amounts") - counted + PRIOR_STRENGTH
+    mean = (F.zeroifnull("log_sum") - counted * own + weight * everyone.log_sum) / others
+    mean_square = (F.zeroifnull("log_squares") - counted * own**2 + weight * everyone.log_squares) / others
     return (own - mean) ** 2 / F.greatest(mean_square - mean**2, F.lit(MIN_VARIANCE)) / 2

@@ -1,8 +1,9 @@
 import math
 
-from cardwatch.learning.anomalies import learn_transaction_anomalies
+from cardwatch.learning.anomalies import learn_transaction_anomalies, observations, score
+from cardwatch.schemas import DIM_TERMINALS, FACT_TRANSACTIONS
 from tests.support.compare import query
-from tests.support.rows import TERMINALS, transaction, write_tables
+from tests.support.rows import TERMINALS, frame, transaction, write_tables
 
 DAY = 86400
 
@@ -29,3 +30,14 @@ def test_every_dated_transaction_of_a_card_gets_one_finite_score(spark, tables_f
     wanted = "SELECT DISTINCT trans_id FROM fact_transactions WHERE card_num IS NOT NULL AND trans_date IS NOT NULL"
     assert sorted(row[:1] for row in scored) == sorted(query(tables_folder, wanted))
     assert all(math.isfinite(row.score) and row.score >= 0 for row in scored)
+
+
+def test_the_saved_model_judges_the_next_days_transactions(spark, tmp_path, warehouse):
+    usual = [transaction(str(n), n * DAY) for n in range(30)]
+    folder = write_tables(tmp_path / "tables", fact_transactions=usual, dim_terminals=TERMINALS)
+    learn_transaction_anomalies(spark, folder, warehouse.root)
+
+    new = [transaction("home", 0, "A"), transaction("away", 0, "B"), transaction("new card", 0, "B", card="other")]
+    rows = observations(frame(spark, FACT_TRANSACTIONS, new), frame(spark, DIM_TERMINALS, TERMINALS))
+    scores = dict(score(warehouse.current(), rows).select("trans_id", "score").collect())
+    assert scores["away"] > scores["new card"] > scores["home"]
