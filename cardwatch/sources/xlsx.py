@@ -6,12 +6,14 @@ Tasks receive this module by value, so it imports nothing else from the package.
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from datetime import date, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -21,6 +23,7 @@ ROWS = "file_name string, line_no bigint, cells array<string>, fault string"
 _ARROW_ROWS = pa.schema(
     {"file_name": pa.string(), "line_no": pa.int64(), "cells": pa.list_(pa.string()), "fault": pa.string()}
 )
+BATCH_ROWS = 10_000
 
 # The number formats that the xlsx standard reserves for dates, and day zero of its two date systems.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
@@ -44,6 +47,10 @@ def _column_index(address: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
 
 
+class CellError(str):
+    """What a cell shows in place of a value when its formula failed, such as ``#N/A``."""
+
+
 class Workbook:
     """An opened workbook. ``sheets`` maps each sheet's name to its part in the archive."""
 
@@ -88,13 +95,20 @@ class Workbook:
             return "".join(map(_text, cell.iterfind("{*}is")))
         if kind == "s" and stored:
             return self._strings[int(stored)]
+        if kind == "e":
+            return CellError(stored or "#")
+        if kind == "d" and stored and may_be_date:
+            return stored.partition("T")[0]
         if kind != "n" or not stored:
             return stored
         number = float(stored)
         is_date = may_be_date and int(cell.get("s", 0)) in self._date_styles
         if is_date and (date.min - self._day_zero).days <= number <= (date.max - self._day_zero).days:
             return (self._day_zero + timedelta(days=number // 1)).isoformat()
-        return f"{number:.0f}" if number.is_integer() and not stored.isdigit() else stored
+        if stored.isdigit() or not number.is_integer():
+            return stored
+        exact = Decimal(stored)
+        return str(int(exact)) if exact == int(exact) else stored
 
     def _part(self, name: str) -> Element:
         return ElementTree.fromstring(self._archive.read(name))
@@ -115,16 +129,25 @@ def unpack_sheets(
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of workbooks into :data:`ROWS`. One that has or gets a ``fault`` gives only one row, with that."""
 
-    def rows_of(content: bytes) -> list[dict]:
+    def rows_of(workbook: Workbook) -> Iterator[dict]:
+        for number, cells in workbook.rows(sheet, width, date_columns):
+            failed = number != 1 and any(isinstance(cell, CellError) for cell in cells)
+            yield {"line_no": number, "cells": cells, "fault": "cell_error" if failed else None}
+
+    def all_or_fault(content: bytes) -> Iterator[dict]:
+        """A long sheet is read twice, first only to see that it is whole, so that it is never held in memory."""
         try:
             workbook = Workbook(content)
             if sheet not in workbook.sheets:
-                return [{"fault": "missing_sheet"}]
-            return [{"line_no": number, "cells": cells} for number, cells in workbook.rows(sheet, width, date_columns)]
+                return iter([{"fault": "missing_sheet"}])
+            rows = rows_of(workbook)
+            first = list(itertools.islice(rows, BATCH_ROWS))
+            return rows_of(workbook) if sum(1 for _ in rows) else iter(first)
         except _DAMAGE:
-            return [{"fault": "unreadable"}]
+            return iter([{"fault": "unreadable"}])
 
     for batch in batches:
         for file in batch.to_pylist():
-            rows = [{"fault": file["fault"]}] if file["fault"] else rows_of(file["content"])
-            yield pa.RecordBatch.from_pylist([{"file_name": file["file_name"], **row} for row in rows], _ARROW_ROWS)
+            rows = iter([{"fault": file["fault"]}]) if file["fault"] else all_or_fault(file["content"])
+            while some := [{"file_name": file["file_name"], **row} for row in itertools.islice(rows, BATCH_ROWS)]:
+                yield pa.RecordBatch.from_pylist(some, _ARROW_ROWS)

@@ -57,3 +57,16 @@ def test_every_sheet_row_is_loaded_or_quarantined(spark, tmp_path):
 def test_blacklist_entries_match_an_independent_reader(spark, tables_folder):
     entries = dropped_blacklist_entries(Extracts(spark, tables_folder)).select("passport_num", "entry_dt")
     assert_matches_sql(entries, tables_folder, "FROM blacklist_entry_rows")
+
+
+def test_long_numbers_iso_dates_errors_and_long_sheets(spark, tmp_path):
+    rows = '<row r="2"><c t="d"><v>2024-03-10T00:00:00</v></c><c><v>12345678901234567890.0</v></c></row>'
+    rows += '<row><c/><c t="e"><v>#N/A</v></c></row>'
+    many = "<row><c/><c><v>7</v></c></row>" * 25_000
+    files = {"passport.xlsx": pack("blacklist", rows + many), "passport_cut.xlsx": pack("blacklist", many + "<row>")}
+    folder = write_tables(tmp_path, inbox_workbooks=files.items())
+
+    loaded = bag(dropped_blacklist_entries(Extracts(spark, folder)), "entry_dt", "passport_num")
+    assert loaded == {(TODAY, "12345678901234567890"): 1, (None, "7"): 25_000}
+    rejected = bag(quarantine_workbook_rows(spark, folder), "line", "reason")
+    assert rejected == {('[null,"#N/A"]', "cell_error"): 1, (None, "unreadable"): 1}
