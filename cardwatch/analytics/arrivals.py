@@ -9,21 +9,19 @@ from cardwatch.functions.transactions import TRANSACTION_DAY
 from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.rules.links import cards_of_clients, terminal_cities
 from cardwatch.rules.sequences import card_timelines, is_city_hop
-from cardwatch.schemas import INBOX_LINES
 from cardwatch.session import materialize
-from cardwatch.sources.transaction_lines import check_transaction_lines
+from cardwatch.sources.drops import open_drops
 from cardwatch.sources.warehouse import open_tables
-from cardwatch.sources.workbooks import dropped_blacklist_entries, dropped_terminal_lists
 
 
-def backdated_blacklist_hits(spark: SparkSession, path: str) -> DataFrame:
+def backdated_blacklist_hits(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
     """Find stored transactions that become suspicious only through newly dropped, backdated blacklist entries.
 
     One row per transaction and passport whose day is on or after the passport's earliest dropped entry,
     ``new_entry_dt``, but before its earliest stored one, ``old_entry_dt``, if there is one.
     """
     tables = open_tables(spark, path)
-    dropped = dropped_blacklist_entries(tables).withColumnRenamed("entry_dt", "dropped_dt")
+    dropped = open_drops(tables, inbox).blacklist().valid.withColumnRenamed("entry_dt", "dropped_dt")
     moved_back = (
         union_all([dropped, tables.blacklist])
         .groupBy("passport_num")
@@ -41,14 +39,14 @@ def backdated_blacklist_hits(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def terminal_change_impact(spark: SparkSession, path: str) -> DataFrame:
+def terminal_change_impact(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
     """Show which past city hops appear or vanish once the newest terminal list overwrites the stored cities.
 
     One row per transaction that is a hop by only one of the two: ``gained`` by the new cities, ``lost`` by the
     old.
     """
     tables = open_tables(spark, path)
-    lists = dropped_terminal_lists(tables)
+    lists = open_drops(tables, inbox).terminals().valid
     newest_list = lists.where(F.col("update_dt") == lists.agg(F.max("update_dt")).scalar())
     old, new = terminal_cities(tables.terminals, "old_city"), terminal_cities(newest_list, "new_city")
 
@@ -64,13 +62,14 @@ def terminal_change_impact(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def city_as_of_transaction(spark: SparkSession, path: str) -> DataFrame:
+def city_as_of_transaction(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
     """Give each newly dropped line the city where its terminal stood on that day, by the latest list until then.
 
     The stored dimension stands in as a list without a date, valid until the terminal's first dated one.
     """
     tables = open_tables(spark, path)
-    listed = dropped_terminal_lists(tables).withColumnRenamed("update_dt", "list_dt")
+    drops = open_drops(tables, inbox)
+    listed = drops.terminals().valid.withColumnRenamed("update_dt", "list_dt")
     # A terminal has one stay per list date, so the calendar bounds the array.
     stays = (
         union_all([listed, tables.terminals])
@@ -81,20 +80,20 @@ def city_as_of_transaction(spark: SparkSession, path: str) -> DataFrame:
     )
     latest_begun = f"get(filter(stays, stay -> stay.list_dt IS NULL OR stay.list_dt <= {TRANSACTION_DAY}), 0)"
     return (
-        skew_join(check_transaction_lines(tables.read(INBOX_LINES)).valid, stays, "terminal")
+        skew_join(drops.transactions().valid, stays, "terminal")
         .withColumn("stay", F.expr(latest_begun))
         .select("file_name", "line_no", "trans_id", "trans_date", "terminal", "stay.list_dt", "stay.city")
     )
 
 
-def unlisted_terminals_in_use(spark: SparkSession, path: str) -> DataFrame:
+def unlisted_terminals_in_use(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
     """List the stored terminals that tonight's merge would delete although transactions refer to them.
 
     Those transactions would lose their city, and the city-hop rule would go blind for them. A recent
     ``last_used`` suggests that a branch's list went missing rather than that the terminal closed.
     """
     tables = open_tables(spark, path)
-    lists = dropped_terminal_lists(tables)
+    lists = open_drops(tables, inbox).terminals().valid
     unlisted = terminal_cities(tables.terminals).join(terminal_cities(lists), "terminal", "left_anti")
     doomed = materialize(unlisted.limit(0) if lists.isEmpty() else unlisted, "unlisted-terminals")
     return (

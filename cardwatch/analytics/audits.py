@@ -22,7 +22,7 @@ from cardwatch.schemas import (
     Dimension,
     Table,
 )
-from cardwatch.sources.bank import check_source_rows, source_rows
+from cardwatch.sources.bank import check_source_rows, open_source, source_rows
 from cardwatch.sources.warehouse import open_tables
 
 # Each link's name, with the table and column that refer and the table referred to.
@@ -34,15 +34,14 @@ LINKS = {
 }
 
 
-def client_change_log(spark: SparkSession, path: str) -> DataFrame:
+def client_change_log(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """List each client value that tonight's merge would overwrite, since the dimension keeps no history.
 
     One row per client, column and stored value, with the value and ``update_dt`` of the client's newest valid
     source row. New and vanished clients give no rows.
     """
-    tables = open_tables(spark, path)
-    incoming = check_source_rows(source_rows(tables, CLIENTS), CLIENTS).valid
-    return overwritten_values(tables.clients, incoming, CLIENTS)
+    incoming = check_source_rows(source_rows(open_source(spark, source or path), CLIENTS), CLIENTS).valid
+    return overwritten_values(open_tables(spark, path).clients, incoming, CLIENTS)
 
 
 def overwritten_values(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
@@ -61,13 +60,13 @@ def overwritten_values(stored: DataFrame, incoming: DataFrame, dimension: Dimens
     )
 
 
-def reconcile_source_and_warehouse(spark: SparkSession, path: str) -> DataFrame:
+def reconcile_source_and_warehouse(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """Find every client, account and card whose set of versions differs between source and warehouse.
 
     A version is a combination of tracked values. One row per such key, ``source_only``, ``warehouse_only`` or
     ``different``, with its number of rows on either side.
     """
-    tables = open_tables(spark, path)
+    tables, origin = open_tables(spark, path), open_source(spark, source or path)
 
     def versions(rows: DataFrame, dimension: Dimension, at_source: bool) -> DataFrame:
         return rows.selectExpr(
@@ -77,7 +76,7 @@ def reconcile_source_and_warehouse(spark: SparkSession, path: str) -> DataFrame:
             f"{at_source} AS at_source",
         )
 
-    sides = [versions(source_rows(tables, dimension), dimension, True) for dimension in SOURCE_DIMENSIONS]
+    sides = [versions(source_rows(origin, dimension), dimension, True) for dimension in SOURCE_DIMENSIONS]
     sides += [versions(tables.read(dimension.table), dimension, False) for dimension in SOURCE_DIMENSIONS]
     status = "if(warehouse_rows = 0, 'source_only', if(source_rows = 0, 'warehouse_only', 'different')) AS status"
     return (
@@ -139,12 +138,12 @@ def repeated_key_audit(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def source_column_profile(spark: SparkSession, path: str) -> DataFrame:
+def source_column_profile(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """Profile every source column in one scan per table: gaps, variety, range, padding and over-long values.
 
     One row per table and column, with exact counts over all rows. The last three counts are null for dates.
     """
-    tables = open_tables(spark, path)
+    tables = open_source(spark, source or path)
     column = ["table_name", "column_name", "is_text"]
 
     def cells(table: Table) -> DataFrame:

@@ -6,7 +6,9 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch import schemas
 from cardwatch.analytics import activity, arrivals, audits, hits, holders, networks, sequences, sketches
 from cardwatch.learning import anomalies, reject_risk, segments
-from cardwatch.plans import dimensions, facts, incremental, nightly, reports, staging, terminals
+from cardwatch.plans import dimensions, export, facts, incremental, nightly, preview, reports, staging, terminals
+from cardwatch.plans.compaction import TARGET_FILE_BYTES, compact_fact_days
+from cardwatch.plans.corrections import reload_corrected_lines
 from cardwatch.session import build_session
 from cardwatch.sources.bank import open_source
 from cardwatch.sources.inbox import Inbox
@@ -22,12 +26,12 @@ from cardwatch.sources.warehouse import Warehouse, open_tables
 from cardwatch.streaming import activity as live_activity
 from cardwatch.streaming import alerts
 from cardwatch.streaming.dimensions import start_dimension_upsert
-from cardwatch.streaming.intake import start_transaction_intake
+from cardwatch.streaming.intake import STREAMED_TRANSACTIONS, start_transaction_intake
 from cardwatch.streaming.live import start_live_alerts
 from cardwatch.streaming.runner import read_feed
 
 _JOB_MODULES = (
-    *(staging, dimensions, incremental, terminals, facts, reports),
+    *(staging, dimensions, incremental, terminals, facts, reports, preview, export),
     *(activity, arrivals, audits, hits, holders, networks, sequences, sketches),
     *(anomalies, reject_risk, segments),
 )
@@ -68,7 +72,21 @@ def load_night(spark: SparkSession, options: Namespace) -> None:
     """Load the source tables and the inbox, and add the night's fraud report."""
     inbox = Inbox(spark, options.inbox, options.archive, options.quarantine)
     warehouse = Warehouse(spark, options.warehouse)
-    nightly.run_nightly(open_source(spark, options.source), inbox, warehouse, options.run_date)
+    flags = {flag.name: options.incremental or getattr(options, flag.name) for flag in fields(nightly.NightMode)}
+    source = open_source(spark, options.source)
+    nightly.run_nightly(source, inbox, warehouse, options.run_date, nightly.NightMode(**flags))
+
+
+def load_corrections(spark: SparkSession, options: Namespace) -> None:
+    """Load corrected copies of quarantined transaction lines, and count the lines by status."""
+    corrections = spark.read.parquet(options.corrections)
+    reload_corrected_lines(corrections, Warehouse(spark, options.warehouse)).groupBy("status").count().show()
+
+
+def compact_days(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the old days of the transaction facts into few large files."""
+    days = compact_fact_days(Warehouse(spark, options.warehouse), options.cutoff, options.target_bytes)
+    days.where("compacted").orderBy("day").show()
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
@@ -118,6 +136,17 @@ def build_parser() -> ArgumentParser:
     loading.add_argument("--run-date", required=True, type=date.fromisoformat)
     loading.add_argument("--archive", help="where loaded files go (default: <inbox>/_archive)")
     loading.add_argument("--quarantine", help="where unusable files go (default: <inbox>/_quarantine)")
+    modes = loading.add_argument_group("modes", nightly.NightMode.__doc__)
+    modes.add_argument("--incremental", action="store_true", help="all of the following")
+    for flag in fields(nightly.NightMode):
+        modes.add_argument(f"--{flag.name.replace('_', '-')}", action="store_true")
+
+    correcting = command("correct", load_corrections)
+    correcting.add_argument("--corrections", required=True, help="a Parquet table of corrected lines")
+
+    rewriting = command("compact-days", compact_days)
+    rewriting.add_argument("--cutoff", required=True, type=date.fromisoformat, help="the first day to leave alone")
+    rewriting.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
     compacting = command("compact", compact)
     compacting.add_argument("--max-folders", type=int, default=8, help="leave days with no more folders than this")
@@ -134,6 +163,7 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("--feed", required=True, help="the watched folder; for live_alerts, one subfolder per table")
     streaming.add_argument("--tables", help="where alerts find their dimensions (default: the warehouse)")
     streaming.add_argument("--every", help="an interval such as '1 minute' (default: take what is there and end)")
+    streaming.add_argument("--into-facts", action="store_true", help="let transaction_intake add to fact_transactions")
     return parser
 
 
@@ -149,10 +179,13 @@ def _job_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _describe_job(parser: ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Offer each further argument of the job as an option, typed like its default. Dates must be given."""
+    """Offer each further argument of the job as an option, typed like its default. Dates and secrets must be given."""
     parser.add_argument("--tables", required=True, help="the input: a warehouse, or a folder of Parquet extracts")
     parser.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
     for option in _job_options(job):
+        if option.name == "secret":
+            parser.add_argument("--secret-file", dest="secret", type=_first_line, required=True, metavar="FILE")
+            continue
         several = isinstance(option.default, tuple)
         example = option.default[0] if several else option.default
         is_date = isinstance(example, date)
@@ -165,10 +198,15 @@ def _describe_job(parser: ArgumentParser, job: Callable[..., DataFrame]) -> None
         )
 
 
+def _first_line(file: str) -> str:
+    return Path(file).read_text().splitlines()[0]
+
+
 def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
     job, warehouse, every = options.job, Warehouse(spark, options.warehouse), options.every
     if job == "transaction_intake":
-        return start_transaction_intake(options.feed, warehouse, every)
+        into = schemas.FACT_TRANSACTIONS if options.into_facts else STREAMED_TRANSACTIONS
+        return start_transaction_intake(options.feed, warehouse, every, into)
     if job == "live_alerts":
         tables = schemas.FACTS_AND_DIMENSIONS
         feeds = {table: read_feed(spark, f"{options.feed}/{table.name}", table) for table in tables}

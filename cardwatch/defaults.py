@@ -1,4 +1,4 @@
-"""Business dates that jobs fall back on when Python code names none. The command line always asks for them."""
+"""Dates and a secret that jobs fall back on when Python code names none. The command line asks for them."""
 
 from datetime import date
 
@@ -7,3 +7,6 @@ LAST_LOAD_DATE = date(2024, 3, 28)
 RECENT_NIGHTS = (date(2024, 3, 26), date(2024, 3, 27), date(2024, 3, 28))
 REDONE_NIGHTS = (date(2024, 3, 27),)
 TRAINING_CUTOFF = date(2024, 3, 22)
+
+# Public, so it protects nothing.
+EXAMPLE_SECRET = "example-secret"

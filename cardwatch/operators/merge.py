@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.schemas import Dimension
 
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+
 
 def with_clean_key(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows with their key in the form in which it is compared and stored."""
@@ -38,7 +40,13 @@ def newest_per_key(incoming: DataFrame, dimension: Dimension) -> DataFrame:
 def merge_dimension(
     stored: DataFrame, incoming: DataFrame, dimension: Dimension, delete_missing: bool = False
 ) -> DataFrame:
-    """Insert new keys and overwrite changed rows; with ``delete_missing``, also drop keys that didn't come.
+    """Insert new keys and overwrite changed rows; with ``delete_missing``, also drop keys that didn't come."""
+    labelled = label_changes(stored, incoming, dimension, delete_missing)
+    return dimension.table.conform(labelled.where(f"change IS DISTINCT FROM '{DELETED}'"))
+
+
+def label_changes(stored: DataFrame, incoming: DataFrame, dimension: Dimension, delete_missing: bool) -> DataFrame:
+    """The rows that a merge leaves or deletes, with their ``change``, which is null for those it doesn't touch.
 
     A row has changed if a tracked column differs, null being a value. It then takes the incoming tracked
     columns and ``update_dt`` and keeps its ``create_dt``. A left and an anti join do the work because
@@ -49,16 +57,18 @@ def merge_dimension(
     newest = newest_per_key(incoming, dimension)
 
     paired = skew_join(stored, newest.selectExpr(key, f"struct({', '.join(overwritten)}) AS offer"), key)
-    if delete_missing:
-        paired = paired.where(f"offer IS NOT NULL OR {key} IS NULL")
     differs = " OR ".join(f"offer.{name} IS DISTINCT FROM {name}" for name in dimension.tracked)
+    vanished = f"{delete_missing} AND offer IS NULL AND {key} IS NOT NULL"
     kept = paired.selectExpr("*", f"offer IS NOT NULL AND ({differs}) AS changed").selectExpr(
-        key, "create_dt", *[f"if(changed, offer.{name}, {name}) AS {name}" for name in overwritten]
+        key,
+        "create_dt",
+        *[f"if(changed, offer.{name}, {name}) AS {name}" for name in overwritten],
+        f"if({vanished}, '{DELETED}', if(changed, '{UPDATED}', NULL)) AS change",
     )
 
-    inserted = newest.join(stored.select(key).distinct(), key, "left_anti")
+    new = newest.join(stored.select(key).distinct(), key, "left_anti")
     keyless = incoming.where(f"{key} IS NULL")
-    return dimension.table.conform(union_all([kept, inserted, keyless]))
+    return union_all([kept, union_all([new, keyless]).withColumn("change", F.lit(INSERTED))])
 
 
 def mark_unlisted(stored: DataFrame, live_keys: DataFrame, dimension: Dimension) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.times import seconds
 from cardwatch.operators.joins import skew_join
 from cardwatch.schemas import Table
+from cardwatch.session import materialize
 from cardwatch.sources.tables import periods_of
 
 
@@ -37,7 +38,7 @@ class Scope:
             .groupBy("_card", "_day")
             .agg(F.expr("min(trans_date) AS _first"), F.expr("max(trans_date) AS _last"))
         )
-        return cls(stretches, reach_seconds, reach_seconds)
+        return cls(materialize(stretches, "stretches"), reach_seconds, reach_seconds)
 
     def from_arrivals_on(self) -> Scope:
         return replace(self, before=0)
@@ -50,12 +51,6 @@ class Scope:
         return periods_of(self.stretches, table, "date_from_unix_date(_day)")
 
     def inside(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
-        return self._join(rows, time, "left_semi")
-
-    def outside(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
-        return self._join(rows, time, "left_anti")
-
-    def _join(self, rows: DataFrame, time: str, how: str) -> DataFrame:
         in_stretch = f"{time} >= _first - {seconds(self.before)} AND {time} <= _last + {seconds(self.after)}"
         condition = f"card_num <=> _card AND unix_date(date({time})) = _day AND {in_stretch}"
-        return skew_join(rows, self.stretches, F.expr(condition), how)
+        return skew_join(rows, self.stretches, F.expr(condition), "left_semi")

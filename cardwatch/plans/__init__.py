@@ -4,4 +4,7 @@ Jobs of the form ``job(spark, path, warehouse=None)`` take their input from the
 write to the warehouse at ``warehouse``, or to a new one in the shared work folder. A table that a job
 changes starts out as its Parquet extract under ``path`` if the warehouse doesn't hold it yet. Each job
 returns rows read back from what it published.
+
+Jobs with an ``inbox`` read the files in that folder without moving them, and jobs with a ``source`` read the
+bank's tables from that folder or JDBC URL. By default they look for both among the tables under ``path``.
 """

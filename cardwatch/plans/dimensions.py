@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from cardwatch.operators.joins import union_all
 from cardwatch.operators.merge import mark_unlisted, merge_dimension
 from cardwatch.plans.staging import stage_files, stage_source
-from cardwatch.schemas import ACCOUNTS, CARDS, CLIENTS, INBOX_WORKBOOKS, SOURCE_DIMENSIONS, TERMINALS, Dimension
+from cardwatch.schemas import ACCOUNTS, CARDS, CLIENTS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from cardwatch.session import run_together
 from cardwatch.sources.bank import open_source, source_rows
+from cardwatch.sources.drops import open_drops
 from cardwatch.sources.tables import Tables
 from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
-from cardwatch.sources.workbooks import check_terminal_workbooks
 
 
 def merge_stage(draft: Draft, dimension: Dimension, staged: DataFrame) -> DataFrame:
@@ -37,52 +37,64 @@ def refresh_from_source(draft: Draft, source: Tables, dimension: Dimension) -> D
     return merge_stage(draft, dimension, stage_source(draft, source, dimension))
 
 
-def merge_clients(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def delete_unlisted(draft: Draft, source: Tables, dimension: Dimension) -> DataFrame:
+    """Stage the key list, write the dimension without the rows it lacks, and return those rows' keys."""
+    live_keys = draft.replace(dimension.key_list, source_rows(source, dimension).select(dimension.key).dropna())
+    marked = mark_unlisted(draft.read(dimension.table), live_keys, dimension)
+    deleted = "false" if live_keys.isEmpty() else "unlisted"
+    draft.replace(dimension.table, marked.where(f"NOT {deleted}"))
+    return marked.where(deleted).selectExpr(f"'{dimension.table.name}' AS table_name", "row_key")
+
+
+def merge_clients(
+    spark: SparkSession, path: str, warehouse: str | None = None, source: str | None = None
+) -> DataFrame:
     """Insert new clients and overwrite changed names, birth dates, passports and phones."""
-    return _merge_source(spark, path, warehouse, CLIENTS)
+    return _merge_source(spark, path, warehouse, source, CLIENTS)
 
 
-def merge_accounts(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def merge_accounts(
+    spark: SparkSession, path: str, warehouse: str | None = None, source: str | None = None
+) -> DataFrame:
     """Insert new accounts and overwrite changed agreement dates and owners."""
-    return _merge_source(spark, path, warehouse, ACCOUNTS)
+    return _merge_source(spark, path, warehouse, source, ACCOUNTS)
 
 
-def merge_cards(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def merge_cards(
+    spark: SparkSession, path: str, warehouse: str | None = None, source: str | None = None
+) -> DataFrame:
     """Insert new cards and overwrite changed accounts, after trimming the padding off card numbers."""
-    return _merge_source(spark, path, warehouse, CARDS)
+    return _merge_source(spark, path, warehouse, source, CARDS)
 
 
-def merge_terminals(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def merge_terminals(
+    spark: SparkSession, path: str, warehouse: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Bring the terminals in line with the dropped lists: insert, overwrite, and delete those in no list.
 
     The lists of all dates are staged together, and each terminal's newest row counts.
     """
-    checked = check_terminal_workbooks(open_tables(spark, path).read(INBOX_WORKBOOKS))
+    checked = open_drops(open_tables(spark, path), inbox).terminals()
     with Warehouse(spark, warehouse).start_from(path, TERMINALS.table).update() as draft:
         return merge_stage(draft, TERMINALS, stage_files(draft, TERMINALS.stage, checked))
 
 
-def delete_by_key_lists(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def delete_by_key_lists(
+    spark: SparkSession, path: str, warehouse: str | None = None, source: str | None = None
+) -> DataFrame:
     """Remove the clients, accounts and cards that the source no longer has, and count the rows per deleted key.
 
     Only keys are extracted. Deletes don't cascade, and an empty key list deletes nothing.
     """
-    source = open_source(spark, path)
+    origin = open_source(spark, source or path)
     store = Warehouse(spark, warehouse).start_from(path, *[d.table for d in SOURCE_DIMENSIONS])
     with store.update() as draft:
-        deleted = run_together(spark, [partial(_delete_unlisted, draft, source, d) for d in SOURCE_DIMENSIONS])
+        deleted = run_together(spark, [partial(delete_unlisted, draft, origin, d) for d in SOURCE_DIMENSIONS])
     return union_all(deleted).groupBy("table_name", "row_key").agg(F.count("*").alias("deleted_rows"))
 
 
-def _merge_source(spark: SparkSession, path: str, warehouse: str | None, dimension: Dimension) -> DataFrame:
+def _merge_source(
+    spark: SparkSession, path: str, warehouse: str | None, source: str | None, dimension: Dimension
+) -> DataFrame:
     with Warehouse(spark, warehouse).start_from(path, dimension.table).update() as draft:
-        return refresh_from_source(draft, open_source(spark, path), dimension)
-
-
-def _delete_unlisted(draft: Draft, source: Tables, dimension: Dimension) -> DataFrame:
-    """Stage the key list, write the dimension without the rows it lacks, and return those rows' keys."""
-    live_keys = draft.replace(dimension.key_list, source_rows(source, dimension).select(dimension.key).dropna())
-    marked = mark_unlisted(draft.read(dimension.table), live_keys, dimension)
-    deleted = "false" if live_keys.isEmpty() else "unlisted"
-    draft.replace(dimension.table, marked.where(f"NOT {deleted}"))
-    return marked.where(deleted).selectExpr(f"'{dimension.table.name}' AS table_name", "row_key")
+        return refresh_from_source(draft, open_source(spark, source or path), dimension)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cardwatch.defaults import LAST_LOAD_DATE
 from cardwatch.operators.joins import skew_join
 from cardwatch.rules.links import card_holders, with_city
-from cardwatch.schemas import COUNT, DATE, FACT_TRANSACTIONS, INBOX_LINES, MONEY, QUARANTINE, TEXT, TIME, Table
+from cardwatch.schemas import COUNT, DATE, FACT_TRANSACTIONS, MONEY, QUARANTINE, TEXT, TIME, Table
 from cardwatch.session import materialize, run_together
-from cardwatch.sources.transaction_lines import check_transaction_lines
+from cardwatch.sources.drops import open_drops
 from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
 
 SKIPPED_REPEATS = Table("skipped_repeats", {"trans_id": TEXT, "skipped_lines": COUNT, "already_stored": "boolean"})
@@ -55,11 +55,13 @@ def append_unseen(draft: Draft, lines: DataFrame) -> DataFrame:
     return appended
 
 
-def append_transactions_once(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def append_transactions_once(
+    spark: SparkSession, path: str, warehouse: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Append dropped transactions so that files or lines sent twice add nothing twice. Returns the new rows."""
-    valid, rejected = check_transaction_lines(open_tables(spark, path).read(INBOX_LINES))
+    valid, rejected = open_drops(open_tables(spark, path), inbox).transactions()
     with Warehouse(spark, warehouse).start_from(path, FACT_TRANSACTIONS, copy=True).update() as draft:
-        writes = [partial(append_unseen, draft, valid), partial(draft.append, QUARANTINE, rejected)]
+        writes = [partial(append_unseen, draft, valid), partial(draft.append_new, QUARANTINE, rejected)]
         appended, _ = run_together(spark, writes)
     return appended
 

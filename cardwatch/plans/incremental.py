@@ -6,7 +6,7 @@ changes without a later date go unseen by design; the full extract catches those
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,28 +62,32 @@ def advance_marks(draft: Draft, staged: Mapping[Dimension, DataFrame]) -> None:
     draft.replace(LOAD_MARKS, marks.agg(schema_name, F.max("max_update_dt").alias("max_update_dt")))
 
 
-def merge_changes(draft: Draft, source: Tables, dimension: Dimension) -> DataFrame:
-    """Merge the rows changed since the dimension's mark and advance the mark. Returns the dimension."""
-    changes = stage_changes(draft, source, dimension, read_marks(draft)[dimension])
-    valid, rejected = check_source_rows(changes, dimension)
-    writes = [
-        partial(merge_stage, draft, dimension, valid),
-        partial(draft.append, dimension.quarantine, rejected),
-        partial(advance_marks, draft, {dimension: changes}),
-    ]
-    merged, *_ = run_together(draft.spark, writes)
-    return merged
+def merge_changes(draft: Draft, source: Tables, dimensions: Sequence[Dimension]) -> None:
+    """Merge the rows changed since each dimension's mark, and advance the marks."""
+    marks = read_marks(draft)
+
+    def merge(dimension: Dimension) -> DataFrame:
+        changes = stage_changes(draft, source, dimension, marks[dimension])
+        valid, rejected = check_source_rows(changes, dimension)
+        writes = [partial(merge_stage, draft, dimension, valid), partial(draft.append, dimension.quarantine, rejected)]
+        run_together(draft.spark, writes)
+        return changes
+
+    staged = run_together(draft.spark, [partial(merge, dimension) for dimension in dimensions])
+    advance_marks(draft, dict(zip(dimensions, staged)))
 
 
-def incremental_source_extract(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def incremental_source_extract(
+    spark: SparkSession, path: str, warehouse: str | None = None, source: str | None = None
+) -> DataFrame:
     """Stage the clients, accounts and cards changed since their marks, and move the marks forward.
 
     Returns one row per extracted row, with its table's mark before and after.
     """
-    source = open_source(spark, path)
+    origin = open_source(spark, source or path)
     with Warehouse(spark, warehouse).start_from(path, LOAD_MARKS).update() as draft:
         old_marks = read_marks(draft)
-        extracts = [partial(stage_changes, draft, source, d, old_marks[d]) for d in SOURCE_DIMENSIONS]
+        extracts = [partial(stage_changes, draft, origin, d, old_marks[d]) for d in SOURCE_DIMENSIONS]
         staged = dict(zip(SOURCE_DIMENSIONS, run_together(spark, extracts)))
         advance_marks(draft, staged)
     new_marks = read_marks(draft)
@@ -99,7 +103,10 @@ def incremental_source_extract(spark: SparkSession, path: str, warehouse: str |
     )
 
 
-def incremental_account_merge(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def incremental_account_merge(
+    spark: SparkSession, path: str, warehouse: str | None = None, source: str | None = None
+) -> DataFrame:
     """Update the accounts from only the source rows changed since their mark, saving dimension and mark together."""
     with Warehouse(spark, warehouse).start_from(path, ACCOUNTS.table, LOAD_MARKS).update() as draft:
-        return merge_changes(draft, open_source(spark, path), ACCOUNTS)
+        merge_changes(draft, open_source(spark, source or path), [ACCOUNTS])
+    return draft.accounts

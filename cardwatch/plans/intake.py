@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardwatch.plans.dimensions import merge_stage
+from cardwatch.plans.facts import append_unseen
 from cardwatch.plans.staging import stage_files
 from cardwatch.schemas import (
     FACT_BLACKLIST,
@@ -27,12 +28,11 @@ from cardwatch.schemas import (
     Table,
 )
 from cardwatch.session import run_together
+from cardwatch.sources.drops import DroppedFiles
 from cardwatch.sources.feeds import BLACKLIST_FILES, QUARANTINED, TERMINAL_FILES, TRANSACTION_FILES, dispatch
 from cardwatch.sources.inbox import FILE_IDENTITY, Inbox
 from cardwatch.sources.tables import Checked
-from cardwatch.sources.transaction_lines import check_transaction_lines
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.sources.workbooks import check_blacklist_workbooks, check_terminal_workbooks
 
 logger = logging.getLogger(__name__)
 
@@ -42,25 +42,26 @@ class Delivery:
     """The inbox's files that have no receipt yet, and the draft that they are loaded into."""
 
     draft: Draft
-    inbox: Inbox
-    files: DataFrame
+    drops: DroppedFiles
 
-    def take_transactions(self) -> DataFrame:
-        """Stage the transaction files and append their valid lines, repeats included. Returns those rows."""
-        files = self.files.where(TRANSACTION_FILES.owns_file)
-        checked = check_transaction_lines(self.inbox.lines(TRANSACTION_FILES, files))
-        return self.draft.append(FACT_TRANSACTIONS, self._stage(STG_TRANSACTIONS, checked, files))
+    def take_transactions(self, once_per_id: bool = False) -> DataFrame:
+        """Stage the transaction files and append their valid lines, or only each new id's first. Returns those rows."""
+        checked = self.drops.transactions()
+        append = partial(append_unseen, self.draft) if once_per_id else partial(self.draft.append, FACT_TRANSACTIONS)
+        stage = partial(self._stage, STG_TRANSACTIONS, checked, self.drops.files.where(TRANSACTION_FILES.owns_file))
+        appended, _ = run_together(self.draft.spark, [partial(append, checked.valid), stage])
+        return appended
 
     def take_blacklist(self) -> DataFrame:
         """Stage the passport workbooks and append their valid entries, repeats included. Returns those rows."""
-        files = self.files.where(BLACKLIST_FILES.owns_file)
-        checked = check_blacklist_workbooks(self.inbox.workbooks(BLACKLIST_FILES, files))
+        files = self.drops.files.where(BLACKLIST_FILES.owns_file)
+        checked = self.drops.blacklist()
         return self.draft.append(FACT_BLACKLIST, self._stage(STG_BLACKLIST, checked, _mark_unreadable(files, checked)))
 
     def take_terminals(self) -> DataFrame:
         """Stage the terminal lists and merge them into the dimension. Returns the dimension."""
-        files = self.files.where(TERMINAL_FILES.owns_file)
-        checked = check_terminal_workbooks(self.inbox.workbooks(TERMINAL_FILES, files))
+        files = self.drops.files.where(TERMINAL_FILES.owns_file)
+        checked = self.drops.terminals()
         return merge_stage(self.draft, TERMINALS, self._stage(STG_TERMINALS, checked, _mark_unreadable(files, checked)))
 
     def _stage(self, stage: Table, checked: Checked, files: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def receive(inbox: Inbox, warehouse: Warehouse) -> Iterator[Delivery]:
     present = inbox.listing()
     with warehouse.update() as draft:
         draft.create(INBOX_RECEIPTS)
-        yield Delivery(draft, inbox, dispatch(present).join(draft.read(INBOX_RECEIPTS), FILE_IDENTITY, "left_anti"))
+        unread = dispatch(present).join(draft.read(INBOX_RECEIPTS), FILE_IDENTITY, "left_anti")
+        yield Delivery(draft, DroppedFiles(inbox, unread))
     moved = inbox.file_away(present.join(draft.read(INBOX_RECEIPTS), FILE_IDENTITY))
     logger.info("Published version %d of %s and moved %d files", draft.version, warehouse.root, moved)
 

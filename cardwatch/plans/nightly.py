@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from cardwatch import schemas
-from cardwatch.plans.dimensions import refresh_from_source
-from cardwatch.plans.incremental import seed_marks
+from cardwatch.plans.dimensions import delete_unlisted, refresh_from_source
+from cardwatch.plans.incremental import merge_changes, seed_marks
 from cardwatch.plans.intake import receive
+from cardwatch.plans.reports import report_new_hits
 from cardwatch.rules.report import report_rows
-from cardwatch.session import run_together
+from cardwatch.session import run_together, scratch_tables
 from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.tables import Tables
-from cardwatch.sources.warehouse import Warehouse
+from cardwatch.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +35,26 @@ CORE_TABLES = (
 APPENDED_TABLES = (schemas.FACT_TRANSACTIONS, schemas.FACT_BLACKLIST, schemas.QUARANTINE, schemas.INBOX_RECEIPTS)
 
 
+@dataclass(frozen=True)
+class NightMode:
+    """The ways in which a night may do less than load and report everything.
+
+    ``since_marks``: extract only the source rows changed since each table's mark.
+    ``delete_vanished``: also extract all keys, and delete the clients, accounts and cards that are gone.
+    ``once_per_id``: append only the first line of each transaction that is not stored yet.
+    ``new_hits_only``: add new hits to ``reported_hits`` instead of all hits to ``fraud_report``.
+    """
+
+    since_marks: bool = False
+    delete_vanished: bool = False
+    once_per_id: bool = False
+    new_hits_only: bool = False
+
+
+FULL = NightMode()
+INCREMENTAL = NightMode(since_marks=True, delete_vanished=True, once_per_id=True, new_hits_only=True)
+
+
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create the core tables that are missing and seed the marks. Tables and marks that exist are left alone."""
     if missing := warehouse.missing(*CORE_TABLES):
@@ -43,23 +65,36 @@ def create_warehouse(warehouse: Warehouse) -> None:
         logger.info("Created %d tables in %s", len(missing), warehouse.root)
 
 
-def run_nightly(source: Tables, inbox: Inbox, warehouse: Warehouse, run_date: date) -> None:
+def run_nightly(source: Tables, inbox: Inbox, warehouse: Warehouse, run_date: date, mode: NightMode = FULL) -> None:
     """Load the source tables and the inbox, add the night's fraud report, and publish it all together.
 
     After a stop at any point, run it again with the same arguments: no file is lost or loaded twice, and
     the run date keeps one set of report rows.
     """
     create_warehouse(warehouse)
-    with receive(inbox, warehouse) as delivery:
+    with scratch_tables(warehouse.spark), receive(inbox, warehouse) as delivery:
         draft = delivery.draft
-        files = [delivery.take_transactions, delivery.take_terminals, delivery.take_blacklist]
-        extracts = [partial(refresh_from_source, draft, source, dimension) for dimension in schemas.SOURCE_DIMENSIONS]
-        run_together(warehouse.spark, [*files, *extracts])
+        lines = partial(delivery.take_transactions, mode.once_per_id)
+        extracts = partial(_load_source, draft, source, mode)
+        run_together(warehouse.spark, [lines, delivery.take_terminals, delivery.take_blacklist, extracts])
         logger.info("Facts and dimensions for %s are written", run_date)
-        draft.replace_period(schemas.FRAUD_REPORT, report_rows(draft, run_date), run_date)
+        if mode.new_hits_only:
+            report_new_hits(draft, run_date)
+        else:
+            draft.replace_period(schemas.FRAUD_REPORT, report_rows(draft, run_date), run_date)
 
 
 def compact_warehouse(warehouse: Warehouse, max_folders: int) -> None:
     """Merge the folders that nightly appends leave, such as the one that each late load adds to an old day."""
     with warehouse.update() as draft:
         run_together(warehouse.spark, [partial(draft.compact, table, max_folders) for table in APPENDED_TABLES])
+
+
+def _load_source(draft: Draft, source: Tables, mode: NightMode) -> None:
+    dimensions = schemas.SOURCE_DIMENSIONS
+    if mode.since_marks:
+        merge_changes(draft, source, dimensions)
+    else:
+        run_together(draft.spark, [partial(refresh_from_source, draft, source, dimension) for dimension in dimensions])
+    if mode.delete_vanished:
+        run_together(draft.spark, [partial(delete_unlisted, draft, source, dimension) for dimension in dimensions])

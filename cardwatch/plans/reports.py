@@ -8,7 +8,7 @@ rows hold is described in :mod:`cardwatch.rules.report`.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from cardwatch.defaults import LAST_LOAD_DATE, RECENT_NIGHTS, REDONE_NIGHTS, RUN_DATE
 from cardwatch.operators.scopes import Scope
 from cardwatch.rules import AMOUNT_PROBING, BAD_PASSPORT, CITY_HOP, EVENT_TYPES, EXPIRED_ACCOUNT
-from cardwatch.rules.documents import card_limits
+from cardwatch.rules.links import at_moved_terminals
 from cardwatch.rules.report import city_hop_rows, document_rows, probing_rows, report_rows
 from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS, card_timelines, sequence_hits
-from cardwatch.rules.verdicts import hits_among, judge
+from cardwatch.rules.verdicts import possibly_new_hits
 from cardwatch.schemas import FACT_TRANSACTIONS, FRAUD_REPORT, TEXT, TIME, Table
 from cardwatch.session import materialize, run_together
 from cardwatch.sources.tables import LoadedThrough, Tables
-from cardwatch.sources.warehouse import Warehouse, open_tables
+from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
 
 REPORTED_HITS = Table("reported_hits", {"trans_id": TEXT, "event_type": TEXT, "event_dt": TIME})
+_LAST_JUDGED = "hits reported through"
 
 
 def publish_report(warehouse: Warehouse, rows: DataFrame, run_date: date, types: Sequence[str]) -> DataFrame:
@@ -101,23 +102,43 @@ def accumulate_fraud_report(
     )
 
 
+def append_unreported(draft: Draft, hits: DataFrame, night: date) -> None:
+    """Add to ``reported_hits``, under ``night``, each of the hits that it doesn't hold yet."""
+    draft.create(REPORTED_HITS)
+    once = hits.groupBy("trans_id", "event_type").agg(F.min("event_dt").alias("event_dt"))
+    draft.append(REPORTED_HITS, once.join(draft.read(REPORTED_HITS), ["trans_id", "event_type"], "left_anti"), night)
+
+
+def report_new_hits(draft: Draft, night: date) -> None:
+    """Add the hits that have arisen since this last ran, through whichever jobs have changed the warehouse meanwhile.
+
+    The first time, the hits of the warehouse as it was before the draft are filed under the night before.
+    """
+    judged = draft.pinned(_LAST_JUDGED)
+    if not draft.has(REPORTED_HITS):
+        append_unreported(draft, possibly_new_hits(judged, None), night - timedelta(days=1))
+    moved = at_moved_terminals(draft.transactions, judged.terminals, draft.terminals)
+    touched = moved.unionByName(draft.read_since(FACT_TRANSACTIONS, judged))
+    # A mart that another job began may be behind in ways that no version tells.
+    is_foreign = judged.has(REPORTED_HITS) and _LAST_JUDGED not in judged.pins
+    append_unreported(draft, possibly_new_hits(draft, None if is_foreign else touched), night)
+    draft.pin_next(_LAST_JUDGED)
+
+
 def report_new_hits_only(
     spark: SparkSession, path: str, warehouse: str | None = None, nights: Sequence[date] = RECENT_NIGHTS
 ) -> DataFrame:
     """Let each night add only the hits that no earlier run reported, so that a rerun adds nothing.
 
-    All history is judged every night, since a backdated blacklist entry can make an old transaction
-    suspicious. A reported hit stays even if late rows undo it. Returns all hits with their first run.
+    Each night sees the transactions loaded by then. Only the first sorts all of them. A reported hit stays even
+    if late rows undo it. Returns all hits with their first run.
     """
-    tables, store = open_tables(spark, path), Warehouse(spark, warehouse)
-    cards, limits = card_timelines(tables.transactions), card_limits(tables)
-    for night in nights:
-        judged = judge(cards.where(f"update_dt <= DATE '{night}'"), tables.terminals, limits)
-        hits = hits_among(judged).withColumnRenamed("trans_date", "event_dt")
+    tables, store, nights = open_tables(spark, path), Warehouse(spark, warehouse), sorted(nights)
+    for previous, night in zip([None, *nights], nights):
+        loaded = LoadedThrough(tables, night)
+        arrivals = loaded.transactions.where(f"update_dt > DATE '{previous}'") if previous else None
         with store.update() as draft:
-            draft.create(REPORTED_HITS)
-            unreported = hits.join(draft.read(REPORTED_HITS), ["trans_id", "event_type"], "left_anti")
-            draft.append(REPORTED_HITS, unreported, night)
+            append_unreported(draft, possibly_new_hits(loaded, arrivals), night)
     return store.current().read_with_period(REPORTED_HITS, "run_dt")
 
 

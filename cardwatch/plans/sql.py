@@ -91,7 +91,10 @@ FROM ({union(f"SELECT '{d.entity}' AS entity, * FROM ({valid_source(d)})" for d
 
 STAGED_TERMINAL_LISTS = "SELECT * FROM terminal_list_rows"
 
-CHECKED_LINES = rf"""
+
+def checked_lines(lines: str) -> str:
+    """Rows with a ``line`` and an ``update_dt``, with the line's fields ``f`` and the ``reason`` against loading it."""
+    return rf"""
 SELECT *, CASE
     WHEN update_dt IS NULL THEN 'file_date'
     WHEN len(f) <> 7 THEN 'field_count'
@@ -103,19 +106,23 @@ SELECT *, CASE
     ) THEN 'trans_date'
     WHEN NOT regexp_full_match(f[3], '(-?\d{{1,16}}(,\d\d?)?)?') THEN 'amt'
 END AS reason
-FROM (
-    SELECT *, string_split(line, ';') AS f, {file_date("txt")} AS update_dt
-    FROM inbox_lines WHERE starts_with(file_name, 'transac') AND line_no <> 1 AND line <> ''
-)
+FROM (SELECT *, string_split(coalesce(line, ''), ';') AS f FROM ({lines}))
 """
 
-VALID_LINES = f"""
-SELECT file_name, line_no, f[1] AS trans_id, try_cast(f[2] AS TIMESTAMP) AS trans_date, nullif(f[4], '') AS card_num,
-       nullif(f[5], '') AS oper_type, try_cast(replace(f[3], ',', '.') AS DECIMAL(18, 2)) AS amt,
-       nullif(f[6], '') AS oper_result, nullif(f[7], '') AS terminal, update_dt
-FROM ({CHECKED_LINES}) WHERE reason IS NULL
+
+CHECKED_LINES = checked_lines(f"""
+SELECT *, {file_date("txt")} AS update_dt
+FROM inbox_lines WHERE starts_with(file_name, 'transac') AND line_no <> 1 AND line <> ''
+""")
+
+LINE_VALUES = """
+f[1] AS trans_id, try_cast(f[2] AS TIMESTAMP) AS trans_date, nullif(f[4], '') AS card_num,
+nullif(f[5], '') AS oper_type, try_cast(replace(f[3], ',', '.') AS DECIMAL(18, 2)) AS amt,
+nullif(f[6], '') AS oper_result, nullif(f[7], '') AS terminal, update_dt
 """
 
+VALID_LINES = f"SELECT file_name, line_no, {LINE_VALUES} FROM ({CHECKED_LINES}) WHERE reason IS NULL"
+
 QUARANTINED_LINES = f"SELECT file_name, line_no, line, reason FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL"
 
 UNSEEN_TRANSACTIONS = f"""
@@ -148,9 +155,13 @@ CHANGED_SOURCE_ROWS = union(
     for d in SOURCE_DIMENSIONS
 )
 
-INCREMENTALLY_MERGED_ACCOUNTS = merged(
-    ACCOUNTS, f"{valid_source(ACCOUNTS)} AND coalesce(update_dt, create_dt)::TIMESTAMP > {_mark(ACCOUNTS)}"
-)
+
+def incrementally_merged(dimension: Dimension) -> str:
+    changed = f"coalesce(update_dt, create_dt)::TIMESTAMP > {_mark(dimension)}"
+    return merged(dimension, f"{valid_source(dimension)} AND {changed}")
+
+
+INCREMENTALLY_MERGED_ACCOUNTS = incrementally_merged(ACCOUNTS)
 
 DELETED_KEYS = union(
     f"""

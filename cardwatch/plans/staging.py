@@ -8,26 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import union_all
-from cardwatch.schemas import (
-    INBOX_LINES,
-    INBOX_WORKBOOKS,
-    QUARANTINE,
-    SOURCE_DIMENSIONS,
-    STG_TERMINALS,
-    Dimension,
-    Table,
-)
+from cardwatch.schemas import QUARANTINE, SOURCE_DIMENSIONS, STG_TERMINALS, Dimension, Table
 from cardwatch.session import materialize, run_together
 from cardwatch.sources.bank import SourceDatabase, check_source_rows, open_source, source_rows
+from cardwatch.sources.drops import open_drops
 from cardwatch.sources.tables import Checked, Tables
-from cardwatch.sources.transaction_lines import check_transaction_lines
 from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
-from cardwatch.sources.workbooks import check_blacklist_workbooks, check_terminal_workbooks
 
 
 def stage_files(draft: Draft, stage: Table, checked: Checked) -> DataFrame:
     """Replace a stage table with the valid rows of dropped files, and add the others to the quarantine."""
-    writes = [partial(draft.replace, stage, checked.valid), partial(draft.append, QUARANTINE, checked.rejected)]
+    writes = [partial(draft.replace, stage, checked.valid), partial(draft.append_new, QUARANTINE, checked.rejected)]
     staged, _ = run_together(draft.spark, writes)
     return staged
 
@@ -59,33 +50,43 @@ def stage_source_tables(spark: SparkSession, path: str, warehouse: str | None =
     return together.select(*[name for name in together.columns if name not in audit_dates], *audit_dates)
 
 
-def stage_terminal_workbooks(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def stage_terminal_workbooks(
+    spark: SparkSession, path: str, warehouse: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Read a backlog of daily terminal workbooks into one stage table, each row dated by its file.
 
     Undated and unreadable files and over-long rows go to the quarantine. Returns the staged rows.
     """
-    checked = check_terminal_workbooks(open_tables(spark, path).read(INBOX_WORKBOOKS))
+    checked = open_drops(open_tables(spark, path), inbox).terminals()
     with Warehouse(spark, warehouse).update() as draft:
         return stage_files(draft, STG_TERMINALS, checked)
 
 
-def quarantine_transaction_lines(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def quarantine_transaction_lines(
+    spark: SparkSession, path: str, warehouse: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep each line of the transaction files that can't be loaded, with its reason, so it can be sent again.
 
     Returns the rejected lines, unchanged, with their file and line number.
     """
-    checked = check_transaction_lines(open_tables(spark, path).read(INBOX_LINES))
-    with Warehouse(spark, warehouse).update() as draft:
-        return draft.append(QUARANTINE, checked.rejected)
+    return _quarantine(Warehouse(spark, warehouse), open_drops(open_tables(spark, path), inbox).transactions().rejected)
 
 
-def quarantine_workbook_rows(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def quarantine_workbook_rows(
+    spark: SparkSession, path: str, warehouse: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep each terminal or passport workbook, and each sheet row, that can't be loaded, with its reason.
 
     A branch whose list is unreadable loses its terminals in that night's merge, so these are urgent to fix.
     """
-    workbooks = open_tables(spark, path).read(INBOX_WORKBOOKS)
-    checks = [partial(check, workbooks) for check in (check_terminal_workbooks, check_blacklist_workbooks)]
-    rejected = union_all(checked.rejected for checked in run_together(spark, checks))
-    with Warehouse(spark, warehouse).update() as draft:
-        return draft.append(QUARANTINE, rejected)
+    drops = open_drops(open_tables(spark, path), inbox)
+    checks = run_together(spark, [drops.terminals, drops.blacklist])
+    return _quarantine(Warehouse(spark, warehouse), union_all(checked.rejected for checked in checks))
+
+
+def _quarantine(warehouse: Warehouse, rejected: DataFrame) -> DataFrame:
+    """Returns all of the rows, also those that an earlier run has quarantined already."""
+    rejected = materialize(rejected, "rejected")
+    with warehouse.update() as draft:
+        draft.append_new(QUARANTINE, rejected)
+    return rejected

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.merge import merge_dimension
 from cardwatch.schemas import DATE, DIM_TERMINALS, TERMINALS, TEXT, Table
+from cardwatch.sources.drops import open_drops
 from cardwatch.sources.warehouse import Warehouse, open_tables
-from cardwatch.sources.workbooks import dropped_terminal_lists
 
 TERMINAL_HISTORY = Table(
     "terminal_history",
@@ -35,14 +35,16 @@ def replay_lists(warehouse: Warehouse, lists: DataFrame) -> None:
                 draft.progress[_REPLAYED_THROUGH] = day.isoformat()
 
 
-def replay_terminal_snapshots(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def replay_terminal_snapshots(
+    spark: SparkSession, path: str, warehouse: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Catch up on a backlog of terminal lists day by day, ending with what nightly runs would have left.
 
     Unlike in one merge of all lists, a terminal that is missing for a day is deleted and later comes back as
     new. Returns the dimension.
     """
     store = Warehouse(spark, warehouse).start_from(path, DIM_TERMINALS)
-    replay_lists(store, dropped_terminal_lists(open_tables(spark, path)))
+    replay_lists(store, open_drops(open_tables(spark, path), inbox).terminals().valid)
     return store.read(DIM_TERMINALS)
 
 
@@ -66,8 +68,10 @@ def validity_periods(lists: DataFrame) -> DataFrame:
     )
 
 
-def terminal_history(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+def terminal_history(
+    spark: SparkSession, path: str, warehouse: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Write the terminal lists as validity periods, keeping the history that the overwritten dimension loses."""
-    periods = validity_periods(dropped_terminal_lists(open_tables(spark, path)))
+    periods = validity_periods(open_drops(open_tables(spark, path), inbox).terminals().valid)
     with Warehouse(spark, warehouse).update() as draft:
         return draft.replace(TERMINAL_HISTORY, periods)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import optional_join, skew_join
+from cardwatch.session import materialize
 
 
 def terminal_cities(terminals: DataFrame, name: str = "city") -> DataFrame:
@@ -18,6 +19,13 @@ def with_city(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     return skew_join(transactions, terminal_cities(terminals), "terminal")
 
 
+def at_moved_terminals(transactions: DataFrame, old_terminals: DataFrame, new_terminals: DataFrame) -> DataFrame:
+    """The transactions whose city is not the same by the old and by the new terminals."""
+    cities = terminal_cities(old_terminals).union(terminal_cities(new_terminals)).dropna()
+    moved = cities.groupBy("terminal", "city").count().where("count = 1").select("terminal")
+    return skew_join(transactions, materialize(moved, "moved-terminals"), "terminal", "left_semi")
+
+
 def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per card row, account row and client row that are linked. Missing links give nulls.
 

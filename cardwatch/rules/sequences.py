@@ -76,7 +76,7 @@ def with_evidence(
 def sequence_hits(cards: Timelines, terminals: DataFrame) -> DataFrame:
     """One row per distinct transaction and ``event_type`` for rules 3 and 4."""
     evidence = with_evidence(cards, terminals).rows
-    return one_row_per_type(evidence.selectExpr("card_num", *CARD_ORDER, *SEQUENCE_FLAGS), SEQUENCE_EVENT_TYPES)
+    return one_row_per_type(evidence.selectExpr("card_num", *CARD_ORDER, "amt", *SEQUENCE_FLAGS), SEQUENCE_EVENT_TYPES)
 
 
 def one_row_per_type(rows: DataFrame, event_types: Sequence[str]) -> DataFrame:

@@ -10,16 +10,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cardwatch.operators.scopes import Scope
 from cardwatch.operators.timelines import Timelines
-from cardwatch.rules.documents import DOCUMENT_EVENT_TYPE, DOCUMENT_FLAGS, card_limits
+from cardwatch.rules.documents import DOCUMENT_EVENT_TYPE, DOCUMENT_FLAGS, card_limits, document_hits
 from cardwatch.rules.sequences import (
     CARD_ORDER,
+    LONGEST_LOOKBACK_SECONDS,
     SEQUENCE_EVENT_TYPES,
     SEQUENCE_FLAGS,
     card_timelines,
     one_row_per_type,
+    sequence_hits,
     with_evidence,
 )
+from cardwatch.schemas import FACT_TRANSACTIONS
+from cardwatch.session import materialize
 from cardwatch.sources.tables import Tables
 
 FLAGS = ("blacklisted", "passport_expired", "account_expired", "city_hop", "probing")
@@ -46,3 +51,21 @@ def judge_stored(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
 def hits_among(judged: DataFrame) -> DataFrame:
     """One row per judged transaction and ``event_type`` that hits it."""
     return one_row_per_type(judged, POSSIBLE_TYPES).drop(*FLAGS)
+
+
+def possibly_new_hits(tables: Tables, touched: DataFrame | None) -> DataFrame:
+    """``trans_id``, ``event_type`` and ``event_dt`` of the hits that may have arisen since all were last judged.
+
+    ``touched`` are the transactions that have come, or changed their city, since then, and None stands for all.
+    Rules 3 and 4 sort only the hours around those. Rules 1 and 2 need no sort and look at everything, as a backdated
+    blacklist entry can make any transaction suspicious.
+    """
+    hit = ["trans_id", "event_type", "trans_date AS event_dt"]
+    if touched is None:
+        return hits_among(judge_stored(tables)).selectExpr(*hit)
+    scope = Scope.around(touched, LONGEST_LOOKBACK_SECONDS)
+    history = tables.read_periods(FACT_TRANSACTIONS, scope.periods(FACT_TRANSACTIONS))
+    nearby = card_timelines(materialize(scope.inside(history), "affected-history"))
+    sequences = scope.from_arrivals_on().inside(sequence_hits(nearby, tables.terminals))
+    documents = document_hits(tables.transactions, card_limits(tables))
+    return sequences.selectExpr(*hit).union(documents.selectExpr(*hit).distinct())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -24,12 +24,14 @@ class Table:
     """A table's name and its columns with their SQL types.
 
     A table with a ``time_column`` is stored in one folder per ``period``, a day or a week, of that column.
+    Rows may be written without the ``optional`` columns, which are then null.
     """
 
     name: str
     types: dict[str, str]
     time_column: str | None = None
     period: str = DAY
+    optional: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -48,6 +50,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    @property
+    def withdrawals(self) -> Table:
+        """The rows that were taken out of this table since its files were last rewritten."""
+        return replace(self, name=f"{self.name}_withdrawn")
+
     def period_start(self, time: str | None = None) -> str:
         """SQL for the first day of the period in which a time falls, by default the table's own."""
         day = f"date({time or self.time_column})"
@@ -55,7 +62,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns from ``rows`` by name, in the declared order and types."""
-        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()])
+        values = {name: "NULL" if name in self.optional and name not in rows.columns else name for name in self.types}
+        return rows.selectExpr(*[f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.types.items()])
 
 
 _AUDIT_DATES = {"create_dt": DATE, "update_dt": DATE}
@@ -69,6 +77,7 @@ SRC_CARDS = Table("src_cards", {"card_num": TEXT, "account": TEXT, **_AUDIT_DATE
 
 INBOX_LINES = Table("inbox_lines", {"file_name": TEXT, "line_no": COUNT, "line": TEXT})
 INBOX_WORKBOOKS = Table("inbox_workbooks", {"file_name": TEXT, "content": "binary"})
+CORRECTED_LINES = Table("corrected_lines", {"correction_id": COUNT, "resent_dt": DATE, **INBOX_LINES.types})
 
 FACT_TRANSACTIONS = Table(
     "fact_transactions",
@@ -101,8 +110,10 @@ FRAUD_REPORT = Table(
 )
 LOAD_MARKS = Table("load_marks", {"schema_name": TEXT, "table_name": TEXT, "max_update_dt": TIME})
 
-# Rejected lines and sheet rows. ``line_no`` is null where a whole workbook was rejected.
-QUARANTINE = Table("quarantine_files", {**INBOX_LINES.types, "reason": TEXT})
+# Rejected lines and sheet rows. ``line_no`` is null where a whole workbook was rejected, and ``status`` until a
+# correction of the line arrives.
+REJECTED_COLUMNS = (*INBOX_LINES.columns, "reason")
+QUARANTINE = Table("quarantine_files", {**INBOX_LINES.types, "reason": TEXT, "status": TEXT}, optional=("status",))
 INBOX_RECEIPTS = Table(
     "inbox_receipts",
     {"file_name": TEXT, "size": COUNT, "modified_ns": COUNT, "status": TEXT, "archive_name": TEXT},

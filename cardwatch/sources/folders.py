@@ -1,21 +1,25 @@
-"""Listing and moving dropped files inside Python tasks, with Arrow's file systems.
+"""Listing, reading and moving dropped files inside Python tasks, with Arrow's file systems.
 
 Tasks receive this module by value, so it imports nothing else from the package.
 """
 
 from __future__ import annotations
 
+import io
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 
 LISTING = "file_name string, size bigint, modified_ns bigint"
+CONTENTS = "file_name string, content binary"
 MOVED = "moved bigint"
+BATCH_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
+Work = Callable[[str, Batches], Batches]
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -35,6 +39,27 @@ def list_files(uri: str, _: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(found)
 
 
+def read_files(uri: str, listed: Batches) -> Batches:
+    """The :data:`CONTENTS` of the listed files, one row each."""
+    names, contents, size = [], [], 0
+    for name, stream in _open_each(uri, listed):
+        names.append(name)
+        contents.append(stream.read())
+        if (size := size + len(contents[-1])) >= BATCH_BYTES:
+            yield pa.record_batch({"file_name": names, "content": contents})
+            names, contents, size = [], [], 0
+    if names:
+        yield pa.record_batch({"file_name": names, "content": contents})
+
+
+def read_lines(uri: str, listed: Batches) -> Batches:
+    """The :data:`CONTENTS` of the listed files, one row per line."""
+    for name, stream in _open_each(uri, listed):
+        buffered = io.BufferedReader(stream)
+        while lines := [line.removesuffix(b"\n") for line in buffered.readlines(BATCH_BYTES)]:
+            yield pa.record_batch({"file_name": [name] * len(lines), "content": lines})
+
+
 def move_files(origin_uri: str, moves: Batches) -> Batches:
     """Move each ``file_name`` to ``new_name`` in the folder ``target_uri``, and count the :data:`MOVED`.
 
@@ -55,6 +80,13 @@ def move_files(origin_uri: str, moves: Batches) -> Batches:
         yield pa.record_batch({"moved": [moved]})
 
 
+def _open_each(uri: str, listed: Batches) -> Iterator[tuple[str, pa.NativeFile]]:
+    files, folder = open_folder(uri)
+    for name in itertools.chain.from_iterable(batch["file_name"].to_pylist() for batch in listed):
+        with files.open_input_stream(f"{folder}/{name}", compression=None) as stream:
+            yield name, stream
+
+
 def _free_path(files: fs.FileSystem, wanted: str) -> str:
     candidates = itertools.chain([wanted], (f"{wanted}.{number}" for number in itertools.count(1)))
     return next(path for path in candidates if files.get_file_info(path).type == fs.FileType.NotFound)

@@ -1,44 +1,45 @@
-"""The folder into which branches drop their files. Files must land whole, by a rename or an upload."""
+"""The folder into which branches drop their files. Files must land whole, by a rename or an upload.
+
+Files are read by the names in a listing, never by scanning the folder. So exactly the listed files are read, and one
+that has vanished fails the job.
+"""
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from cardwatch.session import materialize
 from cardwatch.sources import folders
-from cardwatch.sources.feeds import ARCHIVED, IGNORED, Feed
+from cardwatch.sources.feeds import ARCHIVED, IGNORED, TRANSACTION_FILES
 from cardwatch.sources.filesystem import qualified_uri
+from cardwatch.sources.tables import Checked
+from cardwatch.sources.transaction_lines import parse_lines, split_parsed
 
 cloudpickle.register_pickle_by_value(folders)
 
 # A file that is dropped again under its old name is another file.
 FILE_IDENTITY = ["file_name", "size", "modified_ns"]
 
-# How Hadoop's tools mark a file while they upload it. Spark's scans skip such a file, so it must not be archived.
-_UNFINISHED_UPLOAD = "._COPYING_"
-
 # Spark gives a scanned file's name percent-encoded, but with plus signs left as they are.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+SCANNED_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
+# How Hadoop's tools mark a file while they upload it.
+_UNFINISHED_UPLOAD = "._COPYING_"
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    """A feed's lines with their file and ``block``, the offset of the part of it that one task reads."""
-    text = reader.schema("value string").options(pathGlobFilter=f"{feed.prefix}*", lineSep="\n").text(folder)
-    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
-    return text.selectExpr(_FILE_NAME, "_metadata.file_block_start AS block", line)
+# Names that Spark's reader takes literally. In others it may see a pattern, a scheme or a compression format.
+_PLAIN_NAME = re.compile(r"[^:\\{}\[\]*?]+\.txt")
 
 
-def number_lines(scanned: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Give the lines of :func:`scan_text` their ``line_no``, while a large file stays split over many tasks.
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give rows made from :meth:`Inbox.scan_lines` their ``line_no``, while a large file stays split over many tasks.
 
     A line's number is its position in its block plus the lines of the file's earlier blocks. Positions are
-    written down first, because a second scan may cut the files differently. With ``files``, only their lines
-    are kept.
+    written down first, because a second scan may cut the files differently.
     """
     placed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
     shifts = (
@@ -46,11 +47,9 @@ def number_lines(scanned: DataFrame, files: DataFrame | None = None) -> DataFram
         .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
         .selectExpr("file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS shift")
     )
-    if files is not None:
-        shifts = shifts.join(files, "file_name", "left_semi")
     # With their size known, the shifts can be broadcast before any line is shuffled.
     numbered = placed.join(materialize(shifts, "line-shifts"), ["file_name", "block"])
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "line")
+    return numbered.selectExpr("file_name", "position + shift AS line_no", *scanned.drop("file_name", "block").columns)
 
 
 class Inbox:
@@ -71,15 +70,27 @@ class Inbox:
         files = self.spark.range(1, numPartitions=1).mapInArrow(list_files, folders.LISTING)
         return materialize(files.where(f"NOT endswith(file_name, '{_UNFINISHED_UPLOAD}')"), "listing")
 
-    def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """``file_name``, ``line_no`` and ``line`` of the listed text files."""
-        return number_lines(scan_text(self.spark.read, self.folder, feed), files)
-
-    def workbooks(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """``file_name`` and ``content`` of the listed workbooks, also of the empty ones that the scan skips."""
-        scan = self.spark.read.format("binaryFile").option("pathGlobFilter", f"{feed.prefix}*").load(self.folder)
-        empty = files.where("size = 0").selectExpr("file_name", "X'' AS content")
-        return scan.selectExpr(_FILE_NAME, "content").join(files, "file_name", "left_semi").unionByName(empty)
+    def transactions(self, files: DataFrame) -> Checked:
+        """The lines of the transaction files among the listed ``files``, each read and parsed once."""
+        parsed = parse_lines(self.scan_lines(files.where(TRANSACTION_FILES.owns_file)))
+        return split_parsed(number_lines(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))))
+
+    def scan_lines(self, files: DataFrame) -> DataFrame:
+        """Each ``line`` of the listed files, with ``block``, the offset of the part of its file that one task reads."""
+        # Spark plans a scan from the names of all its files, so collecting them sets no further limit.
+        names = [name for (name,) in files.select("file_name").collect()]
+        paths = [f"{self.folder}/{name}" for name in names if _PLAIN_NAME.fullmatch(name)]
+        reader = self.spark.read.schema("value string").options(ignoreMissingFiles=False, ignoreCorruptFiles=False)
+        lines = reader.text(paths, lineSep="\n").selectExpr(SCANNED_FILE_NAME, "_metadata.file_block_start", "value")
+        if others := [name for name in names if not _PLAIN_NAME.fullmatch(name)]:
+            read = self._in_tasks(files.where(F.col("file_name").isin(others)), folders.read_lines, folders.CONTENTS)
+            lines = lines.union(read.selectExpr("file_name", "0L", "string(content)"))
+        line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+        return lines.selectExpr("file_name", "file_block_start AS block", line)
+
+    def contents(self, files: DataFrame) -> DataFrame:
+        """``file_name`` and ``content`` of the listed files."""
+        return self._in_tasks(files, folders.read_files, folders.CONTENTS)
 
     def file_away(self, files: DataFrame) -> int:
         """Let the executors move listed files to the archive or the quarantine, by ``status``. Returns how many."""
@@ -90,9 +101,11 @@ class Inbox:
             F.when(archived, self._uri(self.archive)).otherwise(self._uri(self.quarantine)).alias("target_uri"),
             F.when(archived, F.col("archive_name")).otherwise(F.col("file_name")).alias("new_name"),
         )
-        spread = moves.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        done = spread.mapInArrow(partial(folders.move_files, self._uri(self.folder)), folders.MOVED)
-        return done.agg(F.sum("moved")).first()[0] or 0
+        return self._in_tasks(moves, folders.move_files, folders.MOVED).agg(F.sum("moved")).first()[0] or 0
+
+    def _in_tasks(self, files: DataFrame, work: folders.Work, columns: str) -> DataFrame:
+        spread = files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+        return spread.mapInArrow(partial(work, self._uri(self.folder)), columns)
 
     def _uri(self, folder: str) -> str:
         return qualified_uri(self.spark, folder)

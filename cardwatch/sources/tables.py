@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -92,6 +92,17 @@ class Extracts(Tables):
         return self.spark.read.schema(table.ddl).parquet(self.location(table))
 
 
+class GivenTables(Tables):
+    """Tables that are given as DataFrames."""
+
+    def __init__(self, spark: SparkSession, rows: Mapping[Table, DataFrame]):
+        super().__init__(spark)
+        self._rows = rows
+
+    def read(self, table: Table) -> DataFrame:
+        return self._rows[table]
+
+
 class LoadedThrough(Tables):
     """Other tables, without the transactions that came in files dated after ``last_day``."""
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.parsing import any_too_long, parse_amount, parse_time
-from cardwatch.schemas import FACT_TRANSACTIONS, QUARANTINE
+from cardwatch.schemas import FACT_TRANSACTIONS, REJECTED_COLUMNS
 from cardwatch.sources.feeds import TRANSACTION_FILES
 from cardwatch.sources.tables import Checked
 
@@ -24,7 +24,6 @@ _VALUES = {
     **{name: f"nullif({text}, '')" for name, text in _TEXT.items()},
     "trans_date": parse_time(_TEXT["trans_date"]),
     "amt": parse_amount(_TEXT["amt"]),
-    "update_dt": TRANSACTION_FILES.file_date,
 }
 _REASON = f"""
 CASE WHEN update_dt IS NULL THEN 'file_date'
@@ -43,12 +42,21 @@ def check_transaction_lines(lines: DataFrame) -> Checked:
     Valid rows have the fact columns, with the file's date as ``update_dt``, and ``file_name`` and
     ``line_no``. A rejected line gets the first reason that applies.
     """
-    body = lines.where(f"{TRANSACTION_FILES.owns_file} AND line_no <> 1 AND line <> ''")
-    split = _computed_once(body, {"fields": f"split(line, '{SEPARATOR}')"})
-    judged = _computed_once(split, _VALUES).selectExpr("*", _REASON)
+    return split_parsed(parse_lines(lines.where(TRANSACTION_FILES.owns_file)))
+
+
+def parse_lines(lines: DataFrame, load_date: str = TRANSACTION_FILES.file_date) -> DataFrame:
+    """Add to each ``line`` the fact columns and, if it can't be loaded, a ``reason``."""
+    split = _computed_once(lines, {"fields": f"split(line, '{SEPARATOR}')"})
+    return _computed_once(split, {**_VALUES, "update_dt": load_date}).selectExpr("*", _REASON).drop("fields")
+
+
+def split_parsed(parsed: DataFrame) -> Checked:
+    """Sort numbered lines from :func:`parse_lines` into valid and rejected ones. Only the latter need their text."""
+    body = parsed.where("line_no <> 1")
     return Checked(
-        judged.where("reason IS NULL").selectExpr("file_name", "line_no", *FACT_TRANSACTIONS.columns),
-        judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE.columns),
+        body.where("reason IS NULL").selectExpr("file_name", "line_no", *FACT_TRANSACTIONS.columns),
+        body.where("reason IS NOT NULL AND line <> ''").selectExpr(*REJECTED_COLUMNS),
     )
 
 

@@ -7,6 +7,9 @@ Every write goes to a new folder, and nothing is overwritten or removed::
 
 A version file lists the folders that make up each table. Readers follow the newest one, so a job's
 writes stay invisible until it publishes, and a job that stops halfway leaves nothing to undo.
+
+A job that changes only a few rows adds the new ones to the table and the old ones to its ``withdrawals``.
+Readers subtract those, until :meth:`Draft.settle` rewrites the files without them.
 """
 
 from __future__ import annotations
@@ -15,16 +18,23 @@ import json
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardwatch.operators.joins import skew_join
 from cardwatch.schemas import DATE, Table
-from cardwatch.session import work_folder
+from cardwatch.session import materialize, work_folder
 from cardwatch.sources import filesystem
 from cardwatch.sources.tables import Extracts, Period, Tables, in_periods
 
+# The columns of Spark's reader of whole files.
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
+Narrow = Callable[[DataFrame], DataFrame]
+
 _VERSIONS = "_versions"
 _WRITTEN, _MERGED = "write=", "write=merged-"
 
@@ -75,9 +85,30 @@ class Snapshot(Tables):
     def read_periods(self, table: Table, periods: Collection[Period]) -> DataFrame:
         return self._read(table, periods).drop("_period")
 
-    def read_with_period(self, table: Table, name: str) -> DataFrame:
+    def read_with_period(self, table: Table, name: str, periods: Collection[Period] | None = None) -> DataFrame:
         """The table with a further column: the day or week under which each row is filed."""
-        return self._read(table).withColumnRenamed("_period", name)
+        return self._read(table, periods).withColumnRenamed("_period", name)
+
+    def read_part(self, table: Table, narrow: Narrow, periods: Collection[Period] | None = None) -> DataFrame:
+        """The rows that ``narrow`` lets through. Only those are shuffled if there are withdrawals to subtract."""
+        return self._read(table, periods, lambda rows: narrow(rows).selectExpr(*rows.columns)).drop("_period")
+
+    def read_keys(self, table: Table, keys: DataFrame, periods: Collection[Period] | None = None) -> DataFrame:
+        """The rows that equal one of ``keys`` in its columns. The table is not shuffled if the keys prove to be few."""
+        wanted = materialize(keys.distinct(), "keys")
+        return self.read_part(table, lambda rows: skew_join(rows, wanted, wanted.columns, "left_semi"), periods)
+
+    def read_since(self, table: Table, earlier: Snapshot) -> DataFrame:
+        """The rows in files that were written after an earlier version: new ones, and old ones that were rewritten."""
+        return self._scan(table, sorted({*self.folders(table)} - {*earlier.folders(table)})).drop("_period")
+
+    def files(self, table: Table) -> DataFrame:
+        """The day or week and the ``length`` of each file that was written for a table with a time column."""
+        base = f"{self.root}/{table.name}"
+        if not (folders := [f"{base}/{folder}" for folder in self.folders(table)]):
+            return self.spark.range(0).selectExpr(f"date(NULL) AS {table.period}", "id AS length")
+        reader = self.spark.read.format("binaryFile").schema(f"{FILE_COLUMNS}, write string, {table.period} date")
+        return reader.option("basePath", base).load(folders).select(table.period, "length")
 
     def folders(self, table: Table, periods: Collection[Period] | None = None) -> list[str]:
         """The folders that were written for the table, or for some of its periods, relative to its own folder."""
@@ -87,9 +118,14 @@ class Snapshot(Tables):
     def folders_per_period(self, table: Table) -> Counter[str]:
         return Counter(map(_period_in, self.folders(table)))
 
+    def scattered_periods(self, table: Table) -> list[str]:
+        """The periods that consist of anything but one merged folder."""
+        merged = {_period_in(folder) for folder in self.folders(table) if folder.startswith(_MERGED)}
+        return [period for period, count in self.folders_per_period(table).items() if count > 1 or period not in merged]
+
     def writes(self) -> set[str]:
-        """The ``<table>/write=<id>`` folders that this version reads from."""
-        return {f"{name}/{path.partition('/')[0]}" for name, entry in self._tables.items() for path in entry["folders"]}
+        """The ``<table>/write=<id>[/day=<date>]`` folders that this version reads from."""
+        return {f"{name}/{folder}" for name, entry in self._tables.items() for folder in entry["folders"]}
 
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
@@ -99,7 +135,15 @@ class Snapshot(Tables):
             raise ValueError(f"{table.name} is stored as ({entry['schema']}) but declared as ({table.ddl}).")
         return entry
 
-    def _read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
+    def _read(self, table: Table, periods: Collection[Period] | None = None, narrow: Narrow | None = None) -> DataFrame:
+        def part(stored: Table) -> DataFrame:
+            return narrow(self._stored(stored, periods)) if narrow else self._stored(stored, periods)
+
+        if self.has(table.withdrawals) and self.folders(table.withdrawals, periods):
+            return part(table).exceptAll(part(table.withdrawals))
+        return part(table)
+
+    def _stored(self, table: Table, periods: Collection[Period] | None) -> DataFrame:
         rows = self._scan(table, self.folders(table, periods))
         if location := self._entry(table).get("adopted"):
             adopted = self.spark.read.schema(table.ddl).parquet(location)
@@ -115,7 +159,7 @@ class Snapshot(Tables):
         base, divided = f"{self.root}/{table.name}", bool(_period_in(folders[0]))
         schema = f"{table.ddl}, write string" + (f", {table.period} date" if divided else "")
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
-        return rows.selectExpr(*table.columns, f"{table.period if divided else 'NULL'} AS _period")
+        return rows.selectExpr(*table.columns, f"{table.period if divided else 'date(NULL)'} AS _period")
 
 
 class Draft(Snapshot):
@@ -125,6 +169,10 @@ class Draft(Snapshot):
         super().__init__(spark, root, version)
         self._lock = threading.Lock()
 
+    def pin_next(self, name: str) -> None:
+        """Move a pin to the version that this draft will become."""
+        self.pins[name] = self.version + 1
+
     def pinned(self, name: str) -> Snapshot:
         """The version that was current when a draft first asked for this name. Its files stay in use."""
         return Snapshot(self.spark, self.root, self.pins.setdefault(name, self.version))
@@ -147,19 +195,26 @@ class Draft(Snapshot):
         self._relist(table, added)
         return self._scan(table, added).drop("_period")
 
+    def append_new(self, table: Table, rows: DataFrame) -> None:
+        """Add those of the rows that the table doesn't hold yet, so that a rerun adds none."""
+        self.create(table)
+        stored = self.read(table).selectExpr("struct(*) AS row")
+        self.append(table, table.conform(rows).selectExpr("*", "struct(*) AS row").join(stored, "row", "left_anti"))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self._tables[table.name] = {"schema": table.ddl, "folders": self._write(table, rows)}
+        self._tables.pop(table.withdrawals.name, None)
         return self.read(table)
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[Period]) -> None:
         """Put ``rows`` in the place of the given periods. Other periods' files stay untouched."""
-        replaced = self._replaceable_folders(table, periods)
+        replaced = self._give_up(table, periods)
         self._relist(table, self._write(table, rows), replaced)
 
     def replace_period(self, table: Table, rows: DataFrame, period: Period) -> None:
         """File all of ``rows`` under one period, in the place of what that period held."""
-        replaced = self._replaceable_folders(table, [period])
+        replaced = self._give_up(table, [period])
         self._relist(table, self._write(table, rows, period), replaced)
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
@@ -169,6 +224,24 @@ class Draft(Snapshot):
         if scattered := [folder for folder in appended if per_period[_period_in(folder)] > max_folders]:
             self._relist(table, self._write(table, self._scan(table, scattered), prefix=_MERGED), scattered)
 
+    def settle(self, table: Table, max_folders: int = 0) -> None:
+        """Rewrite, without their withdrawn rows, the periods that have more than ``max_folders`` of withdrawals."""
+        withdrawn = self.folders_per_period(table.withdrawals) if self.has(table.withdrawals) else {}
+        crowded = [period for period, count in withdrawn.items() if count > max_folders]
+        if crowded and table.time_column:
+            self.replace_periods(table, self.read_periods(table, crowded), crowded)
+        elif crowded:
+            self.replace(table, self.read(table))
+
+    def merge_files(self, table: Table, files: Mapping[str, int]) -> None:
+        """Rewrite each of the given periods into one folder of at most so many files."""
+        rows, unit = self._read(table, files), table.period
+        counts = ", ".join(f"DATE '{period}', {count}" for period, count in files.items())
+        piece = F.pmod(F.xxhash64(*table.columns), F.expr(f"map({counts})[_period]"))
+        laid_out = rows.repartition(sum(files.values()), "_period", piece).withColumnRenamed("_period", unit)
+        replaced = self._give_up(table, files)
+        self._relist(table, self._write_periods(table, laid_out, _MERGED + uuid.uuid4().hex), replaced)
+
     def publish(self) -> None:
         """Show all of the draft's changes to readers in one step."""
         version = self.version + 1
@@ -179,10 +252,13 @@ class Draft(Snapshot):
             raise ConcurrentPublishError(f"Version {version} of {self.root} is already published.") from clash
         self.version = version
 
-    def _replaceable_folders(self, table: Table, periods: Collection[Period]) -> list[str]:
+    def _give_up(self, table: Table, periods: Collection[Period]) -> list[str]:
+        """The folders of periods that are about to be replaced. Their withdrawals are dropped right away."""
         self.create(table)
         if "adopted" in self._entry(table):
             raise ValueError(f"{table.name} has adopted files, whose rows can only be replaced all at once.")
+        if self.has(table.withdrawals):
+            self._relist(table.withdrawals, [], self.folders(table.withdrawals, periods))
         return self.folders(table, periods)
 
     def _write(self, table: Table, rows: DataFrame, period: Period | None = None, prefix: str = _WRITTEN) -> list[str]:
@@ -194,7 +270,11 @@ class Draft(Snapshot):
             return [folder]
         # Rebalancing spreads a large day over many tasks and gathers small ones into few files.
         balanced = rows.selectExpr("*", f"date({table.time_column}) AS _day").hint("rebalance", "_day").drop("_day")
-        balanced.selectExpr("*", f"{table.period_start()} AS {unit}").write.partitionBy(unit).parquet(location)
+        return self._write_periods(table, balanced.selectExpr("*", f"{table.period_start()} AS {unit}"), folder)
+
+    def _write_periods(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
+        location, unit = f"{self.root}/{table.name}/{folder}", table.period
+        rows.write.partitionBy(unit).parquet(location)
         return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, location) if name.startswith(unit)]
 
     def _relist(self, table: Table, added: Sequence[str], dropped: Collection[str] = ()) -> None:
@@ -221,12 +301,19 @@ class Warehouse:
         return self.current().read(table)
 
     @contextmanager
-    def update(self) -> Iterator[Draft]:
-        """A draft that is published if the block ends without an error."""
-        draft = Draft(self.spark, self.root, _newest_version(self.spark, self.root))
+    def update(self, seen: Snapshot | None = None) -> Iterator[Draft]:
+        """A draft that is published if the block ends without an error, and nothing was published since ``seen``."""
+        draft = Draft(self.spark, self.root, seen.version if seen else _newest_version(self.spark, self.root))
         yield draft
         draft.publish()
 
+    def apart_from(self, path: str) -> Warehouse:
+        """This warehouse, after making sure that it is neither at ``path`` nor within it."""
+        own, other = (filesystem.qualified_path(self.spark, place) + "/" for place in (self.root, path))
+        if own.startswith(other):
+            raise ValueError(f"{self.root} must lie outside {path}.")
+        return self
+
     def missing(self, *tables: Table) -> list[Table]:
         """Those of the tables that the warehouse doesn't hold yet."""
         current = self.current()
@@ -239,15 +326,15 @@ class Warehouse:
                 draft.create(*missing)
 
     def start_from(self, folder: str, *tables: Table, copy: bool = False) -> Warehouse:
-        """Take the missing ones of the tables from a folder of extracts, reading them in place or copying them."""
-        extracts = Extracts(self.spark, folder)
+        """Take the missing ones of the tables from another warehouse or from extracts, which need not be copied."""
         if missing := self.missing(*tables):
+            given = open_tables(self.spark, folder)
             with self.update() as draft:
                 for table in missing:
-                    if copy:
-                        draft.replace(table, extracts.read(table))
+                    if isinstance(given, Extracts) and not copy:
+                        draft.adopt(table, given.location(table))
                     else:
-                        draft.adopt(table, extracts.location(table))
+                        draft.replace(table, given.read(table))
         return self
 
     def unused_folders(self, keep_versions: int) -> list[str]:
@@ -264,7 +351,15 @@ class Warehouse:
             for folder in filesystem.list_names(self.spark, f"{self.root}/{table}")
             if folder.startswith(_WRITTEN)
         }
-        return [f"{self.root}/{folder}" for folder in sorted(written.difference(*[old.writes() for old in kept]))]
+        used = set().union(*[old.writes() for old in kept])
+        partly_used = written & {folder.rpartition("/")[0] for folder in used}
+        periods = {
+            f"{folder}/{name}"
+            for folder in partly_used
+            for name in filesystem.list_names(self.spark, f"{self.root}/{folder}")
+            if "=" in name
+        }
+        return [f"{self.root}/{folder}" for folder in sorted((written - partly_used | periods) - used)]
 
 
 def open_tables(spark: SparkSession, path: str) -> Tables:

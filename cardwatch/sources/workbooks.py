@@ -8,11 +8,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.parsing import any_too_long, parse_date
-from cardwatch.schemas import DATE, INBOX_WORKBOOKS, TEXT, Table
+from cardwatch.schemas import DATE, TEXT, Table
 from cardwatch.session import materialize
 from cardwatch.sources import xlsx
 from cardwatch.sources.feeds import BLACKLIST_FILES, TERMINAL_FILES, Feed
-from cardwatch.sources.tables import Checked, Tables
+from cardwatch.sources.tables import Checked
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -33,22 +33,11 @@ def check_terminal_workbooks(workbooks: DataFrame) -> Checked:
     return _check_sheets(workbooks, TERMINAL_FILES, TERMINAL_SHEET)
 
 
-def dropped_blacklist_entries(tables: Tables) -> DataFrame:
-    """The valid blacklist entries in the table of dropped workbooks."""
-    return check_blacklist_workbooks(tables.read(INBOX_WORKBOOKS)).valid
-
-
-def dropped_terminal_lists(tables: Tables) -> DataFrame:
-    """The valid terminal rows in the table of dropped workbooks."""
-    return check_terminal_workbooks(tables.read(INBOX_WORKBOOKS)).valid
-
-
 def _unpack(workbooks: DataFrame, sheet: Table) -> DataFrame:
-    """The sheet's cells as text. Unzipping costs far more than moving the bytes, so they are spread first."""
+    """The sheet's cells as text."""
     date_columns = [position for position, kind in enumerate(sheet.types.values()) if kind == DATE]
     unpack = partial(xlsx.unpack_sheets, sheet.name, len(sheet.columns), date_columns)
-    spread = workbooks.repartition(workbooks.sparkSession.sparkContext.defaultParallelism, "file_name")
-    return materialize(spread.mapInArrow(unpack, xlsx.ROWS), f"{sheet.name}-cells")
+    return materialize(workbooks.mapInArrow(unpack, xlsx.ROWS), f"{sheet.name}-cells")
 
 
 def _check_sheets(workbooks: DataFrame, feed: Feed, sheet: Table) -> Checked:

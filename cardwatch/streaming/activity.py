@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.times import seconds, within
 from cardwatch.functions.transactions import HAS_CARD_AND_TIME, REJECTED, SUCCEEDED
+from cardwatch.operators.joins import skew_join
 from cardwatch.operators.sessions import END, START, merge_sessions
 from cardwatch.operators.timelines import Timelines
 from cardwatch.schemas import COUNT, MONEY, MONEY_TOTAL, TEXT, TIME, WEEK, Table
 from cardwatch.session import materialize
 from cardwatch.sources.tables import periods_of
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import append_to_folder, first_arrivals, publish_batches
+from cardwatch.streaming.runner import Revision, append_to_folder, first_arrivals, publish_batches, revise
 from cardwatch.streaming.views import CardView
 
 SESSION_GAP_SECONDS = 1200
@@ -66,9 +67,8 @@ def start_terminal_reject_windows(feed: DataFrame, warehouse: Warehouse, every:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         changed = materialize(batch, "changed-windows")
-        weeks = periods_of(changed, REJECT_WINDOWS)
-        kept = draft.read_periods(REJECT_WINDOWS, weeks).join(changed, ["terminal", "window_start"], "left_anti")
-        draft.replace_periods(REJECT_WINDOWS, kept.unionByName(changed), weeks)
+        keys, weeks = changed.select("terminal", "window_start"), periods_of(changed, REJECT_WINDOWS)
+        revise(draft, REJECT_WINDOWS, Revision(draft.read_keys(REJECT_WINDOWS, keys, weeks), changed))
 
     return publish_batches(windows, warehouse, REJECT_WINDOWS, apply, every, output_mode="update")
 
@@ -76,10 +76,10 @@ def start_terminal_reject_windows(feed: DataFrame, warehouse: Warehouse, every:
 def start_card_sessions(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``card_sessions``: each card's bursts of activity, which more than 20 minutes of silence end.
 
-    Sessions are stored under the week of their end, so a batch reads and rewrites only the weeks from its own
-    earliest row on. A late row may join two stored sessions.
+    A batch merges its rows with only those sessions of their cards that they come near; a late row may join two.
+    Sessions are stored under the week of their end, so those lie in the weeks from its earliest row on.
     """
-    totals = dict.fromkeys(["transactions", "rejects", "amount"], "sum")
+    gap, totals = seconds(SESSION_GAP_SECONDS), dict.fromkeys(["transactions", "rejects", "amount"], "sum")
     singles = feed.where(HAS_CARD_AND_TIME).selectExpr(
         "trans_id",
         "card_num",
@@ -92,10 +92,14 @@ def start_card_sessions(feed: DataFrame, warehouse: Warehouse, every: str | None
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(batch.drop("trans_id"), "arrivals")
-        if reached := periods_of(arrived, CARD_SESSIONS, f"{START} - {seconds(SESSION_GAP_SECONDS)}"):
+        if reached := periods_of(arrived, CARD_SESSIONS, f"{START} - {gap}"):
             weeks = [week for week in draft.folders_per_period(CARD_SESSIONS) if week >= reached[0]]
-            spans = draft.read_periods(CARD_SESSIONS, weeks).unionByName(arrived)
-            draft.replace_periods(CARD_SESSIONS, merge_sessions(spans, "card_num", SESSION_GAP_SECONDS, totals), weeks)
+            days = arrived.groupBy(F.col("card_num").alias("card"), F.to_date(START).alias("day"))
+            visits = materialize(days.agg(F.min(START).alias("first"), F.max(END).alias("last")), "visits")
+            is_near = F.expr(f"card_num = card AND {END} >= first - {gap} AND {START} <= last + {gap}")
+            near = draft.read_part(CARD_SESSIONS, lambda rows: skew_join(rows, visits, is_near, "left_semi"), weeks)
+            merged = merge_sessions(near.unionByName(arrived), "card_num", SESSION_GAP_SECONDS, totals)
+            revise(draft, CARD_SESSIONS, Revision(near, merged))
 
     return publish_batches(first_arrivals(singles), warehouse, CARD_SESSIONS, apply, every)
 

@@ -50,7 +50,7 @@ def start_document_alerts(
     def apply(draft: Draft, batch: DataFrame) -> None:
         hits = document_hits(batch, limits).selectExpr(*_ALERT, "event_type", "amt")
         alerts = materialize(hits.distinct(), "document-alerts")
-        reported = draft.read_periods(DOCUMENT_ALERTS, periods_of(alerts, DOCUMENT_ALERTS))
+        reported = draft.read_keys(DOCUMENT_ALERTS, alerts.select("trans_id"), periods_of(alerts, DOCUMENT_ALERTS))
         append_batch(draft, DOCUMENT_ALERTS, alerts.join(reported, "trans_id", "left_anti"))
 
     return publish_batches(feed.select("card_num", *CARD_ORDER, "amt"), warehouse, DOCUMENT_ALERTS, apply, every)

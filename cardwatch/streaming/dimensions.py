@@ -7,39 +7,58 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.merge import merge_dimension, newest_per_key
+from cardwatch.operators.joins import skew_join
+from cardwatch.operators.merge import merge_dimension, newest_per_key, with_clean_key
 from cardwatch.schemas import Dimension, Table
-from cardwatch.session import run_together
+from cardwatch.session import materialize, run_together
 from cardwatch.sources.bank import check_source_rows
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import append_batch, publish_batches
+from cardwatch.streaming.runner import Revision, append_batch, publish_batches, revise
 
 
-def upsert(dimension: Dimension, draft: Draft, rows: DataFrame) -> None:
-    """Leave the dimension as if only each key's newest row so far had arrived.
+def prepare_upserts(warehouse: Warehouse, dimension: Dimension) -> None:
+    """Before the first batch, trim the stored keys, which batches do only for their own."""
+    if warehouse.missing(_newest_rows(dimension)):
+        with warehouse.update() as draft:
+            draft.create(dimension.table, _newest_rows(dimension))
+            if dimension.padded_keys:
+                draft.replace(dimension.table, with_clean_key(draft.read(dimension.table), dimension))
+
+
+def upsert(dimension: Dimension, draft: Draft, rows: DataFrame) -> DataFrame:
+    """Leave the dimension as if only each key's newest row so far had arrived. Returns the keys whose rows it wrote.
 
     Merging batch after batch wouldn't do that: a stale row would overwrite a newer one, and a value that
     changes and changes back would move ``update_dt``. So the newest rows are kept in a table of their own and
     merged into the version of the dimension that the stream began with.
     """
     began_with = draft.pinned(f"{dimension.table.name} before its stream")
-    newest = Table(f"{dimension.table.name}_newest", dimension.table.types)
-    draft.create(newest)
+    newest, (valid, rejected) = _newest_rows(dimension), check_source_rows(rows, dimension)
+    keys = materialize(with_clean_key(valid, dimension).select(dimension.key).distinct(), "upserted-keys")
+
+    def own(stored: DataFrame) -> DataFrame:
+        return skew_join(stored, keys, dimension.key, "left_semi")
 
-    valid, rejected = check_source_rows(rows, dimension)
-    seen = draft.read(newest).unionByName(valid)
-    keyless = seen.where(f"{dimension.key} IS NULL")
+    earlier = draft.read_part(newest, own)
+    seen = earlier.unionByName(valid)
+    merged = merge_dimension(began_with.read_part(dimension.table, own), seen, dimension)
     writes = [
-        partial(draft.replace, dimension.table, merge_dimension(began_with.read(dimension.table), seen, dimension)),
-        partial(draft.replace, newest, newest_per_key(seen, dimension).unionByName(keyless)),
+        partial(revise, draft, dimension.table, Revision(draft.read_part(dimension.table, own), merged)),
+        partial(revise, draft, newest, Revision(earlier, newest_per_key(seen, dimension))),
         partial(append_batch, draft, dimension.quarantine, rejected),
     ]
     run_together(draft.spark, writes)
+    return keys
 
 
 def start_dimension_upsert(
     feed: DataFrame, dimension: Dimension, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Publish the dimension after each batch of its source table's rows. No other job may write it meanwhile."""
+    prepare_upserts(warehouse, dimension)
     rows = feed.select(*dimension.source.columns).toDF(*dimension.table.columns)
     return publish_batches(rows, warehouse, dimension.table, partial(upsert, dimension), every)
+
+
+def _newest_rows(dimension: Dimension) -> Table:
+    return Table(f"{dimension.table.name}_newest", dimension.table.types)

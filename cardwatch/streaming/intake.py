@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.joins import union_all
-from cardwatch.schemas import FACT_TRANSACTIONS, QUARANTINE, TEXT, Table
-from cardwatch.session import run_together
-from cardwatch.sources.feeds import TRANSACTION_FILES
-from cardwatch.sources.inbox import number_lines, scan_text
+from cardwatch.schemas import FACT_TRANSACTIONS, INBOX_RECEIPTS, QUARANTINE, TEXT, Table
+from cardwatch.session import materialize, run_together
+from cardwatch.sources.feeds import TRANSACTION_FILES, dispatch
+from cardwatch.sources.inbox import FILE_IDENTITY, SCANNED_FILE_NAME, Inbox
 from cardwatch.sources.tables import Tables
-from cardwatch.sources.transaction_lines import check_transaction_lines
-from cardwatch.sources.warehouse import Draft, Warehouse
+from cardwatch.sources.warehouse import FILE_COLUMNS, Draft, Warehouse
 from cardwatch.streaming.runner import append_batch, publish_batches, watch_files
 
 STREAMED_TRANSACTIONS = Table(
@@ -23,21 +22,32 @@ STREAMED_TRANSACTIONS = Table(
 )
 
 
-def start_transaction_intake(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load each transaction file in ``folder`` once, publishing its valid and its rejected lines together.
+def start_transaction_intake(
+    folder: str, warehouse: Warehouse, every: str | None = None, into: Table = STREAMED_TRANSACTIONS
+) -> StreamingQuery:
+    """Load each transaction file in ``folder`` once, publishing its valid lines, rejected lines and receipt together.
 
-    Files stay where they are and are known by name: one that is dropped again under the same name is skipped.
+    Load ``into`` the table ``FACT_TRANSACTIONS`` for the rules to see the rows. Files stay where they are until a
+    batch load into the same warehouse finds their receipts and archives them. The stream knows files by name, so
+    one that is dropped again under the same name is left to that batch load.
     """
-    spark = warehouse.spark
-    warehouse.create(QUARANTINE)
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        valid, rejected = check_transaction_lines(number_lines(batch))
-        outputs = {STREAMED_TRANSACTIONS: valid, QUARANTINE: rejected}
+    spark, inbox = warehouse.spark, Inbox(warehouse.spark, folder)
+    # Only rows that are among the facts may keep the nightly job from loading their file.
+    receipts = INBOX_RECEIPTS if into is FACT_TRANSACTIONS else Table(f"{into.name}_receipts", INBOX_RECEIPTS.types)
+    warehouse.create(QUARANTINE, receipts)
+
+    def apply(draft: Draft, landed: DataFrame) -> None:
+        announced = dispatch(inbox.listing()).join(landed, "file_name", "left_semi")
+        files = materialize(announced.join(draft.read(receipts), FILE_IDENTITY, "left_anti"), "landed-files")
+        valid, rejected = inbox.transactions(files)
+        outputs = {into: valid, QUARANTINE: rejected, receipts: files}
         run_together(spark, [partial(append_batch, draft, table, rows) for table, rows in outputs.items()])
 
-    lines = scan_text(watch_files(spark), folder, TRANSACTION_FILES)
-    return publish_batches(lines, warehouse, STREAMED_TRANSACTIONS, apply, every)
+    # The stream reads only names. Looking into subfolders keeps Spark from taking them for partitions; the listing
+    # leaves their files out again.
+    watch = watch_files(spark).options(pathGlobFilter=f"{TRANSACTION_FILES.prefix}*", recursiveFileLookup=True)
+    names = watch.format("binaryFile").schema(FILE_COLUMNS).load(folder).selectExpr(SCANNED_FILE_NAME)
+    return publish_batches(names, warehouse, into, apply, every)
 
 
 def intake_summary(tables: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ After every batch ``live_alerts`` equals what the rules find in the warehouse as
 blacklist entry therefore raises alerts on old transactions, a renewed passport withdraws them, and it
 doesn't matter whether a card or its first transaction arrives first. Terminals are inserted and overwritten
 but never deleted, since a stream can't tell when a day's list is complete. A transaction that is sent again
-stays as it was first stored.
+stays as it was first stored; of several versions in one batch, that is the one with the least values.
 """
 
 from __future__ import annotations
@@ -18,14 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.operators.timelines import Timelines
-from cardwatch.rules.documents import LIMIT_COLUMNS, card_limits
-from cardwatch.rules.links import terminal_cities
-from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS, card_timelines
+from cardwatch.rules import BAD_PASSPORT, EXPIRED_ACCOUNT
+from cardwatch.rules.documents import LIMIT_COLUMNS, card_limits, document_hits
+from cardwatch.rules.links import at_moved_terminals
+from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS, card_timelines, sequence_hits
 from cardwatch.rules.verdicts import hits_among, judge
 from cardwatch.schemas import (
     DATE,
+    DIM_ACCOUNTS,
+    DIM_CARDS,
+    DIM_CLIENTS,
     DIM_TERMINALS,
     DIMENSIONS,
+    FACT_BLACKLIST,
     FACT_TRANSACTIONS,
     FACTS_AND_DIMENSIONS,
     TEXT,
@@ -33,17 +38,24 @@ from cardwatch.schemas import (
     Table,
 )
 from cardwatch.session import materialize, run_together
-from cardwatch.sources.tables import Tables, periods_of
-from cardwatch.sources.warehouse import Draft, Warehouse
+from cardwatch.sources.tables import GivenTables
+from cardwatch.sources.warehouse import Draft, Snapshot, Warehouse
 from cardwatch.streaming.alerts import DOCUMENT_ALERTS
-from cardwatch.streaming.dimensions import upsert
-from cardwatch.streaming.runner import append_batch, publish_batches
+from cardwatch.streaming.dimensions import prepare_upserts, upsert
+from cardwatch.streaming.runner import Revision, append_batch, publish_batches, revise
 from cardwatch.streaming.views import CardView
 
 LIVE_ALERTS = Table("live_alerts", DOCUMENT_ALERTS.types, time_column="event_dt", period=WEEK)
 CARD_LIMITS = Table("live_card_limits", {"card_num": TEXT, **dict.fromkeys(LIMIT_COLUMNS, DATE)})
 
 _DIMENSION_OF = {dimension.table: dimension for dimension in DIMENSIONS}
+_IS_ABOUT_DOCUMENTS = f"event_type IN ('{BAD_PASSPORT}', '{EXPIRED_ACCOUNT}')"
+# The way from the blacklist to the cards: a table, the one that refers to it, and the column with which it does.
+_LINKS = (
+    (FACT_BLACKLIST, DIM_CLIENTS, "passport_num"),
+    (DIM_CLIENTS, DIM_ACCOUNTS, "client"),
+    (DIM_ACCOUNTS, DIM_CARDS, "account_num"),
+)
 
 
 def start_live_alerts(
@@ -54,56 +66,109 @@ def start_live_alerts(
     ``feeds`` maps any of the fact and dimension tables to a stream of rows with that table's columns.
     On its first start the job judges the transactions that the warehouse already holds.
     """
+    for table in feeds.keys() & _DIMENSION_OF.keys():
+        prepare_upserts(warehouse, _DIMENSION_OF[table])
     if warehouse.missing(LIVE_ALERTS):
         with warehouse.update() as draft:
             draft.create(*FACTS_AND_DIMENSIONS)
-            draft.replace(CARD_LIMITS, card_limits(draft))
-            draft.replace(LIVE_ALERTS, _alerts(draft, card_timelines(draft.transactions)))
+            limits = draft.replace(CARD_LIMITS, card_limits(draft))
+            judged = judge(card_timelines(draft.transactions), draft.terminals, limits)
+            draft.replace(LIVE_ALERTS, _as_alerts(hits_among(judged)))
     together = union_all(table.conform(feed).select(F.struct("*").alias(table.name)) for table, feed in feeds.items())
     return publish_batches(together, warehouse, LIVE_ALERTS, partial(_apply_batch, warehouse), every)
 
 
-def _alerts(tables: Tables, cards: Timelines) -> DataFrame:
-    hits = hits_among(judge(cards, tables.terminals, tables.read(CARD_LIMITS)))
-    return hits.withColumnRenamed("trans_date", "event_dt")
+def _as_alerts(hits: DataFrame) -> DataFrame:
+    return LIVE_ALERTS.conform(hits.withColumnRenamed("trans_date", "event_dt"))
 
 
 def _apply_batch(warehouse: Warehouse, draft: Draft, batch: DataFrame) -> None:
-    """Store a batch, then judge its transactions and the stored ones whose card or terminal it changed."""
+    """Store a batch, then judge its transactions and the stored ones whose verdict it can change."""
     before, arrived = warehouse.as_of(draft.version), _rows_by_table(materialize(batch, "live-batch"))
 
-    def store(table: Table) -> None:
+    def store(table: Table) -> DataFrame:
         if table in _DIMENSION_OF:
-            upsert(_DIMENSION_OF[table], draft, arrived[table])
-        elif table is FACT_TRANSACTIONS:
-            append_batch(draft, table, _not_yet_stored(before, arrived[table]))
-        else:
-            append_batch(draft, table, arrived[table])
-
-    def affected(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-        changed = old.unionByName(new).groupBy(*old.columns).count().where("count = 1").select(key)
-        return skew_join(before.transactions, materialize(changed, "changed-keys"), key, "left_semi")
-
-    def on_changed_terminals() -> DataFrame:
-        return affected(terminal_cities(before.terminals), terminal_cities(draft.terminals), "terminal")
-
-    def on_changed_cards() -> DataFrame:
-        return affected(before.read(CARD_LIMITS), draft.replace(CARD_LIMITS, card_limits(draft)), "card_num")
-
-    run_together(draft.spark, [partial(store, table) for table in arrived])
-    search_for = {FACT_TRANSACTIONS: lambda: arrived[FACT_TRANSACTIONS], DIM_TERMINALS: on_changed_terminals}
-    if touched := run_together(draft.spark, {search_for.get(table, on_changed_cards) for table in arrived}):
-        moments = materialize(union_all(touched).select("card_num", "trans_date"), "touched")
-        view = CardView(LIVE_ALERTS, partial(_alerts, draft), LONGEST_LOOKBACK_SECONDS)
-        view.refresh(draft, FACT_TRANSACTIONS, moments)
-
-
-def _not_yet_stored(tables: Tables, transactions: DataFrame) -> DataFrame:
-    """A resent transaction falls on the day of its original, so only the batch's own days are searched."""
-    same_days = tables.read_periods(FACT_TRANSACTIONS, periods_of(transactions, FACT_TRANSACTIONS))
-    once = transactions.distinct()
-    known = skew_join(same_days.select("trans_id"), once, "trans_id", "left_semi")
-    return once.join(known.distinct(), "trans_id", "left_anti")
+            return upsert(_DIMENSION_OF[table], draft, arrived[table])
+        is_facts = table is FACT_TRANSACTIONS
+        return append_batch(draft, table, _not_yet_stored(before, arrived[table]) if is_facts else arrived[table])
+
+    written = dict(zip(arrived, run_together(draft.spark, [partial(store, table) for table in arrived])))
+    rules = [partial(revisions, before, draft, written) for revisions in (_document_revisions, _sequence_revisions)]
+    if found := [revision for revisions in run_together(draft.spark, rules) for revision in revisions]:
+        revise(draft, LIVE_ALERTS, Revision(*map(union_all, zip(*found))))
+
+
+def _not_yet_stored(stored: Snapshot, transactions: DataFrame) -> DataFrame:
+    """One row for each id that is new. A resent row may have any time or none, so all stored ids are searched."""
+    values = [name for name in FACT_TRANSACTIONS.columns if name not in ("trans_id", "update_dt")]
+    once = transactions.groupBy("trans_id").agg(F.min(F.struct("update_dt", *values)).alias("row"))
+    known = stored.read_keys(FACT_TRANSACTIONS, transactions.select("trans_id")).select("trans_id").distinct()
+    return once.join(known, "trans_id", "left_anti").select("trans_id", "row.*")
+
+
+def _sequence_revisions(before: Snapshot, draft: Draft, written: Mapping[Table, DataFrame]) -> list[Revision]:
+    """Rules 3 and 4, around new transactions and those whose terminal has moved."""
+    touched = [written[FACT_TRANSACTIONS]] if FACT_TRANSACTIONS in written else []
+    if DIM_TERMINALS in written:
+        old, new = (version.read_keys(DIM_TERMINALS, written[DIM_TERMINALS]) for version in (before, draft))
+        touched.append(at_moved_terminals(before.transactions, old, new))
+    if not touched:
+        return []
+
+    def alerts(cards: Timelines) -> DataFrame:
+        return _as_alerts(sequence_hits(cards, draft.terminals))
+
+    view = CardView(LIVE_ALERTS, alerts, LONGEST_LOOKBACK_SECONDS)
+    stale, fresh = view.revision(draft, FACT_TRANSACTIONS, union_all(touched))
+    return [Revision(stale.where(f"NOT {_IS_ABOUT_DOCUMENTS}"), fresh)]
+
+
+def _document_revisions(before: Snapshot, draft: Draft, written: Mapping[Table, DataFrame]) -> list[Revision]:
+    """Rules 1 and 2, on new transactions and on stored ones from the day on which their card's limits differ."""
+    stale, rejudged = before.read_periods(LIVE_ALERTS, []), []
+    if FACT_TRANSACTIONS in written:
+        rejudged.append(written[FACT_TRANSACTIONS])
+    if reached := _cards_reached(draft, written):
+        changed = _refresh_limits(draft, union_all(reached))
+        if first_day := changed.selectExpr("string(min(since))").first()[0]:
+
+            def affected(rows: DataFrame, day: str = "date(event_dt)") -> DataFrame:
+                recent = rows.where(f"{day} >= DATE '{first_day}'")
+                return skew_join(recent, changed, F.expr(f"card_num = card AND {day} >= since"), "left_semi")
+
+            stale = before.read_part(LIVE_ALERTS, affected).where(_IS_ABOUT_DOCUMENTS)
+            rejudged.append(materialize(affected(before.read_with_period(FACT_TRANSACTIONS, "day"), "day"), "rejudged"))
+    if not rejudged:
+        return []
+    rows = union_all(rejudged)
+    return [Revision(stale, _as_alerts(document_hits(rows, draft.read_keys(CARD_LIMITS, rows.select("card_num")))))]
+
+
+def _cards_reached(draft: Draft, written: Mapping[Table, DataFrame]) -> list[DataFrame]:
+    """The ``card_num`` of the cards that were written or that link to something that was."""
+
+    def keys_of(table: Table) -> list[DataFrame]:
+        return [written[table].select(table.key)] if table in written else []
+
+    keys = keys_of(FACT_BLACKLIST)
+    for _, referrer, column in _LINKS:
+        linked = [draft.read_keys(referrer, union_all(keys).toDF(column)).select(referrer.key)] if keys else []
+        keys = [*linked, *keys_of(referrer)]
+    return keys
+
+
+def _refresh_limits(draft: Draft, cards: DataFrame) -> DataFrame:
+    """Work out the cards' limits anew. Returns each ``card`` whose limits changed, and ``since`` which day."""
+    linked = {DIM_CARDS: draft.read_keys(DIM_CARDS, cards)}
+    for table, referrer, column in reversed(_LINKS):
+        linked[table] = draft.read_keys(table, linked[referrer].select(column).toDF(table.key))
+    old = materialize(draft.read_keys(CARD_LIMITS, linked[DIM_CARDS].select("card_num")), "old-limits")
+    new = materialize(card_limits(GivenTables(draft.spark, linked)), "new-limits")
+    revise(draft, CARD_LIMITS, Revision(old, new))
+
+    dates = old.unionByName(new).unpivot("card_num", list(LIMIT_COLUMNS), "kind", "day").dropna()
+    differing = dates.groupBy(*dates.columns).count().where("count = 1")
+    return materialize(differing.groupBy("card_num").agg(F.min("day")).toDF("card", "since"), "changed-cards")
 
 
 def _rows_by_table(batch: DataFrame) -> dict[Table, DataFrame]:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cardwatch.schemas import Table
-from cardwatch.session import session_settings
+from cardwatch.session import run_together, scratch_tables, session_settings
+from cardwatch.sources import filesystem
 from cardwatch.sources.warehouse import Draft, Warehouse
 
 # State without a watermark grows with the feed, so it lives on disk rather than on the executors' heaps.
@@ -27,6 +31,17 @@ BATCH_BYTES = 16 << 30
 MAX_FOLDERS_PER_PERIOD = 64
 
 
+class ForeignCheckpointError(RuntimeError):
+    """The warehouse was fed from another checkpoint, so the numbers of batches tell nothing about what it holds."""
+
+
+class Revision(NamedTuple):
+    """Rows of a table, and those that take their place."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 def watch_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A file stream that takes a backlog in bounded batches and skips no file for being old."""
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
@@ -65,6 +80,14 @@ def append_batch(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     return draft.append(table, rows)
 
 
+def revise(draft: Draft, table: Table, revision: Revision) -> None:
+    """Write only the rows that come and go. A period is rewritten only once many batches have withdrawn from it."""
+    writes = {table: revision.new, table.withdrawals: revision.old}
+    run_together(draft.spark, [partial(draft.append, target, rows) for target, rows in writes.items()])
+    draft.settle(table, MAX_FOLDERS_PER_PERIOD)
+    draft.compact(table, MAX_FOLDERS_PER_PERIOD)
+
+
 def publish_batches(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -77,21 +100,24 @@ def publish_batches(
 
     Spark offers a batch again if it stopped before noting it as done; the published number tells whether
     that batch was applied. ``every`` is an interval such as ``"1 minute"``; without one the query takes what
-    is there and ends.
+    is there and ends. A batch's intermediate tables are removed once it is published.
     """
     warehouse.create(output)
-    note = f"stream into {output.name}"
+    note, checkpoint = f"stream into {output.name}", f"{warehouse.root}/_streams/{output.name}"
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.current().progress.get(note, -1):
+        progress = warehouse.current().progress
+        stream_id = json.loads(filesystem.read_text(warehouse.spark, f"{checkpoint}/metadata"))["id"]
+        if progress.get(f"id of {note}", stream_id) != stream_id:
+            raise ForeignCheckpointError(f"Restore the checkpoint {checkpoint}, or stream into a new warehouse.")
+        if number <= progress.get(note, -1):
             # Stateful operators save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.update() as draft:
+        with scratch_tables(warehouse.spark), warehouse.update() as draft:
             apply(draft, batch)
-            draft.progress[note] = number
+            draft.progress |= {note: number, f"id of {note}": stream_id}
 
-    checkpoint = f"{warehouse.root}/_streams/{output.name}"
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _start(rows.sparkSession, writer, every)
 

@@ -2,13 +2,14 @@
 
 A late row can land between two others and create or undo an alert, so all history must stay within reach.
 Keyed state would hold a busy card's whole history in one task. The history is a table divided by time
-instead, and a batch recomputes only the stretches of it around its own rows.
+instead, and a batch recomputes and writes only the stretches of it around its own rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +18,9 @@ from cardwatch.operators.scopes import Scope
 from cardwatch.operators.timelines import Timelines
 from cardwatch.rules.sequences import card_timelines
 from cardwatch.schemas import FACT_TRANSACTIONS, Table
+from cardwatch.session import materialize
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import append_batch, publish_batches
+from cardwatch.streaming.runner import Revision, append_batch, publish_batches, revise
 
 
 @dataclass(frozen=True)
@@ -35,18 +37,15 @@ class CardView:
     looks_ahead: bool = False
     timelines: Callable[[DataFrame], Timelines] = card_timelines
 
-    def refresh(self, draft: Draft, history: Table, touched: DataFrame) -> None:
+    def revision(self, draft: Draft, history: Table, touched: DataFrame) -> Revision:
         """Recompute the rows that the ``touched`` transactions, which are part of ``history``, can change."""
         needed = Scope.around(touched, self.reach_seconds)
         periods = needed.periods(self.table)
-        if not periods:
-            return
         history_periods = periods if history.period == self.table.period else needed.periods(history)
-        nearby = self.timelines(draft.read_periods(history, history_periods)).transform(needed.inside)
+        nearby = materialize(needed.inside(draft.read_periods(history, history_periods)), "affected-history")
         stale = needed.up_to_arrivals() if self.looks_ahead else needed.from_arrivals_on()
-        fresh = stale.inside(self.compute(nearby), self.table.time_column)
-        kept = stale.outside(draft.read_periods(self.table, periods), self.table.time_column)
-        draft.replace_periods(self.table, kept.unionByName(fresh), periods)
+        narrow = partial(stale.inside, time=self.table.time_column)
+        return Revision(draft.read_part(self.table, narrow, periods), narrow(self.compute(self.timelines(nearby))))
 
     def start(self, feed: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
         """Keep the table current from a feed of transactions, whose columns the history then has."""
@@ -54,6 +53,6 @@ class CardView:
         history = Table(f"{self.table.name}_history", types, "trans_date", self.table.period)
 
         def apply(draft: Draft, batch: DataFrame) -> None:
-            self.refresh(draft, history, append_batch(draft, history, batch))
+            revise(draft, self.table, self.revision(draft, history, append_batch(draft, history, batch)))
 
         return publish_batches(feed.where("trans_date IS NOT NULL"), warehouse, self.table, apply, every)

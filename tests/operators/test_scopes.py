@@ -18,6 +18,6 @@ def test_a_scope_reaches_across_midnight_on_the_arrivals_cards_only(spark):
 
     assert scope.periods(FACT_TRANSACTIONS) == [str(TODAY), str(TOMORROW)]
     assert bag(scope.inside(rows), "trans_id") == {"-100": 1, "0": 1, "100": 1}
-    assert set(bag(scope.outside(rows), "trans_id")) == {"-100.5", "100.5", "other card", "undated"}
+    assert set(bag(rows.exceptAll(scope.inside(rows)), "trans_id")) == {"-100.5", "100.5", "other card", "undated"}
     assert set(bag(scope.from_arrivals_on().inside(rows), "trans_id")) == {"0", "100"}
     assert set(bag(scope.up_to_arrivals().inside(rows), "trans_id")) == {"-100", "0"}

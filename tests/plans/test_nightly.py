@@ -2,17 +2,20 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
 from cardwatch import schemas
-from cardwatch.plans.nightly import CORE_TABLES, compact_warehouse, create_warehouse, run_nightly
+from cardwatch.plans.nightly import CORE_TABLES, INCREMENTAL, NightMode, compact_warehouse, create_warehouse, run_nightly
+from cardwatch.plans.preview import pending, preview_nightly_run
+from cardwatch.plans.reports import REPORTED_HITS
 from cardwatch.sources.bank import open_source
 from cardwatch.sources.inbox import Inbox
-from cardwatch.sources.warehouse import Draft
+from cardwatch.sources.warehouse import Draft, Warehouse
 from tests.support.compare import bag
-from tests.support.rows import HEADER, NOON, TERMINALS, TODAY, TOMORROW, YESTERDAY, holder, write_tables
+from tests.support.rows import HEADER, NOON, TERMINALS, TODAY, TOMORROW, YESTERDAY, holder, transaction, write_tables
 from tests.support.workbooks import workbook
 
 # The last line and the empty workbook are damaged on purpose.
@@ -52,7 +55,7 @@ def inbox_folder(tmp_path):
 def run(spark, tmp_path, inbox_folder, warehouse):
     people = {name.replace("dim_", "src_"): rows for name, rows in holder().items()}
     source = write_tables(tmp_path / "source", **people | {"src_cards": [("card   ", "account")]})
-    return lambda day: run_nightly(open_source(spark, source), Inbox(spark, str(inbox_folder)), warehouse, day)
+    return partial(run_nightly, open_source(spark, source), Inbox(spark, str(inbox_folder)), warehouse)
 
 
 def test_a_second_setup_changes_nothing(warehouse):
@@ -102,3 +105,58 @@ def test_the_next_night_adds_to_facts_and_report_and_keeps_terminals_without_a_l
     assert tables.terminals.count() == len(TERMINALS)
     assert bag(tables.read(schemas.FRAUD_REPORT)) == report_of(TODAY) + report_of(TOMORROW)
     assert (len(tables.folders(schemas.INBOX_RECEIPTS)), tables.read(schemas.INBOX_RECEIPTS).count()) == (1, 5)
+
+
+@pytest.fixture
+def stored(tmp_path, warehouse):
+    """One transaction that the inbox repeats, a card that the source lacks, and an account that it has changed."""
+    people = holder(valid_to=YESTERDAY) | {"dim_cards": [("card", "account"), ("gone", "account")]}
+    rows = {"fact_transactions": [transaction("1")], "dim_terminals": [("A", "POS", "Bora"), ("closed",)], **people}
+    warehouse.start_from(write_tables(tmp_path / "stored", **rows), *schemas.FACTS_AND_DIMENSIONS)
+    create_warehouse(warehouse)
+
+
+def test_an_incremental_night_publishes_once_and_survives_both_stops(run, warehouse, inbox_folder, stored):
+    version = warehouse.current().version
+    for stopped in (patch.object(Draft, "publish"), patch.object(Inbox, "file_away")):
+        with stopped as step, pytest.raises(Stopped):
+            step.side_effect = Stopped
+            run(TODAY, INCREMENTAL)
+    assert warehouse.current().version == version + 1
+    run(TODAY, INCREMENTAL)
+
+    tables = warehouse.current()
+    assert bag(tables.transactions, "trans_id") == {"1": 1, "2": 1}
+    assert bag(tables.cards, "card_num") == {"card": 1}
+    # The source's rows have no dates, so none is later than a mark.
+    assert bag(tables.accounts, "valid_to") == {YESTERDAY: 1}
+    assert tables.read(schemas.QUARANTINE).count() == 2
+    assert bag(tables.read_with_period(REPORTED_HITS, "night"), "trans_id || ' is ' || event_type", "night") == Counter(
+        [("1 is 2", YESTERDAY), ("1 is 1", TODAY), ("2 is 1", TODAY), ("2 is 3", TODAY)]
+    )
+    assert len(file_names(inbox_folder / "_archive")) == 3
+
+
+def test_new_hits_include_those_that_other_jobs_caused_since_the_last_time(run, warehouse, inbox_folder, stored):
+    run(TODAY, NightMode(new_hits_only=True))
+    (inbox_folder / "transactions_11032024.txt").write_text(f"{HEADER}\n4;{TODAY} 13:30:00;1;card;;;A\n")
+    run(TODAY)
+    run(TOMORROW, NightMode(new_hits_only=True))
+    new = warehouse.current().read_periods(REPORTED_HITS, [TOMORROW])
+    assert bag(new, "trans_id", "event_type") == {("4", "1"): 1, ("4", "3"): 1}
+
+
+def test_a_preview_changes_nothing_and_foretells_the_night(spark, tmp_path, run, warehouse, inbox_folder, stored):
+    preview = partial(preview_nightly_run, spark, warehouse.root, inbox=str(inbox_folder), source=f"{tmp_path}/source")
+    with pytest.raises(ValueError, match="outside"):
+        preview(warehouse=f"{warehouse.root}/preview")
+    untouched = file_names(tmp_path / "warehouse"), set(FILES)
+    counts = {row.table_name: row[1:] for row in preview(warehouse=f"{tmp_path}/preview").collect()}
+    assert (file_names(tmp_path / "warehouse"), file_names(inbox_folder)) == untouched
+    assert (counts["dim_terminals"], counts["dim_accounts"]) == ((2, 2, 1, 1, 3), (1, 0, 1, 0, 1))
+
+    written = Warehouse(spark, f"{tmp_path}/preview")
+    assert bag(written.read(pending(schemas.DIM_TERMINALS)).where("change = 'deleted'"), "terminal_id") == {"closed": 1}
+    run(TODAY)
+    assert bag(written.read(schemas.QUARANTINE)) == bag(warehouse.read(schemas.QUARANTINE))
+    assert all(warehouse.read(table).count() == counts[table.name][-1] for table in schemas.FACTS_AND_DIMENSIONS)

@@ -8,8 +8,8 @@ import pytest
 from cardwatch import schemas
 from cardwatch.defaults import RECENT_NIGHTS
 from cardwatch.plans import dimensions, facts, incremental, reports, sql, staging, terminals
+from cardwatch.sources.drops import open_drops
 from cardwatch.sources.tables import Extracts
-from cardwatch.sources.workbooks import dropped_terminal_lists
 from tests.support.compare import assert_matches_sql, bag, query
 from tests.support.rows import TERMINALS, frame, holder, transaction, write_tables
 
@@ -25,6 +25,23 @@ def test_staging_replaces_the_stage_and_its_quarantine(run, warehouse, messy_fol
     assert bag(warehouse.read(schemas.CLIENTS.quarantine), "length(client_id)", "reason") == {(101, "too_long"): 1}
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        staging.quarantine_transaction_lines,
+        staging.quarantine_workbook_rows,
+        staging.stage_terminal_workbooks,
+        dimensions.merge_terminals,
+        facts.append_transactions_once,
+    ],
+)
+def test_a_rerun_leaves_the_quarantine_as_it_is(run, warehouse, job):
+    run(job)
+    first = bag(warehouse.read(schemas.QUARANTINE))
+    run(job)
+    assert first and bag(warehouse.read(schemas.QUARANTINE)) == first
+
+
 def test_a_second_extract_from_the_saved_marks_finds_nothing(run, warehouse):
     new_marks = set(bag(run(incremental.incremental_source_extract), "table_name", "new_mark"))
     assert run(incremental.incremental_source_extract).isEmpty()
@@ -93,7 +110,7 @@ def replayed_by_hand(folder: str) -> Counter:
 
 
 def test_a_replay_of_terminal_lists_resumes_after_the_last_published_date(spark, tables_folder, warehouse):
-    lists = dropped_terminal_lists(Extracts(spark, tables_folder))
+    lists = open_drops(Extracts(spark, tables_folder)).terminals().valid
     warehouse.start_from(tables_folder, schemas.DIM_TERMINALS)
     terminals.replay_lists(warehouse, lists.where(lists.update_dt < date(2024, 4, 1)))
 

@@ -1,10 +1,17 @@
 from datetime import date
 
-from cardwatch.plans.intake import dispatch_and_archive_inbox
+import pytest
+from pyspark.errors import AnalysisException
+
+from cardwatch.plans.intake import dispatch_and_archive_inbox, load_blacklist_workbooks, load_transaction_files
+from cardwatch.schemas import FACT_TRANSACTIONS, QUARANTINE
 from cardwatch.session import session_settings
-from cardwatch.sources.feeds import TRANSACTION_FILES, dispatch
-from cardwatch.sources.inbox import Inbox
+from cardwatch.sources.feeds import dispatch
+from cardwatch.sources.inbox import Inbox, number_lines
+from cardwatch.streaming.intake import start_transaction_intake
 from tests.support.compare import bag
+from tests.support.rows import HEADER
+from tests.support.workbooks import workbook
 
 MARCH_1 = date(2024, 3, 1)
 OUTCOMES = {
@@ -59,5 +66,39 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_pieces(spark, tmp_
     (tmp_path / "transac_too_late.txt").write_text("not listed")
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        read = bag(inbox.lines(TRANSACTION_FILES, listed))
+        read = bag(number_lines(inbox.scan_lines(listed)))
     assert read == {(name, number, line): 1 for name in endings for number, line in enumerate(lines, 1)}
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_exactly_the_listed_files_are_loaded_whatever_they_are_called(spark, tmp_path, warehouse, streamed):
+    folder = tmp_path / "inbox"
+    (folder / "day=old").mkdir(parents=True)
+    dated = ["transac_10032024.txt", "transac 12:30_09032024.txt", "transac[1]*_09032024.txt", "transac_08032024.txt.gz"]
+    for name in [*dated, "transac_old.gz", "day=old/transac_01032024.txt", f"day=old/{dated[0]}"]:
+        (folder / name).write_text(f"{HEADER}\r\n{name};;1;;;;\r\n")
+    if streamed:
+        start_transaction_intake(str(folder), warehouse, into=FACT_TRANSACTIONS).awaitTermination()
+
+    assert load_transaction_files(Inbox(spark, str(folder)), warehouse).count() == (0 if streamed else len(dated))
+    assert bag(warehouse.read(FACT_TRANSACTIONS), "trans_id", "terminal") == {(name, None): 1 for name in dated}
+    assert bag(warehouse.read(QUARANTINE), "file_name", "line_no", "reason") == {("transac_old.gz", 2, "file_date"): 1}
+    assert [len(contents(folder / name)) for name in (".", "_archive", "_quarantine", "day=old")] == [0, 4, 1, 2]
+
+
+def test_exactly_the_listed_workbooks_are_loaded(spark, tmp_path, warehouse):
+    folder, names = tmp_path / "inbox", ["passport.xlsx", "passport 12:30.xlsx", "passport.gz"]
+    (folder / "day=old").mkdir(parents=True)
+    for name in [*names, "day=old/passport.xlsx"]:
+        (folder / name).write_bytes(workbook("blacklist", [(MARCH_1, name)]))
+    loaded = load_blacklist_workbooks(Inbox(spark, str(folder)), warehouse)
+    assert bag(loaded) == {(name, MARCH_1): 1 for name in names}
+
+
+def test_a_listed_file_that_has_vanished_is_an_error(spark, tmp_path):
+    file, inbox = tmp_path / "transac_10032024.txt", Inbox(spark, str(tmp_path))
+    file.write_text(HEADER)
+    listed = inbox.listing()
+    file.unlink()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        inbox.transactions(listed)

@@ -1,8 +1,8 @@
 """The passports and the damaged workbooks in here are made up for the tests."""
 
 from cardwatch.plans.staging import quarantine_workbook_rows
+from cardwatch.sources.drops import open_drops
 from cardwatch.sources.tables import Extracts
-from cardwatch.sources.workbooks import dropped_blacklist_entries
 from cardwatch.sources.xlsx import Workbook
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.rows import TODAY, write_tables
@@ -41,7 +41,7 @@ def test_every_sheet_row_is_loaded_or_quarantined(spark, tmp_path):
     }
     folder = write_tables(tmp_path, inbox_workbooks=files.items())
 
-    loaded = bag(dropped_blacklist_entries(Extracts(spark, folder)), "entry_dt", "passport_num")
+    loaded = bag(open_drops(Extracts(spark, folder)).blacklist().valid, "entry_dt", "passport_num")
     assert loaded == dict.fromkeys([(TODAY, "0012 "), (TODAY, "1234"), (None, "undated"), (TODAY, None)], 1)
     assert bag(quarantine_workbook_rows(spark, folder)) == {
         ("passport.xlsx", 2, '["2024-02-30","a"]', "entry_dt"): 1,
@@ -55,7 +55,7 @@ def test_every_sheet_row_is_loaded_or_quarantined(spark, tmp_path):
 
 
 def test_blacklist_entries_match_an_independent_reader(spark, tables_folder):
-    entries = dropped_blacklist_entries(Extracts(spark, tables_folder)).select("passport_num", "entry_dt")
+    entries = open_drops(Extracts(spark, tables_folder)).blacklist().valid.select("passport_num", "entry_dt")
     assert_matches_sql(entries, tables_folder, "FROM blacklist_entry_rows")
 
 
@@ -66,7 +66,7 @@ def test_long_numbers_iso_dates_errors_and_long_sheets(spark, tmp_path):
     files = {"passport.xlsx": pack("blacklist", rows + many), "passport_cut.xlsx": pack("blacklist", many + "<row>")}
     folder = write_tables(tmp_path, inbox_workbooks=files.items())
 
-    loaded = bag(dropped_blacklist_entries(Extracts(spark, folder)), "entry_dt", "passport_num")
+    loaded = bag(open_drops(Extracts(spark, folder)).blacklist().valid, "entry_dt", "passport_num")
     assert loaded == {(TODAY, "12345678901234567890"): 1, (None, "7"): 25_000}
     rejected = bag(quarantine_workbook_rows(spark, folder), "line", "reason")
     assert rejected == {('[null,"#N/A"]', "cell_error"): 1, (None, "unreadable"): 1}

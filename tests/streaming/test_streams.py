@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardwatch import schemas
+from cardwatch.session import work_folder
+from cardwatch.sources.filesystem import list_names
 from cardwatch.sources.tables import Extracts
 from cardwatch.sources.warehouse import Draft
 from cardwatch.streaming import activity, alerts, runner
@@ -184,3 +186,56 @@ def test_live_alerts_follow_changes_of_the_dimensions(spark, tmp_path, warehouse
     assert send(dim_terminals=("A", "POS", "Bora")) == []
     assert send(fact_blacklist=("passport", TODAY)) == ["1 is type 1", "2 is type 1"]
     assert send(dim_cards=("new card  ", "account")) == ["1 is type 1", "2 is type 1", "3 is type 1"]
+
+
+def test_the_live_job_stores_each_id_once_whatever_its_time(spark, tmp_path, feed, warehouse):
+    warehouse.start_from(write_tables(tmp_path / "tables", **holder(valid_to=YESTERDAY)), *schemas.FACTS_AND_DIMENSIONS)
+    first = [transaction("undated", None), transaction("moved"), transaction("twice", amt=1)]
+    for batch in ([*first, transaction("twice", amt=2)], [first[0], transaction("moved", 30 * 86400)]):
+        feed.land(*batch)
+        start_live_alerts({feed.table: feed.stream}, warehouse).awaitTermination()
+    assert bag(warehouse.current().transactions) == Counter(first)
+    assert bag(warehouse.read(LIVE_ALERTS), "trans_id") == {"moved": 1, "twice": 1}
+
+
+def test_a_stream_refuses_a_warehouse_that_was_restored_without_its_checkpoint(deliver, tmp_path):
+    send = partial(deliver, alerts.start_amount_probing_alerts, alerts.PROBING_ALERTS)
+    send(transaction("1"))
+    (tmp_path / "warehouse" / "_streams").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="Restore the checkpoint"):
+        send(transaction("2"))
+
+
+def rows_on_disk(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "growth"),
+    [
+        (activity.start_reject_retries, activity.REJECT_RETRIES, 1),
+        (activity.start_card_sessions, activity.CARD_SESSIONS, 0),
+        (activity.start_terminal_reject_windows, activity.REJECT_WINDOWS, 0),
+    ],
+)
+def test_one_very_old_row_of_a_busy_card_writes_few_rows(spark, deliver, tmp_path, small_slices, start, table, growth):
+    scratch = work_folder(spark, "unused").rpartition("/")[0]
+    scratch_before = list_names(spark, scratch)
+    stored = deliver(start, table, *[reject(str(n), n // 3 * 7200 + n % 3) for n in range(900)]).count()
+    written = rows_on_disk(tmp_path / "warehouse")
+    assert deliver(start, table, reject("late", 7205)).count() == stored + growth
+    assert rows_on_disk(tmp_path / "warehouse") - written <= 8
+    assert list_names(spark, scratch) == scratch_before
+
+
+def test_an_upsert_writes_only_its_own_keys_until_withdrawals_are_settled(spark, tmp_path, warehouse):
+    stored = [(str(key), None, "old") for key in range(500)]
+    warehouse.start_from(write_tables(tmp_path / "tables", dim_accounts=stored), schemas.DIM_ACCOUNTS)
+    feed, written = WatchedFolder(spark, tmp_path, schemas.SRC_ACCOUNTS), []
+    for day in (YESTERDAY, TODAY, TOMORROW):
+        feed.land(("7", None, str(day), None, day))
+        with patch.object(runner, "MAX_FOLDERS_PER_PERIOD", 2):
+            start_dimension_upsert(feed.stream, schemas.ACCOUNTS, warehouse).awaitTermination()
+        assert bag(warehouse.read(schemas.DIM_ACCOUNTS), "client") == {"old": 499, str(day): 1}
+        written.append(rows_on_disk(tmp_path / "warehouse"))
+    assert written[1] < 10 and not warehouse.current().has(schemas.DIM_ACCOUNTS.withdrawals)

@@ -9,6 +9,9 @@ from cardwatch.schemas import FACT_BLACKLIST, STG_TERMINALS
 from tests.support.rows import INPUT_TABLES, as_arrow
 from tests.support.workbooks import valid_blacklist_rows, valid_terminal_rows
 
+# DuckDB's types that go by another name in Spark. It widens a sum of counts, which Spark does not.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "hugeint": "bigint"}
+
 
 def bag(result, *columns: str) -> Counter:
     """The rows as a multiset of tuples, or of plain values if one column is named."""
@@ -33,10 +36,11 @@ def query(folder: str, statement: str) -> list[tuple]:
 
 
 def assert_matches_sql(result, folder: str, statement: str) -> None:
-    """The same columns and the same rows, repeats included. Only floating-point values may differ, by rounding."""
+    """The same columns and types and the same rows, repeats included. Only floats may differ, by rounding."""
     with connect(folder) as database:
         expected = database.execute(statement).fetchall()
-        assert result.columns == [column[0] for column in database.description]
+        types = [(name, str(kind).lower()) for name, kind, *_ in database.description]
+    assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in types]
     actual = [tuple(row) for row in result.collect()]
 
     def exact(row: tuple) -> tuple:

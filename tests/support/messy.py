@@ -92,9 +92,18 @@ def write_messy_tables(folder: Path, seed: int) -> str:
             for number, line in enumerate([HEADER, *draw.choices(lines, k=90), *DAMAGED_LINES], 1)
         ],
         inbox_workbooks=list(workbooks.items()),
+        corrected_lines=_corrections(draw, files, lines),
     )
 
 
+def _corrections(draw: random.Random, files: list[str], known_lines: list[str]) -> list[tuple]:
+    """New, known, damaged and missing texts, for lines of all kinds. Some rows are copies."""
+    texts = [*(f"new{number};;{number},5;;;;" for number in range(30)), *known_lines[:9], *DAMAGED_LINES, None]
+    lines = [(draw.choice([*files, None]), draw.choice([None, 1, *range(85, 110)])) for _ in range(150)]
+    rows = [(number, draw.choice(DAYS), *line, draw.choice(texts)) for number, line in enumerate(lines)]
+    return rows + rows[:20]
+
+
 def _transactions(draw: random.Random, prefix: str) -> list[tuple]:
     """Each card's operations at telling distances. Two cards, one of them null, hold half of all rows."""
     rows = []

@@ -22,6 +22,7 @@ INPUT_TABLES = (
     schemas.LOAD_MARKS,
     schemas.INBOX_LINES,
     schemas.INBOX_WORKBOOKS,
+    schemas.CORRECTED_LINES,
 )
 
 _ARROW_TYPES = {

@@ -1,3 +1,5 @@
+import inspect
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -6,6 +8,7 @@ from cardwatch.cli import JOBS, build_parser, main
 from cardwatch.streaming.alerts import CITY_HOP_ALERTS
 from tests.support.compare import bag
 from tests.support.rows import HEADER, TERMINALS, TODAY, as_arrow, holder, transaction, write_tables
+from tests.support.workbooks import workbook
 
 
 def test_a_warehouse_is_set_up_loaded_analysed_and_watched(spark, tmp_path, warehouse):
@@ -29,6 +32,31 @@ def test_a_warehouse_is_set_up_loaded_analysed_and_watched(spark, tmp_path, ware
     assert bag(warehouse.read(CITY_HOP_ALERTS), "trans_id") == {"4": 1}
 
 
+@pytest.fixture(scope="module")
+def deployment(spark, tmp_path_factory):
+    """A warehouse, an inbox and a source, each in a place of its own."""
+    root = tmp_path_factory.mktemp("deployment")
+    source = write_tables(root / "source", fact_transactions=[transaction("1")], dim_terminals=TERMINALS, **holder())
+    main(["setup", f"--warehouse={root}/tables", f"--start-from={source}", "--copy"])
+    (root / "inbox").mkdir()
+    (root / "inbox" / "transactions_10032024.txt").write_text(f"{HEADER}\n2;;1;card;;;B")
+    (root / "inbox" / "terminals_10032024.xlsx").write_bytes(workbook("terminals", TERMINALS[1:]))
+    return root
+
+
+def inputs_of(job: str) -> set[str]:
+    return inspect.signature(JOBS[job]).parameters.keys() & {"inbox", "source"}
+
+
+@pytest.mark.parametrize("job", list(filter(inputs_of, JOBS)))
+def test_jobs_take_a_real_inbox_and_source_and_move_no_file(spark, deployment, tmp_path, job):
+    places = [f"--{name}={deployment / name}" for name in ("tables", *inputs_of(job))]
+    main(["run", job, *places, f"--output={tmp_path}/result"])
+    assert len(list((deployment / "inbox").iterdir())) == 2
+    if job == "unlisted_terminals_in_use":
+        assert bag(spark.read.parquet(f"{tmp_path}/result"), "terminal") == {"A": 1}
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["run", "--help"])
