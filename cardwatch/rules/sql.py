@@ -34,7 +34,10 @@ SELECT *,
 FROM (
     SELECT *, lag(t) OVER card AS prev, lag(t, 2) OVER card AS prev2
     FROM ({rows}) t
-    WINDOW card AS (PARTITION BY card_num ORDER BY trans_date NULLS LAST, trans_id)
+    WINDOW card AS (
+        PARTITION BY card_num
+        ORDER BY trans_date NULLS LAST, trans_id, amt NULLS FIRST, oper_result NULLS FIRST, city NULLS FIRST
+    )
 )
 """
 

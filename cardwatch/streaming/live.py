@@ -21,7 +21,7 @@ from cardwatch.operators.timelines import Timelines
 from cardwatch.rules import BAD_PASSPORT, EXPIRED_ACCOUNT
 from cardwatch.rules.documents import LIMIT_COLUMNS, card_limits, document_hits
 from cardwatch.rules.links import at_moved_terminals
-from cardwatch.rules.sequences import LONGEST_LOOKBACK_SECONDS, card_timelines, sequence_hits
+from cardwatch.rules.sequences import CARD_ORDER, LONGEST_LOOKBACK_SECONDS, card_timelines, sequence_hits
 from cardwatch.rules.verdicts import hits_among, judge
 from cardwatch.schemas import (
     DATE,
@@ -137,7 +137,9 @@ def _document_revisions(before: Snapshot, draft: Draft, written: Mapping[Table,
                 return skew_join(recent, changed, F.expr(f"card_num = card AND {day} >= since"), "left_semi")
 
             stale = before.read_part(LIVE_ALERTS, affected).where(_IS_ABOUT_DOCUMENTS)
-            rejudged.append(materialize(affected(before.read_with_period(FACT_TRANSACTIONS, "day"), "day"), "rejudged"))
+            stored = affected(before.read_with_period(FACT_TRANSACTIONS, "day"), "day")
+            once = stored.groupBy("card_num", *CARD_ORDER).agg(F.max("amt").alias("amt"))
+            rejudged.append(materialize(once, "rejudged"))
     if not rejudged:
         return []
     rows = union_all(rejudged)

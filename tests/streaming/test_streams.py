@@ -169,7 +169,7 @@ def test_each_transaction_file_is_loaded_once(tmp_path, warehouse):
 
 
 def test_live_alerts_follow_changes_of_the_dimensions(spark, tmp_path, warehouse):
-    uses = [transaction("1", 0, "A"), transaction("2", 60, "B")]
+    uses = [transaction("1", 0, "A"), transaction("1", 0, "A"), transaction("2", 60, "B")]
     stored = write_tables(tmp_path / "tables", fact_transactions=uses, dim_terminals=TERMINALS, **holder())
     warehouse.start_from(stored, *schemas.FACTS_AND_DIMENSIONS)
     feeds = {table.name: WatchedFolder(spark, tmp_path, table) for table in schemas.FACTS_AND_DIMENSIONS}
@@ -182,7 +182,7 @@ def test_live_alerts_follow_changes_of_the_dimensions(spark, tmp_path, warehouse
 
     assert send(fact_transactions=transaction("3", card="new card")) == ["2 is type 3"]
     assert send(fact_transactions=transaction("2", 59, "A")) == ["2 is type 3"]
-    assert warehouse.current().transactions.count() == 3
+    assert warehouse.current().transactions.count() == 4
     assert send(dim_terminals=("A", "POS", "Bora")) == []
     assert send(fact_blacklist=("passport", TODAY)) == ["1 is type 1", "2 is type 1"]
     assert send(dim_cards=("new card  ", "account")) == ["1 is type 1", "2 is type 1", "3 is type 1"]
