@@ -1,7 +1,8 @@
 """Operators that turn raw documents into training data for language models.
 
 Each operator reads only the columns it names, so other columns of its input may be called anything. Its docstring
-says what becomes of nulls, empty texts, ties and repeated rows. An empty table gives an empty result.
+says what becomes of nulls, empty texts, ties and repeated rows. An empty table gives an empty result. Operators
+that look at characters read bytes that are not UTF-8 as U+FFFD.
 """
 
 import sys

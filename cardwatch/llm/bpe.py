@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -23,9 +23,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cardwatch.llm.batches import as_lists, from_lists, offsets_of, owners_of, spans_within, text_chunks
-from cardwatch.llm.corpus import text_or_empty
+from cardwatch.llm.corpus import decodable, text_or_empty
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files.
@@ -94,51 +95,50 @@ class Vocabulary:
         return cls([tokens[rank] for rank in range(len(tokens))])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row its ``doc_id``, ``n_tokens`` and ``token_ids``."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row the columns in ``keep``, ``n_tokens`` and ``token_ids``."""
 
-    def encoded(codec: Codec, batch: pa.RecordBatch) -> Iterator[dict]:
-        for chunk in text_chunks([batch]):
-            ids = codec.encode(chunk["text"])
-            yield {"doc_id": chunk["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64()), "token_ids": ids}
+    def encoded(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids.value_lengths().cast(pa.int64()), ids]
 
-    return _with_codec(_texts(docs), vocabulary, encoded, "n_tokens long, token_ids array<int>")
+    texts = docs.select(*keep, decodable(text_or_empty()))
+    return _with_codec(texts, vocabulary, encoded, "n_tokens long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row its ``doc_id`` and the bytes ``decoded`` from ``token_ids``. An id that is no token is an error."""
-
-    def decoded(codec: Codec, batch: pa.RecordBatch) -> Iterator[dict]:
-        yield {"doc_id": batch["doc_id"], "decoded": codec.decode(batch["token_ids"])}
-
-    return _with_codec(encoded.select("doc_id", "token_ids"), vocabulary, decoded, "decoded binary")
+    rows = encoded.select("doc_id", "token_ids")
+    return _with_codec(rows, vocabulary, lambda codec, ids: [codec.decode(ids)], "decoded binary")
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode in one pass: ``doc_id``, ``packed_ids`` as little-endian 32-bit integers, and ``decoded``."""
 
-    def both(codec: Codec, batch: pa.RecordBatch) -> Iterator[dict]:
-        for chunk in text_chunks([batch]):
-            ids = codec.encode(chunk["text"])
-            offsets, tokens = from_lists(ids)
-            packed = [part.tobytes() for part in np.split(tokens.astype("<u4"), offsets[1:-1])]
-            yield {"doc_id": chunk["doc_id"], "packed_ids": pa.array(packed), "decoded": codec.decode(ids)}
-
-    return _with_codec(_texts(docs), vocabulary, both, "packed_ids binary, decoded binary")
+    def both(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        offsets, tokens = from_lists(ids)
+        return [pa.array([part.tobytes() for part in np.split(tokens.astype("<u4"), offsets[1:-1])]), codec.decode(ids)]
 
+    texts = docs.select("doc_id", decodable(text_or_empty()))
+    return _with_codec(texts, vocabulary, both, "packed_ids binary, decoded binary")
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", text_or_empty().alias("text"))
 
+def _with_codec(
+    rows: DataFrame, vocabulary: Vocabulary, work: Callable[[Codec, pa.Array], list[pa.Array]], columns: str
+) -> DataFrame:
+    """Put the ``columns`` that ``work`` makes of the last column in its place."""
+    schema = StructType([*rows.schema[:-1], *StructType.fromDDL(columns)])
+    chunks = text_chunks if rows.columns[-1] == "text" else iter
 
-def _with_codec(rows: DataFrame, vocabulary: Vocabulary, work: Callable, columns: str) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with duckdb.connect(config=DATABASE_SETTINGS) as database:
             codec = Codec(database, vocabulary)
-            for batch in batches:
-                yield from map(pa.record_batch, work(codec, batch))
+            for chunk in chunks(batches):
+                *kept, last = chunk.columns
+                yield pa.record_batch([*kept, *work(codec, last)], schema.names)
 
-    return rows.mapInArrow(task, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {columns}")
+    return rows.mapInArrow(task, schema)
 
 
 class Codec:

@@ -17,6 +17,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable(text: Column | str = "text") -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark carries along but Python refuses."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def words(text: Column) -> Column:
     """The stretches between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm import links
 from cardwatch.llm.batches import as_lists, from_lists, offsets_of, text_chunks
 from cardwatch.llm.chosen_path import Search, candidate_groups
-from cardwatch.llm.corpus import broadcast_if_few, without_rows
+from cardwatch.llm.corpus import broadcast_if_few, decodable, without_rows
 from cardwatch.llm.shingles import min_hashes, overlaps, shingle_sets
 from cardwatch.operators.joins import skew_join
 from cardwatch.session import materialize, materialize_result
@@ -47,12 +47,13 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, search: Search = S
 
 def _linked_documents(docs: DataFrame, shingle_words: int, search: Search) -> DataFrame:
     def link() -> DataFrame:
-        texts = docs.selectExpr("bigint(doc_id) AS id", "text").dropna()
+        texts = docs.dropna(subset=["doc_id", "text"]).select(F.col("doc_id").cast("long").alias("id"), decodable())
         items = links.merge_copies(materialize(_with_sets(texts, shingle_words, sketched=True), "sketches"))
         groups = materialize(candidate_groups(items.nodes.selectExpr("node", "content AS sketch"), search), "groups")
         grouped = texts.join(broadcast_if_few(groups.toDF("id", "root")), "id")
         sets = _with_sets(grouped, shingle_words, sketched=False).withColumnRenamed("id", "node")
-        counted = sets.join(items.nodes.drop("content"), ["node", "fingerprint"]).dropDuplicates(["node", "fingerprint"])
+        version = ["node", "fingerprint"]
+        counted = sets.join(items.nodes.drop("content"), version).dropDuplicates(version)
         return links.linked_members(items, _exact_links(materialize(counted, "sets"), search.threshold))
 
     return materialize_result(docs.sparkSession, link, "linked")

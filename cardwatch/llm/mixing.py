@@ -2,7 +2,8 @@
 
 A source's schedule lists its weights at evenly spaced moments from the start of training to its end, with straight
 lines between them. Its integral decides the source's share of the words. The integral up to a moment is the number
-of words demanded of the source by then, so inverting it tells when each of its documents is due.
+of words demanded of the source by then, so inverting it tells when each of its documents is due. Only the table
+with one row per source passes through a single task.
 
 Sizes count words. A null or empty text has none and is never taken. Null is a source like any other, and a row needs no
 id. Repeated rows all count, and are taken together. Documents are taken whole, however long they are, in an order
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,21 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_few(takes), "key").orderBy("position", "key").select("row.*")
 
 
+def with_stored_positions(stored: DataFrame) -> DataFrame:
+    """Number the rows of Parquet files that were written in training order, as ``position``.
+
+    Spark reads files in any order, so the order is taken from their names. Rows that come from no file get null.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn("position", F.lit(None).cast("long"))
+    rows = stored.select(origin["file_path"], origin["row_index"], F.struct("*")).toDF("file", "index", "row")
+    files = totals_before(rows.groupBy("file").count(), [], ["file"], {"ahead": "count"})
+    placed = rows.join(broadcast_if_few(materialize(files, "file-offsets")), "file")
+    return placed.select(F.col("row").withField("position", F.expr("ahead + index")).alias("row")).select("row.*")
+
+
 def _key() -> Column:
     return row_key("source", "text")
 

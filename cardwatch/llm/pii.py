@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from cardwatch.llm.corpus import decodable
 from cardwatch.llm.disguises import Normalised
 
 KINDS = ("email", "ip", "card", "phone")
@@ -56,7 +57,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([spans_in(text.as_py() or "") for text in texts], _SPANS)
 
-    return docs.select("doc_id", spans("text").alias("spans"))
+    return docs.select("doc_id", spans(decodable()).alias("spans"))
 
 
 def masked(text: Column | str) -> Column:
@@ -64,9 +65,10 @@ def masked(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array((_mask(text.as_py()) if text.is_valid else None for text in texts), pa.string(), size=len(texts))
+        results = (_mask(text.as_py()) if text.is_valid else None for text in texts)
+        return pa.array(results, pa.string(), size=len(texts))
 
-    return mask(text)
+    return mask(decodable(text))
 
 
 def spans_in(text: str) -> list[Span]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import as_lists, from_lists, hash_texts, split_words, text_chunks
 from cardwatch.llm.chains import FEATURE_BITS, Link, SparseRows, chain_probabilities, fit_chain
-from cardwatch.llm.corpus import broadcast_if_few
+from cardwatch.llm.corpus import broadcast_if_few, decodable
 from cardwatch.session import materialize
 
 MAX_TRAINING_ROWS = 12_000
@@ -54,7 +54,7 @@ def train(
     truths = [F.max(F.col(category).cast("double")).alias(name) for category, name in zip(categories, names)]
     known = labels.groupBy("doc_id").agg(*truths).dropna(subset="doc_id").dropna("all", subset=names)
     sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labels")
-    texts = docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id")
+    texts = docs.select("doc_id", decodable()).join(broadcast_if_few(sample), "doc_id")
 
     def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -85,7 +85,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch([chunk["doc_id"], *probabilities.T], ["doc_id", *names])
 
     columns = [f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *(f"`{name}` double" for name in names)]
-    return docs.select("doc_id", "text").mapInArrow(task, ", ".join(columns))
+    return docs.select("doc_id", decodable()).mapInArrow(task, ", ".join(columns))
 
 
 def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
