@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens`` and ``token_ids``."""
-    return bpe.encode(docs, bpe.Vocabulary.load())
+    """Give each row's ``doc_id``, its ``position`` in training order, ``n_tokens`` and ``token_ids``."""
+    return bpe.encode(mixing.with_stored_positions(docs), bpe.Vocabulary.load(), keep=["doc_id", "position"])
 
 
 STAGES = [
