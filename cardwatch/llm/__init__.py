@@ -9,5 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code they run, so executors need not have this package installed.
+# Tasks carry the code they run, so executors need not have this package installed. They must refer to functions
+# and classes by name: a module would travel whole, with its references to the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,8 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm import links
 from cardwatch.llm.batches import as_lists, from_lists
+from cardwatch.llm.links import (
+    LINK_SUMMARY,
+    TILE,
+    in_tiles,
+    linked_members,
+    merge_copies,
+    summarise_links,
+    tile_sides,
+    with_classes,
+)
 from cardwatch.llm.quantiser import CODE_BITS, HammingIndex, as_matrix, cosines
 from cardwatch.operators.joins import skew_join
 from cardwatch.session import materialize, materialize_result, small_frame
@@ -43,7 +52,7 @@ def near_duplicates(
     """
 
     def link() -> DataFrame:
-        items = links.merge_copies(_comparable(vectors))
+        items = merge_copies(_comparable(vectors))
         nodes = items.nodes.select("node", "copies", "content.*")
         sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).toArrow()["vector"].combine_chunks()
         if not len(sample):
@@ -52,10 +61,10 @@ def near_duplicates(
         key_bits = max(round(math.log2(largest / BUCKET_ROWS)), 1)
         width = int(np.median(sample.value_lengths().to_numpy()))
         index = HammingIndex.fit(as_matrix(sample, width), threshold, recall, key_bits)
-        return links.linked_members(items, _reranked(_retrieved(nodes, index).join(nodes, "node"), index, threshold))
+        return linked_members(items, _reranked(_retrieved(nodes, index).join(nodes, "node"), index, threshold))
 
     linked = materialize_result(vectors.sparkSession, link, "linked")
-    return links.with_classes(vectors, linked, "vec_id", "component_id")
+    return with_classes(vectors, linked, "vec_id", "component_id")
 
 
 def measure_recall(vectors: DataFrame, found: DataFrame, threshold: float = 0.93, max_queries: int = 1024) -> float:
@@ -112,9 +121,9 @@ def _retrieved(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     sized = skew_join(entries, materialize(crowded, "crowded"), "bucket")
-    tiles = links.in_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks)
-    narrow = tiles.select("bucket", *links.TILE, "block", "table", "node", "code")
-    return narrow.groupBy("bucket", *links.TILE).applyInArrow(search, _TILE_ROWS)
+    tiles = in_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks)
+    narrow = tiles.select("bucket", *TILE, "block", "table", "node", "code")
+    return narrow.groupBy("bucket", *TILE).applyInArrow(search, _TILE_ROWS)
 
 
 def _reranked(retrieved: DataFrame, index: HammingIndex, threshold: float) -> DataFrame:
@@ -122,15 +131,15 @@ def _reranked(retrieved: DataFrame, index: HammingIndex, threshold: float) -> Da
         left, right = _candidates(tile, index)
         matrix = as_matrix(tile["vector"].combine_chunks(), len(tile["vector"][0]))
         linked = cosines(matrix, matrix)[left, right] >= threshold
-        return links.summarise_links(tile, left[linked], right[linked])
+        return summarise_links(tile, left[linked], right[linked])
 
-    return retrieved.groupBy("bucket", *links.TILE).applyInArrow(rerank, links.LINK_SUMMARY)
+    return retrieved.groupBy("bucket", *TILE).applyInArrow(rerank, LINK_SUMMARY)
 
 
 def _candidates(tile: pa.Table, index: HammingIndex) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows with close codes. A pair belongs to the first table in which it meets, and counts only there."""
     codes = from_lists(tile["code"].combine_chunks())[1].view(np.uint64).reshape(-1, _CODE_WORDS)
-    left, right, once = links.tile_sides(tile)
+    left, right, once = tile_sides(tile)
     distances = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.int16) for word in codes.T)
     close = (distances <= index.radius) & once
     if close.any():

@@ -18,10 +18,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm import links
 from cardwatch.llm.batches import as_lists, from_lists, offsets_of, text_chunks
 from cardwatch.llm.chosen_path import Search, candidate_groups
 from cardwatch.llm.corpus import broadcast_if_few, decodable, without_rows
+from cardwatch.llm.links import (
+    LINK_SUMMARY,
+    TILE,
+    in_tiles,
+    linked_members,
+    merge_copies,
+    summarise_links,
+    tile_sides,
+    with_classes,
+)
 from cardwatch.llm.shingles import min_hashes, overlaps, shingle_sets
 from cardwatch.operators.joins import skew_join
 from cardwatch.session import materialize, materialize_result
@@ -36,7 +45,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, search: Search =
 
     The class is the least ``doc_id`` that links lead to, and that document is the one kept.
     """
-    return links.with_classes(docs, _linked_documents(docs, shingle_words, search), "doc_id", "class_id")
+    return with_classes(docs, _linked_documents(docs, shingle_words, search), "doc_id", "class_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, search: Search = Search()) -> DataFrame:
@@ -48,13 +57,13 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, search: Search = S
 def _linked_documents(docs: DataFrame, shingle_words: int, search: Search) -> DataFrame:
     def link() -> DataFrame:
         texts = docs.dropna(subset=["doc_id", "text"]).select(F.col("doc_id").cast("long").alias("id"), decodable())
-        items = links.merge_copies(materialize(_with_sets(texts, shingle_words, sketched=True), "sketches"))
+        items = merge_copies(materialize(_with_sets(texts, shingle_words, sketched=True), "sketches"))
         groups = materialize(candidate_groups(items.nodes.selectExpr("node", "content AS sketch"), search), "groups")
         grouped = texts.join(broadcast_if_few(groups.toDF("id", "root")), "id")
         sets = _with_sets(grouped, shingle_words, sketched=False).withColumnRenamed("id", "node")
         version = ["node", "fingerprint"]
         counted = sets.join(items.nodes.drop("content"), version).dropDuplicates(version)
-        return links.linked_members(items, _exact_links(materialize(counted, "sets"), search.threshold))
+        return linked_members(items, _exact_links(materialize(counted, "sets"), search.threshold))
 
     return materialize_result(docs.sparkSession, link, "linked")
 
@@ -99,14 +108,14 @@ def _exact_links(sets: DataFrame, threshold: float) -> DataFrame:
     in_core = shaped.where("core").selectExpr("node", "core_copies - copies AS n_links", "root AS leader")
 
     def compare(tile: pa.Table) -> pa.Table:
-        left, right, once = links.tile_sides(tile)
+        left, right, once = tile_sides(tile)
         offsets, changes = from_lists(tile["changes"].combine_chunks())
         lengths, sizes = np.diff(offsets), tile["size"].to_numpy().astype(np.int64)
         apart = lengths[left, None] + lengths[right] - 2 * overlaps(offsets, changes, left, right)
         both = sizes[left, None] + sizes[right]
         rows, columns = np.nonzero(((both - apart) / (both + apart) >= threshold) & once)
-        return links.summarise_links(tile, left[rows], right[columns])
+        return summarise_links(tile, left[rows], right[columns])
 
     block = F.expr("if(core, outer_blocks, 0) + pmod(xxhash64(node), if(core, core_blocks, outer_blocks))")
-    tiles = links.in_tiles(shaped, block, F.expr("outer_blocks + if(core, 0, core_blocks)"))
-    return in_core.union(tiles.groupBy("root", *links.TILE).applyInArrow(compare, links.LINK_SUMMARY))
+    tiles = in_tiles(shaped, block, F.expr("outer_blocks + if(core, 0, core_blocks)"))
+    return in_core.union(tiles.groupBy("root", *TILE).applyInArrow(compare, LINK_SUMMARY))
