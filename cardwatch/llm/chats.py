@@ -139,5 +139,6 @@ def _in_reply_order(linked: DataFrame, branches: DataFrame) -> DataFrame:
         return linked.withColumn("position", F.col("node.place"))
     conversation = F.struct("node.conv_id").alias("conversation")
     branched = branches.select(conversation).distinct()
-    positions = depth_first_positions(skew_join(linked.select("*", conversation), branched, "conversation", "left_semi"))
+    trees = skew_join(linked.select("*", conversation), branched, "conversation", "left_semi")
+    positions = depth_first_positions(trees)
     return linked.join(positions, "node", "left").withColumn("position", F.coalesce("position", "node.place"))

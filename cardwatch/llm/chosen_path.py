@@ -63,12 +63,12 @@ class Search:
         return 1 / self.threshold - 1
 
     def _agreement_odds(self) -> np.ndarray:
-        hit, miss = self.threshold, 1 - self.threshold
-        return np.array([math.comb(SKETCH_SIZE, k) * hit**k * miss ** (SKETCH_SIZE - k) for k in range(SKETCH_SIZE + 1)])
+        hit, miss, places = self.threshold, 1 - self.threshold, SKETCH_SIZE
+        return np.array([math.comb(places, k) * hit**k * miss ** (places - k) for k in range(places + 1)])
 
 
 def candidate_groups(sketches: DataFrame, search: Search) -> DataFrame:
-    """For rows of ``node`` and ``sketch``, each node that has candidates, with the least node of its group, ``root``."""
+    """For rows of ``node`` and ``sketch``, each node that has candidates, with its group's least node, ``root``."""
     roots = sketches.withColumn("bucket", F.explode(F.sequence(F.lit(1), F.lit(search.runs).cast("long"))))
     paths = roots.select("node", F.explode(_children(search)).alias("bucket"))
     small, edges = [], []

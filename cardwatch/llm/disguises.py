@@ -30,7 +30,7 @@ _DOT = "|".join(name for name, mark in MARK_NAMES.items() if mark == ".")
 _BARE_DOT = "dot|punkt|punto"
 
 # Accented Latin letters are ordinary prose and stay as they are.
-_UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-ɏ]")
+_UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7fÀ-ɏ]")
 _BRACKETED_MARK = re.compile(rf"[\[({{<] ?({'|'.join(MARK_NAMES)}|[@.]) ?[\])}}>] ?", re.IGNORECASE)
 _NUMBER = re.compile(rf"\b(?:plus )?{_DIGIT}(?:(?: (?:{_DOT}|dash) |[ ().-]{{1,3}}){_DIGIT})+", re.IGNORECASE)
 _NAME_IN_NUMBER = re.compile(r" ?([^\W\d]+) ?")
@@ -74,10 +74,11 @@ def open_brackets(text: str) -> Iterator[Edit]:
 
 
 def write_digits(text: str) -> Iterator[Edit]:
-    """In a run of two or more numbers, spelled digits and marks become characters. A lone "one" is prose."""
+    """In a run of numbers, spelled digits and marks become characters. A lone "one" is prose, even beside a number."""
     for number in _NUMBER.finditer(text):
-        for name in _NAME_IN_NUMBER.finditer(text, *number.span()):
-            yield Edit(*name.span(), _SPELLED.get(name[1].lower(), name[0]))
+        names = list(_NAME_IN_NUMBER.finditer(text, *number.span()))
+        if len(names) > 1:
+            yield from (Edit(*name.span(), _SPELLED.get(name[1].lower(), name[0])) for name in names)
 
 
 def join_addresses(text: str) -> Iterator[Edit]:

@@ -137,7 +137,7 @@ def _reranked(retrieved: DataFrame, index: HammingIndex, threshold: float) -> Da
 
 
 def _candidates(tile: pa.Table, index: HammingIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows with close codes. A pair belongs to the first table in which it meets, and counts only there."""
+    """The pairs of rows with close codes. A pair counts only in the first table in which it meets."""
     codes = from_lists(tile["code"].combine_chunks())[1].view(np.uint64).reshape(-1, _CODE_WORDS)
     left, right, once = tile_sides(tile)
     distances = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.int16) for word in codes.T)

@@ -2,7 +2,7 @@
 
 Tokens are words with A to Z in lower case, and one end token per text. Spark counts all of them, by their 64-bit
 hashes. In each pass of training every partition follows the gradient on its own texts, and the changes are averaged
-row by row over the partitions that used the row.
+row by row over the partitions that used the row. So the weights, unlike the counts, depend on the partitioning.
 
 A null or empty text is just the end token. Repeated rows are each trained on and each scored, also without an id.
 Tokens that tie in count are ranked by hash. Texts of any length are used whole. A model trained on no rows knows
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import as_lists, offsets_of, text_chunks
+from cardwatch.llm.batches import as_lists, text_chunks
 from cardwatch.llm.maxent import WIDTH, Lexicon, Softmax, tokenise
 from cardwatch.operators.joins import skew_join
 from cardwatch.session import materialize

@@ -91,6 +91,5 @@ def linked_members(items: Items, summaries: DataFrame) -> DataFrame:
 def with_classes(rows: DataFrame, linked: DataFrame, key: str, name: str) -> DataFrame:
     """Per row its ``key``, ``n_links``, its class under ``name``, and ``kept`` if it is the least of its class."""
     found = skew_join(rows.select(key), linked.withColumnRenamed("id", key), key)
-    return found.selectExpr(
-        key, "zeroifnull(n_links) AS n_links", f"coalesce(root, {key}) AS {name}", f"(root <> {key}) IS NOT TRUE AS kept"
-    )
+    kept = f"(root <> {key}) IS NOT TRUE AS kept"
+    return found.selectExpr(key, "zeroifnull(n_links) AS n_links", f"coalesce(root, {key}) AS {name}", kept)

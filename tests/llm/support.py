@@ -10,7 +10,7 @@ from cardwatch.session import small_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "size", "count", "kept", "position", "node", "id", "words", "lines", "shard", "_group", "root")
+CLASHING = ("key", "row", "size", "count", "kept", "position", "node", "id", "words", "lines", "shard", "root")
 
 
 def table(spark, rows, columns=DOCUMENTS):

@@ -26,7 +26,7 @@ def is_valid(kind: str, found: str) -> bool:
 
 def test_plain_spans_equal_the_plain_patterns_on_random_texts():
     draw, kinds = random.Random(0), set()
-    parts = ["a", "b.c", "@", ".", ".", " ", "-", "+", "(", ")", "é", "😀", "0", "1.", "25.", "256", "007", "4111", "41118"]
+    parts = ["a", "b.c", *"@.. -+()é😀0", "1.", "25.", "256", "007", "4111", "41118"]
     for _ in range(4000):
         text = "".join(draw.choices(parts, k=draw.randrange(30)))
         matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
@@ -68,6 +68,10 @@ def test_prose_is_left_alone(text):
     assert pii.spans_in(text) == []
 
 
+def test_an_article_before_a_number_is_not_a_digit_of_it():
+    assert pii.spans_in("un 92.0.2.7") == [("ip", 3, 11, True)]
+
+
 def test_finding_and_masking_with_odd_rows(spark):
     tail = f"{'a' * 200_000}@ {'1' * 200_000} {'1 ' * 100_000}{prose(0, 20_000)} "
     rows = [(1, "Write jo@example.org or +1 (555) 010-0199 192.0.2.7.")] * 2

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cardwatch.llm import quality, quantiles
+from cardwatch.llm import corpus, quality, quantiles
 from tests.llm.support import prose, table, words
 
 
@@ -51,7 +51,9 @@ def test_measures_and_verdicts(spark):
     )
 
 
-def test_filtering_leaves_the_good_rows_as_they_were(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_filtering_leaves_the_good_rows_as_they_were(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", broadcast_limit)
     assert Counter(quality.keep_good(table(spark, CLEAN + JUNK)).collect()) == Counter(table(spark, CLEAN).collect())
 
 

@@ -23,7 +23,8 @@ def text(key: int) -> str:
 def test_held_out_documents_are_classified_in_every_category(spark):
     odd = [(1000, None), (1001, ""), (1002, prose(0, 50_000)), (None, "no id"), (1, text(1))]
     rows = [*((key, text(key)) for key in range(600)), *odd]
-    labels = [*((key, *truth(key)) for key in range(400)), (1000, 0, None, 0), (1001,), (None, 1, 1, 1), (5000, 1, 1, 1)]
+    labels = [(key, *truth(key)) for key in range(400)]
+    labels += [(1000, 0, None, 0), (1001,), (None, 1, 1, 1), (5000, 1, 1, 1)]
     docs = table(spark, rows)
     model = toxicity.train(docs, table(spark, labels, LABELS), CATEGORIES, max_rows=350)
     found = Counter((row.doc_id, *(int(p > 0.5) for p in row[1:])) for row in toxicity.score(docs, model).collect())
