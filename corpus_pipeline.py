@@ -6,6 +6,7 @@ each treats nulls, empty texts and repeated rows as the docstring of its operato
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm import bpe, jaccard, mixing, pii, quality
 from cardwatch.llm.queries import read_table
-from cardwatch.session import materialize_result
+from cardwatch.session import build_session, materialize_result, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids as Parquet")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    with scratch_tables(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
