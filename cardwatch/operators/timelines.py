@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import repeat_rows, skew_join
 from cardwatch.operators.slices import SLICE, Cuts, find_cuts
-from cardwatch.session import shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 

@@ -22,7 +22,8 @@ DAY = 86400
 def test_corrections_resolve_each_line_once_and_for_good(spark, warehouse):
     with warehouse.update() as draft:
         draft.append(FACTS, frame(spark, FACTS, [transaction("stored")]))
-        draft.append(schemas.QUARANTINE, frame(spark, schemas.QUARANTINE, [("transac", n, "?", "amt") for n in range(6)]))
+        rejected = [("transac", line_no, "?", "amt") for line_no in range(6)]
+        draft.append(schemas.QUARANTINE, frame(spark, schemas.QUARANTINE, rejected))
 
     def reload(*sent: tuple) -> dict:
         rows = [(number, TOMORROW, "transac", line_no, text) for number, line_no, text in sent]
@@ -84,5 +85,5 @@ def test_the_export_holds_hmac_tokens_and_gives_the_same_hits(spark, messy_folde
     exported = export_masked_warehouse(spark, messy_folder, warehouse.root, secret)
     assert {row[:3]: row.stored_rows for row in exported.collect()} == tokens
     assert set(bag(warehouse.current().clients, "date_of_birth")) == {None}
-    clear, masked = (bag(fraud_report(spark, path), "event_dt", "event_type") for path in (messy_folder, warehouse.root))
-    assert clear == masked
+    clear, masked = fraud_report(spark, messy_folder), fraud_report(spark, warehouse.root)
+    assert bag(clear, "event_dt", "event_type") == bag(masked, "event_dt", "event_type")

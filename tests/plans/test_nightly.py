@@ -8,7 +8,14 @@ from unittest.mock import patch
 import pytest
 
 from cardwatch import schemas
-from cardwatch.plans.nightly import CORE_TABLES, INCREMENTAL, NightMode, compact_warehouse, create_warehouse, run_nightly
+from cardwatch.plans.nightly import (
+    CORE_TABLES,
+    INCREMENTAL,
+    NightMode,
+    compact_warehouse,
+    create_warehouse,
+    run_nightly,
+)
 from cardwatch.plans.preview import pending, preview_nightly_run
 from cardwatch.plans.reports import REPORTED_HITS
 from cardwatch.sources.bank import open_source

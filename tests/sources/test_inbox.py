@@ -74,7 +74,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_pieces(spark, tmp_
 def test_exactly_the_listed_files_are_loaded_whatever_they_are_called(spark, tmp_path, warehouse, streamed):
     folder = tmp_path / "inbox"
     (folder / "day=old").mkdir(parents=True)
-    dated = ["transac_10032024.txt", "transac 12:30_09032024.txt", "transac[1]*_09032024.txt", "transac_08032024.txt.gz"]
+    dated = ["transac_10032024.txt", "transac 12:30_09032024.txt", "transac[*_09032024.txt", "transac_08032024.txt.gz"]
     for name in [*dated, "transac_old.gz", "day=old/transac_01032024.txt", f"day=old/{dated[0]}"]:
         (folder / name).write_text(f"{HEADER}\r\n{name};;1;;;;\r\n")
     if streamed:
