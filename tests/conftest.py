@@ -21,6 +21,11 @@ def spark():
         # Tiny inputs gain nothing from large memory pages, or from being spread over many files.
         "spark.default.parallelism": "2",
         "spark.buffer.pageSize": "1m",
+        # Nor do they repay the time that compiling each query takes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=400m",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("cardwatch-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
