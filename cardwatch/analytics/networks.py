@@ -99,13 +99,15 @@ def _laid_out(edges: DataFrame, node: str) -> Iterator[Callable[[DataFrame], Dat
     pieces = f"ceil(degree / {EDGES_PER_PIECE})"
     counted = skew_join(edges, edges.groupBy(node).agg(F.expr("count(*) AS degree")), node, "inner")
     salted = counted.selectExpr(*edges.columns, f"pmod(xxhash64(card_num, terminal), {pieces}) AS piece")
-    placed = salted.repartition(shuffle_partitions(edges.sparkSession), node, "piece")
-    cached = placed.sortWithinPartitions(node, "piece").persist()
+    partitions = min(shuffle_partitions(edges.sparkSession), edges.count() // EDGES_PER_PIECE + 2)
+    cached = salted.repartition(partitions, node, "piece").sortWithinPartitions(node, "piece").persist()
 
     def join(values: DataFrame) -> DataFrame:
         return cached.join(values.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece"), [node, "piece"])
 
     try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        cached.count()
         yield join
     finally:
         cached.unpersist()

@@ -7,8 +7,9 @@ from cardwatch.analytics import networks, sql
 from cardwatch.analytics.audits import blacklist_near_misses
 from cardwatch.analytics.holders import duplicate_client_pairs
 from cardwatch.analytics.networks import linked_client_rings
+from cardwatch.session import session_settings
 from tests.support.brute_force import edit_distance
-from tests.support.compare import assert_matches_sql, bag, query
+from tests.support.compare import assert_matches_sql, bag, final_plan, query
 from tests.support.rows import TODAY, YESTERDAY, write_tables
 
 
@@ -62,3 +63,13 @@ def test_an_exact_entry_hides_a_near_miss_only_if_it_is_in_force_as_early(spark,
 def test_risks_are_the_same_when_busy_cards_and_terminals_are_divided(spark, messy_folder, monkeypatch):
     monkeypatch.setattr(networks, "EDGES_PER_PIECE", 2)
     assert_matches_sql(networks.card_risk_propagation(spark, messy_folder), messy_folder, sql.CARD_RISKS)
+
+
+def test_a_pass_over_laid_out_edges_shuffles_only_the_values(spark):
+    edges = spark.range(1000).selectExpr("id % 50 AS card_num", "id AS terminal")
+    values = spark.range(50).selectExpr("49 - id AS card_num", "20 AS degree")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with networks._laid_out(edges, "card_num") as join:
+            plan = final_plan(join(values))
+    above_edges = plan.partition("InMemoryTableScan")[0]
+    assert "Join" in above_edges and "Exchange" not in above_edges
