@@ -4,13 +4,13 @@ Documents with equal texts form a group that no cut may divide. Groups are laid
 ``doc_id``. A binary search finds the least capacity at which greedy filling needs no more shards than there are.
 
 A document's size is its UTF-8 bytes plus one for a separator; a null text counts as an empty one. Every input row gets
-its own slot, repeated rows too, and rows without an id come last. Shards at the end stay empty if there are few groups
-or one group, or one very long text, outweighs an even share.
+its own slot, repeated rows too, and rows without an id come last. If one group, or one very long text, outweighs an
+even share, greedy filling leaves shards over; they go to halving the largest. With few groups some stay empty.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -81,7 +81,7 @@ def minimax_cuts(ends: DataFrame, shards: int) -> list[int]:
         limits = {cut + tried for tried in (capacity - 1, capacity) for cut in [0, *_fill(known, tried, shards - 1)]}
         unclear = _unclear_around(stretches, limits)
         if not unclear:
-            return _fill(known, capacity, shards)
+            return _halve_largest(known, _fill(known, capacity, shards))
         stretches = sorted({*stretches, *_look_closer(ends, unclear)} - unclear)
 
 
@@ -93,6 +93,21 @@ def _fill(known: list[int], capacity: int, shards: int) -> list[int]:
     return cuts[1:]
 
 
+def _halve_largest(known: list[int], greedy_cuts: list[int]) -> list[int]:
+    """For each shard that is left empty, cut the largest one that can be cut near its middle."""
+    cuts = sorted({0, *greedy_cuts})
+    while len(cuts) <= len(greedy_cuts):
+        choices = [
+            (start - end, abs(2 * cut - start - end), cut)
+            for start, end in zip(cuts, cuts[1:])
+            for cut in known[bisect_right(known, start) : bisect_left(known, end)]
+        ]
+        if not choices:
+            break
+        insort(cuts, min(choices)[-1])
+    return cuts[1:]
+
+
 def _least_capacity(known: list[int], shards: int) -> int:
     total = known[-1]
     return bisect_left(range(total + 1), True, key=lambda capacity: _fill(known, capacity, shards)[-1] == total)

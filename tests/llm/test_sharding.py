@@ -50,6 +50,12 @@ def test_the_search_is_exact_through_several_refinements(spark, monkeypatch):
     assert np.diff([0, *cuts]).max() == least_capacity(sizes, 8)
 
 
+def test_no_shard_stays_empty_beside_a_group_with_a_third_of_all_bytes(spark):
+    sizes = [*[10] * 100, 1000, *[10] * 100]
+    cuts = sharding.minimax_cuts(small_frame(spark, [(end,) for end in accumulate(sizes)], "end long"), 8)
+    assert sorted(np.diff([0, *cuts])) == [*[250] * 6, 500, 1000]
+
+
 def test_running_totals_carry_a_hot_group_across_ranges(spark):
     rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, id % 2, NULL) AS kind")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
