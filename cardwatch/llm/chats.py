@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.corpus import text_or_empty
+from cardwatch.llm.corpus import broadcast_if_few, text_or_empty
 from cardwatch.llm.totals import totals_before
 from cardwatch.llm.trees import depth_first_positions
 from cardwatch.operators.joins import skew_join
@@ -116,8 +116,9 @@ def _fragments(parsed: DataFrame) -> DataFrame:
 
 def _quote_links(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``node`` whose ``original`` is known from a quote, and whether that is its own, ``direct`` quote."""
-    quoting = parsed.where(F.col("text").contains(">")).selectExpr("struct(conv_id) AS conversation").distinct()
-    involved = skew_join(parsed.withColumn("conversation", F.struct("conv_id")), quoting, "conversation", "left_semi")
+    quoting = parsed.where(F.col("text").contains(">")).selectExpr("xxhash64(conv_id) AS conversation").distinct()
+    wanted = broadcast_if_few(materialize(quoting, "quoting"))
+    involved = skew_join(parsed.withColumn("conversation", F.xxhash64("conv_id")), wanted, "conversation", "left_semi")
     fragments = materialize(_fragments(involved).join(nodes, "key").drop("key"), "fragments")
 
     originals = fragments.where("depth = 0").groupBy("hash").agg(F.min("node").alias("original"))
