@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.totals import totals_before
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import skew_join, union_all
 from cardwatch.session import materialize
 
 
@@ -14,29 +14,33 @@ def depth_first_positions(forest: DataFrame) -> DataFrame:
     """For rows of ``node`` and ``parent``, each node's ``position`` in its tree. A root has no parent and is at 0.
 
     Children come in the order of their nodes, each followed by all its descendants. The number of passes grows with
-    the logarithm of the depth, and no pass gathers a tree or a node's children in one place.
+    the logarithm of the depth, later passes handle only deep nodes, and none gathers a node's children in one place.
     """
     forest = materialize(forest.select("node", "parent"), "forest")
-    sized = forest.join(_subtree_sizes(forest), "node")
-    placed = totals_before(sized, ["parent"], ["node"], {"elder": "size"})
-    return _sums_to_root(placed.selectExpr("node", "parent AS above", "if(parent IS NULL, 0, 1 + elder) AS position"))
-
-
-def _subtree_sizes(forest: DataFrame) -> DataFrame:
-    """After k passes ``above`` is 2 ** k steps up, and ``size`` counts the descendants fewer than 2 ** k steps down."""
-    state = forest.selectExpr("node", "parent AS above", "1L AS size")
-    while not state.where("above IS NOT NULL").isEmpty():
-        deeper = state.groupBy(F.col("above").alias("node")).agg(F.sum("size").alias("deeper"))
-        stepped = skew_join(state, state.selectExpr("node AS above", "above AS beyond"), "above")
-        grown = stepped.join(deeper, "node", "left")
-        state = materialize(grown.selectExpr("node", "beyond AS above", "size + zeroifnull(deeper) AS size"), "sizes")
-    return state.drop("above")
-
-
-def _sums_to_root(offsets: DataFrame) -> DataFrame:
-    state = materialize(offsets, "offsets")
-    while not state.where("above IS NOT NULL").isEmpty():
-        stepped = skew_join(state, state.toDF("above", "beyond", "further"), "above")
-        summed = stepped.selectExpr("node", "beyond AS above", "position + zeroifnull(further) AS position")
-        state = materialize(summed, "offsets")
-    return state.drop("above")
+    jumps = _jumps(forest)
+    sizes = _summed_along(jumps, forest.selectExpr("node", "1L AS value"), "node", "ancestor")
+    placed = totals_before(forest.join(sizes, "node"), ["parent"], ["node"], {"elder": "value"})
+    offsets = materialize(placed.selectExpr("node", "if(parent IS NULL, 0, 1 + elder) AS value"), "offsets")
+    return _summed_along(jumps, offsets, "ancestor", "node").toDF("node", "position")
+
+
+def _jumps(forest: DataFrame) -> list[DataFrame]:
+    """The nodes that have an ``ancestor`` one step up, those that have one two steps up, four steps up, and so on."""
+    jumps, jump = [], forest.toDF("node", "ancestor").where("ancestor IS NOT NULL")
+    while not jump.isEmpty():
+        jumps.append(jump)
+        doubled = skew_join(jump.toDF("node", "halfway"), jump.toDF("halfway", "ancestor"), "halfway", "inner")
+        jump = materialize(doubled.drop("halfway"), "jumps")
+    return jumps
+
+
+def _summed_along(jumps: list[DataFrame], values: DataFrame, giver: str, taker: str) -> DataFrame:
+    """Each node's ``value`` plus those of all its descendants, or of all its ancestors.
+
+    Every distance is a sum of distinct powers of two in just one way, so taking each jump once reaches each node once.
+    """
+    parts = [values]
+    for jump in reversed(jumps):
+        given = skew_join(jump.select(giver, taker).toDF("node", "taker"), union_all(parts), "node", "inner")
+        parts.append(materialize(given.groupBy("taker").agg(F.sum("value")).toDF("node", "value"), "sums"))
+    return union_all(parts).groupBy("node").agg(F.sum("value").alias("value"))
