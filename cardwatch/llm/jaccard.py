@@ -24,12 +24,12 @@ from cardwatch.llm.corpus import broadcast_if_few, decodable, without_rows
 from cardwatch.llm.links import (
     LINK_SUMMARY,
     TILE,
-    in_tiles,
     linked_members,
     merge_copies,
     summarise_links,
     tile_sides,
     with_classes,
+    with_tile,
 )
 from cardwatch.llm.shingles import min_hashes, overlaps, shingle_sets
 from cardwatch.operators.joins import skew_join
@@ -38,6 +38,8 @@ from cardwatch.session import materialize, materialize_result
 # A group is checked in blocks of about this many shingles. Each set counts for SET_OVERHEAD more than it has.
 BLOCK_SHINGLES = 2**17
 SET_OVERHEAD = 128
+# Up to this many blocks outside the core, visiting all costs less than finding out which matter. No result changes.
+FEW_BLOCKS = 8
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, search: Search = Search()) -> DataFrame:
@@ -91,7 +93,7 @@ def _exact_links(sets: DataFrame, threshold: float) -> DataFrame:
     being compared. Only pairs with a set outside the core are worked out, in tiles.
     """
     roots = sets.where("node = root").selectExpr("root", "content AS base")
-    changes = "concat(array_except(content, base), array_except(base, content)) AS changes"
+    changes = "concat(sort_array(array_except(content, base)), array_except(base, content)) AS changes"
     reduced = skew_join(sets, roots, "root", "inner").selectExpr(
         "root", "node", "copies", "size(content) AS size", "size(base) AS root_size", changes
     )
@@ -117,5 +119,26 @@ def _exact_links(sets: DataFrame, threshold: float) -> DataFrame:
         return summarise_links(tile, left[rows], right[columns])
 
     block = F.expr("if(core, outer_blocks, 0) + pmod(xxhash64(node), if(core, core_blocks, outer_blocks))")
-    tiles = in_tiles(shaped, block, F.expr("outer_blocks + if(core, 0, core_blocks)"))
+    placed = shaped.where("outer_blocks > 0").withColumn("block", block.cast("int"))
+    narrow = placed.select("root", "node", "copies", "size", "changes", "block")
+    tiles = with_tile(narrow.join(_blocks_to_visit(placed, threshold), "node"))
     return in_core.union(tiles.groupBy("root", *TILE).applyInArrow(compare, LINK_SUMMARY))
+
+
+def _blocks_to_visit(placed: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` with every ``other`` block that can hold a set similar to it.
+
+    However shingles are ordered, two similar sets share one among their first few: as many as a set may lack of the
+    other's, plus one. Here the root's shingles come last and all count as one, so that a passage which the whole
+    group shares is no reason to meet. Along a chain of near copies a set thus visits only its neighbours' blocks.
+    """
+    added = "int((size(changes) + size - root_size) / 2)"
+    needed = f"int(size - floor(size * {threshold}D) + 1)"
+    own = f"concat(slice(changes, 1, least({added}, {needed})), if({added} < {needed}, array(0L), array()))"
+    probes = placed.selectExpr(
+        "root", "node", "core", "block", f"explode(if(outer_blocks > {FEW_BLOCKS}, {own}, array(0L))) AS probe"
+    )
+    # A block of the core is visited only from outside the core.
+    visitors = "explode(if(core, array(false), array(false, true))) AS core"
+    hosts = probes.selectExpr("root", "probe", "block AS other", visitors).distinct()
+    return skew_join(probes, hosts, ["root", "probe", "core"], "inner").select("node", "other").distinct()

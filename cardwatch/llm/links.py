@@ -48,6 +48,11 @@ def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     paired = rows.where(partners > 0).select(
         "*", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), partners.cast("int") - 1)).alias("other")
     )
+    return with_tile(paired)
+
+
+def with_tile(paired: DataFrame) -> DataFrame:
+    """Name the ``TILE`` in which a row's ``block`` meets an ``other`` one."""
     return paired.withColumns(dict(zip(TILE, (F.least("block", "other"), F.greatest("block", "other"))))).drop("other")
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from cardwatch.llm import jaccard
 from cardwatch.llm.chosen_path import Search
+from cardwatch.llm.links import with_tile
 from cardwatch.llm.shingles import shingle_sets
 from tests.llm.support import classes, prose, table, words
 
@@ -45,20 +46,44 @@ def shingles(text) -> set:
     return {tuple(found[start : start + 5]) for start in range(max(len(found) - 4, bool(found)))}
 
 
-@pytest.fixture(scope="module")
-def expected():
-    sets = {key: shingles(text) for key, text in ROWS if key is not None and words(text)}
+def brute_force(rows) -> dict:
+    sets = {key: shingles(text) for key, text in rows if key is not None and words(text)}
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
     pairs = [(a, b) for (a, b), both in shared.items() if 5 * both >= 4 * (len(sets[a]) + len(sets[b]) - both)]
-    return classes([key for key, _ in ROWS], pairs)
+    return classes([key for key, _ in rows], pairs)
+
+
+@pytest.fixture(scope="module")
+def expected():
+    return brute_force(ROWS)
 
 
-def test_links_and_classes_equal_brute_force_through_recursion_and_tiles(spark, expected, monkeypatch):
+@pytest.mark.parametrize("few_blocks", [0, 1000])
+def test_links_and_classes_equal_brute_force_through_recursion_and_tiles(spark, expected, monkeypatch, few_blocks):
+    monkeypatch.setattr(jaccard, "FEW_BLOCKS", few_blocks)
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 3000)
     found = jaccard.similarity_classes(table(spark, ROWS), search=Search(small_bucket=6, max_depth=3)).collect()
     assert Counter(found) == Counter((key, *expected[key], expected[key][1] == key) for key, _ in ROWS)
 
 
+def test_a_set_in_a_long_chain_meets_only_its_neighbours_although_all_share_a_passage(spark, monkeypatch):
+    passage, sliding = prose("header", 40), words(prose("long chain", 4000))
+    rows = [(key, " ".join([passage, *sliding[10 * key : 10 * key + 120]])) for key in range(300)]
+    tiled = []
+
+    def recorded(paired):
+        tiled.append(paired.count())
+        return with_tile(paired)
+
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(jaccard, "with_tile", recorded)
+    found = jaccard.similarity_classes(table(spark, rows)).collect()
+    assert {row.doc_id: (row.n_links, row.class_id) for row in found} == brute_force(rows)
+    assert {row.class_id for row in found} == {0}
+    # The chain fills over a hundred blocks.
+    assert tiled[0] < 25 * len(rows)
+
+
 def test_one_document_of_each_class_stays(spark, expected):
     kept = table(spark, [row for row in ROWS if expected[row[0]][1] == row[0]])
     assert Counter(jaccard.drop_near_copies(table(spark, ROWS)).collect()) == Counter(kept.collect())
