@@ -2,8 +2,8 @@
 
 A source's schedule lists its weights at evenly spaced moments from the start of training to its end, with straight
 lines between them. Its integral decides the source's share of the words. The integral up to a moment is the number
-of words demanded of the source by then, so inverting it tells when each of its documents is due. Only the table
-with one row per source passes through a single task.
+of words demanded of the source by then, so inverting it tells when each of its documents is due. There may be
+any number of sources, such as one per web site.
 
 Sizes count words. A null or empty text has none and is never taken. Null is a source like any other, and a row needs no
 id. Repeated rows all count, and are taken together. Documents are taken whole, however long they are, in an order
@@ -16,7 +16,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.corpus import broadcast_if_few, join_groups, row_key, text_or_empty, words
@@ -36,9 +36,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def schedules_in_turn(sizes: DataFrame, schedules: Sequence[Sequence[float]] = SHARPENING) -> DataFrame:
     """``source`` and ``weights``: the schedules dealt out again and again to the sources by name, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    numbered = totals_before(sizes.select("source").distinct(), [], ["source"], {"place": "1"})
     choices = F.array(*[F.lit([float(weight) for weight in schedule]) for schedule in schedules])
-    return sizes.select("source").distinct().withColumn("weights", F.get(choices, place % len(schedules)))
+    return numbered.select("source", F.get(choices, (F.col("place") % len(schedules)).cast("int")).alias("weights"))
 
 
 def plan_mix(
@@ -107,16 +107,28 @@ def _source_targets(sizes: DataFrame, schedules: DataFrame, share: float, max_ep
         .withColumn("areas", F.expr(areas))
         .withColumns({"weight": F.element_at("areas", -1), "cap": F.col("source_size") * float(max_epochs)})
     )
-    # Sources run dry in the order of cap per weight. Supposing that exactly those before some source are dry gives a
-    # number of words per weight that is too low unless the supposition is right, so the highest is the true one.
-    by_supply = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    budget = share * F.sum("source_size").over(by_supply.rowsBetween(first, last))
-    dry = F.zeroifnull(F.sum("cap").over(by_supply.rowsBetween(first, -1)))
-    level = F.try_divide(budget - dry, F.sum("weight").over(by_supply.rowsBetween(0, last)))
-    true_level = F.zeroifnull(F.max("level").over(by_supply.rowsBetween(first, last)))
-    targets = integrated.withColumn("level", level).withColumn("target", F.least("cap", F.col("weight") * true_level))
-    return materialize(targets.drop("cap", "level"), "sources")
+    sources = materialize(integrated, "sources")
+    level = _words_per_weight(sources, share, max_epochs)
+    return sources.withColumn("target", F.least("cap", F.col("weight") * level)).drop("cap")
+
+
+def _words_per_weight(sources: DataFrame, share: float, max_epochs: float) -> float:
+    """What a unit of weight gets among the sources that don't run dry.
+
+    Sources run dry in the order of cap per weight. Supposing that exactly those before some source are dry gives a
+    number that is too low unless the supposition is right, so the highest is the true one.
+    """
+    total_words, heaviest = sources.selectExpr("sum(source_size)", "max(weight)").first()
+    if not heaviest:
+        return 0.0
+    # Decimals add up to the same in any order, so reruns agree to the last bit. The unit makes any weights fit.
+    unit = 2.0 ** math.ceil(math.log2(heaviest))
+    weight = f"CAST(weight / {unit}D AS decimal(25, 24))"
+    weighted = sources.where("weight > 0").selectExpr("source", "source_size", "weight", "cap / weight AS supply")
+    queued = totals_before(weighted, [], ["supply", "source"], {"dry_words": "source_size", "dry_weight": weight})
+    words_left = float(share * total_words) - F.col("dry_words") * float(max_epochs)
+    weight_left = (weighted.selectExpr(f"sum({weight})").scalar() - F.col("dry_weight")).cast("double") * unit
+    return queued.agg(F.max(F.try_divide(words_left, weight_left))).first()[0]
 
 
 def _moment_of(area: Column) -> Column:

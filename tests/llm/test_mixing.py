@@ -1,11 +1,13 @@
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
 
 from cardwatch.llm import mixing
-from cardwatch.session import materialize, small_frame
+from cardwatch.session import materialize, session_settings, small_frame
 from tests.llm.support import prose, table, words
+from tests.support.compare import final_plan
 
 # "B" sorts before "a" and is too small for its weight; "a" is hot and has one very long text.
 ROWS = [
@@ -83,3 +85,18 @@ def test_a_source_without_a_schedule_gets_nothing_and_a_late_one_waits(spark):
 def test_an_empty_table(spark):
     sizes = mixing.document_sizes(table(spark, []))
     assert mixing.plan_mix(sizes, mixing.schedules_in_turn(sizes)).collect() == []
+
+
+@pytest.mark.parametrize("scale", [1e-20, 1e20])
+def test_thousands_of_sources_get_their_capped_targets_whatever_the_scale_of_the_weights(spark, scale):
+    supplies = {f"site{number:04}": 1 + number**3 % 997 // (1 + number % 7) for number in range(2000)}
+    rows = [(number, "word " * size, None, source) for number, (source, size) in enumerate(supplies.items())]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = mixing.document_sizes(table(spark, rows))
+        schedules = mixing.schedules_in_turn(sizes, np.array(mixing.SHARPENING) * scale)
+        assert "windowspecdefinition(source" not in final_plan(schedules)
+        targets = dict(mixing.plan_mix(sizes, schedules).select("source", "target").collect())
+    weights = dict(zip(supplies, cycle([5, 2, 1])))
+    level = max(targets[source] / weights[source] for source in supplies)
+    assert targets == pytest.approx({source: min(3 * supplies[source], level * weights[source]) for source in supplies})
+    assert sum(targets.values()) == pytest.approx(sum(supplies.values()))
