@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _ANY_NUMBER = 2**31 - 1
 COPIES_PER_BLOCK = 10_000
@@ -24,15 +25,27 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str] | Column, h
 def optional_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """A left join in which one key may be very frequent on either side.
 
-    Adaptive execution can't split the optional side of a left join. So unless Spark will broadcast that side, an
-    inner join finds the matches and an anti join the rest.
+    Adaptive execution can't split the optional side of a left join. So unless Spark will broadcast that side, it gets
+    a row of nulls for each key that it lacks, and the join is an inner one. Only the keys of ``rows`` are read twice.
     """
     plan = other._jdf.queryExecution().optimizedPlan()
     limit = other.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if int(str(plan.stats().sizeInBytes())) <= limit:
         return rows.join(other, key, "left")
-    unmatched = skew_join(rows, other.select(key).distinct(), key, "left_anti")
-    return union_all([skew_join(rows, other, key, "inner"), unmatched])
+    keys = rows.selectExpr(key, "false AS found").union(other.selectExpr(key, f"{key} IS NOT NULL"))
+    lacking = keys.groupBy(key).agg(F.bool_or("found").alias("found")).where("NOT found").select(key)
+    return _join_padded(rows, F.col(key), other, key, lacking)
+
+
+def flagged_join(rows: DataFrame, other: DataFrame, key: str, has_match: str) -> DataFrame:
+    """Like :func:`optional_join`, for costly rows whose column ``has_match`` tells whether ``other`` has their key."""
+    one_blank = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(None).alias(key))
+    return _join_padded(rows, F.when(F.col(has_match), F.col(key)), other, key, one_blank)
+
+
+def _join_padded(rows: DataFrame, wanted: Column, other: DataFrame, key: str, blanks: DataFrame) -> DataFrame:
+    padded = union_all([other.dropna(subset=key), blanks]).withColumnRenamed(key, "_offered")
+    return skew_join(rows, padded, wanted.eqNullSafe(F.col("_offered")), "inner").drop("_offered")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -6,16 +6,16 @@ once per linked holder; a hit on an unknown card appears with no holder.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.transactions import TRANSACTION_DAY
-from cardwatch.operators.joins import repeat_rows, skew_join
+from cardwatch.operators.joins import flagged_join, repeat_rows, skew_join
 from cardwatch.rules import AMOUNT_PROBING, BAD_PASSPORT, CITY_HOP, EXPIRED_ACCOUNT
-from cardwatch.rules.documents import DOCUMENT_FLAGS, document_hits
+from cardwatch.rules.documents import DOCUMENT_FLAGS, LIMIT_COLUMNS, document_hits
 from cardwatch.rules.links import card_holders
 from cardwatch.rules.sequences import SEQUENCE_FLAGS, card_timelines, city_hops, probing_hits, with_evidence
 from cardwatch.rules.verdicts import IS_SUSPICIOUS
@@ -54,21 +54,33 @@ def probing_rows(tables: Tables, run_date: date) -> DataFrame:
 
 
 def report_rows(tables: Tables, run_date: date) -> DataFrame:
-    """The rows of the three functions above, from one shuffle and sort of the transactions by card."""
+    """The rows of the three functions above, from one shuffle and sort of the transactions by card.
+
+    The task that sorts a card meets only its earliest limits, in one row. Its holders, who may be many, are joined to
+    the suspicious transactions afterwards, where both sides can be split.
+    """
+    holders = _listed_holders(tables)
     suspicious = (
         with_evidence(card_timelines(tables.transactions), tables.terminals, count_copies=True)
-        .join(_listed_holders(tables))
+        .join(_known_cards(holders, LIMIT_COLUMNS))
         .transform(lambda rows: rows.selectExpr("*", *DOCUMENT_FLAGS, *SEQUENCE_FLAGS))
         .where(IS_SUSPICIOUS)
         .unfolded()
+        .select("card_num", "known", "trans_date", "city_hop", "probing")
     )
-    return _layout(_rows_per_type(suspicious, _DOCUMENT_ROWS | _SEQUENCE_ROWS), run_date)
+    per_holder = flagged_join(suspicious, holders, "card_num", "known").selectExpr("*", *DOCUMENT_FLAGS)
+    return _layout(_rows_per_type(per_holder, _DOCUMENT_ROWS | _SEQUENCE_ROWS), run_date)
 
 
 def _holders(tables: Tables) -> DataFrame:
     return card_holders(tables.cards, tables.accounts, tables.clients)
 
 
+def _known_cards(rows: DataFrame, limits: Sequence[str] = ()) -> DataFrame:
+    """Each ``card_num`` once, marked as ``known``, with the earliest of each of its ``limits``."""
+    return rows.groupBy("card_num").agg(F.lit(True).alias("known"), *[F.min(name).alias(name) for name in limits])
+
+
 def _listed_holders(tables: Tables) -> DataFrame:
     """The holders with their passport's first ``entry_dt``, and its ``entries`` counted in all and by day.
 
@@ -90,7 +102,8 @@ def _rows_per_type(judged: DataFrame, rows_of_type: Mapping[str, str]) -> DataFr
 
 
 def _with_holders(hits: DataFrame, tables: Tables, event_type: str) -> DataFrame:
-    return skew_join(hits.withColumn("event_type", F.lit(event_type)), _holders(tables), "card_num")
+    marked = skew_join(hits.withColumn("event_type", F.lit(event_type)), _known_cards(tables.cards), "card_num")
+    return flagged_join(marked, _holders(tables), "card_num", "known")
 
 
 def _layout(findings: DataFrame, run_date: date) -> DataFrame:

@@ -1,14 +1,6 @@
-from cardwatch.operators.joins import optional_join, skew_join
-from cardwatch.session import session_settings
-from tests.support.compare import final_plan
-
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+from cardwatch.operators.joins import flagged_join, optional_join, skew_join
+from cardwatch.session import session_settings, small_frame
+from tests.support.compare import AS_IF_LARGE, bag, final_plan
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
@@ -27,3 +19,13 @@ def test_a_hot_key_on_the_optional_side_is_split(spark):
         joined = optional_join(rows, other, "key").selectExpr(*totals)
         assert "skew=true" in final_plan(joined)
         assert joined.collect() == rows.join(other, "key", "left").selectExpr(*totals).collect()
+
+
+def test_null_missing_and_repeated_keys_are_joined_as_by_a_left_join(spark):
+    rows = small_frame(spark, [(None,), (None,), ("both",), ("both",), ("left",), ("left",)], "key string")
+    other = small_frame(spark, [(None, 1), (None, 2), ("both", 3), ("both", None), ("right", 4)], "key string, n int")
+    expected = bag(rows.join(other, "key", "left"))
+    with session_settings(spark, AS_IF_LARGE):
+        assert bag(optional_join(rows, other, "key"), "key", "n") == expected
+        flagged = rows.selectExpr("key", "key = 'both' AS found")
+        assert bag(flagged_join(flagged, other, "key", "found"), "key", "n") == expected

@@ -1,17 +1,18 @@
 """The four rules at their limits."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from cardwatch.operators.slices import SLICE_ROWS_SETTING
-from cardwatch.rules.report import document_rows, report_rows
+from cardwatch.rules.report import city_hop_rows, document_rows, report_rows
 from cardwatch.rules.sequences import card_timelines, city_hops, probing_hits
 from cardwatch.rules.verdicts import hits_among, judge_stored
-from cardwatch.schemas import DIM_TERMINALS, FACT_TRANSACTIONS
+from cardwatch.schemas import DIM_CLIENTS, DIM_TERMINALS, FACT_TRANSACTIONS, FACTS_AND_DIMENSIONS
 from cardwatch.session import session_settings
-from cardwatch.sources.tables import Extracts
-from tests.support.compare import bag, final_plan
+from cardwatch.sources.tables import Extracts, GivenTables
+from tests.support.compare import AS_IF_LARGE, bag, final_plan
 from tests.support.rows import NOON, TERMINALS, TODAY, TOMORROW, YESTERDAY, frame, holder, transaction, write_tables
 
 
@@ -126,3 +127,17 @@ def test_the_rows_of_a_passport_that_fills_the_blacklist_are_made_in_several_tas
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         per_task = bag(report_rows(Extracts(spark, folder), TOMORROW), "spark_partition_id()")
     assert per_task.total() == 35_000 and len(per_task) > 1
+
+
+@pytest.mark.parametrize("report", [report_rows, city_hop_rows])
+def test_a_hit_meets_a_client_who_is_stored_very_often_in_several_tasks(spark, tmp_path, report):
+    uses = [transaction(place, terminal=place) for place in "AB"]
+    stored = Extracts(spark, write_tables(tmp_path, fact_transactions=uses, dim_terminals=TERMINALS, **holder()))
+    others = [f"NULL AS {name}" for name in DIM_CLIENTS.columns if name not in ("client_id", "phone")]
+    versions = spark.range(40_000, numPartitions=8).selectExpr("'client' AS client_id", "id AS phone", *others)
+    tables = {table: stored.read(table) for table in FACTS_AND_DIMENSIONS}
+    tables[DIM_CLIENTS] = DIM_CLIENTS.conform(versions)
+    with session_settings(spark, AS_IF_LARGE):
+        totals = report(GivenTables(spark, tables), TOMORROW).selectExpr("count(*)", "count(DISTINCT phone)")
+        assert re.search(r"Join\(skew=true\) \[[^]]*card_num", final_plan(totals))
+        assert bag(totals) == {(40_000, 40_000): 1}

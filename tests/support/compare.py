@@ -11,6 +11,14 @@ from tests.support.workbooks import valid_blacklist_rows, valid_terminal_rows
 
 # DuckDB's types that go by another name in Spark. It widens a sum of counts, which Spark does not.
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "hugeint": "bigint"}
+# With these settings Spark plans small tables as it would large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def bag(result, *columns: str) -> Counter:
