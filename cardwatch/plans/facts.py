@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.defaults import LAST_LOAD_DATE
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import optional_join
 from cardwatch.rules.links import card_holders, with_city
 from cardwatch.schemas import COUNT, DATE, FACT_TRANSACTIONS, MONEY, QUARANTINE, TEXT, TIME, Table
 from cardwatch.session import materialize, run_together
 from cardwatch.sources.drops import open_drops
+from cardwatch.sources.tables import within_range_of
 from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
 
 SKIPPED_REPEATS = Table("skipped_repeats", {"trans_id": TEXT, "skipped_lines": COUNT, "already_stored": "boolean"})
@@ -42,7 +43,8 @@ def append_unseen(draft: Draft, lines: DataFrame) -> DataFrame:
 
     # A night's ids are few beside the stored ones: narrowing the facts to them needs no shuffle while they
     # can be broadcast, whereas an anti join against the facts always shuffles every stored id.
-    known = draft.transactions.select("trans_id").join(incoming, "trans_id", "left_semi")
+    in_range = draft.transactions.where(within_range_of(incoming, "trans_id"))
+    known = in_range.select("trans_id").join(incoming, "trans_id", "left_semi")
     known = materialize(known.distinct().withColumn("known", F.lit(True)), "known-ids")
     judged = incoming.join(known, "trans_id", "left").selectExpr(
         "*", "known IS NOT NULL AS already_stored", "if(known, lines, lines - 1) AS skipped_lines"
@@ -102,8 +104,8 @@ def enrich_transactions(spark: SparkSession, path: str, warehouse: str | None =
     Every stored row is kept, copies included, and appears once per linked holder.
     """
     tables = open_tables(spark, path)
-    holders = card_holders(tables.cards, tables.accounts, tables.clients)
-    enriched = skew_join(with_city(tables.transactions, tables.terminals), holders, "card_num")
+    holders = materialize(card_holders(tables.cards, tables.accounts, tables.clients), "holders")
+    enriched = optional_join(with_city(tables.transactions, tables.terminals), holders, "card_num")
     with Warehouse(spark, warehouse).update() as draft:
         return draft.replace(ENRICHED_TRANSACTIONS, enriched)
 

@@ -55,6 +55,12 @@ class Table:
         """The rows that were taken out of this table since its files were last rewritten."""
         return replace(self, name=f"{self.name}_withdrawn")
 
+    def can_read(self, stored_ddl: str) -> bool:
+        """Whether files written under that declaration hold this table, but for optional columns added since."""
+        stored = stored_ddl.split(", ")
+        declared = {name: f"{name} {kind}" for name, kind in self.types.items()}
+        return stored == [column for name, column in declared.items() if name not in self.optional or column in stored]
+
     def period_start(self, time: str | None = None) -> str:
         """SQL for the first day of the period in which a time falls, by default the table's own."""
         day = f"date({time or self.time_column})"

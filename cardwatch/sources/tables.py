@@ -7,7 +7,8 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.schemas import Table
@@ -32,6 +33,19 @@ def in_periods(rows: DataFrame, table: Table, periods: Collection[Period]) -> Da
     return rows.where(f"{recent} AND {table.period_start()} IN ({starts})")
 
 
+def within_range_of(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every text ``key`` of ``rows``, and that Parquet can test on whole row groups.
+
+    Where keys rise from load to load, a search for one load's keys then reads only the footers of the other loads'
+    files. A bound beyond ASCII is left out, as bytes that are not UTF-8 would not survive the way to the scan.
+    """
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return F.lit(False)
+    from_least = F.col(key) >= least if least.isascii() else F.lit(True)
+    return from_least & (F.col(key) <= greatest) if greatest.isascii() else from_least
+
+
 class Checked(NamedTuple):
     """Input split into the rows to load and the rows to quarantine, which carry a ``reason``."""
 

@@ -131,7 +131,7 @@ class Snapshot(Tables):
         if not self.has(table):
             raise LookupError(f"The warehouse at {self.root} has no table {table.name}.")
         entry = self._tables[table.name]
-        if entry["schema"] != table.ddl:
+        if not table.can_read(entry["schema"]):
             raise ValueError(f"{table.name} is stored as ({entry['schema']}) but declared as ({table.ddl}).")
         return entry
 
@@ -280,7 +280,7 @@ class Draft(Snapshot):
     def _relist(self, table: Table, added: Sequence[str], dropped: Collection[str] = ()) -> None:
         with self._lock:
             entry = self._tables.setdefault(table.name, {"schema": table.ddl, "folders": []})
-            entry["folders"] = sorted({*self.folders(table), *added} - {*dropped})
+            entry.update(folders=sorted({*self.folders(table), *added} - {*dropped}), schema=table.ddl)
 
 
 class Warehouse:

@@ -38,7 +38,7 @@ from cardwatch.schemas import (
     Table,
 )
 from cardwatch.session import materialize, run_together
-from cardwatch.sources.tables import GivenTables
+from cardwatch.sources.tables import GivenTables, within_range_of
 from cardwatch.sources.warehouse import Draft, Snapshot, Warehouse
 from cardwatch.streaming.alerts import DOCUMENT_ALERTS
 from cardwatch.streaming.dimensions import prepare_upserts, upsert
@@ -99,10 +99,11 @@ def _apply_batch(warehouse: Warehouse, draft: Draft, batch: DataFrame) -> None:
 
 
 def _not_yet_stored(stored: Snapshot, transactions: DataFrame) -> DataFrame:
-    """One row for each id that is new. A resent row may have any time or none, so all stored ids are searched."""
+    """One row for each id that is new. A resent row may have any time or none, so it is sought on all days."""
     values = [name for name in FACT_TRANSACTIONS.columns if name not in ("trans_id", "update_dt")]
     once = transactions.groupBy("trans_id").agg(F.min(F.struct("update_dt", *values)).alias("row"))
-    known = stored.read_keys(FACT_TRANSACTIONS, transactions.select("trans_id")).select("trans_id").distinct()
+    resent = stored.read_keys(FACT_TRANSACTIONS, transactions.select("trans_id"))
+    known = resent.where(within_range_of(transactions, "trans_id")).select("trans_id").distinct()
     return once.join(known, "trans_id", "left_anti").select("trans_id", "row.*")
 
 

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from cardwatch.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS, TEXT, WEEK, Table
-from cardwatch.sources.tables import Extracts, periods_of
+from cardwatch.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS, QUARANTINE, TEXT, WEEK, Table
+from cardwatch.sources.tables import Extracts, periods_of, within_range_of
 from cardwatch.sources.warehouse import ConcurrentPublishError, Snapshot, open_tables
-from tests.support.compare import bag
+from tests.support.compare import bag, final_plan
 from tests.support.rows import TODAY, TOMORROW, frame, transaction, write_tables
 
 TWO_DAYS = [transaction("today"), transaction("tomorrow", 86400), transaction("undated", None)]
@@ -110,3 +110,25 @@ def test_unknown_tables_and_changed_declarations_are_errors(warehouse):
         warehouse.read(FACT_TRANSACTIONS)
     with pytest.raises(ValueError, match="declared as"):
         warehouse.read(Table(FACT_BLACKLIST.name, {"passport_num": TEXT}))
+
+
+def test_an_optional_column_that_was_declared_later_is_null_in_older_rows(warehouse):
+    older = Table(QUARANTINE.name, {name: kind for name, kind in QUARANTINE.types.items() if name != "status"})
+    append(warehouse, [("old.txt", 2, "", "field_count")], older)
+    append(warehouse, [("new.txt", 2, "", "field_count", "resolved")], QUARANTINE)
+    assert bag(warehouse.read(QUARANTINE), "file_name", "status") == {("old.txt", None): 1, ("new.txt", "resolved"): 1}
+    with pytest.raises(ValueError, match="declared as"):
+        warehouse.read(older)
+
+
+def test_the_range_of_the_sought_ids_reaches_the_scan_and_loses_none(spark, warehouse):
+    append(warehouse, [transaction(trans_id) for trans_id in ("01", "02", "03", "04", "é")])
+    stored = warehouse.current()
+
+    def search(*ids):
+        sought = frame(spark, FACT_TRANSACTIONS, [transaction(trans_id) for trans_id in ids]).select("trans_id")
+        return stored.read_keys(FACT_TRANSACTIONS, sought).where(within_range_of(sought, "trans_id"))
+
+    for ids in [(), ("02", "03"), ("04", "é"), ("é",)]:
+        assert bag(search(*ids), "trans_id") == dict.fromkeys(ids, 1)
+    assert "GreaterThanOrEqual(trans_id,02), LessThanOrEqual(trans_id,03)" in final_plan(search("02", "03"))
