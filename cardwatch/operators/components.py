@@ -20,12 +20,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The roots themselves have no row.
     """
     downward = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    current = materialize(downward, "edges")
-    while True:
-        stepped = materialize(_small_star(_large_star(current)), "edges")
-        current = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return current.toDF("node", "root")
+    current = materialize(downward.distinct(), "edges")
+    while not _are_stars(current):
+        current = materialize(_small_star(_large_star(current)), "edges")
+    return current.toDF("node", "root")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other edge. One count tells that no step would move anything."""
+    ends = edges.selectExpr("posexplode(array(low, high)) AS (is_high, node)")
+    return ends.groupBy("node").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS moves")).where("moves").isEmpty()
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -34,15 +38,10 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reattach each edge from its lower end to the lowest neighbour of that end."""
-    paired = skew_join(edges, _lowest_neighbours(edges, "low"), "low")
-    return paired.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return skew_join(edges, _lowest_neighbours(edges, "low"), "low").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the lowest of them."""
-    return (
-        skew_join(edges, _lowest_neighbours(edges, "high"), "high", "inner")
-        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
-    )
+    paired = skew_join(edges, _lowest_neighbours(edges, "high"), "high", "inner")
+    return paired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
