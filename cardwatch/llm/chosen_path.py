@@ -87,7 +87,7 @@ def candidate_groups(sketches: DataFrame, search: Search) -> DataFrame:
         paths = compared.select("node", F.explode("children").alias("bucket"))
 
     edges.append(_brute_force(union_all(small), sketches, search.least_agreement))
-    followers = component_roots(union_all(part.select("node", "leader") for part in edges).distinct())
+    followers = component_roots(union_all(part.select("node", "leader") for part in edges))
     return followers.union(followers.selectExpr("root AS node", "root").distinct())
 
 
