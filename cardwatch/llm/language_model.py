@@ -1,8 +1,9 @@
 """Training a hashed maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-Tokens are words with A to Z in lower case, and one end token per text. Spark counts all of them, by their 64-bit
-hashes. In each pass of training every partition follows the gradient on its own texts, and the changes are averaged
-row by row over the partitions that used the row. So the weights, unlike the counts, depend on the partitioning.
+Tokens are words with A to Z in lower case, and one end token per text. Spark counts and ranks all of them, by their
+64-bit hashes. The weights are a Spark table of blocks, and each token goes to a task that holds the blocks for its
+context. In each pass of training every task follows the gradient on its own tokens, and the changes are averaged
+row by row over the tasks that used the row. So the weights, unlike the counts, depend on the partitioning.
 
 A null or empty text is just the end token. Repeated rows are each trained on and each scored, also without an id.
 Tokens that tie in count are ranked by hash. Texts of any length are used whole. A model trained on no rows knows
@@ -12,9 +13,10 @@ one token only, the unknown one, and scores every text 0.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,43 +24,89 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import as_lists, text_chunks
-from cardwatch.llm.maxent import WIDTH, Lexicon, Softmax, tokenise
-from cardwatch.operators.joins import skew_join
-from cardwatch.session import materialize
+from cardwatch.llm.batches import offsets_of, owners_of
+from cardwatch.llm.maxent import CONTEXTS, WIDTH, Softmax, with_contexts
+from cardwatch.llm.word_ranks import Vocabulary
+from cardwatch.operators.joins import union_all
+from cardwatch.session import materialize, materialize_result, small_frame
 
-# The counts of this many tokens travel with the model. Those of the others are joined, with the same result.
+# The ranks of this many tokens travel with the tasks. Those of the others are joined, with the same result.
 LEXICON_SIZE = 2**17
 BLOCK_ROWS = 256
-COUNTING_BYTES = 2**22
+BLOCKS_PER_BATCH = 512
+# A tile with more tokens is shared among several tasks.
+TASK_TOKENS = 2**21
+_BLOCKS = "block long, data binary"
+_GAIN = np.dtype([("text", np.uint32), ("gain", np.float32)])
+
+
+@dataclass(frozen=True)
+class Grid:
+    """How the weights are cut into shards of ``shard_rows`` rows.
+
+    Words are dealt into ``stripes`` by rank, and the stripes of the two words before a token make its tile. Each tile
+    has a shard for trigrams, and each stripe one for bigrams and one for skip-grams. So a task needs three shards,
+    however many there are.
+    """
+
+    stripes: int
+    shard_rows: int
+
+    @property
+    def n_rows(self) -> int:
+        return self.stripes * (self.stripes + 2) * self.shard_rows
+
+    @property
+    def shard_blocks(self) -> int:
+        return self.shard_rows // BLOCK_ROWS
+
+    def tiles(self, grams: np.ndarray) -> np.ndarray:
+        last, before = (grams[1:] % self.stripes).astype(np.int64)
+        return last * self.stripes + before
+
+    def shards(self, tile: int) -> list[int]:
+        """One for each of ``CONTEXTS``, in rising order."""
+        last, before = divmod(tile, self.stripes)
+        return [last, self.stripes + tile, self.stripes * (self.stripes + 1) + before]
+
+    def blocks(self, tile: int) -> np.ndarray:
+        return (np.array(self.shards(tile))[:, None] * self.shard_blocks + np.arange(self.shard_blocks)).ravel()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has each of the ``n_distinct`` values of ``token`` with its ``count``, ``n_tokens`` in all."""
+    """``weights`` has the packed ``data`` of each ``block`` that training has touched. The others are zero."""
 
-    counts: DataFrame
-    n_tokens: int
-    n_distinct: int
-    lexicon: Lexicon
-    weights: np.ndarray
+    vocabulary: Vocabulary
+    grid: Grid
+    weights: DataFrame
+
+    @property
+    def n_tokens(self) -> int:
+        return self.vocabulary.n_tokens
+
+    @property
+    def n_distinct(self) -> int:
+        return self.vocabulary.tree.unknown
 
 
 def train(docs: DataFrame, table_bits: int = 17, passes: int = 2, lexicon_size: int = LEXICON_SIZE) -> LanguageModel:
-    """Learn ``2 ** table_bits`` rows of weights. Every text is learned from once, in one of the ``passes``."""
+    """Learn weights in shards of ``2 ** table_bits`` rows. Each text is learned from once, in one of the ``passes``."""
     if 2**table_bits < BLOCK_ROWS:
-        raise ValueError(f"The table needs at least {BLOCK_ROWS} rows.")
-    texts = docs.select("text")
-    partial_counts = texts.mapInArrow(_count_tokens, "token long, count long")
-    counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
-    n_tokens, n_distinct = counts.selectExpr("zeroifnull(sum(count))", "count(*)").first()
-    frequent = counts.orderBy(F.desc("count"), "token").limit(lexicon_size).toArrow()
-    lexicon = Lexicon.build(frequent["token"].to_numpy(), frequent["count"].to_numpy(), n_tokens + n_distinct + 1)
+        raise ValueError(f"A shard needs at least {BLOCK_ROWS} rows.")
+    spark, vocabulary = docs.sparkSession, Vocabulary.count(docs, lexicon_size)
+    grid = Grid(1, 2**table_bits)
+
+    def learn() -> DataFrame:
+        # Training has no use for ids, so each text's pass stands in their place.
+        chunks = vocabulary.ranked_chunks(docs.select(F.pmod(F.xxhash64("text"), passes).alias("doc_id"), "text"))
+        tasks, weights = _Tasks.plan(chunks, grid, vocabulary.rank_type), small_frame(spark, [], _BLOCKS)
+        for number in range(passes):
+            start = LanguageModel(vocabulary, grid, materialize(weights, "weights") if number else weights)
+            weights = _after_pass(start, tasks, tasks.packets(chunks, number))
+        return weights
 
-    weights = np.zeros((2**table_bits, WIDTH), np.float32)
-    for number in range(passes):
-        weights = weights + _mean_change(texts.where(F.pmod(F.xxhash64("text"), passes) == number), lexicon, weights)
-    return LanguageModel(counts, n_tokens, n_distinct, lexicon, weights)
+    return LanguageModel(vocabulary, grid, materialize_result(spark, learn, "weights"))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -67,86 +115,165 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Both are log10 probabilities of the whole text: ``score`` under the model, and ``base_score`` under token counts
     with add-one smoothing.
     """
-    lexicon = model.lexicon
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax = Softmax(lexicon, weights.value)
-        log_counts = np.log10(lexicon.counts + 1.0)
-        for chunk in text_chunks(batches):
-            tokens = tokenise(chunk["text"])
-            places, starts = lexicon.places(tokens), tokens.offsets[:-1]
-            rare = np.flatnonzero((places < 0).take(tokens.codes))
-            rare_offsets = np.searchsorted(rare, tokens.offsets)
-            found = {
-                "n_tokens": np.diff(tokens.offsets),
-                "n_known": np.diff(tokens.offsets - rare_offsets),
-                "log_counts": np.add.reduceat(log_counts[places].take(tokens.codes), starts),
-                "gain": np.add.reduceat(softmax.gains(tokens), starts),
-                "rare": as_lists(rare_offsets, tokens.distinct[tokens.codes[rare]]),
-            }
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **found})
+    chunks, tree = model.vocabulary.ranked_chunks(docs), model.vocabulary.tree
+    tasks = _Tasks.plan(chunks, model.grid, model.vocabulary.rank_type)
+    log_total = math.log10(model.n_tokens + model.n_distinct + 1)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        softmax = Softmax(tree, tasks.blank_shards())
+        for origins, texts, grams in tasks.receive(batches, softmax.weights):
+            starts = _run_starts(origins, texts)
+            sums = np.rec.fromarrays([texts[starts], np.add.reduceat(softmax.gains(grams), starts)], dtype=_GAIN)
+            firsts = _run_starts(origins[starts])
+            yield pa.record_batch({"origin": origins[starts[firsts]], "data": _pack_runs(sums, firsts)})
+
+    def add_up(chunk: pa.Table, parts: pa.Table) -> pa.Table:
+        found = {name: chunk[name][0].values for name in ("doc_id", "n_tokens", "n_known")}
+        base = chunk["log_counts"][0].values.to_numpy() - found["n_tokens"].to_numpy() * log_total
+        sums = np.frombuffer(b"".join(parts["data"].to_pylist()), _GAIN)
+        return pa.table({**found, "base_score": base, "score": base + np.bincount(sums["text"], sums["gain"])})
 
+    gains = tasks.deal(tasks.packets(chunks), model.weights).mapInArrow(judge, "origin long, data binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, n_tokens long, n_known long, log_counts double, gain double, rare array<long>"
-    partly_scored = docs.select("doc_id", "text").mapInArrow(task, columns)
-    scored = materialize(partly_scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    columns = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
+    return chunks.drop("ranks").groupBy("chunk").cogroup(gains.groupBy("origin")).applyInArrow(add_up, columns)
 
-    rare = skew_join(scored.select("row", F.explode("rare").alias("token")), model.counts, "token", "inner")
-    rare_sums = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(count + 1)) AS log_rare"))
-    log_total = math.log10(model.n_tokens + model.n_distinct + 1)
-    base_score = F.col("log_counts") + F.zeroifnull("log_rare") - F.col("n_tokens") * log_total
-    return scored.join(rare_sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
-    )
 
+@dataclass(frozen=True)
+class _Tasks:
+    """Brings tokens and weights together. The tasks from ``offsets[t]`` up to ``offsets[t + 1]`` share tile ``t``."""
+
+    grid: Grid
+    rank_type: np.dtype
+    offsets: np.ndarray
+
+    @classmethod
+    def plan(cls, chunks: DataFrame, grid: Grid, rank_type: np.dtype) -> _Tasks:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tokens = np.zeros(grid.stripes**2, np.int64)
+            for _, _, grams in _read_chunks(batches, rank_type):
+                tokens += np.bincount(grid.tiles(grams), minlength=len(tokens))
+            yield pa.record_batch({"tile": np.flatnonzero(tokens), "tokens": tokens[tokens > 0]})
+
+        counted = chunks.select("n_tokens", "ranks").mapInArrow(count, "tile long, tokens long")
+        needed = counted.groupBy("tile").agg(F.ceil(F.sum("tokens") / TASK_TOKENS).alias("tasks")).toArrow()
+        tasks = np.zeros(grid.stripes**2, np.int64)
+        tasks[needed["tile"].to_numpy()] = needed["tasks"].to_numpy()
+        return cls(grid, rank_type, offsets_of(tasks))
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, COUNTING_BYTES):
-        tokens = tokenise(chunk["text"])
-        yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
+    def packets(self, chunks: DataFrame, only_id: int | None = None) -> DataFrame:
+        """Per ``task`` and ``chunk`` the packed ``data`` of its tokens, from all texts or those with ``only_id``."""
 
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, texts, grams in _read_chunks(batches, self.rank_type):
+                tiles, at = self.grid.tiles(grams), np.arange(len(texts))
+                tasks = self.offsets.take(tiles) + at % np.diff(self.offsets).take(tiles)
+                if only_id is not None:
+                    at = np.flatnonzero((chunk["doc_id"][0].values.to_numpy() == only_id).take(texts))
+                # Narrow numbers are sorted by radix.
+                at = at.take(np.argsort(tasks.take(at).astype(np.min_scalar_type(self.offsets[-1])), kind="stable"))
+                tasks, records = tasks.take(at), np.column_stack([texts.astype(self.rank_type), *grams]).take(at, 0)
+                starts = _run_starts(tasks)
+                labels = {"task": tasks[starts].astype(np.int32), "chunk": pa.repeat(chunk["chunk"][0], len(starts))}
+                yield pa.record_batch({**labels, "data": _pack_runs(records, starts)})
 
-def _mean_change(texts: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> np.ndarray:
-    """One pass. What is broadcast, sent on by each partition and collected is as large as the table, at most."""
-    context = texts.sparkSession.sparkContext
-    start = context.broadcast(weights)
+        return chunks.drop("n_known", "log_counts").mapInArrow(pack, "task int, chunk long, data binary")
+
+    def deal(self, packets: DataFrame, weights: DataFrame) -> DataFrame:
+        """One partition per task: first the blocks of its shards, then its packets."""
+        tiles = owners_of(self.offsets).tolist()
+        pairs = [(task, shard) for task, tile in enumerate(tiles) for shard in self.grid.shards(tile)]
+        users = F.broadcast(small_frame(packets.sparkSession, pairs, "task int, shard long"))
+        blocks = weights.withColumn("shard", F.expr(f"block DIV {self.grid.shard_blocks}")).join(users, "shard")
+        dealt = union_all([blocks.drop("shard"), packets]).repartitionById(max(len(tiles), 1), "task")
+        return dealt.sortWithinPartitions(F.asc_nulls_first("chunk"))
+
+    def blank_shards(self) -> np.ndarray:
+        return np.zeros((len(CONTEXTS), self.grid.shard_rows, WIDTH), np.float32)
+
+    def own_blocks(self) -> np.ndarray:
+        return self.grid.blocks(int(np.searchsorted(self.offsets, TaskContext.get().partitionId(), "right")) - 1)
+
+    def receive(self, batches: Iterator[pa.RecordBatch], shards: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Fill ``shards`` from a partition of :meth:`deal`, then give its tokens' chunks, texts and grams."""
+        own, slots = self.own_blocks(), shards.reshape(-1, BLOCK_ROWS, WIDTH)
+        for batch in batches:
+            blocks, packets = batch[: batch["chunk"].null_count], batch[batch["chunk"].null_count :]
+            for place, block in zip(np.searchsorted(own, blocks["block"].to_numpy()), blocks["data"]):
+                slots[place] = _unpack_block(block)
+            if len(packets):
+                data = packets["data"].to_pylist()
+                records = np.frombuffer(b"".join(data), self.rank_type).reshape(-1, 4)
+                lengths = np.fromiter(map(len, data), np.int64) // records.strides[0]
+                yield np.repeat(packets["chunk"].to_numpy(), lengths), records[:, 0], records[:, 1:].T
+
+
+def _after_pass(model: LanguageModel, tasks: _Tasks, packets: DataFrame) -> DataFrame:
+    """The model's weights once it has learned from the packets."""
+    tree = model.vocabulary.tree
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax, random = Softmax(lexicon, start.value.copy()), np.random.default_rng(TaskContext.get().partitionId())
-        for chunk in text_chunks(batches):
-            softmax.learn(tokenise(chunk["text"]), random)
-        blocks = enumerate((softmax.weights - start.value).reshape(-1, BLOCK_ROWS, WIDTH))
-        yield _pack_blocks({number: block for number, block in blocks if block.any()})
-
-    columns = "block long, change binary"
-    changes = texts.mapInArrow(descend, columns).repartition("block").coalesce(context.defaultParallelism)
-    mean = np.zeros_like(weights)
-    for number, block in changes.mapInArrow(_average_blocks, columns).collect():
-        mean.reshape(-1, BLOCK_ROWS, WIDTH)[number] = _unpack_block(block)
-    start.destroy()
-    return mean
-
-
-def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps running sums per block, so memory does not depend on the number of partitions."""
-    sums, users = defaultdict(float), defaultdict(int)
-    for batch in batches:
-        for number, block in zip(batch["block"].to_pylist(), batch["change"]):
-            change = _unpack_block(block.as_buffer())
-            sums[number] += change
-            users[number] += change.any(axis=1, keepdims=True)
-    yield _pack_blocks({number: total / np.maximum(users[number], 1) for number, total in sums.items()})
-
-
-def _pack_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    changes = pa.array([block.astype(np.float16).tobytes() for block in blocks.values()], pa.binary())
-    return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "change": changes})
-
-
-def _unpack_block(packed: bytes | pa.Buffer) -> np.ndarray:
-    return np.frombuffer(packed, np.float16).reshape(BLOCK_ROWS, WIDTH).astype(np.float32)
+        start, softmax, random = tasks.blank_shards(), None, np.random.default_rng(TaskContext.get().partitionId())
+        for _, _, grams in tasks.receive(batches, start):
+            softmax = softmax or Softmax(tree, start.copy())
+            softmax.learn(grams, random)
+        if softmax:
+            changes = zip(tasks.own_blocks(), (softmax.weights - start).reshape(-1, BLOCK_ROWS, WIDTH))
+            yield from _pack_blocks((number, change) for number, change in changes if change.any())
+
+    changes = tasks.deal(packets, model.weights).mapInArrow(descend, _BLOCKS).withColumn("is_change", F.lit(True))
+    both = union_all([changes, model.weights.withColumn("is_change", F.lit(False))])
+    return both.repartition("block").sortWithinPartitions("block").mapInArrow(_add_mean_changes, _BLOCKS)
+
+
+def _add_mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps running sums for one block at a time, so memory depends neither on the table nor on the tasks."""
+
+    def updated(parts: Iterable[tuple]) -> np.ndarray:
+        start, total, users = 0, np.zeros((BLOCK_ROWS, WIDTH), np.float32), np.zeros((BLOCK_ROWS, 1), np.float32)
+        for _, is_change, data in parts:
+            block = _unpack_block(data)
+            if is_change:
+                total += block
+                users += np.abs(block) @ ones > 0
+            else:
+                start = block
+        return start + total / np.maximum(users, 1)
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(batch["block"].to_pylist(), batch["is_change"].to_pylist(), batch["data"])
+
+    ones = np.ones((WIDTH, 1), np.float32)
+    return _pack_blocks((number, updated(parts)) for number, parts in groupby(rows(), itemgetter(0)))
+
+
+def _read_chunks(batches: Iterator[pa.RecordBatch], rank_type: np.dtype) -> Iterator[tuple]:
+    """Per ranked chunk its row, and for each token the number of its text and its gram."""
+    for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        offsets = offsets_of(chunk["n_tokens"][0].values.to_numpy())
+        yield chunk, owners_of(offsets), with_contexts(np.frombuffer(chunk["ranks"][0].as_buffer(), rank_type), offsets)
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run begins in which all the keys stay the same."""
+    changes = np.ones(len(keys[0]), bool)
+    changes[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(changes)
+
+
+def _pack_runs(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of records."""
+    offsets = pa.array(np.append(starts, len(records)) * records.strides[0], pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _pack_blocks(blocks: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    while some := dict(islice(blocks, BLOCKS_PER_BATCH)):
+        data = pa.array([block.astype(np.float16).tobytes() for block in some.values()], pa.binary())
+        yield pa.record_batch({"block": pa.array(list(some), pa.int64()), "data": data})
+
+
+def _unpack_block(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.float16).reshape(BLOCK_ROWS, WIDTH).astype(np.float32)

@@ -1,9 +1,9 @@
-"""The arithmetic of a hashed maximum-entropy language model, on one batch of texts at a time.
+"""The arithmetic of a hashed maximum-entropy language model, on one batch of tokens at a time.
 
-The softmax is factored: first a class is predicted, then one of that class's slots. A slot holds one frequent word,
-or several rarer ones that share its probability by their counts. Each context feature hashes to one row of a fixed
-table per step, and the row has a weight for each choice. Weights are offsets from the unigram model, so a table of
-zeros is that model. See Goodman, "Classes for Fast Maximum Entropy Training" (2001).
+The softmax is factored along a tree: first a class is predicted, then one of that class's slots, then ever smaller
+parts of the slot until one word is left. Each context feature hashes to one row of weights per node on that path, and
+the row has a weight for each choice. Weights are offsets from the unigram model, so a table of zeros is that model.
+See Goodman, "Classes for Fast Maximum Entropy Training" (2001).
 
 Scoring normalises each softmax exactly. Training follows the noise-contrastive gradient (Mnih and Teh, 2012), which
 sets each true choice against one drawn from the unigram model and so touches two weights of a row instead of all.
@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardwatch.llm.batches import hash_texts, scramble, split_words
+from cardwatch.llm.batches import hash_texts, offsets_of, scramble, split_words
 
 # No word holds a space, so none can be mistaken for this token.
 END = "end of text"
@@ -29,7 +29,6 @@ SLOTS = WIDTH * WIDTH
 # How far back the words of each feature lie: a bigram, a trigram and a skip-gram.
 CONTEXTS = ((1,), (1, 2), (2,))
 BATCH_TOKENS = 2048
-NOISE_STEPS = 4096
 LEARNING_RATE = 0.1
 
 
@@ -49,73 +48,108 @@ def tokenise(texts: pa.Array) -> Tokens:
     return Tokens(distinct, codes, words.offsets + np.arange(len(words.offsets)))
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The most frequent ``tokens`` with their ``counts`` and ``slots``, and each slot's unigram ``shares``.
+class Level(NamedTuple):
+    """The tokens ``at`` which a choice is left, with the node that each has reached and the branch ``chosen`` there.
 
-    ``counts`` and ``slots`` have one more entry, for all other tokens: no count, and the last slot.
+    Branch ``b`` of node ``n`` leads to the ranks from ``edges[n, b]`` up to ``edges[n, b + 1]``.
     """
 
-    tokens: pd.Index
-    counts: np.ndarray
-    slots: np.ndarray
-    shares: np.ndarray
+    at: np.ndarray
+    nodes: np.ndarray
+    chosen: np.ndarray
+    edges: np.ndarray
 
-    @classmethod
-    def build(cls, tokens: np.ndarray, counts: np.ndarray, smoothed_total: int) -> Lexicon:
-        """``tokens`` come most frequent first. Half the slots hold one each, and the others about equal counts."""
-        alone = SLOTS // 2
-        slots = np.arange(len(tokens))
-        ahead = np.cumsum(counts[alone:]) - counts[alone:]
-        slots[alone:] = alone + ahead * (SLOTS - 1 - alone) // max(counts[alone:].sum(), 1)
-        mass = np.bincount(slots, counts + 1, SLOTS)
-        mass[-1] = smoothed_total - mass.sum()
-        all_slots = np.append(slots, SLOTS - 1).astype(np.uint8)
-        return cls(pd.Index(tokens), np.append(counts, 0), all_slots, mass / smoothed_total)
 
-    def places(self, tokens: Tokens) -> np.ndarray:
-        """Where each of the distinct tokens is listed, or -1."""
-        return self.tokens.get_indexer(tokens.distinct)
+class Tree:
+    """A leaf for every word, by its rank in frequency, and a last one for the unknown word.
+
+    ``n_words[i]`` words occur ``counts[i]`` times each, and the counts fall. Nodes are worked out from these runs,
+    of which ``n`` tokens have fewer than ``sqrt(2 * n)``, so no word needs to be listed.
+    """
+
+    def __init__(self, counts: np.ndarray, n_words: np.ndarray):
+        self._counts, n_words = np.append(counts, 0), np.append(n_words, 1)
+        self._ranks, self._mass = offsets_of(n_words), offsets_of(n_words * (self._counts + 1))
+        self.unknown = int(self._ranks[-2])
+        # Half the slots hold one word each, and the others about equal counts, which keeps common paths short.
+        alone = np.minimum(np.arange(SLOTS // 2 + 1), self.unknown + 1)
+        even = np.linspace(self._mass_ahead(alone[-1]), self._mass[-1], SLOTS // 2 + 1)[1:]
+        self._slots = np.append(alone, np.rint(np.interp(even, self._mass, self._ranks)).astype(np.int64))
+
+    def counts(self, ranks: np.ndarray) -> np.ndarray:
+        return self._counts[np.searchsorted(self._ranks, ranks, "right") - 1]
+
+    def shares(self, edges: np.ndarray) -> np.ndarray:
+        """Per node, the probability of each branch under counts with add-one smoothing."""
+        mass = self._mass_ahead(edges)
+        return (np.diff(mass) / np.maximum(mass[:, -1:] - mass[:, :1], 1)).astype(np.float32)
+
+    def levels(self, words: np.ndarray) -> Iterator[Level]:
+        """The paths from the root to the leaves of the given ranks, level by level."""
+        codes, ranks = pd.factorize(words)
+        at, branches = np.arange(len(words)), np.arange(WIDTH + 1)
+        slots = np.searchsorted(self._slots, ranks, "right") - 1
+        classes = (slots // WIDTH).take(codes)
+        yield Level(at, np.zeros_like(at), classes, self._slots[None, ::WIDTH])
+        yield Level(at, classes, (slots % WIDTH).take(codes), self._slots[WIDTH * branches[:-1, None] + branches])
+        first, end = self._slots[slots], self._slots[slots + 1]
+        while (shared := end - first > 1).any():
+            going_on = np.flatnonzero(shared.take(codes))
+            at, codes = at.take(going_on), (np.cumsum(shared) - 1).take(codes.take(going_on))
+            ranks, first, end = ranks[shared], first[shared], end[shared]
+            span = (end - first + WIDTH - 1) // WIDTH
+            chosen = (ranks - first) // span
+            _, one, nodes = np.unique(first, return_index=True, return_inverse=True)
+            edges = np.minimum(first[one, None] + span[one, None] * branches, end[one, None])
+            yield Level(at, nodes.take(codes), chosen.take(codes), edges)
+            first = first + chosen * span
+            end = np.minimum(first + span, end)
+
+    def _mass_ahead(self, ranks: np.ndarray) -> np.ndarray:
+        return np.interp(ranks, self._ranks, self._mass)
+
+
+def with_contexts(ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Row 0 holds the ranks, and row ``k`` one more than the rank ``k`` tokens back, or 0 before the text's start."""
+    last = np.roll(ranks, 1) + 1
+    last[offsets[:-1]] = 0
+    return np.stack([ranks, last, np.where(last == 0, 0, np.roll(last, 1))])
 
 
 class Softmax:
-    """The model's two steps, over a table of ``weights`` whose number of rows is a power of two.
+    """The model over ``weights``, which hold a table for each of ``CONTEXTS`` whose number of rows is a power of two.
 
-    Step 0 chooses a class, and step ``1 + c`` a slot of class ``c``.
+    Tokens come as ``grams``, the columns of :func:`with_contexts`.
     """
 
-    def __init__(self, lexicon: Lexicon, weights: np.ndarray):
+    def __init__(self, tree: Tree, weights: np.ndarray):
         self.weights = weights
-        self._lexicon = lexicon
-        of_slots = lexicon.shares.reshape(WIDTH, WIDTH)
-        shares = np.vstack([of_slots.sum(axis=1), of_slots])
-        self._shares = (shares / np.maximum(shares.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)
+        self._tree = tree
 
-    def gains(self, tokens: Tokens) -> np.ndarray:
+    def gains(self, grams: np.ndarray) -> np.ndarray:
         """Per token, log10 of how much likelier its context makes it than the unigram model does."""
-        gains, ones = np.zeros(len(tokens.codes)), np.ones(WIDTH, np.float32)
-        for batch, steps, rows, chosen in self._decisions(tokens):
-            logits = self.weights.take(rows[0], axis=0)
+        gains, ones, table = np.zeros(grams.shape[1]), np.ones(WIDTH, np.float32), self.weights.reshape(-1, WIDTH)
+        for at, shares, rows, chosen in self._decisions(grams):
+            logits = table.take(rows[0], axis=0)
             for feature in rows[1:]:
-                logits += self.weights.take(feature, axis=0)
-            gains[batch] += logits.take(np.arange(0, logits.size, WIDTH) + chosen)
+                logits += table.take(feature, axis=0)
+            true = logits.take(np.arange(0, logits.size, WIDTH) + chosen)
             odds = np.exp(logits, out=logits)
-            odds *= self._shares.take(steps, axis=0)
-            gains[batch] -= np.log(odds @ ones)
+            odds *= shares
+            gains[at] += true - np.log(odds @ ones)
         return gains / np.log(10)
 
-    def learn(self, tokens: Tokens, random: np.random.Generator) -> None:
-        """Take one gradient step per batch of tokens.
+    def learn(self, grams: np.ndarray, random: np.random.Generator) -> None:
+        """Take one gradient step per batch of tokens and level of the tree.
 
         Where a batch pulls at one weight several times, only the last pull counts. That leaves the optimum where it
         is, and keeps a text that repeats one word a thousand times from throwing the weight far off.
         """
-        cells = self.weights.reshape(-1)
-        quantiles = (np.arange(NOISE_STEPS) + 0.5) / NOISE_STEPS
-        noise = np.array([np.searchsorted(np.cumsum(shares)[:-1], quantiles) for shares in self._shares], np.uint8)
+        cells, ones = self.weights.reshape(-1), np.ones(WIDTH - 1, np.float32)
+        running_sum = np.triu(np.ones((WIDTH, WIDTH - 1), np.float32))
         is_true = np.tile(np.float32([1, 0]), BATCH_TOKENS)
-        for _, steps, rows, chosen in self._decisions(tokens):
-            drawn = noise.take(steps * NOISE_STEPS + random.integers(NOISE_STEPS, size=len(chosen)))
+        for _, shares, rows, chosen in self._decisions(grams):
+            drawn = ((shares @ running_sum <= random.random((len(chosen), 1), np.float32)) @ ones).astype(np.intp)
             places = np.empty((len(rows), 2 * len(chosen)), np.intp)
             places[:, 0::2], places[:, 1::2] = rows * WIDTH + chosen, rows * WIDTH + drawn
             weights = cells.take(places)
@@ -123,27 +157,24 @@ class Softmax:
             gradient[1::2] += gradient[0::2] * (chosen == drawn)
             cells.put(places, weights + LEARNING_RATE * gradient)
 
-    def _decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray | int, np.ndarray, np.ndarray]]:
-        """Twice per batch of tokens: the step that each takes, its features' rows, and its true choice."""
-        slots = self._lexicon.slots[self._lexicon.places(tokens)].take(tokens.codes)
-        features = _context_features(tokens)
-        last_row = len(self.weights) - 1
-        for start in range(0, len(slots), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            hashes, classes = features[:, batch].astype(np.intp), (slots[batch] // WIDTH).astype(np.intp)
-            yield batch, 0, hashes & last_row, classes
-            yield batch, 1 + classes, (hashes + (1 + classes)) & last_row, slots[batch] - classes * WIDTH
-
-
-def _context_features(tokens: Tokens) -> np.ndarray:
-    """One row of hashes for each of ``CONTEXTS``. Before a text's start stand end tokens."""
-    distinct = tokens.distinct.astype(np.uint32)
-    earlier = {1: np.roll(distinct.take(tokens.codes), 1)}
-    for back in range(1, max(map(max, CONTEXTS))):
-        earlier[back + 1] = np.where(earlier[back] == distinct[-1], distinct[-1], np.roll(earlier[back], 1))
-    features = np.zeros((len(CONTEXTS), len(tokens.codes)), np.uint32)
+    def _decisions(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level and batch: the tokens, their branches' unigram shares, their features' rows and true choices."""
+        features, n_rows = _context_features(grams), self.weights.shape[1]
+        tables, spare_bits = n_rows * np.arange(len(CONTEXTS))[:, None], np.uint64(65 - n_rows.bit_length())
+        for depth, level in enumerate(self._tree.levels(grams[0])):
+            shares = self._tree.shares(level.edges)
+            factors = scramble((level.edges[:, 0] << 5 | depth + 1).astype(np.uint64)) | np.uint64(1)
+            for start in range(0, len(level.at), BATCH_TOKENS):
+                batch = slice(start, start + BATCH_TOKENS)
+                at, nodes = level.at[batch], level.nodes[batch]
+                rows = (features.take(at, axis=1) * factors.take(nodes) >> spare_bits).view(np.int64) + tables
+                yield at, shares.take(nodes, axis=0), rows, level.chosen[batch]
+
+
+def _context_features(grams: np.ndarray) -> np.ndarray:
+    """One row of hashes for each of ``CONTEXTS``."""
+    features = np.ones((len(CONTEXTS), grams.shape[1]), np.uint64)
     for kind, context in enumerate(CONTEXTS):
-        factors = scramble(np.array(context, np.uint64) + np.uint64(kind << 8)).astype(np.uint32) | 1
-        for back, factor in zip(context, factors):
-            features[kind] += earlier[back] * factor
-    return features >> 6
+        for back in context:
+            features[kind] = scramble(features[kind] + grams[back].astype(np.uint64))
+    return features

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from cardwatch.llm import language_model, maxent
-from tests.llm.support import table, words
+from tests.llm.support import prose, table, words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -56,15 +56,38 @@ def test_held_out_text_beats_the_base_model_and_its_own_shuffle(spark, model):
     assert scrambled.score < scrambled.base_score
 
 
-def test_probabilities_after_a_context_add_up_to_one():
-    spellings = [f"w{number}" for number in range(400)]
-    seen = maxent.tokenise(pa.array([" ".join(spellings)]))
-    counts = np.arange(401, 0, -1)
-    lexicon = maxent.Lexicon.build(seen.distinct[:300], counts[:300], counts.sum() + len(counts) + 1)
-    softmax = maxent.Softmax(lexicon, np.random.default_rng(0).normal(size=(256, maxent.WIDTH)).astype(np.float32))
-    continued = maxent.tokenise(pa.array([f"w1 w2 {word}" for word in [*spellings, "", "unknown"]]))
+@pytest.mark.parametrize("n_words", [3, 401, 30_000])
+def test_probabilities_after_a_context_add_up_to_one(n_words):
+    counts = np.arange(n_words, 0, -1)
+    weights = np.random.default_rng(0).normal(size=(len(maxent.CONTEXTS), 256, maxent.WIDTH)).astype(np.float32)
+    softmax = maxent.Softmax(maxent.Tree(counts, np.ones_like(counts)), weights)
+    continued = np.array([(rank, 3, 2) for rank in range(n_words + 1)]).T
     base = (np.append(counts, 0) + 1) / (counts.sum() + len(counts) + 1)
-    assert base @ 10 ** softmax.gains(continued)[continued.offsets[:-1] + 2] == pytest.approx(1, abs=1e-5)
+    assert base @ 10 ** softmax.gains(continued) == pytest.approx(1, abs=1e-5)
+
+
+def test_the_context_tells_apart_thousands_of_equally_rare_words(spark):
+    pairs = [f"a{number} b{number}" for number in range(3000)]
+    texts = [(seed, " ".join(random.Random(seed).sample(pairs, len(pairs)))) for seed in range(30)]
+    trained = language_model.train(table(spark, texts), lexicon_size=1000)
+    weights = np.zeros((len(maxent.CONTEXTS), trained.grid.shard_rows, maxent.WIDTH), np.float32)
+    for block, data in trained.weights.collect():
+        weights.reshape(-1, language_model.BLOCK_ROWS * maxent.WIDTH)[block] = np.frombuffer(data, np.float16)
+    ranks = dict(trained.vocabulary.counts.select("token", "rank").collect())
+    seen = maxent.tokenise(pa.array(pairs))
+    grams = maxent.with_contexts(np.array([ranks[token] for token in seen.distinct])[seen.codes], seen.offsets)[:, 1::3]
+    softmax = maxent.Softmax(trained.vocabulary.tree, weights)
+    true, wrong = softmax.gains(grams), softmax.gains(np.vstack([np.roll(grams[0], -1), grams[1:]]))
+    assert (true > wrong).mean() > 0.99
+    assert (true > wrong + 1).mean() > 0.95
+
+
+def test_scores_stay_the_same_when_tasks_share_a_tile(spark, model, monkeypatch):
+    docs = table(spark, [(i, walk(i)) for i in range(20)])
+    whole = [row.score for row in sorted(language_model.score(docs, model).collect())]
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 500)
+    shared = [row.score for row in sorted(language_model.score(docs.repartition(3), model).collect())]
+    assert shared == pytest.approx(whole, rel=1e-5)
 
 
 def test_an_empty_table(spark):
