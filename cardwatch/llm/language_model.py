@@ -32,6 +32,7 @@ from cardwatch.session import materialize, materialize_result, small_frame
 
 # The ranks of this many tokens travel with the tasks. Those of the others are joined, with the same result.
 LEXICON_SIZE = 2**17
+CONTEXTS_PER_ROW = 4
 BLOCK_ROWS = 256
 BLOCKS_PER_BATCH = 512
 # A tile with more tokens is shared among several tasks.
@@ -52,6 +53,12 @@ class Grid:
     stripes: int
     shard_rows: int
 
+    @classmethod
+    def sized(cls, n_tokens: int, n_distinct: int, shard_rows: int) -> Grid:
+        """Enough rows for ``CONTEXTS_PER_ROW`` of each kind, even if no two tokens follow the same two words."""
+        per_shard = CONTEXTS_PER_ROW * shard_rows
+        return cls(math.ceil(max(math.sqrt(n_tokens / per_shard), n_distinct / per_shard, 1)), shard_rows)
+
     @property
     def n_rows(self) -> int:
         return self.stripes * (self.stripes + 2) * self.shard_rows
@@ -95,7 +102,7 @@ def train(docs: DataFrame, table_bits: int = 17, passes: int = 2, lexicon_size:
     if 2**table_bits < BLOCK_ROWS:
         raise ValueError(f"A shard needs at least {BLOCK_ROWS} rows.")
     spark, vocabulary = docs.sparkSession, Vocabulary.count(docs, lexicon_size)
-    grid = Grid(1, 2**table_bits)
+    grid = Grid.sized(vocabulary.n_tokens, vocabulary.tree.unknown, 2**table_bits)
 
     def learn() -> DataFrame:
         # Training has no use for ids, so each text's pass stands in their place.

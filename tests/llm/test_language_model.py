@@ -82,6 +82,13 @@ def test_the_context_tells_apart_thousands_of_equally_rare_words(spark):
     assert (true > wrong + 1).mean() > 0.95
 
 
+def test_the_weights_grow_with_the_corpus(spark, model):
+    larger = language_model.train(table(spark, [(i, prose(i, 3000)) for i in range(100)]), table_bits=14)
+    assert larger.weights.count() * language_model.BLOCK_ROWS == larger.grid.n_rows > model.grid.n_rows
+    assert larger.grid.stripes**2 * 2**14 * language_model.CONTEXTS_PER_ROW >= larger.n_tokens
+    assert larger.grid.stripes * 2**14 * language_model.CONTEXTS_PER_ROW >= larger.n_distinct
+
+
 def test_scores_stay_the_same_when_tasks_share_a_tile(spark, model, monkeypatch):
     docs = table(spark, [(i, walk(i)) for i in range(20)])
     whole = [row.score for row in sorted(language_model.score(docs, model).collect())]
