@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from copy import copy
+from itertools import chain
 from typing import NamedTuple
 
 # Cyrillic and Greek letters and typographic marks, each above the ASCII character that it resembles.
@@ -32,7 +34,9 @@ _BARE_DOT = "dot|punkt|punto"
 # Accented Latin letters are ordinary prose and stay as they are.
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7fÀ-ɏ]")
 _BRACKETED_MARK = re.compile(rf"[\[({{<] ?({'|'.join(MARK_NAMES)}|[@.]) ?[\])}}>] ?", re.IGNORECASE)
-_NUMBER = re.compile(rf"\b(?:plus )?{_DIGIT}(?:(?: (?:{_DOT}|dash) |[ ().-]{{1,3}}){_DIGIT})+", re.IGNORECASE)
+_NUMBER = re.compile(
+    rf"\b(?:(?:plus )?{_DIGIT}(?:(?: (?:{_DOT}|dash) |[ ().-]{{1,3}}){_DIGIT})+|plus [0-9]+\b)", re.IGNORECASE
+)
 _NAME_IN_NUMBER = re.compile(r" ?([^\W\d]+) ?")
 _AT = re.compile(" (?:at|arroba|@) |@", re.IGNORECASE)
 _LABELS = re.compile(rf"(?:[a-z0-9-]{{1,63}}(?: (?:{_BARE_DOT}|\.) |\.)){{1,8}}[a-z]{{2,24}}\b", re.IGNORECASE)
@@ -49,9 +53,6 @@ class Edit(NamedTuple):
     text: str
 
 
-Transducer = Callable[[str], Iterator[Edit]]
-
-
 def fold_characters(text: str) -> Iterator[Edit]:
     """Lookalikes, wide and styled forms and foreign digits become ASCII; invisible characters go."""
     for match in _UNUSUAL_CHARACTER.finditer(text):
@@ -73,12 +74,11 @@ def open_brackets(text: str) -> Iterator[Edit]:
         yield Edit(start, done, MARK_NAMES.get(match[1].lower(), match[1]))
 
 
-def write_digits(text: str) -> Iterator[Edit]:
-    """In a run of numbers, spelled digits and marks become characters. A lone "one" is prose, even beside a number."""
+def spelled_runs(text: str) -> Iterator[list[Edit]]:
+    """Per run of numbers with spelled digits or marks, the edits that make characters of those."""
     for number in _NUMBER.finditer(text):
-        names = list(_NAME_IN_NUMBER.finditer(text, *number.span()))
-        if len(names) > 1:
-            yield from (Edit(*name.span(), _SPELLED.get(name[1].lower(), name[0])) for name in names)
+        if names := list(_NAME_IN_NUMBER.finditer(text, *number.span())):
+            yield [Edit(*name.span(), _SPELLED.get(name[1].lower(), name[0])) for name in names]
 
 
 def join_addresses(text: str) -> Iterator[Edit]:
@@ -97,18 +97,36 @@ def join_addresses(text: str) -> Iterator[Edit]:
             done = domain.end()
 
 
-TRANSDUCERS = (fold_characters, open_brackets, write_digits, join_addresses)
+def readings(source: str) -> tuple[Normalised, Normalised | None]:
+    """The text without its disguises, and a second reading if some run of numbers has just one spelled word.
+
+    A lone "one" beside a number may be prose or a digit of it. The first reading leaves it, and the second writes it.
+    """
+    folded = Normalised(source).edited(fold_characters(source))
+    opened = folded.edited(open_brackets(folded.text))
+
+    def reading(chosen: list[list[Edit]]) -> Normalised:
+        written = opened.edited(chain.from_iterable(chosen))
+        return written.edited(join_addresses(written.text))
+
+    runs = list(spelled_runs(opened.text))
+    certain = [run for run in runs if len(run) > 1]
+    return reading(certain), reading(runs) if len(certain) < len(runs) else None
 
 
 class Normalised:
     """A ``text`` after a chain of transducers, with the alignment that each of them left."""
 
-    def __init__(self, source: str, transducers: tuple[Transducer, ...] = TRANSDUCERS):
+    def __init__(self, source: str):
         self.text = source
-        self._alignments: list[tuple[list[int], list[Edit]]] = []
-        for transducer in transducers:
-            if edits := list(transducer(self.text)):
-                self._apply(edits)
+        self._alignments: tuple[tuple[list[int], list[Edit]], ...] = ()
+
+    def edited(self, edits: Iterable[Edit]) -> Normalised:
+        if not (listed := list(edits)):
+            return self
+        result = copy(self)
+        result._apply(listed)
+        return result
 
     def _apply(self, edits: list[Edit]) -> None:
         parts, starts, read, written = [], [], 0, 0
@@ -117,7 +135,7 @@ class Normalised:
             starts.append(written + edit.start - read)
             read, written = edit.end, starts[-1] + len(edit.text)
         self.text = "".join([*parts, self.text[read:]])
-        self._alignments.append((starts, edits))
+        self._alignments += ((starts, edits),)
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The characters of the source from which those from ``start`` up to ``end`` were made."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cardwatch.llm.corpus import decodable
-from cardwatch.llm.disguises import Normalised
+from cardwatch.llm.disguises import Normalised, readings
 
 KINDS = ("email", "ip", "card", "phone")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "plain": pa.bool_()}))
@@ -72,22 +72,37 @@ def masked(text: Column | str) -> Column:
 
 
 def spans_in(text: str) -> list[Span]:
-    """The plain identifiers, and those of the second pass that reach beyond the ones of their kind."""
+    """The plain identifiers, and those of the second pass that reach beyond the ones of their kind.
+
+    A lone spelled digit or mark is part of an identifier, unless it merely extends one that is valid without it.
+    """
     spans = [Span(*found, True) for found in (*_addresses(text), *_numbers(text, _NUMBERS))]
-    normalised = Normalised(text)
-    more = list(_numbers(normalised.text, _USUAL_LAYOUTS))
-    if normalised.text != text:
-        more = [*_addresses(normalised.text), *_numbers(normalised.text, _NUMBERS), *more]
     covered = {(span.kind, position) for span in spans for position in range(span.start, span.end)}
-    for kind, *found in more:
-        start, end = normalised.source_span(*found)
-        positions = {(kind, position) for position in range(start, end)}
-        if not positions <= covered:
-            covered |= positions
-            spans.append(Span(kind, start, end, False))
+
+    def add(span: Span) -> None:
+        covered.update((span.kind, position) for position in range(span.start, span.end))
+        spans.append(span)
+
+    normalised, with_lone_names = readings(text)
+    for span in _second_pass(text, normalised):
+        if any((span.kind, position) not in covered for position in range(span.start, span.end)):
+            add(span)
+    for span in _second_pass(text, with_lone_names) if with_lone_names else ():
+        # With one more digit, an identifier of any kind may pass a card's checksum by chance.
+        kinds = KINDS if span.kind == "card" else [span.kind]
+        digits = (position for position in range(span.start, span.end) if text[position].isdigit())
+        if any(covered.isdisjoint((kind, position) for kind in kinds) for position in digits):
+            add(span)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def _second_pass(text: str, normalised: Normalised) -> list[Span]:
+    found = list(_numbers(normalised.text, _USUAL_LAYOUTS))
+    if normalised.text != text:
+        found = [*_addresses(normalised.text), *_numbers(normalised.text, _NUMBERS), *found]
+    return [Span(kind, *normalised.source_span(start, end), False) for kind, start, end in found]
+
+
 def _mask(text: str) -> str:
     """Overlapping spans go together, under the name of the first."""
     parts, done = [], 0

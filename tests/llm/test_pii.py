@@ -50,6 +50,11 @@ def test_plain_spans_equal_the_plain_patterns_on_random_texts():
         ("card", "４１１１ １１１１ １１１１ ١١١١"),
         ("phone", "plus one five five five zero one zero 0199"),
         ("phone", "+49 drei null fünf fünf fünf eins zwei"),
+        ("phone", "plus 1 555 010 0199"),
+        ("phone", "plus 15550100199"),
+        ("ip", "192.0.2.seven"),
+        ("ip", "192.168.1 dot 7"),
+        ("card", "4111 1111 1111 111 one"),
     ],
 )
 def test_disguised_identifiers_are_mapped_back_to_their_characters(kind, disguised):
@@ -72,6 +77,12 @@ def test_an_article_before_a_number_is_not_a_digit_of_it():
     assert pii.spans_in("un 92.0.2.7") == [("ip", 3, 11, True)]
 
 
+def test_a_number_word_beside_an_identifier_neither_hides_nor_extends_it():
+    assert pii.spans_in("un 192[.]0[.]2[.]7") == [("ip", 3, 18, False)]
+    for name in "zero one two three four five six seven eight nine".split():
+        assert pii.spans_in(f"+1 555 010 0199 {name}") == [("phone", 0, 15, True)]
+
+
 def test_finding_and_masking_with_odd_rows(spark):
     tail = f"{'a' * 200_000}@ {'1' * 200_000} {'1 ' * 100_000}{prose(0, 20_000)} "
     rows = [(1, "Write jo@example.org or +1 (555) 010-0199 192.0.2.7.")] * 2
