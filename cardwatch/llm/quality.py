@@ -25,21 +25,27 @@ SYMBOL = "[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of measures. ``least_spread`` stands in for the interquartile range where most documents agree."""
+    """A ratio of measures. ``step`` is what one more occurrence adds to it.
+
+    Where most documents agree, the range of all but the outermost stands in for the interquartile range. It does so
+    only up to ``widest_stand_in``, or junk that is common in a group would move the fence past itself.
+    """
 
     name: str
     sql: str
-    least_spread: float
+    widest_stand_in: float
     can_be_too_low: bool = False
+    step: str = "0"
 
 
 SIGNALS = (
     Signal("word_length", "word_chars / n_words", 0.4, can_be_too_low=True),
-    Signal("symbols", "n_symbols / n_words", 0.025),
-    Signal("capitals", "n_capitals / word_chars", 0.05),
-    Signal("repeated_lines", "n_dup_lines / n_lines", 0.1),
-    Signal("repeated_words", "n_repeat_words / n_words", 0.1),
+    Signal("symbols", "n_symbols / n_words", 0.025, step="1 / n_words"),
+    Signal("capitals", "n_capitals / word_chars", 0.05, step="1 / word_chars"),
+    Signal("repeated_lines", "n_dup_lines / n_lines", 0.1, step="1 / n_lines"),
+    Signal("repeated_words", "n_repeat_words / n_words", 0.1, step="3 / n_words"),
 )
+RANKS = {"bottom": 0.01, "lower": 0.25, "upper": 0.75, "top": 0.99}
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,7 @@ class QualityRules:
 
     A fence lies ``reach`` interquartile ranges beyond the quartile. A group with fewer than ``min_group_size``
     documents takes the quartiles of its language, and a language with fewer takes those of the whole corpus.
+    Even where nearly all documents have none, ``reach`` occurrences, such as symbols, don't yet make an outlier.
     """
 
     min_words: int = 50
@@ -104,15 +111,18 @@ def sketch_signals(measures: DataFrame, rules: QualityRules = QualityRules()) ->
 def draw_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``fences``, a map from each signal to its ``low`` and ``high`` limit, for each group that is large enough.
 
+    Each entry also has the ``upper`` quartile.
     ``level`` tells how many of the group's columns count: 2 for a source, 1 for a language and 0 for the corpus.
     """
     levels = sketches.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(GROUP)))))
     widened = levels.withColumns({name: F.when(F.col("level") > i, F.col(name)) for i, name in enumerate(GROUP)})
-    usual = quantiles.quantiles(widened, ["level", *GROUP, "signal"], {"lower": 0.25, "upper": 0.75})
+    usual = quantiles.quantiles(widened, ["level", *GROUP, "signal"], RANKS)
 
-    floors = F.create_map(*[F.lit(part) for signal in rules.signals for part in (signal.name, signal.least_spread)])
-    margin = rules.reach * F.greatest(F.col("upper") - F.col("lower"), floors[F.col("signal")])
-    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
+    widest = F.create_map(*[F.lit(part) for signal in rules.signals for part in (signal.name, signal.widest_stand_in)])
+    bin_width = 2 * quantiles.RELATIVE_ERROR * F.col("top")
+    stand_in = F.least(F.col("top") - F.col("bottom") + bin_width, widest[F.col("signal")])
+    margin = rules.reach * F.greatest(F.col("upper") - F.col("lower"), stand_in)
+    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"), "upper")
     trusted = usual.where((F.col("count") >= rules.min_group_size) | (F.col("level") == 0)).groupBy("level", *GROUP)
     return trusted.agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
 
@@ -133,7 +143,9 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFr
 
     def outlier(signal: Signal) -> Column:
         value, fence = F.expr(signal.sql), F.coalesce(*reversed(levels))[signal.name]
-        outside = (value > fence["high"]) | (F.lit(signal.can_be_too_low) & (value < fence["low"]))
+        by_chance = fence["upper"] + rules.reach * F.least(F.expr(signal.step), F.lit(signal.widest_stand_in))
+        too_high = value > F.greatest(fence["high"], by_chance)
+        outside = too_high | (F.lit(signal.can_be_too_low) & (value < fence["low"]))
         return F.when(~rules.base_failed, F.when(outside, signal.name))
 
     return (

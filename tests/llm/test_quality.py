@@ -51,6 +51,20 @@ def test_measures_and_verdicts(spark):
     )
 
 
+def test_fences_follow_a_source_whose_quartiles_are_zero(spark):
+    def repeating(seed, repeats) -> str:
+        """Made-up text of a hundred words, of which so many are one and the same."""
+        return prose(seed, 100 - repeats) + " again" * repeats
+
+    rows = [(i, repeating(i, 0), "en", "news") for i in range(300)]
+    rows += [(i, repeating(i, 0 if i % 10 else 30), "en", "songs") for i in range(300, 500)]
+    rows += [(500, repeating(500, 0), "en", "copies")] * 60
+    rows += [(501, repeating(501, 39), "en", "news"), (502, repeating(502, 39), "en", "songs")]
+    rows += [(503, repeating(503, 0) + " R&D", "en", "news")]
+    rejected = quality.judge(table(spark, rows)).where("NOT kept").select("doc_id", "outliers")
+    assert rejected.collect() == [(501, ["repeated_words"])]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_filtering_leaves_the_good_rows_as_they_were(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", broadcast_limit)
