@@ -2,6 +2,7 @@
 
 Every vector gets a short binary code and goes into one bucket of each Hamming table. Buckets are searched on codes
 alone. Only the vectors that have a candidate there are fetched, and their cosine, in double precision, decides.
+Each vector length has an index of its own, so every vector is coded whole.
 
 Vectors link only if their ``label`` and their length are equal. A null label or id, and a vector that is null, empty,
 zero or has a null or non-finite component, links with nothing and is kept. A cosine equal to the threshold links.
@@ -11,7 +12,8 @@ Rows with the same ``vec_id`` are one vector and get the same result; if they di
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from cardwatch.llm.links import (
 )
 from cardwatch.llm.quantiser import CODE_BITS, HammingIndex, as_matrix, cosines
 from cardwatch.operators.joins import skew_join
-from cardwatch.session import materialize, materialize_result, small_frame
+from cardwatch.session import materialize, materialize_result
 
 SAMPLE_ROWS = 4096
 # Keys are long enough to leave about BUCKET_ROWS of the largest label in a bucket. Fuller buckets are tiled.
@@ -40,6 +42,8 @@ BLOCK_ROWS = 512
 _CODE_WORDS = CODE_BITS // 64
 _TILE_ROWS = "bucket long, low_block int, high_block int, block int, table int, node long, code array<long>"
 
+IndexByWidth = Callable[[int], HammingIndex]
+
 
 def near_duplicates(
     vectors: DataFrame, threshold: float = 0.93, recall: float = 0.99, sample_rows: int = SAMPLE_ROWS
@@ -47,21 +51,15 @@ def near_duplicates(
     """Per row its ``vec_id``, ``n_links`` to other vectors, ``component_id`` and ``kept``.
 
     The component is the least ``vec_id`` that links lead to, and that vector is the one kept. No link has a cosine
-    below ``threshold``. The index is fitted on at most ``sample_rows`` vectors, so as to find ``recall`` of the pairs
+    below ``threshold``. Each index is fitted on at most ``sample_rows`` vectors, so as to find ``recall`` of the pairs
     right on the threshold and more of the closer ones; :func:`measure_recall` tells what it did find.
     """
 
     def link() -> DataFrame:
         items = merge_copies(_comparable(vectors))
-        nodes = items.nodes.select("node", "copies", "content.*")
-        sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).toArrow()["vector"].combine_chunks()
-        if not len(sample):
-            return small_frame(vectors.sparkSession, [], "id long, n_links long, root long")
-        largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0]
-        key_bits = max(round(math.log2(largest / BUCKET_ROWS)), 1)
-        width = int(np.median(sample.value_lengths().to_numpy()))
-        index = HammingIndex.fit(as_matrix(sample, width), threshold, recall, key_bits)
-        return linked_members(items, _reranked(_retrieved(nodes, index).join(nodes, "node"), index, threshold))
+        nodes = items.nodes.select("node", "copies", "content.*").withColumn("width", F.size("vector"))
+        indexes = _fit_indexes(nodes, threshold, recall, sample_rows)
+        return linked_members(items, _reranked(_retrieved(nodes, indexes).join(nodes, "node"), indexes, threshold))
 
     linked = materialize_result(vectors.sparkSession, link, "linked")
     return with_classes(vectors, linked, "vec_id", "component_id")
@@ -100,21 +98,50 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
 
 
-def _retrieved(nodes: DataFrame, index: HammingIndex) -> DataFrame:
+def _fit_indexes(nodes: DataFrame, threshold: float, recall: float, sample_rows: int) -> IndexByWidth:
+    """The index for each vector length. Where every label fits into one tile, all its pairs are compared."""
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        width, largest = drawn["width"][0].as_py(), drawn["largest"][0].as_py()
+        sample = as_matrix(drawn.sort_by("lot")[:sample_rows]["vector"].combine_chunks(), width)
+        index = HammingIndex.fit(sample, threshold, recall, max(round(math.log2(largest / BUCKET_ROWS)), 1))
+        return pa.table({"width": drawn["width"][:1], "index": [pickle.dumps(vars(index))]})
+
+    spaces = nodes.groupBy("width", "space").count()
+    widths = spaces.groupBy("width").agg(F.max("count").alias("largest"), F.sum("count").alias("total"))
+    sized = skew_join(nodes, materialize(widths.where(F.col("largest") > BLOCK_ROWS), "widths"), "width", "inner")
+    # Lots are even between 0 and 1, so this leaves amply more than a sample without gathering all of a length's rows.
+    lots = sized.withColumn("lot", F.xxhash64("node") / 2.0**64 + 0.5)
+    drawn = lots.where(F.col("lot") * F.col("total") <= 2 * sample_rows + BUCKET_ROWS)
+    fitted = drawn.groupBy("width").applyInArrow(fit, "width int, index binary").collect()
+    fields = nodes.sparkSession.sparkContext.broadcast({width: pickle.loads(index) for width, index in fitted})
+
+    def index_for(width: int) -> HammingIndex:
+        return HammingIndex(**fields.value[width]) if width in fields.value else HammingIndex.exhaustive(width)
+
+    return index_for
+
+
+def _retrieved(nodes: DataFrame, indexes: IndexByWidth) -> DataFrame:
     """The ``_TILE_ROWS`` of the nodes that have a candidate in that tile."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            bits = index.bits(as_matrix(block["vector"], len(index.mean)))
-            rows = block.select(["node", "space"])
-            for name, matrix in (("code", np.packbits(bits, axis=1).view(np.int64)), ("keys", index.keys(bits))):
-                rows = rows.append_column(name, as_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel()))
-            yield rows
+            widths = block["width"].to_numpy()
+            yield from (with_codes(block.filter(widths == width), width) for width in np.unique(widths).tolist())
+
+    def with_codes(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
+        index, rows = indexes(width), block.select(["node", "space", "width"])
+        bits = index.bits(as_matrix(block["vector"], width))
+        for name, matrix in (("code", np.packbits(bits, axis=1).view(np.int64)), ("keys", index.keys(bits))):
+            rows = rows.append_column(name, as_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel()))
+        return rows
 
     def search(tile: pa.Table) -> pa.Table:
-        return tile.take(np.union1d(*_candidates(tile, index)))
+        return tile.take(np.union1d(*_candidates(tile, indexes))).drop_columns("width")
 
-    coded = materialize(nodes.mapInArrow(encode, "node long, space long, code array<long>, keys array<long>"), "codes")
+    columns = "node long, space long, width int, code array<long>, keys array<long>"
+    coded = materialize(nodes.mapInArrow(encode, columns), "codes")
     entries = coded.select("*", F.posexplode("keys").alias("table", "key")).withColumn(
         "bucket", F.xxhash64("space", "table", "key")
     )
@@ -122,13 +149,13 @@ def _retrieved(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
     sized = skew_join(entries, materialize(crowded, "crowded"), "bucket")
     tiles = in_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks)
-    narrow = tiles.select("bucket", *TILE, "block", "table", "node", "code")
+    narrow = tiles.select("bucket", *TILE, "block", "table", "node", "code", "width")
     return narrow.groupBy("bucket", *TILE).applyInArrow(search, _TILE_ROWS)
 
 
-def _reranked(retrieved: DataFrame, index: HammingIndex, threshold: float) -> DataFrame:
+def _reranked(retrieved: DataFrame, indexes: IndexByWidth, threshold: float) -> DataFrame:
     def rerank(tile: pa.Table) -> pa.Table:
-        left, right = _candidates(tile, index)
+        left, right = _candidates(tile, indexes)
         matrix = as_matrix(tile["vector"].combine_chunks(), len(tile["vector"][0]))
         linked = cosines(matrix, matrix)[left, right] >= threshold
         return summarise_links(tile, left[linked], right[linked])
@@ -136,8 +163,9 @@ def _reranked(retrieved: DataFrame, index: HammingIndex, threshold: float) -> Da
     return retrieved.groupBy("bucket", *TILE).applyInArrow(rerank, LINK_SUMMARY)
 
 
-def _candidates(tile: pa.Table, index: HammingIndex) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(tile: pa.Table, indexes: IndexByWidth) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows with close codes. A pair counts only in the first table in which it meets."""
+    index = indexes(tile["width"][0].as_py())
     codes = from_lists(tile["code"].combine_chunks())[1].view(np.uint64).reshape(-1, _CODE_WORDS)
     left, right, once = tile_sides(tile)
     distances = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.int16) for word in codes.T)

@@ -70,6 +70,11 @@ class HammingIndex:
                 return replace(index, tables=tables[: enough.argmax() + 1], radius=radius)
         return replace(index, tables=np.empty((1, 0), int))
 
+    @classmethod
+    def exhaustive(cls, width: int) -> HammingIndex:
+        """An index under which all pairs are candidates."""
+        return cls(np.zeros(width), np.zeros((width, CODE_BITS)), np.empty((1, 0), int))
+
     def bits(self, vectors: np.ndarray) -> np.ndarray:
         return (_unit(vectors) - self.mean) @ self.projection > 0
 

@@ -42,6 +42,28 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert embeddings.measure_recall(vectors, found) == 1
 
 
+def test_longer_vectors_link_although_they_agree_only_beyond_the_usual_length(spark):
+    random = np.random.default_rng(2)
+    vectors, pairs = random.normal(size=(400, 32)).tolist(), []
+    for width, n_pairs in ((256, 80), (300, 2)):
+        for tail in random.normal(size=(n_pairs, width - 32)):
+            head = 0.3 * random.normal(size=32)
+            pairs.append((len(vectors), len(vectors) + 1))
+            vectors += [np.append(head, tail).tolist(), np.append(-head, tail).tolist()]
+    expected = classes(range(len(vectors)), pairs)
+    found = embeddings.near_duplicates(table(spark, [(key, vector, 1) for key, vector in enumerate(vectors)], COLUMNS))
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found.collect()} == expected
+
+
+def test_recall_holds_for_a_second_length_with_many_vectors(spark):
+    random = np.random.default_rng(3)
+    heads, tails = 0.3 * random.normal(size=(400, 16)), random.normal(size=(400, 112))
+    longer = np.block([[heads, tails], [-heads, tails]]).tolist()
+    rows = [(key, vector, 1) for key, vector in enumerate(longer + random.normal(size=(1000, 16)).tolist())]
+    found = embeddings.near_duplicates(table(spark, rows, COLUMNS))
+    assert found.where("vec_id < 800 AND n_links = 1 AND component_id = vec_id % 400").count() >= 0.99 * 800
+
+
 @pytest.mark.parametrize(("width", "offset"), [(64, 0), (64, 1), (300, 0)])
 def test_codes_are_balanced_and_find_unseen_pairs_on_the_threshold(width, offset):
     random = np.random.default_rng(1)
