@@ -9,6 +9,7 @@ import pytest
 
 from cardwatch.llm import language_model, maxent
 from tests.llm.support import prose, table, words
+from tests.support.metrics import costs
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -97,6 +98,20 @@ def test_scores_stay_the_same_when_tasks_share_a_tile(spark, model, monkeypatch)
     assert shared == pytest.approx(whole, rel=1e-5)
 
 
+def test_scoring_shuffles_no_weights(spark, model):
+    with costs(spark) as cost:
+        assert len(language_model.score(table(spark, [(0, walk(0))]), model).collect()) == 1
+    assert cost.shuffled_bytes < 30_000
+
+
+def test_the_model_stays_the_same_however_many_lots_a_task_takes(spark, model, monkeypatch):
+    docs = table(spark, [(i, walk(i)) for i in range(20)])
+    together = [row.score for row in sorted(language_model.score(docs, model).collect())]
+    monkeypatch.setattr(language_model, "LOTS_PER_TASK", 1)
+    apart = language_model.train(table(spark, TRAINING).repartition(2), table_bits=14, lexicon_size=50)
+    assert [row.score for row in sorted(language_model.score(docs, apart).collect())] == pytest.approx(together, 1e-3)
+
+
 def test_an_empty_table(spark):
     blank = language_model.train(table(spark, []), table_bits=8, passes=1)
     assert language_model.score(table(spark, []), blank).collect() == []
