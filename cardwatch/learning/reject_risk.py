@@ -10,7 +10,7 @@ import math
 from datetime import date
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from cardwatch.defaults import TRAINING_CUTOFF
 from cardwatch.functions.transactions import AT_NIGHT, REJECTED, SUCCEEDED, TRANSACTION_DAY, distinct_transactions
 from cardwatch.operators.joins import skew_join
 from cardwatch.schemas import TEXT, Table
-from cardwatch.session import materialize, run_together, small_frame
+from cardwatch.session import materialize, run_together, session_settings, small_frame
 from cardwatch.sources.tables import Tables
 from cardwatch.sources.warehouse import Draft, Warehouse, open_tables
 
@@ -37,6 +37,7 @@ FOLDS = 5
 PRIOR_STRENGTH = 20
 # Each power of ten of the amount has a slope of its own, so a few huge amounts can't flatten the curve for all.
 AMOUNT_DECADES = 6
+ROWS_PER_FITTING_TASK = 250_000
 
 _INPUTS = {
     **{f"amount_from_1e{k}": f"least(greatest(log10(amt) - {k}, 0), 1)" for k in range(AMOUNT_DECADES)},
@@ -72,10 +73,7 @@ def train(draft: Draft, rows: DataFrame) -> None:
     weights = {INTERCEPT: math.log(base_rate / (1 - base_rate))}
     if 0 < rejects < total:
         features = [f"{sql} AS {name}" for name, sql in FEATURES.items()]
-        # Fitting reads its input several times, and would repeat the joins each time.
-        joined = materialize(_with_track_records(rows, draft).selectExpr(*features, "rejected"), "features")
-        labelled = joined.select(array_to_vector(F.array(*FEATURES)), F.col("rejected").cast("double"))
-        model = LogisticRegression(regParam=1e-4).fit(labelled.toDF("features", "label"))
+        model = _fit(_with_track_records(rows, draft).selectExpr(*features, "rejected"))
         weights = {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
     draft.replace(WEIGHTS, small_frame(draft.spark, list(weights.items()), WEIGHTS.ddl))
 
@@ -103,6 +101,24 @@ def learn_reject_risk(
     return scored.select("trans_id", "rejected", "risk")
 
 
+def _fit(features: DataFrame) -> LogisticRegressionModel:
+    """Fit on tasks of a bounded number of rows.
+
+    Fitting caches its input, which then takes ten times the room of its files. So the size of files is no measure for
+    a task; each task reads one file instead.
+    """
+    spark = features.sparkSession
+    one_short_file_each = {
+        "spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FITTING_TASK),
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+    }
+    with session_settings(spark, one_short_file_each):
+        # Fitting reads its input several times, and would repeat the joins each time.
+        stored = materialize(features, "features")
+        labelled = stored.select(array_to_vector(F.array(*FEATURES)), F.col("rejected").cast("double"))
+        return LogisticRegression(regParam=1e-4).fit(labelled.toDF("features", "label"))
+
+
 def _track_record(rows: DataFrame, key: str, base_rate: float) -> DataFrame:
     """Per key, the log of its reject rate over the base rate: without each fold in turn, then with all."""
     lifts = ", ".join(

@@ -2,8 +2,11 @@ import math
 from statistics import fmean
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from cardwatch.defaults import TRAINING_CUTOFF
+from cardwatch.learning import reject_risk
 from cardwatch.learning.reject_risk import examples, learn_reject_risk, score
 from cardwatch.sources.tables import Extracts
 from tests.support.brute_force import area_under_curve
@@ -44,3 +47,17 @@ def test_every_odd_row_gets_a_risk_that_ignores_held_out_results(spark, messy_fo
 def test_without_any_history_the_risk_is_even(spark, tmp_path):
     folder = write_tables(tmp_path, fact_transactions=[transaction("1")])
     assert learn_reject_risk(spark, folder, cutoff=TODAY).collect() == [("1", False, 0.5)]
+
+
+def test_no_task_of_the_fit_gets_more_than_its_rows(spark, tmp_path, monkeypatch):
+    uses = [transaction(str(n), -86400, amt=n, result="SUCCESS" if n % 3 else "REJECT") for n in range(300)]
+    sizes, fit = [], LogisticRegression.fit
+
+    def counting_fit(estimator, rows):
+        sizes.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(reject_risk, "ROWS_PER_FITTING_TASK", 50, raising=False)
+    monkeypatch.setattr(LogisticRegression, "fit", counting_fit)
+    learn_reject_risk(spark, write_tables(tmp_path, fact_transactions=uses), cutoff=TODAY)
+    assert sum(sizes) == 300 and max(sizes) <= 50
