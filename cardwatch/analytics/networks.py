@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from cardwatch.operators.components import component_roots
 from cardwatch.operators.joins import skew_join
 from cardwatch.rules.links import cards_of_clients
-from cardwatch.session import materialize, materialize_result, shuffle_partitions
+from cardwatch.session import materialize, materialize_result
 from cardwatch.sources.tables import Tables
 from cardwatch.sources.warehouse import open_tables
 
 SEED_WEIGHT = 0.5
 PASSES_PER_CHECKPOINT = 2
 EDGES_PER_PIECE = 100_000
+# A task sends one sum per node that its edges lead to, so the larger the tasks, the less is shuffled.
+EDGES_PER_TASK = 4_000_000
 
 
 def _blacklisted_clients(tables: Tables) -> DataFrame:
@@ -69,24 +71,37 @@ def card_risk_propagation(spark: SparkSession, path: str, passes: int = 10) -> D
     """
     tables = open_tables(spark, path)
     seeds = cards_of_clients(_blacklisted_clients(tables).toDF("client"), tables.accounts, tables.cards)
-    pairs = tables.transactions.select("card_num", "terminal").dropna().distinct()
-    edges = materialize(skew_join(pairs, seeds.withColumn("seed", F.lit(1)), "card_num").fillna({"seed": 0}), "edges")
-    with _laid_out(edges, "card_num") as from_cards, _laid_out(edges, "terminal") as from_terminals:
 
-        def per_card(rows: DataFrame, risk: str) -> DataFrame:
-            return rows.groupBy("card_num", "seed").agg(F.expr("count(*) AS degree"), F.expr(f"{risk} AS risk"))
-
-        def spread() -> DataFrame:
-            cards = per_card(edges, "double(seed)")
-            for done in range(passes):
-                if done and done % PASSES_PER_CHECKPOINT == 0:
+    def spread() -> DataFrame:
+        named_cards, edges = _numbered_graph(tables.transactions, seeds)
+        with _laid_out(edges, "card_num") as from_cards, _laid_out(edges, "terminal") as from_terminals:
+            cards = named_cards.selectExpr("number AS card_num", "degree", "double(seed) AS risk")
+            degree, mean = F.expr("count(*) AS degree"), F.expr("sum(risk) / count(*)")
+            mixed = SEED_WEIGHT * (F.col("card_num") % 2) + (1 - SEED_WEIGHT) * mean
+            for done in range(1, passes + 1):
+                terminals = from_cards(cards).groupBy("terminal").agg(degree, mean.alias("risk"))
+                cards = from_terminals(terminals).groupBy("card_num").agg(degree, mixed.alias("risk"))
+                if done % PASSES_PER_CHECKPOINT == 0 or done == passes:
                     cards = materialize(cards, "card-risk")
-                exposure = [F.expr("count(*) AS degree"), F.expr("avg(risk) AS risk")]
-                terminals = from_cards(cards.drop("seed")).groupBy("terminal").agg(*exposure)
-                cards = per_card(from_terminals(terminals), f"{SEED_WEIGHT} * seed + {1 - SEED_WEIGHT} * avg(risk)")
-            return cards.withColumnRenamed("degree", "terminals")
+        risks = named_cards.join(cards.selectExpr("card_num AS number", "risk"), "number")
+        return risks.selectExpr("card_num", "seed", "degree AS terminals", "risk")
+
+    return materialize_result(spark, spread, "card-risk")
+
 
-        return materialize_result(spark, spread, "card-risk")
+def _numbered_graph(transactions: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cards with their ``number``, ``seed`` and ``degree``, and the edges with numbers in the place of both ends.
+
+    Numbers cost less to shuffle than texts. A card's number is odd if it is one of the ``seeds``.
+    """
+    pairs = materialize(transactions.select("card_num", "terminal").dropna().distinct(), "pairs")
+    degrees = pairs.groupBy("card_num").agg(F.expr("count(*) AS degree"))
+    seeded = degrees.join(seeds.withColumn("seed", F.lit(1)), "card_num", "left").fillna({"seed": 0})
+    cards = materialize(seeded.selectExpr("*", "2 * monotonically_increasing_id() + seed AS number"), "cards")
+    places = pairs.select("terminal").distinct().selectExpr("*", "monotonically_increasing_id() AS place")
+    half_numbered = skew_join(pairs, cards.select("card_num", "number"), "card_num", "inner").drop("card_num")
+    numbered = skew_join(half_numbered, materialize(places, "terminals"), "terminal", "inner")
+    return cards, materialize(numbered.selectExpr("number AS card_num", "place AS terminal"), "edges")
 
 
 @contextmanager
@@ -96,11 +111,14 @@ def _laid_out(edges: DataFrame, node: str) -> Iterator[Callable[[DataFrame], Dat
     A node with many edges is divided into pieces, each of which gets a copy of its value. The values must have the
     node's ``degree``. What a lost executor had cached is made again from the written edges.
     """
-    pieces = f"ceil(degree / {EDGES_PER_PIECE})"
-    counted = skew_join(edges, edges.groupBy(node).agg(F.expr("count(*) AS degree")), node, "inner")
+    pieces, n_edges = f"ceil(degree / {EDGES_PER_PIECE})", edges.count()
+    # There is at most one such node for every full piece of edges.
+    divided = edges.groupBy(node).agg(F.expr("count(*) AS degree")).where(f"degree > {EDGES_PER_PIECE}")
+    counted = edges.join(F.broadcast(divided), node, "left").fillna({"degree": 1})
     salted = counted.selectExpr(*edges.columns, f"pmod(xxhash64(card_num, terminal), {pieces}) AS piece")
-    partitions = min(shuffle_partitions(edges.sparkSession), edges.count() // EDGES_PER_PIECE + 2)
-    cached = salted.repartition(partitions, node, "piece").sortWithinPartitions(node, "piece").persist()
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    partitions = min((n_edges // (EDGES_PER_TASK * cores) + 1) * cores, n_edges // EDGES_PER_PIECE + 2)
+    cached = salted.repartition(max(partitions, 2), node, "piece").sortWithinPartitions(node, "piece").persist()
 
     def join(values: DataFrame) -> DataFrame:
         return cached.join(values.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece"), [node, "piece"])
