@@ -55,30 +55,39 @@ def turnover_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Total transactions, rejections, cards and successful turnover by day, city and type, with subtotals.
 
     ``depth`` is the number of columns grouped by; it tells a null value from a subtotal. A plain rollup with a
-    distinct count would shuffle every card once more per depth, so each card is totalled where its rows
-    already lie.
+    distinct count would shuffle every card once more per depth, and keep it in memory as often. Instead each card's
+    rows are sorted where they already lie, and its first row in a group counts it.
     """
     tables = open_tables(spark, path)
-    levels = {"day": TRANSACTION_DAY, "city": "city", "oper_type": "oper_type"}
-    grouped = [f"if(depth > {index}, {sql}, NULL) AS {name}" for index, (name, sql) in enumerate(levels.items())]
+    levels = ["day", "city", "oper_type"]
+    depths = range(len(levels) + 1)
     values = {"transactions": "1", "rejects": f"if({REJECTED}, 1, 0)", "turnover": f"if({SUCCEEDED}, amt, NULL)"}
     totals = [F.sum(name).alias(name) for name in values]
 
-    def per_card(rows: DataFrame) -> DataFrame:
-        return (
-            rows.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
-            .selectExpr("card_num", "depth", *grouped, *[f"{sql} AS {name}" for name, sql in values.items()])
-            .groupBy("card_num", "depth", *levels)
-            .agg(*totals)
-        )
+    def measured(rows: DataFrame) -> DataFrame:
+        measures = [f"{sql} AS {name}" for name, sql in values.items()]
+        return rows.selectExpr("card_num", f"{TRANSACTION_DAY} AS day", *levels[1:], *measures)
 
+    def with_firsts(rows: DataFrame) -> DataFrame:
+        over = f"OVER (PARTITION BY card_num ORDER BY {', '.join(levels)})"
+        breaks = [f"row_number() {over} = 1", *[f"lag({name}) {over} IS DISTINCT FROM {name}" for name in levels]]
+        firsts = [f"card_num IS NOT NULL AND ({' OR '.join(breaks[: depth + 1])}) AS first_{depth}" for depth in depths]
+        return rows.selectExpr(*levels, *values, *firsts)
+
+    grouped = [f"if(depth > {index}, {name}, NULL) AS {name}" for index, name in enumerate(levels)]
     turnover = f"CAST(coalesce(turnover, 0) AS {MONEY_TOTAL}) AS turnover"
     return (
         card_timelines(tables.transactions)
         .transform(with_city, tables.terminals)
         .distinct("city", "oper_type", "amt", "oper_result")
-        .transform(per_card)
-        .rows.groupBy("depth", *levels)
-        .agg(*totals, F.count("card_num").alias("cards"))
+        .transform(measured)
+        .thinned(lambda rows: rows.groupBy("card_num", *levels).agg(*totals))
+        .transform(with_firsts)
+        .rows.groupBy(*levels)
+        .agg(*totals, F.array(*[F.count_if(f"first_{depth}") for depth in depths]).alias("firsts"))
+        .selectExpr("*", "posexplode(firsts) AS (depth, cards)")
+        .selectExpr("depth", *grouped, *values, "cards")
+        .groupBy("depth", *levels)
+        .agg(*totals, F.sum("cards").alias("cards"))
         .selectExpr("depth", *levels, "transactions", "rejects", "cards", turnover)
     )

@@ -59,6 +59,10 @@ class Timelines:
         """Apply a step that treats each row or each key on its own."""
         return self._apply(lambda rows: step(rows, *arguments))
 
+    def thinned(self, step: Step) -> Timelines:
+        """Apply a step to the busy keys alone, which leaves each of them few enough rows for a plain window."""
+        return self._apply(lambda rows: rows, step)
+
     def where(self, condition: str) -> Timelines:
         return self.transform(lambda rows: rows.where(condition))
 
