@@ -12,7 +12,7 @@ from cardwatch.sources.inbox import FILE_IDENTITY, Inbox
 from cardwatch.sources.tables import Checked, Tables
 from cardwatch.sources.transaction_lines import check_transaction_lines
 from cardwatch.sources.warehouse import Snapshot
-from cardwatch.sources.workbooks import check_blacklist_workbooks, check_terminal_workbooks
+from cardwatch.sources.workbooks import Workbooks, check_blacklist_workbooks, check_terminal_workbooks
 
 
 class Drops(ABC):
@@ -23,8 +23,8 @@ class Drops(ABC):
         """The lines of the transaction files."""
 
     @abstractmethod
-    def workbooks(self, feed: Feed) -> DataFrame:
-        """``file_name`` and ``content`` of a feed's files."""
+    def workbooks(self, feed: Feed) -> Workbooks:
+        """A feed's files, spread over the cores."""
 
     def blacklist(self) -> Checked:
         return check_blacklist_workbooks(self.workbooks(BLACKLIST_FILES))
@@ -42,8 +42,10 @@ class DroppedFiles(Drops):
     def transactions(self) -> Checked:
         return self.inbox.transactions(self.files)
 
-    def workbooks(self, feed: Feed) -> DataFrame:
-        return self.inbox.contents(self.files.where(feed.owns_file))
+    def workbooks(self, feed: Feed) -> Workbooks:
+        """Only the names travel. The Python worker that unpacks a file also reads it."""
+        own = self.inbox.spread(self.files.where(feed.owns_file).select("file_name"))
+        return Workbooks(own, self.inbox.file_reader())
 
 
 class DroppedTables(Drops):
@@ -55,10 +57,10 @@ class DroppedTables(Drops):
     def transactions(self) -> Checked:
         return check_transaction_lines(self._tables.read(INBOX_LINES))
 
-    def workbooks(self, feed: Feed) -> DataFrame:
+    def workbooks(self, feed: Feed) -> Workbooks:
         """Unzipping costs far more than moving the bytes, so they are spread first."""
         own = self._tables.read(INBOX_WORKBOOKS).where(feed.owns_file)
-        return own.repartition(self._tables.spark.sparkContext.defaultParallelism, "file_name")
+        return Workbooks(own.repartition(self._tables.spark.sparkContext.defaultParallelism, "file_name"))
 
 
 def open_drops(tables: Tables, inbox: str | None = None) -> Drops:

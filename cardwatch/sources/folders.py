@@ -39,17 +39,11 @@ def list_files(uri: str, _: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(found)
 
 
-def read_files(uri: str, listed: Batches) -> Batches:
-    """The :data:`CONTENTS` of the listed files, one row each."""
-    names, contents, size = [], [], 0
-    for name, stream in _open_each(uri, listed):
-        names.append(name)
-        contents.append(stream.read())
-        if (size := size + len(contents[-1])) >= BATCH_BYTES:
-            yield pa.record_batch({"file_name": names, "content": contents})
-            names, contents, size = [], [], 0
-    if names:
-        yield pa.record_batch({"file_name": names, "content": contents})
+def read_files(uri: str, listed: Batches) -> Iterator[dict]:
+    """Each listed row with its file's ``content``, which is read only when its turn comes."""
+    for batch in listed:
+        for row, (_, stream) in zip(batch.to_pylist(), _open_each(uri, [batch]), strict=True):
+            yield {**row, "content": stream.read()}
 
 
 def read_lines(uri: str, listed: Batches) -> Batches:

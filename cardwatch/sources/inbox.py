@@ -7,6 +7,7 @@ that has vanished fails the job.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark import cloudpickle
@@ -88,9 +89,13 @@ class Inbox:
         line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
         return lines.selectExpr("file_name", "file_block_start AS block", line)
 
-    def contents(self, files: DataFrame) -> DataFrame:
-        """``file_name`` and ``content`` of the listed files."""
-        return self._in_tasks(files, folders.read_files, folders.CONTENTS)
+    def file_reader(self) -> Callable[[folders.Batches], Iterator[dict]]:
+        """A function with which a task gets its listed files one by one, each with its ``content``."""
+        return partial(folders.read_files, self._uri(self.folder))
+
+    def spread(self, files: DataFrame) -> DataFrame:
+        """The listed files, dealt out to all cores."""
+        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
 
     def file_away(self, files: DataFrame) -> int:
         """Let the executors move listed files to the archive or the quarantine, by ``status``. Returns how many."""
@@ -104,8 +109,7 @@ class Inbox:
         return self._in_tasks(moves, folders.move_files, folders.MOVED).agg(F.sum("moved")).first()[0] or 0
 
     def _in_tasks(self, files: DataFrame, work: folders.Work, columns: str) -> DataFrame:
-        spread = files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        return spread.mapInArrow(partial(work, self._uri(self.folder)), columns)
+        return self.spread(files).mapInArrow(partial(work, self._uri(self.folder)), columns)
 
     def _uri(self, folder: str) -> str:
         return qualified_uri(self.spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,27 +24,34 @@ TERMINAL_SHEET = Table(
 )
 
 
-def check_blacklist_workbooks(workbooks: DataFrame) -> Checked:
+class Workbooks(NamedTuple):
+    """``files`` with their ``file_name``, and either their ``content`` or a way for a task to ``fetch`` it."""
+
+    files: DataFrame
+    fetch: xlsx.Fetch = xlsx.given_contents
+
+
+def check_blacklist_workbooks(workbooks: Workbooks) -> Checked:
     """The entries of the passport files among ``workbooks``."""
     return _check_sheets(workbooks, BLACKLIST_FILES, BLACKLIST_SHEET)
 
 
-def check_terminal_workbooks(workbooks: DataFrame) -> Checked:
+def check_terminal_workbooks(workbooks: Workbooks) -> Checked:
     """The rows of the terminal files among ``workbooks``, with the file's date as ``update_dt``."""
     return _check_sheets(workbooks, TERMINAL_FILES, TERMINAL_SHEET)
 
 
-def _unpack(workbooks: DataFrame, sheet: Table) -> DataFrame:
+def _unpack(workbooks: Workbooks, sheet: Table) -> DataFrame:
     """The sheet's cells as text."""
     date_columns = [position for position, kind in enumerate(sheet.types.values()) if kind == DATE]
-    unpack = partial(xlsx.unpack_sheets, sheet.name, len(sheet.columns), date_columns)
-    return materialize(workbooks.mapInArrow(unpack, xlsx.ROWS), f"{sheet.name}-cells")
+    unpack = partial(xlsx.unpack_sheets, sheet.name, len(sheet.columns), date_columns, workbooks.fetch)
+    return materialize(workbooks.files.mapInArrow(unpack, xlsx.ROWS), f"{sheet.name}-cells")
 
 
-def _check_sheets(workbooks: DataFrame, feed: Feed, sheet: Table) -> Checked:
+def _check_sheets(workbooks: Workbooks, feed: Feed, sheet: Table) -> Checked:
     """A workbook that is rejected as a whole gives one rejected row, without a ``line_no``."""
     undated = f"if({feed.lacks_date}, 'file_date', NULL) AS fault"
-    rows = _unpack(workbooks.where(feed.owns_file).selectExpr("file_name", "content", undated), sheet)
+    rows = _unpack(workbooks._replace(files=workbooks.files.where(feed.owns_file).selectExpr("*", undated)), sheet)
 
     text = {name: f"get(cells, {position})" for position, name in enumerate(sheet.columns)}
     dates = {name: parse_date(text[name]) for name, kind in sheet.types.items() if kind == DATE}
