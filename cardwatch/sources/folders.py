@@ -17,6 +17,7 @@ LISTING = "file_name string, size bigint, modified_ns bigint"
 CONTENTS = "file_name string, content binary"
 MOVED = "moved bigint"
 BATCH_BYTES = 4 << 20
+BATCH_FILES = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 Work = Callable[[str, Batches], Batches]
@@ -30,13 +31,13 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def list_files(uri: str, _: Batches) -> Batches:
     """The :data:`LISTING` of the files directly in a folder, with the empty and hidden ones that Spark's scans skip."""
     files, folder = open_folder(uri)
-    found = [
+    found = (
         {"file_name": info.base_name, "size": info.size, "modified_ns": info.mtime_ns}
         for info in files.get_file_info(fs.FileSelector(folder))
         if info.is_file
-    ]
-    if found:
-        yield pa.RecordBatch.from_pylist(found)
+    )
+    while some := list(itertools.islice(found, BATCH_FILES)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def read_files(uri: str, listed: Batches) -> Iterator[dict]:
