@@ -8,28 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import seconds, slot_of
+from cardwatch.operators.timelines import Timelines
 
 START = "session_start"
 END = "session_end"
 
 
-def merge_sessions(spans: DataFrame, key: str, gap_seconds: int, totals: Mapping[str, str]) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, key: str, gap_seconds: int, totals: Mapping[str, str], stored: bool = False
+) -> DataFrame:
     """Merge each key's spans, from :data:`START` to :data:`END`, that overlap or lie at most the gap apart.
 
     Spans may be single events or earlier sessions. ``totals`` maps each further column to the name of an
     aggregate that can be applied to its own results, such as ``sum``. Spans that start within one gap-long
     slot always belong together and are combined before the shuffle, so the calendar bounds the rows of the
-    busiest key.
+    busiest key. That takes a shuffle of its own. ``stored`` spans are cheap to sample, so of those only the busy keys
+    go through it.
     """
     merged = [F.expr(f"{total}({name}) AS {name}") for name, total in {START: "min", END: "max", **totals}.items()]
-    along = f"PARTITION BY {key} ORDER BY _slot"
+
+    def per_slot(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, F.expr(f"{slot_of(START, gap_seconds)} AS _slot")).agg(*merged).drop("_slot")
+
+    along = f"PARTITION BY {key} ORDER BY {START}"
     reached = f"max({END}) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        spans.selectExpr("*", f"{slot_of(START, gap_seconds)} AS _slot")
-        .groupBy(key, "_slot")
-        .agg(*merged)
+        (Timelines.of(spans, key, [START]).thinned(per_slot).rows if stored else per_slot(spans))
         .selectExpr("*", f"{START} - {reached} > {seconds(gap_seconds)} AS _opens")
-        .selectExpr("*", f"count_if(_opens) OVER ({along} ROWS UNBOUNDED PRECEDING) AS _session")
+        .selectExpr("*", f"count_if(_opens) OVER ({along} RANGE UNBOUNDED PRECEDING) AS _session")
         .groupBy(key, "_session")
         .agg(*merged)
         .drop("_session")

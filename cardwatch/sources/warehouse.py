@@ -189,9 +189,12 @@ class Draft(Snapshot):
         location = filesystem.qualified_path(self.spark, location)
         self._tables[table.name] = {"schema": table.ddl, "folders": [], "adopted": location}
 
-    def append(self, table: Table, rows: DataFrame, period: Period | None = None) -> DataFrame:
-        """Add rows, all filed under ``period`` if one is given, and return them as written."""
-        added = self._write(table, rows, period)
+    def append(self, table: Table, rows: DataFrame, period: Period | None = None, rebalance: bool = True) -> DataFrame:
+        """Add rows, all filed under ``period`` if one is given, and return them as written.
+
+        Rows that are evenly spread already and fall in few periods need no ``rebalance``, which is a shuffle.
+        """
+        added = self._write(table, rows, period, rebalance=rebalance)
         self._relist(table, added)
         return self._scan(table, added).drop("_period")
 
@@ -261,16 +264,24 @@ class Draft(Snapshot):
             self._relist(table.withdrawals, [], self.folders(table.withdrawals, periods))
         return self.folders(table, periods)
 
-    def _write(self, table: Table, rows: DataFrame, period: Period | None = None, prefix: str = _WRITTEN) -> list[str]:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        period: Period | None = None,
+        prefix: str = _WRITTEN,
+        rebalance: bool = True,
+    ) -> list[str]:
         rows, unit = table.conform(rows), table.period
         folder = prefix + uuid.uuid4().hex + (f"/{unit}={period}" if period else "")
         location = f"{self.root}/{table.name}/{folder}"
         if period or not table.time_column:
             rows.write.parquet(location)
             return [folder]
-        # Rebalancing spreads a large day over many tasks and gathers small ones into few files.
-        balanced = rows.selectExpr("*", f"date({table.time_column}) AS _day").hint("rebalance", "_day").drop("_day")
-        return self._write_periods(table, balanced.selectExpr("*", f"{table.period_start()} AS {unit}"), folder)
+        if rebalance:
+            # Rebalancing spreads a large day over many tasks and gathers small ones into few files.
+            rows = rows.selectExpr("*", f"date({table.time_column}) AS _day").hint("rebalance", "_day").drop("_day")
+        return self._write_periods(table, rows.selectExpr("*", f"{table.period_start()} AS {unit}"), folder)
 
     def _write_periods(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
         location, unit = f"{self.root}/{table.name}/{folder}", table.period

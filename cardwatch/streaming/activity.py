@@ -15,7 +15,7 @@ from cardwatch.schemas import COUNT, MONEY, MONEY_TOTAL, TEXT, TIME, WEEK, Table
 from cardwatch.session import materialize
 from cardwatch.sources.tables import periods_of
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import Revision, append_to_folder, first_arrivals, publish_batches, revise
+from cardwatch.streaming.runner import Revision, append_to_folder, first_arrivals, publish_batches, revise, revise_from
 from cardwatch.streaming.views import CardView
 
 SESSION_GAP_SECONDS = 1200
@@ -92,14 +92,22 @@ def start_card_sessions(feed: DataFrame, warehouse: Warehouse, every: str | None
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(batch.drop("trans_id"), "arrivals")
-        if reached := periods_of(arrived, CARD_SESSIONS, f"{START} - {gap}"):
-            weeks = [week for week in draft.folders_per_period(CARD_SESSIONS) if week >= reached[0]]
+
+        def merged(near: DataFrame) -> DataFrame:
+            return merge_sessions(near.unionByName(arrived), "card_num", SESSION_GAP_SECONDS, totals, stored=True)
+
+        def sessions_near(weeks: list[str]) -> DataFrame:
+            if not weeks:
+                return draft.read_periods(CARD_SESSIONS, [])
             days = arrived.groupBy(F.col("card_num").alias("card"), F.to_date(START).alias("day"))
-            visits = materialize(days.agg(F.min(START).alias("first"), F.max(END).alias("last")), "visits")
+            spans = days.agg(F.min(START).alias("first"), F.max(END).alias("last"))
+            visits = materialize(spans.drop("day"), "visits")
             is_near = F.expr(f"card_num = card AND {END} >= first - {gap} AND {START} <= last + {gap}")
-            near = draft.read_part(CARD_SESSIONS, lambda rows: skew_join(rows, visits, is_near, "left_semi"), weeks)
-            merged = merge_sessions(near.unionByName(arrived), "card_num", SESSION_GAP_SECONDS, totals)
-            revise(draft, CARD_SESSIONS, Revision(near, merged))
+            return draft.read_part(CARD_SESSIONS, lambda rows: skew_join(rows, visits, is_near, "left_semi"), weeks)
+
+        if reached := periods_of(arrived, CARD_SESSIONS, f"{START} - {gap}"):
+            weeks = [week for week in draft.folders_per_period(CARD_SESSIONS) if week >= reached[0]]
+            revise_from(draft, CARD_SESSIONS, sessions_near(weeks), merged)
 
     return publish_batches(first_arrivals(singles), warehouse, CARD_SESSIONS, apply, every)
 

@@ -84,6 +84,21 @@ def revise(draft: Draft, table: Table, revision: Revision) -> None:
     """Write only the rows that come and go. A period is rewritten only once many batches have withdrawn from it."""
     writes = {table: revision.new, table.withdrawals: revision.old}
     run_together(draft.spark, [partial(draft.append, target, rows) for target, rows in writes.items()])
+    _tidy(draft, table)
+
+
+def revise_from(draft: Draft, table: Table, old: DataFrame, renew: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like :func:`revise`, where ``renew`` makes the new rows from the old ones, which are then sought only once.
+
+    Both are written by the tasks that hold them, so the table's periods should be few. Returns the new rows.
+    """
+    withdrawn = draft.append(table.withdrawals, old, rebalance=False)
+    renewed = draft.append(table, renew(withdrawn), rebalance=False)
+    _tidy(draft, table)
+    return renewed
+
+
+def _tidy(draft: Draft, table: Table) -> None:
     draft.settle(table, MAX_FOLDERS_PER_PERIOD)
     draft.compact(table, MAX_FOLDERS_PER_PERIOD)
 
