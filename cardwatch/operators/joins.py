@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _ANY_NUMBER = 2**31 - 1
 COPIES_PER_BLOCK = 10_000
+SIEVE_WORDS = 2**20
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
@@ -22,6 +23,23 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str] | Column, h
     return rows.join(other.coalesce(_ANY_NUMBER), on, how).coalesce(_ANY_NUMBER)
 
 
+def sieve(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """The rows whose ``keys``, which are SQL expressions, equal a row of ``wanted`` in value and type, and some others.
+
+    This spares most rows the shuffle of the exact join that must follow. Each wanted key sets one bit in a broadcast
+    table of bounded size, so ever more keys only let more of the others through.
+    """
+
+    def places(columns: Sequence[str]) -> list[str]:
+        hashed = f"xxhash64({', '.join(columns)})"
+        return [f"pmod({hashed} >> 6, {SIEVE_WORDS}) AS _word", f"shiftleft(1L, int({hashed} & 63)) AS _bit"]
+
+    words = wanted.selectExpr(*places(wanted.columns)).groupBy("_word").agg(F.expr("bit_or(_bit) AS _bits"))
+    is_set = F.expr("_word = _set_word AND _bit & _bits <> 0")
+    marks = F.broadcast(words.withColumnRenamed("_word", "_set_word"))
+    return rows.selectExpr("*", *places(keys)).join(marks, is_set, "left_semi").drop("_word", "_bit")
+
+
 def optional_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """A left join in which one key may be very frequent on either side.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import seconds
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import sieve, skew_join
 from cardwatch.schemas import Table
 from cardwatch.session import materialize
 from cardwatch.sources.tables import periods_of
@@ -50,6 +50,11 @@ class Scope:
         """Those of the table's periods that the scope touches."""
         return periods_of(self.stretches, table, "date_from_unix_date(_day)")
 
+    def picked_from(self, history: DataFrame) -> DataFrame:
+        """:meth:`inside`, for a long history. Its other cards and days are mostly left out before any shuffle."""
+        days = self.stretches.select("_card", "_day")
+        return self.inside(sieve(history, ["card_num", "unix_date(date(trans_date))"], days))
+
     def inside(self, rows: DataFrame, time: str = "trans_date") -> DataFrame:
         in_stretch = f"{time} >= _first - {seconds(self.before)} AND {time} <= _last + {seconds(self.after)}"
         condition = f"card_num <=> _card AND unix_date(date({time})) = _day AND {in_stretch}"

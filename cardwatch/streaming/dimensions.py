@@ -5,15 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.joins import skew_join
+from cardwatch.operators.joins import repeat_rows, skew_join
 from cardwatch.operators.merge import merge_dimension, newest_per_key, with_clean_key
 from cardwatch.schemas import Dimension, Table
 from cardwatch.session import materialize, run_together
 from cardwatch.sources.bank import check_source_rows
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import Revision, append_batch, publish_batches, revise
+from cardwatch.streaming.runner import Revision, append_batch, publish_batches, revise, revise_from
 
 
 def prepare_upserts(warehouse: Warehouse, dimension: Dimension) -> None:
@@ -26,7 +27,7 @@ def prepare_upserts(warehouse: Warehouse, dimension: Dimension) -> None:
 
 
 def upsert(dimension: Dimension, draft: Draft, rows: DataFrame) -> DataFrame:
-    """Leave the dimension as if only each key's newest row so far had arrived. Returns the keys whose rows it wrote.
+    """Leave the dimension as if only each key's newest row so far had arrived. Returns the keys whose rows changed.
 
     Merging batch after batch wouldn't do that: a stale row would overwrite a newer one, and a value that
     changes and changes back would move ``update_dt``. So the newest rows are kept in a table of their own and
@@ -39,16 +40,20 @@ def upsert(dimension: Dimension, draft: Draft, rows: DataFrame) -> DataFrame:
     def own(stored: DataFrame) -> DataFrame:
         return skew_join(stored, keys, dimension.key, "left_semi")
 
-    earlier = draft.read_part(newest, own)
-    seen = earlier.unionByName(valid)
-    merged = merge_dimension(began_with.read_part(dimension.table, own), seen, dimension)
-    writes = [
-        partial(revise, draft, dimension.table, Revision(draft.read_part(dimension.table, own), merged)),
-        partial(revise, draft, newest, Revision(earlier, newest_per_key(seen, dimension))),
-        partial(append_batch, draft, dimension.quarantine, rejected),
-    ]
-    run_together(draft.spark, writes)
-    return keys
+    def merge() -> DataFrame:
+        earlier = draft.read_part(newest, own)
+        latest = revise_from(draft, newest, earlier, lambda old: newest_per_key(old.unionByName(valid), dimension))
+        incoming = latest.unionByName(valid.where(f"{dimension.key} IS NULL"))
+        merged = merge_dimension(began_with.read_part(dimension.table, own), incoming, dimension)
+        stored = draft.read_part(dimension.table, own)
+        signed = merged.selectExpr("*", "1 AS _gain").unionByName(stored.selectExpr("*", "-1 AS _gain"))
+        net = signed.groupBy(*merged.columns).agg(F.sum("_gain").alias("_gain")).where("_gain <> 0")
+        changes = materialize(net.selectExpr("*", "-_gain AS _loss"), "changed-rows")
+        revise(draft, dimension.table, Revision(repeat_rows(changes, "_loss"), repeat_rows(changes, "_gain")))
+        return changes.select(dimension.key)
+
+    changed, _ = run_together(draft.spark, [merge, partial(append_batch, draft, dimension.quarantine, rejected)])
+    return changed
 
 
 def start_dimension_upsert(

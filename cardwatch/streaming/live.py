@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.operators.joins import skew_join, union_all
+from cardwatch.operators.joins import sieve, skew_join, union_all
 from cardwatch.operators.timelines import Timelines
 from cardwatch.rules import BAD_PASSPORT, EXPIRED_ACCOUNT
 from cardwatch.rules.documents import LIMIT_COLUMNS, card_limits, document_hits
@@ -138,7 +138,8 @@ def _document_revisions(before: Snapshot, draft: Draft, written: Mapping[Table,
                 return skew_join(recent, changed, F.expr(f"card_num = card AND {day} >= since"), "left_semi")
 
             stale = before.read_part(LIVE_ALERTS, affected).where(_IS_ABOUT_DOCUMENTS)
-            stored = affected(before.read_with_period(FACT_TRANSACTIONS, "day"), "day")
+            history = before.read_with_period(FACT_TRANSACTIONS, "day")
+            stored = affected(sieve(history, ["card_num"], changed.select("card")), "day")
             once = stored.groupBy("card_num", *CARD_ORDER).agg(F.max("amt").alias("amt"))
             rejudged.append(materialize(once, "rejudged"))
     if not rejudged:
@@ -162,11 +163,18 @@ def _cards_reached(draft: Draft, written: Mapping[Table, DataFrame]) -> list[Dat
 
 def _refresh_limits(draft: Draft, cards: DataFrame) -> DataFrame:
     """Work out the cards' limits anew. Returns each ``card`` whose limits changed, and ``since`` which day."""
-    linked = {DIM_CARDS: draft.read_keys(DIM_CARDS, cards)}
-    for table, referrer, column in reversed(_LINKS):
-        linked[table] = draft.read_keys(table, linked[referrer].select(column).toDF(table.key))
-    old = materialize(draft.read_keys(CARD_LIMITS, linked[DIM_CARDS].select("card_num")), "old-limits")
-    new = materialize(card_limits(GivenTables(draft.spark, linked)), "new-limits")
+    linked = {DIM_CARDS: materialize(draft.read_keys(DIM_CARDS, cards), "linked")}
+
+    def old_limits() -> DataFrame:
+        return materialize(draft.read_keys(CARD_LIMITS, linked[DIM_CARDS].select("card_num")), "old-limits")
+
+    def new_limits() -> DataFrame:
+        for table, referrer, column in reversed(_LINKS):
+            keys = linked[referrer].select(column).toDF(table.key)
+            linked[table] = materialize(draft.read_keys(table, keys), "linked")
+        return materialize(card_limits(GivenTables(draft.spark, linked)), "new-limits")
+
+    old, new = run_together(draft.spark, [old_limits, new_limits])
     revise(draft, CARD_LIMITS, Revision(old, new))
 
     dates = old.unionByName(new).unpivot("card_num", list(LIMIT_COLUMNS), "kind", "day").dropna()

@@ -42,7 +42,7 @@ class CardView:
         needed = Scope.around(touched, self.reach_seconds)
         periods = needed.periods(self.table)
         history_periods = periods if history.period == self.table.period else needed.periods(history)
-        nearby = materialize(needed.inside(draft.read_periods(history, history_periods)), "affected-history")
+        nearby = materialize(needed.picked_from(draft.read_periods(history, history_periods)), "affected-history")
         stale = needed.up_to_arrivals() if self.looks_ahead else needed.from_arrivals_on()
         narrow = partial(stale.inside, time=self.table.time_column)
         return Revision(draft.read_part(self.table, narrow, periods), narrow(self.compute(self.timelines(nearby))))

@@ -1,7 +1,10 @@
 from cardwatch.operators.scopes import Scope
 from cardwatch.schemas import FACT_TRANSACTIONS
+from cardwatch.session import session_settings
+from cardwatch.sources.tables import Extracts
 from tests.support.compare import bag
-from tests.support.rows import TODAY, TOMORROW, frame, transaction
+from tests.support.metrics import costs
+from tests.support.rows import TODAY, TOMORROW, frame, transaction, write_tables
 
 MIDNIGHT = 12 * 3600
 
@@ -21,3 +24,12 @@ def test_a_scope_reaches_across_midnight_on_the_arrivals_cards_only(spark):
     assert set(bag(rows.exceptAll(scope.inside(rows)), "trans_id")) == {"-100.5", "100.5", "other card", "undated"}
     assert set(bag(scope.from_arrivals_on().inside(rows), "trans_id")) == {"0", "100"}
     assert set(bag(scope.up_to_arrivals().inside(rows), "trans_id")) == {"-100", "0"}
+
+
+def test_other_cards_are_not_shuffled_even_if_the_scope_is_too_large_to_broadcast(spark, tmp_path):
+    history = [transaction(str(n), card=str(n) if n else None) for n in range(1000)]
+    scope = Scope.around(frame(spark, FACT_TRANSACTIONS, history[:10]), 100)
+    rows = Extracts(spark, write_tables(tmp_path, fact_transactions=history)).transactions
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), costs(spark) as cost:
+        assert bag(scope.picked_from(rows), "trans_id") == {str(n): 1 for n in range(10)}
+    assert cost.shuffled_rows < 50
