@@ -15,12 +15,22 @@ from cardwatch.schemas import COUNT, MONEY, MONEY_TOTAL, TEXT, TIME, WEEK, Table
 from cardwatch.session import materialize
 from cardwatch.sources.tables import periods_of
 from cardwatch.sources.warehouse import Draft, Warehouse
-from cardwatch.streaming.runner import Revision, append_to_folder, first_arrivals, publish_batches, revise, revise_from
+from cardwatch.streaming.runner import (
+    Revision,
+    append_batch,
+    append_to_folder,
+    first_arrivals,
+    publish_batches,
+    revise,
+    revise_from,
+)
 from cardwatch.streaming.views import CardView
 
 SESSION_GAP_SECONDS = 1200
 RETRY_SECONDS = 1200
 MIN_WINDOW_REJECTS = 3
+WINDOW_SECONDS = 3600
+SLIDE_SECONDS = 1200
 
 REJECT_WINDOWS = Table(
     "terminal_reject_windows",
@@ -28,6 +38,13 @@ REJECT_WINDOWS = Table(
     time_column="window_start",
     period=WEEK,
 )
+# One row per transaction. Its slot is the start of the last window in which it lies.
+TERMINAL_USES = Table(
+    "terminal_reject_windows_history",
+    {"terminal": TEXT, "slot": TIME, "rejected": "boolean", "rejected_amount": MONEY},
+    time_column="slot",
+    period=WEEK,
+)
 CARD_SESSIONS = Table(
     "card_sessions",
     {"card_num": TEXT, START: TIME, END: TIME, "transactions": COUNT, "rejects": COUNT, "amount": MONEY_TOTAL},
@@ -51,26 +68,46 @@ def start_distinct_transactions(feed: DataFrame, folder: str, every: str | None
 def start_terminal_reject_windows(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``terminal_reject_windows``: the hours, one starting every 20 minutes, in which rejections pile up.
 
-    Counts only grow, so a window that has qualified is updated but never withdrawn.
+    Few windows qualify, so none is kept as state. A batch adds its rows to a table, finds from the rejections alone
+    which windows around them qualify, and counts the other transactions only for those.
     """
-    uses = feed.where("terminal IS NOT NULL").select("trans_id", "trans_date", "terminal", "amt", "oper_result")
-    windows = (
-        first_arrivals(uses)
-        .groupBy("terminal", F.window("trans_date", "1 hour", "20 minutes").start.alias("window_start"))
-        .agg(
-            F.count("*").alias("transactions"),
-            F.expr(f"count_if({REJECTED}) AS rejects"),
-            F.expr(f"sum(if({REJECTED}, amt, NULL)) AS rejected_amount"),
-        )
-        .where(f"rejects >= {MIN_WINDOW_REJECTS}")
+    length, slide = (f"{count} seconds" for count in (WINDOW_SECONDS, SLIDE_SECONDS))
+    step, to_last_slot = seconds(SLIDE_SECONDS), seconds(WINDOW_SECONDS - SLIDE_SECONDS)
+    week = REJECT_WINDOWS.period_start()
+    uses = feed.where("terminal IS NOT NULL").selectExpr(
+        "trans_id", "trans_date", "terminal", f"{REJECTED} AS rejected", f"if({REJECTED}, amt, NULL) AS rejected_amount"
     )
 
+    def shifted(time: str, sign: str, name: str) -> str:
+        times = ", ".join(f"{time} {sign} {count} * {step}" for count in range(WINDOW_SECONDS // SLIDE_SECONDS))
+        return f"explode(array({times})) AS {name}"
+
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(batch, "changed-windows")
-        keys, weeks = changed.select("terminal", "window_start"), periods_of(changed, REJECT_WINDOWS)
-        revise(draft, REJECT_WINDOWS, Revision(draft.read_keys(REJECT_WINDOWS, keys, weeks), changed))
+        slotted = batch.where("trans_date IS NOT NULL").withColumn("slot", F.window("trans_date", slide).start)
+        arrived, starts = append_batch(draft, TERMINAL_USES, slotted), shifted("slot", "-", "window_start")
+        per_week = arrived.selectExpr("terminal AS place", starts).groupBy("place", F.expr(f"{week} AS week"))
+        bounds = [F.min("window_start").alias("first"), F.max("window_start").alias("last")]
+        visits = materialize(per_week.agg(*bounds), "visits")
+
+        def visited(windows: DataFrame) -> DataFrame:
+            is_visited = f"terminal = place AND {week} = week AND window_start BETWEEN first AND last"
+            return skew_join(windows, visits, F.expr(is_visited), "left_semi")
+
+        reach = visits.selectExpr(f"explode(array(first, last + {to_last_slot})) AS slot")
+        history = draft.read_periods(TERMINAL_USES, periods_of(reach, TERMINAL_USES))
+        piles = (
+            visited(history.where("rejected").selectExpr("terminal", "rejected_amount", starts))
+            .groupBy("terminal", "window_start")
+            .agg(F.count("*").alias("rejects"), F.sum("rejected_amount").alias("rejected_amount"))
+            .where(f"rejects >= {MIN_WINDOW_REJECTS}")
+        )
+        slots = materialize(piles.selectExpr("*", shifted("window_start", "+", "slot")), "piles")
+        inside = skew_join(history.select("terminal", "slot"), slots, ["terminal", "slot"], "inner")
+        fresh = inside.groupBy(*piles.columns).agg(F.count("*").alias("transactions"))
+        stale = draft.read_part(REJECT_WINDOWS, visited, periods_of(visits, REJECT_WINDOWS, "first"))
+        revise(draft, REJECT_WINDOWS, Revision(stale, fresh))
 
-    return publish_batches(windows, warehouse, REJECT_WINDOWS, apply, every, output_mode="update")
+    return publish_batches(first_arrivals(uses), warehouse, REJECT_WINDOWS, apply, every)
 
 
 def start_card_sessions(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -109,7 +109,6 @@ def publish_batches(
     output: Table,
     apply: Callable[[Draft, DataFrame], object],
     every: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply each batch to a draft of the warehouse, and publish its changes together with the batch's number.
 
@@ -133,7 +132,7 @@ def publish_batches(
             apply(draft, batch)
             draft.progress |= {note: number, f"id of {note}": stream_id}
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _start(rows.sparkSession, writer, every)
 
 
