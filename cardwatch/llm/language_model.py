@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import offsets_of, owners_of
-from cardwatch.llm.maxent import WIDTH, Softmax, with_contexts
+from cardwatch.llm.maxent import WIDTH, Softmax, empty_weights, with_contexts
 from cardwatch.llm.weights import CHANGES, Changes, Shards
 from cardwatch.llm.word_ranks import Vocabulary
 from cardwatch.operators.joins import union_all
@@ -47,6 +47,9 @@ _SPARING_DISK = {
     # Otherwise shuffle files stay until the JVM happens to collect its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Packed ranks and weights hardly repeat, so a long search for repeats gains little.
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 _GAIN = np.dtype([("text", np.uint32), ("gain", np.float32)])
@@ -83,7 +86,8 @@ class Grid:
         return self.n_shards * self.shard_rows
 
     def tiles(self, grams: np.ndarray) -> np.ndarray:
-        last, before = (grams[1:] % self.stripes).astype(np.int64)
+        # numpy divides by a constant much faster than it takes the remainder.
+        last, before = (grams[1:] - grams[1:] // self.stripes * self.stripes).astype(np.int64)
         return last * self.stripes + before
 
     def shards(self, tile: int) -> list[int]:
@@ -107,7 +111,7 @@ class LanguageModel:
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _numbers(batches):
-                blocks = shards.read(shard).reshape(-1, BLOCK_ROWS * WIDTH)
+                blocks = shards.read(shard).astype(np.float16).reshape(-1, BLOCK_ROWS * WIDTH)
                 used = np.flatnonzero(blocks.any(axis=1))
                 data = pa.array([block.tobytes() for block in blocks[used]], pa.binary())
                 yield pa.record_batch({"block": shard * len(blocks) + used, "data": data})
@@ -196,8 +200,8 @@ class _Lots:
     def plan(cls, chunks: DataFrame, grid: Grid, rank_type: np.dtype) -> _Lots:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = np.zeros(grid.stripes**2, np.int64)
-            for _, _, grams in _read_chunks(batches, rank_type):
-                tokens += np.bincount(grid.tiles(grams), minlength=len(tokens))
+            for _, starts, ranks in _read_chunks(batches, rank_type):
+                tokens += np.bincount(grid.tiles(with_contexts(ranks, starts)), minlength=len(tokens))
             yield pa.record_batch({"tile": np.flatnonzero(tokens), "tokens": tokens[tokens > 0]})
 
         counted = chunks.select("n_tokens", "ranks").mapInArrow(count, "tile long, tokens long")
@@ -220,17 +224,20 @@ class _Lots:
         """
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, texts, grams in _read_chunks(batches, self.rank_type):
-                tiles, at = self.grid.tiles(grams), np.arange(len(texts))
-                lots = self.offsets.take(tiles) + at % np.diff(self.offsets).take(tiles)
-                wanted = (self.tasks >= 0).take(lots)
+            for chunk, offsets, ranks in _read_chunks(batches, self.rank_type):
+                places = np.arange(len(ranks))
                 if only_id is not None:
-                    wanted &= (chunk["doc_id"][0].values.to_numpy() == only_id).take(texts)
-                    texts = np.zeros_like(texts)
-                at = np.flatnonzero(wanted)
+                    wanted, lengths = chunk["doc_id"][0].values.to_numpy() == only_id, np.diff(offsets)
+                    places, offsets = np.flatnonzero(np.repeat(wanted, lengths)), offsets_of(lengths[wanted])
+                grams = with_contexts(ranks.take(places), offsets)
+                tiles, n_lots = self.grid.tiles(grams), np.diff(self.offsets)
+                lots, divided = self.offsets.take(tiles), np.flatnonzero((n_lots > 1).take(tiles))
+                lots[divided] += places.take(divided) % n_lots.take(tiles.take(divided))
+                at = np.flatnonzero((self.tasks >= 0).take(lots))
                 # Narrow numbers are sorted by radix.
                 at = at.take(np.argsort(lots.take(at).astype(np.min_scalar_type(self.offsets[-1])), kind="stable"))
-                lots, records = lots.take(at), np.column_stack([texts.astype(self.rank_type), *grams]).take(at, 0)
+                texts = owners_of(offsets).take(at) if only_id is None else np.zeros_like(at)
+                lots, records = lots.take(at), np.column_stack([texts.astype(self.rank_type), *grams.take(at, 1)])
                 starts = _run_starts(lots)
                 labels = {"task": self.tasks.take(lots[starts]), "lot": lots[starts].astype(np.int32)}
                 origins = pa.repeat(chunk["chunk"][0], len(starts))
@@ -243,16 +250,20 @@ class _Lots:
         return self.grid.shards(int(np.searchsorted(self.offsets, lot, "right")) - 1)
 
     def receive(self, batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[tuple]:
-        """Per lot in a partition of :meth:`packets`: its number and weights, and its tokens' chunks, texts, grams."""
+        """Per lot in a partition of :meth:`packets`: its number and weights, and its tokens' chunks, texts, grams.
+
+        The next lot's weights overwrite those of the last.
+        """
         runs = (
             batch[start:end]
             for batch in batches
             for start, end in pairwise([*_run_starts(batch["lot"].to_numpy()), len(batch)])
         )
         read_bigrams, read_skips = lru_cache(1)(shards.read), cache(shards.read)
+        weights = empty_weights(shards.shard_rows)
         for lot, own in groupby(runs, lambda run: run["lot"][0].as_py()):
             bigrams, trigrams, skips = self.shards(lot)
-            weights = np.stack([read_bigrams(bigrams), shards.read(trigrams), read_skips(skips)], dtype=np.float32)
+            np.stack([read_bigrams(bigrams), shards.read(trigrams), read_skips(skips)], out=weights)
             packets = pa.Table.from_batches(own)
             data = packets["data"].to_pylist()
             records = np.frombuffer(b"".join(data), self.rank_type).reshape(-1, 4)
@@ -275,8 +286,9 @@ def _changes(model: LanguageModel, lots: _Lots, packets: DataFrame) -> DataFrame
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = defaultdict(partial(Changes, shards.shard_rows))
+        softmax = Softmax(tree, empty_weights(shards.shard_rows))
         for lot, start, _, _, grams in lots.receive(batches, shards):
-            softmax, own = Softmax(tree, start.copy()), lots.shards(lot)
+            softmax.weights[:], own = start, lots.shards(lot)
             # Lots come in order, so only the shards for skip-grams come back.
             for shard in [shard for shard in pending if shard < lots.grid.first_skip and shard not in own]:
                 yield pending.pop(shard).as_row(shard)
@@ -305,7 +317,7 @@ def _with_changes(model: LanguageModel, parts: list[DataFrame], folder: str) ->
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _numbers(batches):
-            yield Changes(grid.shard_rows).add(changed.read(shard).astype(np.float32)).as_row(shard)
+            yield Changes(grid.shard_rows).add(changed.read(shard)).as_row(shard)
 
     shared = spark.range(2 * grid.stripes).selectExpr(f"id DIV {grid.stripes} * {first_skip} + id % {grid.stripes} id")
     shared.mapInArrow(average, CHANGES).write.partitionBy("shard").parquet(averaged)
@@ -321,10 +333,10 @@ def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
 
 
 def _read_chunks(batches: Iterator[pa.RecordBatch], rank_type: np.dtype) -> Iterator[tuple]:
-    """Per ranked chunk its row, and for each token the number of its text and its gram."""
+    """Per ranked chunk its row, the offsets of its texts and the ranks of its tokens."""
     for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         offsets = offsets_of(chunk["n_tokens"][0].values.to_numpy())
-        yield chunk, owners_of(offsets), with_contexts(np.frombuffer(chunk["ranks"][0].as_buffer(), rank_type), offsets)
+        yield chunk, offsets, np.frombuffer(chunk["ranks"][0].as_buffer(), rank_type)
 
 
 def _run_starts(*keys: np.ndarray) -> np.ndarray:

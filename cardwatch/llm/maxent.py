@@ -30,6 +30,8 @@ SLOTS = WIDTH * WIDTH
 CONTEXTS = ((1,), (1, 2), (2,))
 BATCH_TOKENS = 2048
 LEARNING_RATE = 0.1
+# The hashes of so many tokens stay in the processor's cache from one step to the next.
+_CACHED_TOKENS = 8192
 
 
 class Tokens(NamedTuple):
@@ -86,7 +88,7 @@ class Tree:
 
     def levels(self, words: np.ndarray) -> Iterator[Level]:
         """The paths from the root to the leaves of the given ranks, level by level."""
-        codes, ranks = pd.factorize(words)
+        codes, ranks = pd.factorize(words, sort=True)
         at, branches = np.arange(len(words)), np.arange(WIDTH + 1)
         slots = np.searchsorted(self._slots, ranks, "right") - 1
         classes = (slots // WIDTH).take(codes)
@@ -96,10 +98,12 @@ class Tree:
         while (shared := end - first > 1).any():
             going_on = np.flatnonzero(shared.take(codes))
             at, codes = at.take(going_on), (np.cumsum(shared) - 1).take(codes.take(going_on))
-            ranks, first, end = ranks[shared], first[shared], end[shared]
+            ranks, first, end = (np.compress(shared, values) for values in (ranks, first, end))
             span = (end - first + WIDTH - 1) // WIDTH
             chosen = (ranks - first) // span
-            _, one, nodes = np.unique(first, return_index=True, return_inverse=True)
+            # The ranks are sorted, so those of one node are neighbours.
+            opens_node = np.diff(first, prepend=-1) != 0
+            one, nodes = np.flatnonzero(opens_node), np.cumsum(opens_node) - 1
             edges = np.minimum(first[one, None] + span[one, None] * branches, end[one, None])
             yield Level(at, nodes.take(codes), chosen.take(codes), edges)
             first = first + chosen * span
@@ -116,6 +120,13 @@ def with_contexts(ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack([ranks, last, np.where(last == 0, 0, np.roll(last, 1))])
 
 
+def empty_weights(n_rows: int) -> np.ndarray:
+    """Room for the weights of a :class:`Softmax`, placed so that each row lies in one cache line instead of two."""
+    raw = np.empty((len(CONTEXTS) * n_rows + 1) * WIDTH, np.float32)
+    skip = -(raw.ctypes.data // raw.itemsize) % WIDTH
+    return raw[skip : skip - WIDTH].reshape(len(CONTEXTS), n_rows, WIDTH)
+
+
 class Softmax:
     """The model over ``weights``, which hold a table for each of ``CONTEXTS`` whose number of rows is a power of two.
 
@@ -127,16 +138,27 @@ class Softmax:
         self._tree = tree
 
     def gains(self, grams: np.ndarray) -> np.ndarray:
-        """Per token, log10 of how much likelier its context makes it than the unigram model does."""
+        """Per token, log10 of how much likelier its context makes it than the unigram model does.
+
+        Equal grams are worked out once.
+        """
+        codes, examples = _distinct_columns(grams)
+        return self._gains(grams.take(examples, axis=1)).take(codes)
+
+    def _gains(self, grams: np.ndarray) -> np.ndarray:
         gains, ones, table = np.zeros(grams.shape[1]), np.ones(WIDTH, np.float32), self.weights.reshape(-1, WIDTH)
-        for at, shares, rows, chosen in self._decisions(grams):
-            logits = table.take(rows[0], axis=0)
-            for feature in rows[1:]:
-                logits += table.take(feature, axis=0)
-            true = logits.take(np.arange(0, logits.size, WIDTH) + chosen)
-            odds = np.exp(logits, out=logits)
-            odds *= shares
-            gains[at] += true - np.log(odds @ ones)
+        firsts = np.arange(0, BATCH_TOKENS * WIDTH, WIDTH)
+        for level, shares, batches in self._decisions(grams):
+            true, totals = np.empty((2, len(level.at)), np.float32)
+            for batch, rows in batches:
+                logits = table.take(rows[0], axis=0)
+                for feature in rows[1:]:
+                    logits += table.take(feature, axis=0)
+                true[batch] = logits.take(firsts[: len(logits)] + level.chosen[batch])
+                odds = np.exp(logits, out=logits)
+                odds *= shares.take(level.nodes[batch], axis=0)
+                totals[batch] = odds @ ones
+            gains[level.at] += true - np.log(totals)
         return gains / np.log(10)
 
     def learn(self, grams: np.ndarray, random: np.random.Generator) -> None:
@@ -145,36 +167,67 @@ class Softmax:
         Where a batch pulls at one weight several times, only the last pull counts. That leaves the optimum where it
         is, and keeps a text that repeats one word a thousand times from throwing the weight far off.
         """
-        cells, ones = self.weights.reshape(-1), np.ones(WIDTH - 1, np.float32)
-        running_sum = np.triu(np.ones((WIDTH, WIDTH - 1), np.float32))
-        is_true = np.tile(np.float32([1, 0]), BATCH_TOKENS)
-        for _, shares, rows, chosen in self._decisions(grams):
-            drawn = ((shares @ running_sum <= random.random((len(chosen), 1), np.float32)) @ ones).astype(np.intp)
-            places = np.empty((len(rows), 2 * len(chosen)), np.intp)
-            places[:, 0::2], places[:, 1::2] = rows * WIDTH + chosen, rows * WIDTH + drawn
-            weights = cells.take(places)
-            gradient = is_true[: places.shape[1]] - 1 / (1 + np.exp(-weights.sum(axis=0)))
-            gradient[1::2] += gradient[0::2] * (chosen == drawn)
-            cells.put(places, weights + LEARNING_RATE * gradient)
-
-    def _decisions(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level and batch: the tokens, their branches' unigram shares, their features' rows and true choices."""
+        cells, is_true = self.weights.reshape(-1), np.tile(np.float32([1, 0]), BATCH_TOKENS)
+        for level, shares, batches in self._decisions(grams):
+            bounds = (shares @ np.triu(np.ones((WIDTH, WIDTH), np.float32))).reshape(-1)
+            for batch, rows in batches:
+                chosen, drawn = level.chosen[batch], _draw_branches(bounds, level.nodes[batch], random)
+                places = np.empty((len(rows), 2 * len(chosen)), np.intp)
+                rows *= WIDTH
+                np.add(rows, chosen, out=places[:, 0::2])
+                np.add(rows, drawn, out=places[:, 1::2])
+                weights = cells.take(places)
+                gradient = is_true[: places.shape[1]] - 1 / (1 + np.exp(-weights.sum(axis=0)))
+                gradient[1::2] += gradient[0::2] * (chosen == drawn)
+                weights += LEARNING_RATE * gradient
+                cells[places.reshape(-1)] = weights.reshape(-1)
+
+    def _decisions(self, grams: np.ndarray) -> Iterator[tuple[Level, np.ndarray, Iterator[tuple[slice, np.ndarray]]]]:
+        """Each level with its nodes' unigram shares, and its batches of tokens with their features' rows."""
         features, n_rows = _context_features(grams), self.weights.shape[1]
         tables, spare_bits = n_rows * np.arange(len(CONTEXTS))[:, None], np.uint64(65 - n_rows.bit_length())
-        for depth, level in enumerate(self._tree.levels(grams[0])):
-            shares = self._tree.shares(level.edges)
+
+        def batches(depth: int, level: Level) -> Iterator[tuple[slice, np.ndarray]]:
             factors = scramble((level.edges[:, 0] << 5 | depth + 1).astype(np.uint64)) | np.uint64(1)
             for start in range(0, len(level.at), BATCH_TOKENS):
                 batch = slice(start, start + BATCH_TOKENS)
-                at, nodes = level.at[batch], level.nodes[batch]
-                rows = (features.take(at, axis=1) * factors.take(nodes) >> spare_bits).view(np.int64) + tables
-                yield at, shares.take(nodes, axis=0), rows, level.chosen[batch]
+                own = features[:, batch] if len(level.at) == grams.shape[1] else features.take(level.at[batch], axis=1)
+                yield batch, (own * factors.take(level.nodes[batch]) >> spare_bits).view(np.int64) + tables
+
+        for depth, level in enumerate(self._tree.levels(grams[0])):
+            yield level, self._tree.shares(level.edges), batches(depth, level)
+
+
+def _distinct_columns(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per column a number that only equal columns share, and per number one of its columns."""
+    codes, bound = np.zeros(grams.shape[1], np.int64), 1
+    for row in grams:
+        size = int(row.max(initial=0)) + 1
+        if bound * size >= 2**63:
+            codes, bound = pd.factorize(codes)[0], len(codes)
+        codes, bound = codes * size + row.astype(np.int64), bound * size
+    # No two values scramble to the same one, and scrambled ones collide less in a hash table.
+    codes, distinct = pd.factorize(scramble(codes.view(np.uint64)))
+    examples = np.empty(len(distinct), np.intp)
+    examples[codes] = np.arange(len(codes))
+    return codes, examples
+
+
+def _draw_branches(bounds: np.ndarray, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A random branch at each of the nodes, by binary search in ``bounds``, the running sums of each node's shares."""
+    points, found = random.random(len(nodes), np.float32), nodes * WIDTH
+    step = WIDTH
+    while step := step // 2:
+        found += (bounds[step - 1 :].take(found) <= points) * step
+    return found & WIDTH - 1
 
 
 def _context_features(grams: np.ndarray) -> np.ndarray:
     """One row of hashes for each of ``CONTEXTS``."""
     features = np.ones((len(CONTEXTS), grams.shape[1]), np.uint64)
-    for kind, context in enumerate(CONTEXTS):
-        for back in context:
-            features[kind] = scramble(features[kind] + grams[back].astype(np.uint64))
+    for start in range(0, grams.shape[1], _CACHED_TOKENS):
+        some = slice(start, start + _CACHED_TOKENS)
+        for kind, context in enumerate(CONTEXTS):
+            for back in context:
+                features[kind, some] = scramble(features[kind, some] + grams[back, some].astype(np.uint64))
     return features

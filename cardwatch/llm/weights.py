@@ -21,6 +21,8 @@ from cardwatch.sources.folders import open_folder
 cloudpickle.register_pickle_by_value(folders)
 
 CHANGES = "shard long, total binary, users binary"
+# So many cells stay in the processor's cache from one step to the next.
+_CACHED_CELLS = 2**15
 
 
 class Changes:
@@ -46,17 +48,36 @@ class Shards:
     tables: tuple[str, ...] = ()
 
     def read(self, shard: int) -> np.ndarray:
-        weights = np.zeros(self.shard_rows * WIDTH, np.float16)
+        """The weights as 32-bit floats, each of which a 16-bit float holds exactly."""
+        weights = None
         for table in self.tables:
-            changes = None
+            total = users = None
             for row in _rows_of(table, shard):
-                changes = changes or Changes(self.shard_rows)
-                _add_packed(changes.total, row["total"])
-                _add_packed(changes.users, row["users"])
-            if changes:
-                at = np.flatnonzero(changes.total != 0)
-                weights[at] = weights.take(at) + changes.total.take(at) / changes.users.take(at // WIDTH)
-        return weights.reshape(-1, WIDTH)
+                total = _plus(total, _unpack(row["total"], self.shard_rows, WIDTH))
+                users = _plus(users, _unpack(row["users"], self.shard_rows, 1))
+            if total is not None:
+                if users.max() > 1:
+                    total /= np.maximum(users, 1)
+                weights = _round_to_half(_plus(weights, total))
+        return np.zeros((self.shard_rows, WIDTH), np.float32) if weights is None else weights
+
+
+def _plus(total: np.ndarray | None, more: np.ndarray) -> np.ndarray:
+    return more if total is None else np.add(total, more, out=total)
+
+
+def _round_to_half(cells: np.ndarray) -> np.ndarray:
+    """Round in place to the nearest 16-bit floats, several times faster than by converting there and back.
+
+    Adding a number whose exponent is 13 higher pushes out the 13 bits that a 16-bit float lacks.
+    """
+    for start in range(0, cells.size, _CACHED_CELLS):
+        some = cells.reshape(-1)[start : start + _CACHED_CELLS]
+        exponents = np.maximum(some.view(np.int32) & 0x7F800000, np.float32(2**-14).view(np.int32))
+        large = exponents.view(np.float32) * np.float32(1.5 * 2**13)
+        some += large
+        some -= large
+    return cells
 
 
 def _rows_of(table: str, shard: int) -> Iterator[dict]:
@@ -76,7 +97,12 @@ def _pack(cells: np.ndarray) -> bytes:
     return np.concatenate([np.packbits(is_set), values[0::2], values[1::2]]).tobytes()
 
 
-def _add_packed(cells: np.ndarray, packed: bytes) -> None:
+def _unpack(packed: bytes, n_rows: int, width: int) -> np.ndarray:
+    cells = np.zeros(n_rows * width, np.float32)
     bits, values = np.split(np.frombuffer(packed, np.uint8), [cells.size // 8])
-    low, high = values.reshape(2, -1).astype(np.uint16)
-    cells.reshape(-1)[np.flatnonzero(np.unpackbits(bits).view(bool))] += (high << 8 | low).view(np.float16)
+    left = values.reshape(2, -1)
+    for start in range(0, cells.size, _CACHED_CELLS):
+        at = np.flatnonzero(np.unpackbits(bits[start // 8 : (start + _CACHED_CELLS) // 8]).view(bool))
+        (low, high), left = left[:, : len(at)].astype(np.uint16), left[:, len(at) :]
+        cells[start:][at] = (high << 8 | low).view(np.float16).astype(np.float32)
+    return cells.reshape(n_rows, width)

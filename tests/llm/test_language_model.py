@@ -67,6 +67,18 @@ def test_probabilities_after_a_context_add_up_to_one(n_words):
     assert base @ 10 ** softmax.gains(continued) == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("n_words", [500, 2**23])
+def test_a_repeated_gram_goes_down_the_tree_once(monkeypatch, n_words):
+    draw, tree = np.random.default_rng(0), maxent.Tree(np.array([2]), np.array([n_words]))
+    softmax = maxent.Softmax(tree, draw.normal(size=(len(maxent.CONTEXTS), 256, maxent.WIDTH)).astype(np.float32))
+    grams = np.array([0, 1, n_words], np.uint32)[np.indices((3, 3, 3)).reshape(3, -1)]
+    alone = np.concatenate([softmax.gains(gram[:, None]) for gram in grams.T])
+    repeats, walked, levels = draw.integers(27, size=5000), [], tree.levels
+    monkeypatch.setattr(tree, "levels", lambda ranks: walked.append(len(ranks)) or levels(ranks))
+    assert softmax.gains(grams[:, repeats]) == pytest.approx(alone[repeats], abs=1e-5)
+    assert walked == [27]
+
+
 def test_the_context_tells_apart_thousands_of_equally_rare_words(spark):
     pairs = [f"a{number} b{number}" for number in range(3000)]
     texts = [(seed, " ".join(random.Random(seed).sample(pairs, len(pairs)))) for seed in range(30)]
